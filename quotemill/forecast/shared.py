@@ -1,0 +1,66 @@
+"""One forest over any number of rows, fitted across the cluster by MLlib."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotemill.forecast.model import SHARED, ForestSettings
+from quotemill.forecast.trees import LEAF
+from quotemill.operators.features import FEATURES
+from quotemill.session import task_count
+from quotemill.workspace import scratch_folder
+
+
+def predict_with_shared_forest(
+    training: DataFrame, rows: DataFrame, settings: ForestSettings = SHARED, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Add to ``rows`` the ``prediction`` of one forest fitted on all of ``training``; null if that is empty."""
+    low, high = training.agg(F.min("label"), F.max("label")).first()
+    if low is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
+    predicted = _fit(training, settings, features).transform(_with_vector(rows, features)).drop("vector")
+    # A mean of labels can leave their range by a rounding error.
+    return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
+
+
+def grow_across_cluster(training: DataFrame, settings: ForestSettings) -> DataFrame:
+    """One row per ``tree`` of a forest on all of ``training``, with its ``nodes``."""
+    spark = training.sparkSession
+    folder = scratch_folder(spark, "forest")
+    _fit(training, settings, FEATURES).save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
+    splits = F.col("leftChild") != LEAF
+    node = F.struct(
+        F.col("split.featureIndex").alias("feature"),
+        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+        F.col("leftChild").alias("left"),
+        F.col("rightChild").alias("right"),
+        F.col("prediction").alias("value"),
+        F.when(splits, F.col("gain") * F.col("impurityStats")[0]).otherwise(0.0).alias("gain"),
+    )
+    numbered = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))
+    return saved.groupBy("tree").agg(numbered["node"].alias("nodes"))
+
+
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="vector").transform(rows)
+
+
+def _fit(training: DataFrame, settings: ForestSettings, features: Sequence[str]) -> RandomForestRegressionModel:
+    """MLlib draws its samples by position, so rows get fixed places and a retried task draws the same."""
+    columns = [*features, "label"]
+    spread = training.repartition(task_count(training.sparkSession), *training.columns)
+    regressor = RandomForestRegressor(
+        featuresCol="vector",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf,
+        featureSubsetStrategy="all",
+        seed=settings.seed,
+    )
+    return regressor.fit(_with_vector(spread.select(*columns).sortWithinPartitions(*columns), features))
