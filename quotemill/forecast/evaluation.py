@@ -1,4 +1,4 @@
-"""How good the forecasts are. Every function takes the rows of a training set."""
+"""How good the forecasts are, judged on the training set of the look-back."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.defaults import LOOKBACK_DAYS
 from quotemill.forecast.forests import fit_forests, predict
 from quotemill.forecast.model import PER_SYMBOL, ForestSettings
 from quotemill.functions.clock import as_utc, shift
 from quotemill.functions.columns import column
-from quotemill.operators.features import with_holdout
-from quotemill.operators.series import SYMBOL_WINDOWS, preceding
+from quotemill.operators.features import training_series, with_holdout
+from quotemill.operators.series import preceding
 from quotemill.schemas import WINDOW_KEY
 from quotemill.workspace import materialize
 
@@ -37,24 +38,27 @@ def _mean_squared_error(prediction: Column | str) -> Column:
     return F.avg((F.col("label") - column(prediction)) ** 2)
 
 
-def split_rows(rows: DataFrame, seed: int) -> DataFrame:
-    """``with_holdout`` for the symbols with a row to train on and one to test, stored for repeated use."""
-    return materialize(with_holdout(rows, seed), "split").where(F.col("training_rows") >= 2)
+def _split(windows: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """The rows of symbols with one to train on and one to test, stored for repeated use."""
+    rows = with_holdout(*training_series(windows, as_of, days)).drop("shuffled_test")
+    return materialize(rows.where(F.col("training_rows") >= 2), "split")
 
 
-def holdout_predictions(rows: DataFrame, settings: ForestSettings = PER_SYMBOL) -> DataFrame:
+def holdout_predictions(
+    windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS, settings: ForestSettings = PER_SYMBOL
+) -> DataFrame:
     """Each symbol's latest rows as predicted by a forest of its earlier ones, with the ``r2`` they give."""
-    rows = split_rows(rows, settings.seed)
+    rows = _split(windows, as_of, days)
     models = fit_forests(rows.where("NOT latest_test"), settings)
     predicted = predict(rows.where("latest_test"), models, task_rows=settings.task_rows)
     predicted = materialize(predicted.select(*WINDOW_KEY, "label", "prediction"), "predictions")
     return predicted.join(predicted.groupBy("symbol").agg(r_squared().alias("r2")), "symbol")
 
 
-def baseline_scores(rows: DataFrame) -> DataFrame:
+def baseline_scores(windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The errors on each symbol's latest rows of predicting zero, the training mean or the preceding label."""
-    rows = SYMBOL_WINDOWS.in_blocks(materialize(rows.select(*WINDOW_KEY, "label"), "labels"))
-    rows = with_holdout(SYMBOL_WINDOWS.scan(rows, previous=preceding("label")))
+    rows, series = training_series(windows, as_of, days)
+    rows = series.scan(with_holdout(rows, series), previous=preceding("label"))
     # Aggregates skip nulls, so hiding the training labels confines the errors to the held-out rows.
     rows = rows.where(F.col("training_rows") >= 2).withColumns(
         {
@@ -73,14 +77,18 @@ def baseline_scores(rows: DataFrame) -> DataFrame:
 
 
 def depth_search(
-    rows: DataFrame, depths: Sequence[int] = (3, 5, 10), settings: ForestSettings = PER_SYMBOL
+    windows: DataFrame,
+    as_of: datetime,
+    days: int = LOOKBACK_DAYS,
+    depths: Sequence[int] = (3, 5, 10),
+    settings: ForestSettings = PER_SYMBOL,
 ) -> DataFrame:
     """Each symbol's error on its latest rows at several tree depths, marking the best.
 
     A tree's upper levels do not depend on how deep it goes on to grow. So only the deepest forest is
     fitted, and cut off to give the others.
     """
-    rows = split_rows(rows, settings.seed)
+    rows = _split(windows, as_of, days)
     models = fit_forests(rows.where("NOT latest_test"), replace(settings, max_depth=max(depths)))
     columns = {f"depth_{depth}": depth for depth in depths}
     predicted = predict(rows.where("latest_test"), models, task_rows=settings.task_rows, depths=columns)
@@ -102,8 +110,10 @@ def depth_search(
 
 
 def walk_forward(
-    rows: DataFrame,
+    windows: DataFrame,
     cutoffs: Sequence[datetime],
+    as_of: datetime,
+    days: int = LOOKBACK_DAYS,
     horizon: timedelta = timedelta(days=7),
     settings: ForestSettings = PER_SYMBOL,
 ) -> DataFrame:
@@ -112,7 +122,8 @@ def walk_forward(
     A row is known once the next one has started, since its label comes from there.
     """
     keys, cutoff, start = ["symbol", "cutoff"], F.col("cutoff"), F.col("window_start")
-    rows = materialize(SYMBOL_WINDOWS.scan(rows, backwards=True, known_at=preceding("window_start")), "backtest")
+    rows, series = training_series(windows, as_of, days)
+    rows = materialize(series.scan(rows, backwards=True, known_at=preceding("window_start")), "backtest")
     rows = rows.withColumn("cutoff", F.explode(F.lit(sorted({as_utc(moment) for moment in cutoffs}))))
     ahead = rows.where((start >= cutoff) & (start < shift(cutoff, horizon)))
     known = rows.where(F.col("known_at") < cutoff)

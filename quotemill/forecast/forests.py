@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(trees)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Work is counted in rows times trees: how much makes a slice, and how much a task holds in arrays at once.
-_SLICE_WORK = 100_000
+_SLICE_WORK = 200_000
 _BATCH_WORK = 50_000
 
 # Every slice gets its own copy of the symbol's rows.
@@ -58,7 +58,7 @@ def fit_forests(
 
 
 def _grow_in_slices(rows: DataFrame, settings: ForestSettings, keys: list[str]) -> DataFrame:
-    count, max_depth, min_leaf = settings.trees, settings.max_depth, settings.min_leaf
+    count, shape = settings.trees, (settings.max_depth, settings.min_leaf, settings.bins)
     identity = [*keys, "train_rows"]
 
     def grow_slice(group: pa.Table) -> pa.Table:
@@ -71,7 +71,7 @@ def _grow_in_slices(rows: DataFrame, settings: ForestSettings, keys: list[str])
         for batch in _batches(numbers, len(y)):
             samples = (np.random.default_rng([seed % 2**64, tree]).integers(len(y), size=len(y)) for tree in batch)
             draws = np.stack([np.bincount(sample, minlength=len(y)) for sample in samples])
-            grown.append(_to_arrow(*trees.grow(x, y, draws, max_depth, min_leaf)))
+            grown.append(_to_arrow(*trees.grow(x, y, draws, *shape)))
         owners = group.select(identity).take(np.zeros_like(numbers))
         return owners.append_column("tree", pa.array(numbers)).append_column("nodes", pa.concat_arrays(grown))
 

@@ -14,6 +14,7 @@ from quotemill.functions.clock import utc_day
 from quotemill.functions.numeric import finite, growth
 from quotemill.operators.features import labelled_rows
 from quotemill.operators.history import lookback
+from quotemill.operators.series import SYMBOL_WINDOWS
 from quotemill.schemas import WINDOW_KEY
 from quotemill.workspace import materialize
 
@@ -28,7 +29,8 @@ def short_history_predictions(
     settings: ForestSettings = SHARED,
 ) -> DataFrame:
     """The labelled rows of symbols too young for a model of their own, predicted from all the others."""
-    rows = materialize(labelled_rows(lookback(windows, as_of, days)), "labelled")
+    recent = lookback(windows, as_of, days)
+    rows = materialize(labelled_rows(recent, SYMBOL_WINDOWS.sized_for(recent)), "labelled")
     established = F.col("history") >= min_history
     predicted = predict_with_shared_forest(rows.where(established), rows.where(~established), settings)
     return predicted.select(*WINDOW_KEY, "label", "prediction")

@@ -37,5 +37,5 @@ class ModelStore:
         spark, folder = self.table.spark, self.table.location
         if not files.exists(spark, folder):
             log.warning("no models have been saved in %s", folder)
-            return spark.createDataFrame([], MODELS.schema)
+            return files.no_rows(spark, MODELS.schema)
         return of_symbols(self.table.read(), symbols)

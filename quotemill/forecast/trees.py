@@ -15,65 +15,69 @@ LEAF = -1
 Nodes = dict[str, np.ndarray]
 
 
-def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: int, min_leaf: int) -> tuple[Nodes, np.ndarray]:
+def grow(
+    x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: int, min_leaf: int, bins: int
+) -> tuple[Nodes, np.ndarray]:
     """Grow one least-squares tree per row of ``draws``, which counts how often each row was drawn.
 
-    All trees advance together, a level at a time. ``order[f]`` lists the drawn rows of the open
-    nodes, node by node and by ascending feature ``f``, so one cumulative sum rates every split.
+    All trees advance together, a level at a time. As in MLlib, each feature is cut into ``bins`` at
+    its quantiles, so a histogram per node and feature rates all splits.
     """
-    tree_of, row_of = np.nonzero(draws)
-    weight, label, columns = draws[tree_of, row_of].astype(float), y[row_of], np.take(x.T, row_of, axis=1)
-    slots = np.full(draws.shape, -1)
-    slots[tree_of, row_of] = np.arange(len(row_of))
-    order = [ranked[ranked >= 0] for ranked in (slots[:, np.argsort(f, kind="stable")] for f in x.T)]
-    sizes, owner, levels, numbered = np.bincount(tree_of), np.arange(len(draws)), [], 0
-
-    while len(sizes):
-        rows, starts, node = order[0], np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        weights, labels = weight[rows], label[rows]
-        total = np.add.reduceat(weights, starts)
-        low, high = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
-        value = np.clip(np.add.reduceat(weights * labels, starts) / total, low, high)
-        feature, threshold, gain = np.full(len(sizes), LEAF), np.zeros(len(sizes)), np.zeros(len(sizes))
+    edges = np.stack([_bin_edges(column, bins) for column in x.T])
+    codes = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, x.T)])
+    node, row = np.nonzero(draws)
+    weight = draws[node, row].astype(float)
+    owner, levels, numbered = np.arange(len(draws)), [], 0
+
+    while len(owner):
+        total, label = np.bincount(node, weight), y[row]
+        value = np.clip(np.bincount(node, weight * label) / total, y.min(), y.max())
+        feature, cut, gain = np.zeros_like(owner), np.zeros_like(owner), np.zeros_like(total)
         if len(levels) < max_depth:
-            residual = np.empty(len(label))
-            residual[rows] = weights * (labels - value[node])
-            rank = np.arange(1, len(rows) + 1) - starts[node]
-            allowed = (rank >= min_leaf) & (sizes[node] - rank >= min_leaf) & (low < high)[node]
-            for index, ranked in enumerate(order):
-                best, cut = _best_cuts(columns[index][ranked], weight[ranked], residual[ranked], allowed, sizes, total)
-                better = best > gain
-                feature[better], threshold[better], gain[better] = index, cut[better], best[better]
-
-        splits = feature != LEAF
-        first_child, children = 2 * (np.cumsum(splits) - 1), 2 * int(splits.sum())
-        numbered += len(sizes)
-        levels.append((owner, feature, threshold, value, gain, np.where(splits, numbered + first_child, 0)))
-
-        # Rows that have reached a leaf get a child beyond the last, so that sorting moves them to the end.
-        child = np.full(len(label), children, dtype=np.min_scalar_type(children))
-        rows, node = rows[splits[node]], node[splits[node]]
-        child[rows] = first_child[node] + (columns[feature[node], rows] > threshold[node])
-        order = [ranked[np.argsort(child[ranked], kind="stable")[: len(rows)]] for ranked in order]
-        sizes, owner = np.bincount(child[rows], minlength=children), np.repeat(owner[splits], 2)
+            residual = weight * (label - value[node])
+            cells = [(code * len(owner))[row] + node for code in codes]
+            feature, cut, gain = _best_splits(cells, weight, residual, total, min_leaf, bins)
+
+        # A gain this small is the rounding error of a node whose labels are all equal.
+        splits = gain > total * (1e-12 * value) ** 2
+        first_child = 2 * (np.cumsum(splits) - 1)
+        numbered += len(owner)
+        left = np.where(splits, numbered + first_child, 0)
+        levels.append((owner, np.where(splits, feature, LEAF), edges[feature, cut], value, gain * splits, left))
+
+        going_on = np.flatnonzero(splits[node])
+        node, row, weight = node[going_on], row[going_on], weight[going_on]
+        node = first_child[node] + (codes.take((feature * len(y))[node] + row) > cut[node])
+        owner = np.repeat(owner[splits], 2)
 
     return _tree_by_tree(*(np.concatenate(field) for field in zip(*levels)))
 
 
-def _best_cuts(values, weight, residual, allowed, sizes, total):
-    """Each node's greatest gain on one feature, and the threshold that achieves it."""
-    starts = np.cumsum(sizes) - sizes
-    left_weight, left_sum = np.cumsum(weight), np.cumsum(residual)
-    left_weight -= np.repeat(np.cumsum(total) - total, sizes)
-    left_sum -= np.repeat(left_sum[starts] - residual[starts], sizes)
-    gain = left_sum**2 / np.maximum(left_weight * (np.repeat(total, sizes) - left_weight), 1)
-    gain = np.where(allowed & (values < np.roll(values, -1)) & (gain > 0), gain, 0)
-    best = np.maximum.reduceat(gain, starts)
-    winners = np.flatnonzero(gain == np.repeat(best, sizes))
-    at = winners[np.searchsorted(winners, starts)]
-    below, above = values[at], values[(at + 1) % len(values)]
+def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
+    """The upper edges of about equally full bins, each halfway to the next value that occurs."""
+    distinct, counts = np.unique(column, return_counts=True)
+    last = np.minimum(np.arange(bins), len(distinct) - 1)
+    if len(distinct) > bins:
+        last = np.searchsorted(np.cumsum(counts) * bins, np.arange(1, bins + 1) * len(column))
+    below, above = distinct[last], np.append(distinct, np.inf)[last + 1]
     middle = below / 2 + above / 2
-    return best * total, np.where(middle < above, middle, below)
+    return np.where((below < middle) & (middle < above), middle, below)
+
+
+def _best_splits(cells, weight, residual, total, min_leaf, bins):
+    """Each node's best feature, the last bin that goes left, and the squared error that this removes."""
+    left_weight, left_sum = (
+        np.stack([np.bincount(cell, amount, bins * len(total)) for cell in cells]).reshape(len(cells), bins, -1)
+        for amount in (weight, residual)
+    )
+    for running in (left_weight, left_sum):
+        for place in range(1, bins):
+            running[:, place] += running[:, place - 1]
+    balance = left_weight * (total - left_weight)
+    np.putmask(balance, (left_weight < min_leaf) | (left_weight > total - min_leaf), np.inf)
+    rated = (left_sum**2 / balance).reshape(-1, len(total))
+    best = rated.argmax(axis=0)
+    return *np.divmod(best, bins), np.nan_to_num(rated[best, np.arange(len(total))] * total)
 
 
 def _tree_by_tree(owner, feature, threshold, value, gain, first_child):

@@ -16,7 +16,7 @@ from quotemill.forecast.model import PER_SYMBOL, ForestSettings
 from quotemill.forecast.store import ModelStore
 from quotemill.functions.columns import all_present
 from quotemill.operators.conform import storable_windows
-from quotemill.operators.features import TRAINING_COLUMNS, training_set, with_holdout
+from quotemill.operators.features import TRAINING_COLUMNS, training_series, training_set, with_holdout
 from quotemill.operators.history import lookback, lookback_start
 from quotemill.schemas import WINDOW_KEY
 from quotemill.sources.keyed import KeyedTable
@@ -33,7 +33,7 @@ def fit_models(
     min_history: int = MIN_HISTORY,
 ) -> tuple[DataFrame, DataFrame]:
     """The training set with a random fifth held out, and the forests that its other rows fit."""
-    rows = materialize(with_holdout(training_set(windows, as_of, days, min_history), settings.seed), "training")
+    rows = materialize(with_holdout(*training_series(windows, as_of, days, min_history), settings.seed), "training")
     return rows, fit_forests(rows.where("NOT shuffled_test"), settings)
 
 

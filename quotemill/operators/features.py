@@ -1,4 +1,7 @@
-"""From stored windows to the labelled rows that forecasts learn from."""
+"""From stored windows to the labelled rows that forecasts learn from.
+
+The steps take a ``series`` so that a chain of them can be sized once and then share one shuffle.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from quotemill.defaults import LOOKBACK_DAYS, MIN_HISTORY, SEED, TEST_SHARE
 from quotemill.functions.columns import all_present
 from quotemill.functions.numeric import finite, growth, growth_or_infinity
 from quotemill.operators.history import latest_windows, lookback, lookback_start
-from quotemill.operators.series import SYMBOL_WINDOWS, preceding, row_position, series_length
+from quotemill.operators.series import SYMBOL_WINDOWS, Series, preceding, row_position, series_length
 from quotemill.schemas import WINDOW_KEY, WINDOW_MEASURES
 
 # The inputs of a model, in the order in which callers list them.
@@ -20,12 +23,12 @@ FEATURES = ("avg_price", "total_volume", "max_price", "min_price", "volume_chang
 TRAINING_COLUMNS = (*WINDOW_KEY, *FEATURES, "label")
 
 
-def with_changes(windows: DataFrame) -> DataFrame:
+def with_changes(windows: DataFrame, series: Series = SYMBOL_WINDOWS) -> DataFrame:
     """Add ``price_change`` and ``volume_change`` from the preceding window, however long ago it was.
 
     A missing value stands for the last one known. ``history`` counts the symbol's windows.
     """
-    rows = SYMBOL_WINDOWS.scan(
+    rows = series.scan(
         windows,
         last_price=preceding("avg_price"),
         last_volume=preceding("total_volume"),
@@ -47,26 +50,38 @@ def drop_incomplete(changes: DataFrame) -> DataFrame:
     return changes.where(all_present([*FEATURES, "price_change"]))
 
 
-def with_next_return(changes: DataFrame) -> DataFrame:
+def with_next_return(changes: DataFrame, series: Series = SYMBOL_WINDOWS) -> DataFrame:
     """Add the next row's ``price_change`` as ``label``, and drop the rows that have no next one."""
-    labelled = SYMBOL_WINDOWS.scan(changes, backwards=True, label=preceding("price_change"))
+    labelled = series.scan(changes, backwards=True, label=preceding("price_change"))
     return labelled.where(F.col("label").isNotNull())
 
 
-def labelled_rows(windows: DataFrame) -> DataFrame:
-    """The windows with finite features and a finite label, however short their symbol's ``history``."""
-    rows = with_next_return(drop_incomplete(with_changes(SYMBOL_WINDOWS.in_blocks(windows))))
-    return rows.where(all_present([finite("volume_change"), finite("label")])).select(*TRAINING_COLUMNS, "history")
+def labelled_rows(windows: DataFrame, series: Series = SYMBOL_WINDOWS, min_history: int = 0) -> DataFrame:
+    """The windows with finite features and a finite label, of symbols whose ``history`` is long enough."""
+    rows = with_next_return(drop_incomplete(with_changes(windows, series)), series)
+    usable = all_present([finite("volume_change"), finite("label")]) & (F.col("history") >= min_history)
+    return rows.where(usable).select(*TRAINING_COLUMNS, "history")
+
+
+def training_series(
+    windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS, min_history: int = MIN_HISTORY
+) -> tuple[DataFrame, Series]:
+    """The ``training_set``, and the series with which to scan it further."""
+    recent = lookback(windows, as_of, days)
+    series = SYMBOL_WINDOWS.sized_for(recent)
+    return labelled_rows(recent, series, min_history).drop("history"), series
 
 
 def training_set(
     windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS, min_history: int = MIN_HISTORY
 ) -> DataFrame:
     """The labelled rows of symbols with ``min_history`` windows in the look-back, counted before cleaning."""
-    return labelled_rows(lookback(windows, as_of, days)).where(F.col("history") >= min_history).drop("history")
+    return training_series(windows, as_of, days, min_history)[0]
 
 
-def with_holdout(rows: DataFrame, seed: int = SEED, share: Fraction = TEST_SHARE) -> DataFrame:
+def with_holdout(
+    rows: DataFrame, series: Series = SYMBOL_WINDOWS, seed: int = SEED, share: Fraction = TEST_SHARE
+) -> DataFrame:
     """Mark ``share`` of each symbol's ``training_rows``, rounded up to ``test_rows``, in two ways.
 
     ``latest_test`` marks the latest rows. ``shuffled_test`` marks rows drawn at random; the draw
@@ -75,7 +90,7 @@ def with_holdout(rows: DataFrame, seed: int = SEED, share: Fraction = TEST_SHARE
     count, wanted = F.col("training_rows"), F.col("test_rows")
     rounded_up = count * share.numerator + (share.denominator - 1)
     return (
-        SYMBOL_WINDOWS.scan(rows, backwards=True, recency=row_position(), training_rows=series_length())
+        series.scan(rows, backwards=True, recency=row_position(), training_rows=series_length())
         .withColumn("test_rows", F.call_function("div", rounded_up, F.lit(share.denominator)))
         .withColumn("latest_test", F.col("recency") <= wanted)
         .withColumn("shuffled_test", _is_drawn(F.col("recency"), count, wanted, F.xxhash64(F.lit(seed), "symbol")))

@@ -48,7 +48,7 @@ def within(
 
 def newest_first(windows: DataFrame) -> DataFrame:
     """Add each window's ``position`` in its symbol's history, the latest being 1."""
-    return SYMBOL_WINDOWS.scan(windows, backwards=True, position=row_position())
+    return SYMBOL_WINDOWS.sized_for(windows).scan(windows, backwards=True, position=row_position())
 
 
 def latest_windows(windows: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def dual_history(
     """The last ``days`` of windows as each store holds them, numbered newest first."""
     both = side_by_side(WINDOW_PRICES, primary=primary, relational=relational)
     recent = within(both, lookback_start(as_of, days), as_of, symbols)
-    return Series(["store", "symbol"], ["window_start"]).scan(recent, backwards=True, position=row_position())
+    series = Series(["store", "symbol"], ["window_start"]).sized_for(recent)
+    return series.scan(recent, backwards=True, position=row_position())
 
 
 def answer_ranges(requests: DataFrame, windows: DataFrame) -> DataFrame:
@@ -88,7 +89,8 @@ def answer_ranges(requests: DataFrame, windows: DataFrame) -> DataFrame:
         .where(inside)
         .select("request_id", *WINDOW.names)
     )
-    return Series(["request_id"], ["window_start"]).scan(answers, backwards=True, position=row_position())
+    series = Series(["request_id"], ["window_start"]).sized_for(windows, bounded_by=["symbol"])
+    return series.scan(answers, backwards=True, position=row_position())
 
 
 def days_in_range(ranges: DataFrame, windows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import count
 
 import numpy as np
@@ -9,14 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.defaults import TASK_ROWS
 from quotemill.functions.numeric import growth, is_positive
-from quotemill.operators.series import SYMBOL_WINDOWS, preceding, series_length
+from quotemill.operators.series import SYMBOL_WINDOWS, Series, preceding
 from quotemill.schemas import INT, WINDOW_KEY, record
 from quotemill.sources.files import deliver_once, read_files
 from quotemill.workspace import materialize, scratch_folder
 
+_UNCUT = replace(SYMBOL_WINDOWS, block=None)
 
-def return_outliers(windows: DataFrame, sigmas: float = 4.0, task_rows: int = 1_000_000) -> DataFrame:
+
+def return_outliers(windows: DataFrame, sigmas: float = 4.0, task_rows: int = TASK_ROWS) -> DataFrame:
     """The returns that lie more than ``sigmas`` deviations from their symbol's mean, pass after pass.
 
     A wild print inflates the deviation and hides milder ones, so clipping repeats until a pass removes
@@ -24,18 +28,18 @@ def return_outliers(windows: DataFrame, sigmas: float = 4.0, task_rows: int = 1_
     windows is finished inside one task. A larger one gets the same result from distributed passes.
     """
     priced = windows.where(is_positive("avg_price")).select(*WINDOW_KEY, "avg_price")
-    scanned = SYMBOL_WINDOWS.scan(priced, last_price=preceding("avg_price"), history=series_length())
-    changes = materialize(
-        scanned.where(F.col("last_price").isNotNull()).select(
-            *WINDOW_KEY,
-            growth("avg_price", "last_price").alias("price_change"),
-            (F.col("history") > task_rows).alias("large"),
-        ),
-        "returns",
-    )
-    small, large = (changes.where(F.col("large") == flag).drop("large") for flag in (False, True))
-    outliers = _clip_in_tasks(small, sigmas)
-    return outliers if large.isEmpty() else outliers.unionByName(_clip_in_passes(large, sigmas))
+    large = priced.groupBy("symbol").count().where(F.col("count") > task_rows)
+    if large.isEmpty():
+        return _clip_in_tasks(_returns(priced, _UNCUT), sigmas)
+    large = materialize(large, "symbols")
+    small_returns = _returns(priced.join(large, "symbol", "left_anti"), _UNCUT)
+    large_returns = materialize(_returns(priced.join(large, "symbol", "left_semi"), SYMBOL_WINDOWS), "returns")
+    return _clip_in_tasks(small_returns, sigmas).unionByName(_clip_in_passes(large_returns, sigmas))
+
+
+def _returns(priced: DataFrame, series: Series) -> DataFrame:
+    rows = series.scan(priced, last_price=preceding("avg_price")).where(F.col("last_price").isNotNull())
+    return rows.select(*WINDOW_KEY, growth("avg_price", "last_price").alias("price_change"))
 
 
 def _clip_in_tasks(changes: DataFrame, sigmas: float) -> DataFrame:

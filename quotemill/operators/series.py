@@ -1,79 +1,90 @@
-"""Running values along an ordered series, without sending a whole series to one task.
+"""Running values along an ordered series, without sending a long series to one task.
 
 ``Window.partitionBy("symbol")`` would sort a busy symbol's entire history in one task. ``scan``
 cuts each series into blocks of time instead. Window functions run inside the blocks, in parallel.
 What a block inherits from earlier ones is worked out on a summary with one pre-aggregated row per
 block, and joined back on the partitioning that the blocks already have.
+
+The summary costs a second pass over the rows, so ``sized_for`` drops the blocks once a count has
+shown that every series is short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill import defaults
 from quotemill.functions.clock import DAY, floor_time
 from quotemill.functions.columns import earliest_present, latest_present, sort_key
 
-_BLOCK = "_block"
+_BLOCK, _INHERITED = "_block", "_inherited"
 
 
 @dataclass(frozen=True)
 class Running:
-    """How to compute one running value block by block.
+    """How to compute one running value, block by block if need be.
 
-    ``summary`` aggregates a block; it is given the aggregate that picks a block's final non-null
-    value. ``inherited`` runs over the ordered summaries of a series. ``value`` runs over the ordered
-    rows of a block and is given what the block inherits.
+    ``within`` runs over the ordered rows of a block. ``summary`` aggregates a block; it is given the
+    aggregate that picks the block's final non-null value. ``inherited`` runs over the ordered summaries
+    of a series. ``combine`` joins the value within a block to the inherited one.
     """
 
+    within: Callable[[WindowSpec], Column]
     summary: Callable[[Callable[[Column | str], Column]], Column]
     inherited: Callable[[Column, WindowSpec], Column]
-    value: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
 
 
 def _before(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _entire(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def preceding(value: Column | str) -> Running:
     """The nearest non-null value among the rows that come before."""
     return Running(
-        lambda final: final(value),
-        lambda finals, blocks: F.last(finals, ignorenulls=True).over(_before(blocks)),
-        lambda inherited, rows: F.coalesce(F.last(value, ignorenulls=True).over(_before(rows)), inherited),
+        within=lambda rows: F.last(value, ignorenulls=True).over(_before(rows)),
+        summary=lambda final: final(value),
+        inherited=lambda finals, blocks: F.last(finals, ignorenulls=True).over(_before(blocks)),
+        combine=F.coalesce,
     )
 
 
 def greatest_before(value: Column | str) -> Running:
     """The greatest value among the rows that come before."""
     return Running(
-        lambda _: F.max(value),
-        lambda peaks, blocks: F.max(peaks).over(_before(blocks)),
-        lambda inherited, rows: F.greatest(F.max(value).over(_before(rows)), inherited),
+        within=lambda rows: F.max(value).over(_before(rows)),
+        summary=lambda _: F.max(value),
+        inherited=lambda peaks, blocks: F.max(peaks).over(_before(blocks)),
+        combine=F.greatest,
     )
 
 
 def row_position() -> Running:
     """The row's number in its series, from 1."""
     return Running(
-        lambda _: F.count("*"),
-        lambda counts, blocks: F.coalesce(F.sum(counts).over(_before(blocks)), F.lit(0)),
-        lambda inherited, rows: inherited + F.row_number().over(rows),
+        within=lambda rows: F.row_number().over(rows).cast("bigint"),
+        summary=lambda _: F.count("*"),
+        inherited=lambda counts, blocks: F.sum(counts).over(_before(blocks)),
+        combine=lambda position, earlier: position + F.coalesce(earlier, F.lit(0)),
     )
 
 
 def series_length() -> Running:
     """The number of rows in the whole series."""
     return Running(
-        lambda _: F.count("*"),
-        lambda counts, blocks: F.sum(counts).over(
-            blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ),
-        lambda inherited, _: inherited,
+        within=lambda rows: F.count("*").over(_entire(rows)),
+        summary=lambda _: F.count("*"),
+        inherited=lambda counts, blocks: F.sum(counts).over(_entire(blocks)),
+        combine=lambda _, total: total,
     )
 
 
@@ -86,33 +97,37 @@ class Series:
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: timedelta = DAY
+    block: timedelta | None = DAY
+
+    def sized_for(self, rows: DataFrame, bounded_by: Sequence[str] | None = None) -> Series:
+        """This series without blocks, if counting ``rows`` shows that each one fits in a task.
 
-    def in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Assign the blocks up front, so that several scans in a row share one shuffle."""
-        return rows.withColumn(_BLOCK, floor_time(self.order[0], self.block))
+        ``bounded_by`` names other keys whose groups in ``rows`` are at least as large as the series.
+        """
+        too_long = rows.groupBy(*(bounded_by or self.keys)).count().where(F.col("count") > defaults.TASK_ROWS)
+        return replace(self, block=None) if too_long.isEmpty() else self
 
     def scan(self, rows: DataFrame, *, backwards: bool = False, **columns: Running) -> DataFrame:
         """Add running ``columns``, going forwards in time or ``backwards``."""
-        if _BLOCK not in rows.columns:
-            return self.scan(self.in_blocks(rows), backwards=backwards, **columns).drop(_BLOCK)
-
         direction, pick = (F.desc, earliest_present) if backwards else (F.asc, latest_present)
-        block_key = [*self.keys, _BLOCK]
-        blocks = Window.partitionBy(*self.keys).orderBy(direction(_BLOCK))
-        within = Window.partitionBy(*block_key).orderBy(*map(direction, self.order))
+        in_order = Window.orderBy(*map(direction, self.order))
+        if self.block is None:
+            series = in_order.partitionBy(*self.keys)
+            return rows.withColumns({name: running.within(series) for name, running in columns.items()})
 
         def final(value: Column | str) -> Column:
             return pick(value, sort_key(self.order))
 
-        carried = {f"_inherited_{name}": running for name, running in columns.items()}
-        inherited = (
-            rows.groupBy(*block_key)
-            .agg(*(running.summary(final).alias(name) for name, running in carried.items()))
-            .withColumns({name: running.inherited(F.col(name), blocks) for name, running in carried.items()})
+        block_key = [*self.keys, _BLOCK]
+        block, blocks = in_order.partitionBy(*block_key), Window.partitionBy(*self.keys).orderBy(direction(_BLOCK))
+        inherited = F.struct(*(r.inherited(F.col(name), blocks).alias(name) for name, r in columns.items()))
+        blocked = rows.withColumn(_BLOCK, floor_time(self.order[0], self.block))
+        summaries = blocked.groupBy(*block_key).agg(*(r.summary(final).alias(name) for name, r in columns.items()))
+        return (
+            blocked.join(summaries.select(*block_key, inherited.alias(_INHERITED)), block_key)
+            .withColumns({name: r.combine(r.within(block), F.col(_INHERITED)[name]) for name, r in columns.items()})
+            .select(*rows.columns, *columns)
         )
-        values = {name: columns[name].value(F.col(carry), within) for name, carry in zip(columns, carried)}
-        return rows.join(inherited, block_key).withColumns(values).select(*rows.columns, *columns)
 
 
 SYMBOL_WINDOWS = Series(keys=("symbol",), order=("window_start",))

@@ -10,6 +10,7 @@ from quotemill.defaults import LOOKBACK_DAYS, SEED
 from quotemill.forecast.evaluation import baseline_scores
 from quotemill.functions.numeric import finite_values
 from quotemill.operators import features
+from quotemill.operators.series import SYMBOL_WINDOWS
 from quotemill.plans.common import AS_OF, FINITE_WINDOWS_SQL, RECENT_WINDOWS_SQL
 from quotemill.plans.history import lookback_scan
 from quotemill.schemas import WINDOW_KEY
@@ -18,7 +19,8 @@ from quotemill.sources.datasets import read_table
 
 def pct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window-to-window price and volume changes over each symbol's whole history."""
-    changes = features.with_changes(finite_values(read_table(spark, data_dir, "stored_windows")))
+    windows = finite_values(read_table(spark, data_dir, "stored_windows"))
+    changes = features.with_changes(windows, SYMBOL_WINDOWS.sized_for(windows))
     return changes.select(*WINDOW_KEY, "price_change", "volume_change")
 
 
@@ -43,7 +45,8 @@ PCT_CHANGES_SQL = f"SELECT symbol, window_start, price_change, volume_change FRO
 
 def drop_incomplete(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The look-back's windows with their changes, without the rows that lack a value."""
-    return features.drop_incomplete(features.with_changes(lookback_scan(spark, data_dir, as_of))).drop("history")
+    windows = lookback_scan(spark, data_dir, as_of)
+    return features.drop_incomplete(features.with_changes(windows, SYMBOL_WINDOWS.sized_for(windows))).drop("history")
 
 
 DROP_INCOMPLETE_SQL = f"SELECT * FROM ({_changes_sql(RECENT_WINDOWS_SQL)}) WHERE COLUMNS(*) IS NOT NULL"
@@ -51,7 +54,9 @@ DROP_INCOMPLETE_SQL = f"SELECT * FROM ({_changes_sql(RECENT_WINDOWS_SQL)}) WHERE
 
 def next_return_label(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each complete window of the look-back, labelled with the price change of the next complete one."""
-    labelled = features.with_next_return(drop_incomplete(spark, data_dir, as_of))
+    windows = lookback_scan(spark, data_dir, as_of)
+    series = SYMBOL_WINDOWS.sized_for(windows)
+    labelled = features.with_next_return(features.drop_incomplete(features.with_changes(windows, series)), series)
     return labelled.select(*WINDOW_KEY, "price_change", "label")
 
 
@@ -95,7 +100,7 @@ LEFT JOIN (SELECT symbol, count(*) AS usable FROM ({TRAINING_SET_SQL}) GROUP BY
 
 def train_test_split(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, seed: int = SEED) -> DataFrame:
     """The training set with a fifth of each symbol's rows marked as held out, by time and at random."""
-    rows = features.with_holdout(training_set(spark, data_dir, as_of), seed)
+    rows = features.with_holdout(*features.training_series(read_table(spark, data_dir, "stored_windows"), as_of), seed)
     return rows.select(*WINDOW_KEY, "label", "test_rows", "latest_test", "shuffled_test")
 
 
@@ -108,7 +113,7 @@ FROM ({TRAINING_SET_SQL})
 
 def baseline_score(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The errors of three naive forecasts on each symbol's latest rows: the mark that a forest has to beat."""
-    return baseline_scores(training_set(spark, data_dir, as_of))
+    return baseline_scores(read_table(spark, data_dir, "stored_windows"), as_of)
 
 
 BASELINE_SCORE_SQL = f"""

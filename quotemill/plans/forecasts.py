@@ -15,7 +15,7 @@ from quotemill.forecast.store import ModelStore
 from quotemill.jobs.system import run_all
 from quotemill.jobs.training import fit_models, refresh_models, train_models
 from quotemill.plans.common import AS_OF, RECENT_WINDOWS_SQL, scratch_stores, scratch_table, scratch_topic
-from quotemill.plans.features import TRAINING_SET_SQL, training_set
+from quotemill.plans.features import TRAINING_SET_SQL
 from quotemill.plans.storage import WRITE_ORDER
 from quotemill.schemas import WINDOW_KEY
 from quotemill.sources.datasets import read_table, stream_table
@@ -125,18 +125,18 @@ def forest_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def forest_score(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each symbol's latest rows, predicted by a forest of its earlier ones, and the score that they give."""
-    return evaluation.holdout_predictions(training_set(spark, data_dir, as_of))
+    return evaluation.holdout_predictions(read_table(spark, data_dir, "stored_windows"), as_of)
 
 
 def forest_depth_search(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each symbol's held-out error at tree depths 3, 5 and 10."""
-    return evaluation.depth_search(training_set(spark, data_dir, as_of))
+    return evaluation.depth_search(read_table(spark, data_dir, "stored_windows"), as_of)
 
 
 def forest_walk_forward(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, weeks: int = 3) -> DataFrame:
     """A backtest that retrains once a week, for the last time at ``as_of``."""
     cutoffs = [as_of - timedelta(weeks=back) for back in range(weeks)]
-    return evaluation.walk_forward(training_set(spark, data_dir, as_of), cutoffs)
+    return evaluation.walk_forward(read_table(spark, data_dir, "stored_windows"), cutoffs, as_of)
 
 
 def pooled_forest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

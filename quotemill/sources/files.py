@@ -42,6 +42,11 @@ def deliver_once(rows: DataFrame, folder: str, name: str) -> None:
         raise OSError(f"cannot rename {draft} to {name}")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty, so that joins with it are planned away."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_files(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """A Parquet file, or all files anywhere below a folder."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(location)

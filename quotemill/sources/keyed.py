@@ -147,10 +147,10 @@ class KeyedTable:
         folders = f"{self.location}/{PARTITION}={{{','.join(days)}}}"
         if days and files.exists(self.spark, folders):
             return reader.option("basePath", self.location).parquet(folders)
-        return self.spark.createDataFrame([], self.layout.file_schema).where(F.lit(False))
+        return files.no_rows(self.spark, self.layout.file_schema)
 
     def _current(self, versions: DataFrame, **extra: Column) -> DataFrame:
-        latest = {name: F.max_by(name, WRITTEN_AT) for name in [*self.layout.values, WRITTEN_AT]}
+        latest = {name: F.max_by(name, WRITTEN_AT) for name in self.layout.values}
         rows = versions.groupBy(*self.layout.key).agg(*(v.alias(name) for name, v in (latest | extra).items()))
         return rows.select(*self.layout.schema.names, *extra)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +24,10 @@ from quotemill.operators.history import lookback, lookback_start
 from quotemill.operators.reports import REPORT, daily_totals, report_from_totals
 from quotemill.operators.windows import placeable
 from quotemill.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, WINDOW_KEY, WINDOW_MEASURES, record
+from quotemill.sources.files import exists, make_folder, no_rows
 from quotemill.sources.keyed import KeyedTable, Layout
 from quotemill.streaming.progress import Progress
 from quotemill.streaming.windows import stream_windows
-from quotemill.workspace import scratch_folder
 
 FEED = record(message_id=BIGINT, published_at=TIMESTAMP, payload=STRING)
 
@@ -66,7 +68,8 @@ def keep_reports_current(
     days: int = LOOKBACK_DAYS,
 ) -> StreamingQuery:
     """Extend the stored history by the ticks' windows, and after each batch refresh the reports they change."""
-    view = _LiveView(processed.create(), reports, daily_totals, report_from_totals, as_of, days)
+    view = _LiveView(processed.create(), reports, daily_totals, report_from_totals, progress, as_of, days)
+    view.build_once()
     return stream_windows(placeable(ticks), [processed.upsert, view.refresh], progress)
 
 
@@ -91,35 +94,42 @@ def keep_predictions_current(
         models = store.load().join(tails.select("symbol").distinct(), "symbol", "left_semi")
         return latest_predictions(tails.select("symbol", F.inline("tail")), models)
 
-    view = _LiveView(processed.create(), predictions, daily_tails, forecast, as_of, days)
+    view = _LiveView(processed.create(), predictions, daily_tails, forecast, progress, as_of, days)
+    view.build_once()
     writes = storable_windows(windows).where(all_present(WINDOW_KEY))
     return progress.fan_out(writes, [lambda batch: processed.upsert_newer(batch, "write_id"), view.refresh])
 
 
+@dataclass(frozen=True)
 class _LiveView:
     """A table with one row per symbol that follows the processed table without rereading the look-back.
 
     ``summarize`` reduces windows to a row per symbol and day; ``conclude`` reduces those to the view's
-    rows. The view is built in full once, at the start. After that a batch rereads only the days that it
-    changed.
+    rows. After one full build, a batch rereads only the days that it changed.
     """
 
-    def __init__(
-        self,
-        processed: KeyedTable,
-        view: KeyedTable,
-        summarize: Callable[[DataFrame], DataFrame],
-        conclude: Callable[[DataFrame], DataFrame],
-        as_of: datetime,
-        days: int,
-    ):
-        self.processed, self.view, self.summarize, self.conclude = processed, view, summarize, conclude
-        self.as_of, self.days = as_utc(as_of), days
-        summaries = summarize(self._recent(processed.read(lookback_start(as_of, days))))
-        folder = scratch_folder(processed.spark, "daily")
-        self.daily = KeyedTable(processed.spark, folder, Layout(summaries.schema, key=("symbol", "day")))
-        self.daily.upsert(summaries)
-        self._publish(self.daily.read())
+    processed: KeyedTable
+    view: KeyedTable
+    summarize: Callable[[DataFrame], DataFrame]
+    conclude: Callable[[DataFrame], DataFrame]
+    progress: Progress
+    as_of: datetime
+    days: int
+
+    @cached_property
+    def daily(self) -> KeyedTable:
+        spark = self.processed.spark
+        schema = self.summarize(self._recent(no_rows(spark, self.processed.layout.schema))).schema
+        folder = f"{self.progress.folder}/daily-{as_utc(self.as_of):%Y%m%dT%H%M%S%f}-{self.days}"
+        return KeyedTable(spark, folder, Layout(schema, key=("symbol", "day")))
+
+    def build_once(self) -> None:
+        """Build the view from the whole look-back, unless an earlier start has for the same report date."""
+        spark, built = self.processed.spark, f"{self.daily.location}/_built"
+        if not exists(spark, built):
+            self.daily.upsert(self.summarize(self._recent(self.processed.read(lookback_start(self.as_of, self.days)))))
+            self._publish(self.daily.read())
+            make_folder(spark, built)
 
     def refresh(self, changed: DataFrame) -> None:
         """Bring the view in line with windows that have just been stored."""
@@ -133,4 +143,4 @@ class _LiveView:
         return lookback(windows, self.as_of, self.days)
 
     def _publish(self, summaries: DataFrame) -> None:
-        self.view.upsert(self.conclude(summaries).withColumn("as_of", F.lit(self.as_of)))
+        self.view.upsert(self.conclude(summaries).withColumn("as_of", F.lit(as_utc(self.as_of))))

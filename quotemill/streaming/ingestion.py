@@ -83,9 +83,9 @@ def new_versions(bars: DataFrame, published: DataFrame) -> DataFrame:
         *BAR_KEY, values.alias("last_values"), poll.alias("last_poll"), F.col("version").alias("last_version")
     )
     unseen = bars.join(last, list(BAR_KEY), "left").where(F.col("last_poll").isNull() | (poll > F.col("last_poll")))
-    changed = _POLLS_OF_A_BAR.scan(_POLLS_OF_A_BAR.in_blocks(unseen), previous=preceding(values)).where(
-        ~values.eqNullSafe(F.coalesce("previous", "last_values"))
-    )
+    series = _POLLS_OF_A_BAR.sized_for(bars)
+    compared = series.scan(unseen, previous=preceding(values))
+    changed = compared.where(~values.eqNullSafe(F.coalesce("previous", "last_values")))
     version = (F.coalesce("last_version", F.lit(0)) + F.col("change")).cast("int")
-    numbered = _POLLS_OF_A_BAR.scan(changed, change=row_position())
+    numbered = series.scan(changed, change=row_position())
     return numbered.select(*BAR.names, version.alias("version"), *POLL_ORDER)

@@ -16,7 +16,7 @@ from quotemill.functions.clock import floor_time, shift
 from quotemill.operators.series import Series, greatest_before
 from quotemill.operators.windows import placeable
 from quotemill.schemas import BIGINT, STRING, TIMESTAMP, record
-from quotemill.sources.files import deliver_once, read_files
+from quotemill.sources.files import deliver_once, no_rows, read_files
 from quotemill.sources.keyed import KeyedTable, Layout
 from quotemill.streaming.progress import Progress
 from quotemill.workspace import cached
@@ -45,7 +45,7 @@ def divert_late_ticks(
     all of a busy symbol's ticks through one task.
     """
     spark, clock_folder = ticks.sparkSession, f"{progress.folder}/clocks"
-    deliver_once(spark.createDataFrame([], _CLOCK).limit(0), clock_folder, "0")
+    deliver_once(no_rows(spark, _CLOCK), clock_folder, "0")
     side_output.create()
 
     def divert(batch: DataFrame, number: int) -> None:
