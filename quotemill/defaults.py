@@ -20,6 +20,3 @@ MIN_HISTORY = 100
 TEST_SHARE = Fraction(1, 5)
 TREES = 100
 SEED = 7
-
-# The most rows of one symbol, or of any other group, that a single task is given. Larger groups are split.
-TASK_ROWS = 200_000

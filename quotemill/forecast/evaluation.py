@@ -50,7 +50,7 @@ def holdout_predictions(
     """Each symbol's latest rows as predicted by a forest of its earlier ones, with the ``r2`` they give."""
     rows = _split(windows, as_of, days)
     models = fit_forests(rows.where("NOT latest_test"), settings)
-    predicted = predict(rows.where("latest_test"), models, task_rows=settings.task_rows)
+    predicted = predict(rows.where("latest_test"), models)
     predicted = materialize(predicted.select(*WINDOW_KEY, "label", "prediction"), "predictions")
     return predicted.join(predicted.groupBy("symbol").agg(r_squared().alias("r2")), "symbol")
 
@@ -91,7 +91,7 @@ def depth_search(
     rows = _split(windows, as_of, days)
     models = fit_forests(rows.where("NOT latest_test"), replace(settings, max_depth=max(depths)))
     columns = {f"depth_{depth}": depth for depth in depths}
-    predicted = predict(rows.where("latest_test"), models, task_rows=settings.task_rows, depths=columns)
+    predicted = predict(rows.where("latest_test"), models, depths=columns)
     trials = [F.struct(rmse(name).alias("rmse"), F.lit(depth).alias("max_depth")) for name, depth in columns.items()]
     return (
         predicted.groupBy("symbol", "training_rows", "test_rows")
@@ -129,5 +129,5 @@ def walk_forward(
     known = rows.where(F.col("known_at") < cutoff)
     models = fit_forests(known.join(ahead.select(*keys).distinct(), keys, "left_semi"), settings, keys)
     sizes = known.groupBy(*keys).agg(F.count("*").alias("train_rows"))
-    predicted = predict(ahead.join(sizes, keys), models, keys, settings.task_rows)
+    predicted = predict(ahead.join(sizes, keys), models, keys)
     return predicted.select(*WINDOW_KEY, "cutoff", "train_rows", "label", "prediction")

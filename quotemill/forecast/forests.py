@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from quotemill.forecast import trees
 from quotemill.forecast.model import PER_SYMBOL, TREE, ForestSettings
 from quotemill.forecast.shared import grow_across_cluster
+from quotemill.functions.arrow import extended
 from quotemill.functions.columns import all_present
 from quotemill.operators.features import FEATURES
 from quotemill.schemas import BIGINT, DOUBLE, INT, record
-from quotemill.session import task_count
+from quotemill.session import task_count, task_rows
 
 # The code that tasks run travels with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(trees)
@@ -47,7 +48,7 @@ def fit_forests(
     """
     keys = list(keys)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("train_rows"))
-    fits_a_task = F.col("train_rows") <= settings.task_rows
+    fits_a_task = F.col("train_rows") <= task_rows(rows.sparkSession)
     grown = _grow_in_slices(rows.join(sizes.where(fits_a_task), keys), settings, keys)
     for group in sizes.where(~fits_a_task).toLocalIterator():
         own_rows = rows.where(F.struct(*keys) == F.struct(*(F.lit(group[key]).alias(key) for key in keys)))
@@ -73,7 +74,7 @@ def _grow_in_slices(rows: DataFrame, settings: ForestSettings, keys: list[str])
             draws = np.stack([np.bincount(sample, minlength=len(y)) for sample in samples])
             grown.append(_to_arrow(*trees.grow(x, y, draws, *shape)))
         owners = group.select(identity).take(np.zeros_like(numbers))
-        return owners.append_column("tree", pa.array(numbers)).append_column("nodes", pa.concat_arrays(grown))
+        return extended(owners, tree=pa.array(numbers), nodes=pa.concat_arrays(grown))
 
     slices = F.least(F.ceil(F.col("train_rows") * count / _SLICE_WORK), F.lit(min(count, _MAX_SLICES)))
     return (
@@ -89,14 +90,14 @@ def predict(
     rows: DataFrame,
     models: DataFrame,
     keys: Sequence[str] = ("symbol",),
-    task_rows: int | None = PER_SYMBOL.task_rows,
     depths: Mapping[str, int | None] | None = None,
+    one_per_key: bool = False,
 ) -> DataFrame:
     """Add each row's ``prediction`` by the model of its keys; null without a model or five finite features.
 
-    A group of more than ``task_rows`` distinct rows is dealt into lanes that each get a copy of the
-    model. ``None`` skips the count, for groups known to be small. ``depths`` asks for other columns
-    instead, each predicted by the trees cut off at a depth.
+    The rows must be distinct. A group too large for a task is dealt into lanes that each get a copy of
+    the model; ``one_per_key`` promises that none is, which saves counting. ``depths`` asks for other
+    columns instead of ``prediction``, each from the trees cut off at a depth.
     """
     keys, depths = list(keys), dict(depths or {"prediction": None})
     columns = rows.columns
@@ -110,25 +111,22 @@ def predict(
             for batch in _batches(np.flatnonzero(np.isfinite(x).all(axis=1)), len(sizes)):
                 for name, depth in depths.items():
                     predictions[name][batch] = trees.mean_prediction(nodes, sizes, x[batch], depth)
-        scored = group.select(columns)
-        for name, values in predictions.items():
-            scored = scored.append_column(name, pa.array(values, mask=np.isnan(values)))
-        return scored
-
-    rows, models = _in_lanes(rows, models.select(*(F.col(key).alias(key) for key in keys), "trees"), keys, task_rows)
-    lane, tasks = [*keys, "lane"], task_count(rows.sparkSession)
+        found = {name: pa.array(values, mask=np.isnan(values)) for name, values in predictions.items()}
+        return extended(group.select(columns), **found)
+
+    lane, tasks = keys, task_count(rows.sparkSession)
+    # Fresh column identities, because the models may have been derived from the same frame as the rows.
+    models = models.select(*(F.col(key).alias(key) for key in keys), "trees")
+    if not one_per_key:
+        (rows, models), lane = _in_lanes(rows, models, keys), [*keys, "lane"]
     rows, models = (side.repartition(tasks, *lane).groupBy(*lane) for side in (rows, models))
     return rows.cogroup(models).applyInArrow(score, output)
 
 
-def _in_lanes(
-    rows: DataFrame, models: DataFrame, keys: list[str], task_rows: int | None
-) -> tuple[DataFrame, DataFrame]:
-    if task_rows is None:
-        return rows.withColumn("lane", F.lit(0)), models.withColumn("lane", F.lit(0))
+def _in_lanes(rows: DataFrame, models: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     # Joining on a struct lets rows with a null key find their count too.
     group = F.struct(*keys).alias("group")
-    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / task_rows).alias("lanes"))
+    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / task_rows(rows.sparkSession)).alias("lanes"))
     lane = F.pmod(F.xxhash64(*rows.columns), F.col("lanes"))
     dealt = rows.select("*", group).join(lanes.select(group, "lanes"), "group")
     copies = models.join(lanes.where(all_present(keys)), keys)

@@ -19,8 +19,7 @@ class ForestSettings:
     """Each tree grows on a bootstrap sample and considers all features at every split.
 
     The depth bounds a forest's size however many rows train it. A leaf holds at least ``min_leaf``
-    drawn rows, and a feature can be split between any two of its ``bins`` quantile ranges. No task is
-    handed more than about ``task_rows`` rows at once.
+    drawn rows, and a feature can be split between any two of its ``bins`` quantile ranges.
     """
 
     trees: int = defaults.TREES
@@ -28,11 +27,10 @@ class ForestSettings:
     min_leaf: int = 8
     bins: int = 32
     seed: int = defaults.SEED
-    task_rows: int = defaults.TASK_ROWS
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.max_depth, self.min_leaf, self.task_rows) < 1 or self.bins < 2:
-            raise ValueError("trees, max_depth, min_leaf and task_rows must be at least 1, and bins at least 2")
+        if min(self.trees, self.max_depth, self.min_leaf) < 1 or self.bins < 2:
+            raise ValueError("trees, max_depth and min_leaf must be at least 1, and bins at least 2")
 
 
 PER_SYMBOL = ForestSettings()

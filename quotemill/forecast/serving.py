@@ -32,7 +32,7 @@ def answer_requests(requests: DataFrame, model_folder: str) -> DataFrame:
 
 def latest_predictions(windows: DataFrame, models: DataFrame) -> DataFrame:
     """Each symbol's next-window return from the latest of ``windows``. An earlier one never stands in."""
-    return _flagged(predict(latest_features(windows), models, task_rows=None)).select(*PREDICTION.names)
+    return _flagged(predict(latest_features(windows), models, one_per_key=True)).select(*PREDICTION.names)
 
 
 def predict_latest(

@@ -60,6 +60,7 @@ def _fit(training: DataFrame, settings: ForestSettings, features: Sequence[str])
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf,
+        maxBins=settings.bins,
         featureSubsetStrategy="all",
         seed=settings.seed,
     )

@@ -35,11 +35,6 @@ def latest_present(value: Column | str, order: Column | str) -> Column:
     return F.max_by(value, F.when(column(value).isNotNull(), column(order)))
 
 
-def differing_fields(left: Column, right: Column, names: Iterable[str]) -> Column:
-    """Comma-separated names of the fields on which two structs differ. Null equals only null."""
-    return F.concat_ws(",", *(F.when(~left[name].eqNullSafe(right[name]), name) for name in names))
-
-
 def with_computed(rows: DataFrame, **values: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,14 +15,12 @@ from quotemill.sources.keyed import KeyedTable, Write
 from quotemill.sources.topics import Topic
 from quotemill.workspace import cached
 
-log = logging.getLogger(__name__)
-
 
 @contextmanager
 def screened_bars(responses: DataFrame, quarantine: KeyedTable, zone: str = "UTC") -> Iterator[DataFrame]:
     """Parse responses once, set aside what is unusable with its reason, and lend out the bars."""
     with cached(parse_entries(responses, zone)) as entries:
-        log.info("set aside %d responses and entries", quarantine.upsert(rejects(entries)).rows)
+        quarantine.upsert(rejects(entries))
         yield accepted_bars(entries)
 
 

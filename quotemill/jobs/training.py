@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -22,8 +21,6 @@ from quotemill.schemas import WINDOW_KEY
 from quotemill.sources.keyed import KeyedTable
 from quotemill.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 
 def fit_models(
     windows: DataFrame,
@@ -52,11 +49,11 @@ def train_models(
     """
     rows, models = fit_models(windows, as_of, days, settings, min_history)
     store = ModelStore(windows.sparkSession, model_folder)
-    log.info("saved %d models", store.save(models))
+    store.save(models)
 
     held_out = rows.where("shuffled_test").select(*TRAINING_COLUMNS, "training_rows")
     scores = (
-        predict(held_out, store.load(), task_rows=settings.task_rows)
+        predict(held_out, store.load())
         .groupBy("symbol", "training_rows")
         .agg(F.count("*").alias("test_rows"), r_squared().alias("r2"))
     )

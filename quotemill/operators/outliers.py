@@ -10,25 +10,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.defaults import TASK_ROWS
+from quotemill.functions.arrow import extended
 from quotemill.functions.numeric import growth, is_positive
 from quotemill.operators.series import SYMBOL_WINDOWS, Series, preceding
 from quotemill.schemas import INT, WINDOW_KEY, record
+from quotemill.session import task_rows
 from quotemill.sources.files import deliver_once, read_files
 from quotemill.workspace import materialize, scratch_folder
 
 _UNCUT = replace(SYMBOL_WINDOWS, block=None)
 
 
-def return_outliers(windows: DataFrame, sigmas: float = 4.0, task_rows: int = TASK_ROWS) -> DataFrame:
+def return_outliers(windows: DataFrame, sigmas: float = 4.0) -> DataFrame:
     """The returns that lie more than ``sigmas`` deviations from their symbol's mean, pass after pass.
 
     A wild print inflates the deviation and hides milder ones, so clipping repeats until a pass removes
-    nothing; ``removed_in_round`` tells which pass caught a return. A symbol of up to ``task_rows``
-    windows is finished inside one task. A larger one gets the same result from distributed passes.
+    nothing; ``removed_in_round`` tells which pass caught a return. A symbol that fits in a task is
+    finished there. A larger one gets the same result from distributed passes.
     """
     priced = windows.where(is_positive("avg_price")).select(*WINDOW_KEY, "avg_price")
-    large = priced.groupBy("symbol").count().where(F.col("count") > task_rows)
+    large = priced.groupBy("symbol").count().where(F.col("count") > task_rows(windows.sparkSession))
     if large.isEmpty():
         return _clip_in_tasks(_returns(priced, _UNCUT), sigmas)
     large = materialize(large, "symbols")
@@ -55,7 +56,7 @@ def _clip_in_tasks(changes: DataFrame, sigmas: float) -> DataFrame:
             if not extreme.any():
                 break
             removed_in[extreme] = number
-        return symbol.append_column("removed_in_round", pa.array(removed_in)).filter(removed_in > 0)
+        return extended(symbol, removed_in_round=pa.array(removed_in)).filter(removed_in > 0)
 
     return changes.groupBy("symbol").applyInArrow(clip, record(changes.schema, removed_in_round=INT))
 

@@ -18,9 +18,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill import defaults
 from quotemill.functions.clock import DAY, floor_time
 from quotemill.functions.columns import earliest_present, latest_present, sort_key
+from quotemill.session import task_rows
 
 _BLOCK, _INHERITED = "_block", "_inherited"
 
@@ -104,7 +104,8 @@ class Series:
 
         ``bounded_by`` names other keys whose groups in ``rows`` are at least as large as the series.
         """
-        too_long = rows.groupBy(*(bounded_by or self.keys)).count().where(F.col("count") > defaults.TASK_ROWS)
+        lengths = rows.groupBy(*(bounded_by or self.keys)).count()
+        too_long = lengths.where(F.col("count") > task_rows(rows.sparkSession))
         return replace(self, block=None) if too_long.isEmpty() else self
 
     def scan(self, rows: DataFrame, *, backwards: bool = False, **columns: Running) -> DataFrame:

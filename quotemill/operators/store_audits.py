@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill import defaults
 from quotemill.functions.clock import floor_time, micros, shift, utc_day
-from quotemill.functions.columns import all_present, differing_fields
+from quotemill.functions.columns import all_present, with_computed
 from quotemill.functions.numeric import finite_values
 from quotemill.operators.windows import placeable
 from quotemill.schemas import BAR_KEY, BAR_PRICES, BAR_VALUES, STORED_PRICE, WINDOW_KEY, WINDOW_MEASURES, WINDOW_PRICES
@@ -37,6 +37,7 @@ def bar_revisions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     values, turn = F.struct(*BAR_VALUES), F.struct("is_incoming", "write_id")
     first, last = F.col("first"), F.col("last")
+    changed = [F.when(~first[name].eqNullSafe(last[name]), name) for name in BAR_VALUES]
     return (
         finite_values(written)
         .groupBy(*BAR_KEY)
@@ -45,7 +46,7 @@ def bar_revisions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .select(
             *BAR_KEY,
             "writes",
-            differing_fields(first, last, BAR_VALUES).alias("changed_fields"),
+            F.concat_ws(",", *changed).alias("changed_fields"),
             first["close"].alias("first_close"),
             last["close"].alias("last_close"),
             first["volume"].alias("first_volume"),
@@ -54,32 +55,38 @@ def bar_revisions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def store_differences(primary: DataFrame, relational: DataFrame) -> DataFrame:
-    """The windows that only one store holds, or that differ even at the relational store's precision."""
+def compare_stores(primary: DataFrame, relational: DataFrame, how: str = "full") -> DataFrame:
+    """Each window's ``primary`` and ``relational`` values, and their ``status`` at the relational precision."""
     compared = ("window_end", *WINDOW_MEASURES)
+    left, right = F.col("primary"), F.col("relational")
 
-    def comparable(name: str) -> Column:
-        """A price too large for four decimals must differ from a missing one as well."""
+    def agree(name: str) -> Column:
         if name not in WINDOW_PRICES:
-            return F.col(name)
-        return F.struct(F.col(name).try_cast(STORED_PRICE).alias("rounded"), F.isnull(name).alias("missing"))
+            return left[name].eqNullSafe(right[name])
+        # A price too large for four decimals is cast to null, but must not pass for a missing one.
+        both_missing = left[name].isNull() & right[name].isNull()
+        return F.coalesce(left[name].try_cast(STORED_PRICE) == right[name], both_missing)
 
-    row = F.struct(*(comparable(name).alias(name) for name in compared))
-    left, right = F.col("in_primary"), F.col("in_relational")
-    status = F.when(right.isNull(), "only_primary").when(left.isNull(), "only_relational").otherwise("different")
-    return (
+    changed = F.concat_ws(",", *(F.when(~agree(name), name) for name in compared))
+    status = (
+        F.when(right.isNull(), "only_primary")
+        .when(left.isNull(), "only_relational")
+        .when(F.col("changed_fields") != "", "different")
+        .otherwise("equal")
+    )
+    matched = (
         finite_values(primary)
-        .select(*WINDOW_KEY, row.alias("in_primary"))
-        .join(relational.select(*WINDOW_KEY, row.alias("in_relational")), list(WINDOW_KEY), "full")
-        .where(~left.eqNullSafe(right))
-        .select(
-            *WINDOW_KEY,
-            status.alias("status"),
-            F.when(all_present([left, right]), differing_fields(left, right, compared)).alias("changed_fields"),
-            left["total_volume"].alias("primary_volume"),
-            right["total_volume"].alias("relational_volume"),
-        )
+        .select(*WINDOW_KEY, F.struct(*compared).alias("primary"))
+        .join(relational.select(*WINDOW_KEY, F.struct(*compared).alias("relational")), list(WINDOW_KEY), how)
     )
+    return with_computed(matched, changed_fields=F.when(all_present([left, right]), changed)).withColumn("status", status)
+
+
+def store_differences(primary: DataFrame, relational: DataFrame) -> DataFrame:
+    """The windows that only one store holds, or on which the two differ."""
+    volumes = (F.col(f"{store}.total_volume").alias(f"{store}_volume") for store in ("primary", "relational"))
+    differences = compare_stores(primary, relational).where(F.col("status") != "equal")
+    return differences.select(*WINDOW_KEY, "status", "changed_fields", *volumes)
 
 
 def history_gaps(windows: DataFrame, bars: DataFrame, size: timedelta = defaults.WINDOW) -> DataFrame:

@@ -16,8 +16,7 @@ from quotemill.jobs.system import run_all
 from quotemill.jobs.training import fit_models, refresh_models, train_models
 from quotemill.plans.common import AS_OF, RECENT_WINDOWS_SQL, scratch_stores, scratch_table, scratch_topic
 from quotemill.plans.features import TRAINING_SET_SQL
-from quotemill.plans.storage import WRITE_ORDER
-from quotemill.schemas import WINDOW_KEY
+from quotemill.schemas import WINDOW_KEY, WRITE_ORDER
 from quotemill.sources.datasets import read_table, stream_table
 from quotemill.sources.stores import PROCESSED
 from quotemill.workspace import cached, materialize, scratch_folder

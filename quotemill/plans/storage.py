@@ -24,14 +24,12 @@ from quotemill.plans.common import (
     windows_sql,
 )
 from quotemill.plans.ingestion import CURRENT_BARS_SQL
-from quotemill.schemas import BAR_KEY, BAR_PRICES, WINDOW, WINDOW_KEY, WINDOW_PRICES
+from quotemill.schemas import BAR_KEY, BAR_PRICES, WINDOW, WINDOW_KEY, WINDOW_PRICES, WRITE_ORDER
 from quotemill.sources.datasets import read_table
 from quotemill.sources.files import spread
 from quotemill.sources.stores import PROCESSED, QUARANTINE, RAW, RELATIONAL_RAW
 from quotemill.workspace import scratch_folder
 
-WRITE_ORDER = ("write_id",)
-
 
 def _rounded_sql(prices: tuple[str, ...], kind: str = "DECIMAL(18,4)") -> str:
     return "REPLACE (" + ", ".join(f"CAST({decimal_sql(price)} AS {kind}) AS {price}" for price in prices) + ")"

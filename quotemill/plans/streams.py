@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill import defaults
 from quotemill.operators.history import side_by_side
 from quotemill.operators.messages import decode_ticks, published_bars
+from quotemill.operators.store_audits import compare_stores
 from quotemill.operators.windows import placeable
 from quotemill.plans.common import (
     AS_OF,
@@ -105,11 +106,14 @@ STREAM_RAW_FEED_SQL = "SELECT message_id, published_at, try(decode(value)) AS pa
 
 
 def stream_topic_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The primary store after the real-time job, and whether the relational store holds each window too."""
+    """The primary store after the real-time job, and whether each window's final state reached the relational one."""
     stores = scratch_stores(spark)
-    replay(_message_deliveries(spark, data_dir), lambda topic, progress: windows.topic_to_stores(topic, stores, progress))
-    relational = stores.relational_processed.read().select(*WINDOW_KEY, F.lit(True).alias("in_relational"))
-    return stores.primary_processed.read().join(relational, list(WINDOW_KEY), "left").fillna(False, "in_relational")
+    replay(
+        _message_deliveries(spark, data_dir),
+        lambda topic, progress: windows.topic_to_stores(topic, stores, progress),
+    )
+    compared = compare_stores(stores.primary_processed.read(), stores.relational_processed.read(), "left")
+    return compared.select(*WINDOW_KEY, "primary.*", (F.col("status") == "equal").alias("in_relational"))
 
 
 KEYED_TOPIC_TICKS_SQL = f"(SELECT * FROM ({TICK_DECODE_SQL}) WHERE symbol IS NOT NULL)"

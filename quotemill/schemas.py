@@ -19,8 +19,9 @@ WINDOW_KEY = ("symbol", "window_start")
 WINDOW_PRICES = ("avg_price", "max_price", "min_price")
 WINDOW_MEASURES = ("avg_price", "total_volume", "max_price", "min_price")
 
-# The order in which polls were answered.
+# The order in which polls were answered, and in which rows were handed to the stores.
 POLL_ORDER = ("fetched_at", "response_id")
+WRITE_ORDER = ("write_id",)
 
 
 def record(*parts: T.StructType, **columns: T.DataType) -> T.StructType:

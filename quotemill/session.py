@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+TASK_ROWS_SETTING = "spark.quotemill.taskRows"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -47,3 +49,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that is heavy on CPU but light in bytes, which Spark would otherwise coalesce."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of one symbol, or of any other group, that one task is given. Larger groups are split."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, "200000"))

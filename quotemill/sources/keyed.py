@@ -8,6 +8,7 @@ wide-column store, the writer's clock orders the writes.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from quotemill.operators.versions import first_per_key, last_per_key
 from quotemill.schemas import BIGINT, record
 from quotemill.sources import files
 
+log = logging.getLogger(__name__)
+
 WRITTEN_AT, REVISION, PARTITION = "written_at", "revision", "utc_day"
 
 
@@ -166,4 +169,6 @@ class KeyedTable:
         arranged = stamped.hint("rebalance", *layout.partitions).sortWithinPartitions(*layout.partitions, *layout.key)
         counted = arranged.observe(stored, F.count("*").alias("rows"))
         counted.write.mode("append").partitionBy(*layout.partitions).parquet(self.location)
-        return Write(written_at, stored.get["rows"])
+        write = Write(written_at, stored.get["rows"])
+        log.info("stored %d rows in %s", write.rows, self.location)
+        return write
