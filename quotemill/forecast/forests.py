@@ -29,13 +29,13 @@ from quotemill.session import task_count, task_rows
 cloudpickle.register_pickle_by_value(trees)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Work is counted in rows times trees: how much makes a slice, and how much a task holds in arrays at once.
+# The work of a slice, in rows times trees. Slices are few, as each gets its own copy of the symbol's rows.
 _SLICE_WORK = 200_000
-_BATCH_WORK = 50_000
-
-# Every slice gets its own copy of the symbol's rows.
 _MAX_SLICES = 10
 
+# Scoring a row costs about ten times as much as sorting it, so a lane holds a tenth of a task's rows.
+_SCORING_COST = 10
+
 
 def fit_forests(
     rows: DataFrame, settings: ForestSettings = PER_SYMBOL, keys: Sequence[str] = ("symbol",)
@@ -69,7 +69,7 @@ def _grow_in_slices(rows: DataFrame, settings: ForestSettings, keys: list[str])
         seed, first, step = (group.column(name)[0].as_py() for name in ("seed", "slice", "slices"))
         numbers = np.arange(first, count, step, dtype=np.int32)
         grown = []
-        for batch in _batches(numbers, len(y)):
+        for batch in trees.batches(numbers, len(y)):
             samples = (np.random.default_rng([seed % 2**64, tree]).integers(len(y), size=len(y)) for tree in batch)
             draws = np.stack([np.bincount(sample, minlength=len(y)) for sample in samples])
             grown.append(_to_arrow(*trees.grow(x, y, draws, *shape)))
@@ -105,12 +105,12 @@ def predict(
 
     def score(group: pa.Table, model: pa.Table) -> pa.Table:
         x = _matrix(group)
+        usable = np.isfinite(x).all(axis=1)
         predictions = {name: np.full(len(x), np.nan) for name in depths}
-        if model.num_rows:
+        if model.num_rows and usable.any():
             nodes, sizes = _from_arrow(model.column("trees").combine_chunks().flatten())
-            for batch in _batches(np.flatnonzero(np.isfinite(x).all(axis=1)), len(sizes)):
-                for name, depth in depths.items():
-                    predictions[name][batch] = trees.mean_prediction(nodes, sizes, x[batch], depth)
+            for name, depth in depths.items():
+                predictions[name][usable] = trees.mean_prediction(nodes, sizes, x[usable], depth)
         found = {name: pa.array(values, mask=np.isnan(values)) for name, values in predictions.items()}
         return extended(group.select(columns), **found)
 
@@ -126,7 +126,7 @@ def predict(
 def _in_lanes(rows: DataFrame, models: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     # Joining on a struct lets rows with a null key find their count too.
     group = F.struct(*keys).alias("group")
-    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / task_rows(rows.sparkSession)).alias("lanes"))
+    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") * _SCORING_COST / task_rows(rows.sparkSession)).alias("lanes"))
     lane = F.pmod(F.xxhash64(*rows.columns), F.col("lanes"))
     dealt = rows.select("*", group).join(lanes.select(group, "lanes"), "group")
     copies = models.join(lanes.where(all_present(keys)), keys)
@@ -155,11 +155,6 @@ def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast(BIGINT), count - 1))
 
 
-def _batches(items: np.ndarray, work_each: int) -> list[np.ndarray]:
-    size = max(1, _BATCH_WORK // work_each)
-    return [items[start : start + size] for start in range(0, len(items), size)]
-
-
 def _matrix(rows: pa.Table) -> np.ndarray:
     return np.column_stack([rows.column(name).to_numpy() for name in FEATURES]).astype(float)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 LEAF = -1
+_BATCH_CELLS = 40_000
 
 Nodes = dict[str, np.ndarray]
 
@@ -33,10 +34,13 @@ def grow(
         total, label = np.bincount(node, weight), y[row]
         value = np.clip(np.bincount(node, weight * label) / total, y.min(), y.max())
         feature, cut, gain = np.zeros_like(owner), np.zeros_like(owner), np.zeros_like(total)
-        if len(levels) < max_depth:
+        large = total >= 2 * min_leaf
+        if len(levels) < max_depth and large.any():
+            # Nodes too small to split are lumped into one last histogram, which is ignored.
+            slot = np.where(large, np.cumsum(large) - 1, large.sum())[node]
+            cells = [(code * (large.sum() + 1))[row] + slot for code in codes]
             residual = weight * (label - value[node])
-            cells = [(code * len(owner))[row] + node for code in codes]
-            feature, cut, gain = _best_splits(cells, weight, residual, total, min_leaf, bins)
+            feature[large], cut[large], gain[large] = _best_splits(cells, weight, residual, total[large], min_leaf, bins)
 
         # A gain this small is the rounding error of a node whose labels are all equal.
         splits = gain > total * (1e-12 * value) ** 2
@@ -66,16 +70,15 @@ def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
 
 def _best_splits(cells, weight, residual, total, min_leaf, bins):
     """Each node's best feature, the last bin that goes left, and the squared error that this removes."""
-    left_weight, left_sum = (
-        np.stack([np.bincount(cell, amount, bins * len(total)) for cell in cells]).reshape(len(cells), bins, -1)
-        for amount in (weight, residual)
-    )
-    for running in (left_weight, left_sum):
-        for place in range(1, bins):
-            running[:, place] += running[:, place - 1]
-    balance = left_weight * (total - left_weight)
-    np.putmask(balance, (left_weight < min_leaf) | (left_weight > total - min_leaf), np.inf)
-    rated = (left_sum**2 / balance).reshape(-1, len(total))
+    left_weight, left_sum = sums = np.empty((2, bins, len(cells), len(total)))
+    for index, cell in enumerate(cells):
+        for running, amount in zip(sums, (weight, residual)):
+            running[:, index] = np.bincount(cell, amount, bins * (len(total) + 1)).reshape(bins, -1)[:, :-1]
+    for place in range(1, bins):
+        sums[:, place] += sums[:, place - 1]
+    balance = np.multiply(left_weight, total - left_weight, out=left_weight)
+    np.putmask(balance, balance < min_leaf * (total - min_leaf), np.inf)
+    rated = np.divide(np.square(left_sum, out=left_sum), balance, out=left_sum).swapaxes(0, 1).reshape(-1, len(total))
     best = rated.argmax(axis=0)
     return *np.divmod(best, bins), np.nan_to_num(rated[best, np.arange(len(total))] * total)
 
@@ -91,13 +94,22 @@ def _tree_by_tree(owner, feature, threshold, value, gain, first_child):
 
 def mean_prediction(nodes: Nodes, sizes: np.ndarray, x: np.ndarray, max_depth: int | None = None) -> np.ndarray:
     """The trees' mean prediction for each row of ``x``, as if none had grown deeper than ``max_depth``."""
-    root, row = np.tile(np.cumsum(sizes) - sizes, len(x)), np.repeat(np.arange(len(x)), len(sizes))
-    at, depth = root.copy(), 0
-    moving = np.flatnonzero(nodes["feature"][at] != LEAF)
-    while len(moving) and depth != max_depth:
-        here = at[moving]
-        goes_left = x[row[moving], nodes["feature"][here]] <= nodes["threshold"][here]
-        at[moving] = there = root[moving] + np.where(goes_left, nodes["left"][here], nodes["right"][here])
-        moving, depth = moving[nodes["feature"][there] != LEAF], depth + 1
-    votes = nodes["value"][at].reshape(len(x), len(sizes))
-    return np.clip(votes.mean(axis=1), votes.min(axis=1), votes.max(axis=1))
+    # Nodes are numbered across all trees, and a leaf is made its own child so that rows can wait there.
+    roots, inner = np.cumsum(sizes) - sizes, nodes["feature"] != LEAF
+    sides = [np.where(inner, nodes[side] + np.repeat(roots, sizes), np.arange(len(inner))) for side in ("left", "right")]
+    children, feature = np.column_stack(sides), np.where(inner, nodes["feature"], 0).astype(np.intp)
+    predictions = np.empty(len(x))
+    for rows in batches(np.arange(len(x)), len(sizes)):
+        at, depth = np.repeat(roots[:, None], len(rows), axis=1), 0
+        while depth != max_depth and inner.take(at).any():
+            goes_right = x.take(feature.take(at) + rows * x.shape[1]) > nodes["threshold"].take(at)
+            at, depth = children.take(2 * at + goes_right), depth + 1
+        votes = nodes["value"].take(at.T)
+        predictions[rows] = np.clip(votes.mean(axis=1), votes.min(axis=1), votes.max(axis=1))
+    return predictions
+
+
+def batches(items: np.ndarray, cells_each: int) -> list[np.ndarray]:
+    """The rows or trees in batches whose arrays, with a cell per row and tree, stay within a CPU cache."""
+    size = max(1, _BATCH_CELLS // cells_each)
+    return [items[start : start + size] for start in range(0, len(items), size)]

@@ -52,5 +52,5 @@ def repair_relational(stores: MarketStores, primary: DataFrame | None = None) ->
     wanted = conforming(primary, WINDOW_KEY, WINDOW_PRICES).select(*WINDOW_KEY, row)
     stale = wanted.join(target.read().select(*WINDOW_KEY, row), [*WINDOW_KEY, "row"], "left_anti")
     write = target.upsert(stale.select(*WINDOW_KEY, "row.*"))
-    set_aside(stores, "processed", primary, WINDOW_KEY, WINDOW_PRICES)
+    set_aside(stores.refused_windows, primary, WINDOW_KEY, WINDOW_PRICES)
     return write

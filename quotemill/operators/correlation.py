@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import utc_day
@@ -18,8 +18,9 @@ def watchlist_correlations(
     """The Pearson correlation of bar returns for each two symbols that share a list and ``min_shared`` bars.
 
     Only listed pairs are ever formed, never all symbols that trade at one time. A pair meets the bars
-    day by day, and only on days when both symbols traded, which spreads a much-listed symbol over many
-    tasks. ``tile`` is about the most entries of a list that one task pairs with as many others.
+    day by day, which spreads a much-listed symbol over many tasks. The bars of whichever symbol traded
+    less that day look up the other's, so a busy symbol's bars are not copied for each of its partners.
+    ``tile`` is about the most entries of a list that one task pairs with as many others.
     """
     returns = bars.where(is_positive("open") & is_positive("close")).select(
         "symbol", utc_day("timestamp").alias("day"), "timestamp", growth("close", "open").alias("change")
@@ -28,16 +29,25 @@ def watchlist_correlations(
     active = trading_days.groupBy("symbol").agg(F.sum("count").alias("bars")).where(F.col("bars") >= min_shared)
     pairs = _listed_pairs(watchlist_entries(watchlists).join(active, "symbol", "left_semi"), tile)
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.drop("count").withColumnsRenamed({"symbol": f"symbol_{name}", "change": name})
+    def days_of(side: str) -> DataFrame:
+        return trading_days.toDF(f"symbol_{side}", "day", f"bars_{side}")
 
-    # The joins with the bars multiply rows, which Spark cannot see when it sizes their tasks.
+    def sparser(if_a: str, if_b: str) -> Column:
+        return F.when(F.col("a_is_sparser"), F.col(if_a)).otherwise(F.col(if_b))
+
+    pair_days = (
+        pairs.join(days_of("a"), "symbol_a")
+        .join(days_of("b"), ["symbol_b", "day"])
+        .withColumn("a_is_sparser", F.col("bars_a") <= F.col("bars_b"))
+    )
+    # The first join multiplies rows, which Spark cannot foresee when it sizes the tasks.
     shared = (
-        pairs.join(side(trading_days, "a"), "symbol_a")
-        .join(side(trading_days, "b"), ["symbol_b", "day"], "left_semi")
-        .repartition(task_count(bars.sparkSession), "symbol_a", "day")
-        .join(side(returns, "a"), ["symbol_a", "day"])
-        .join(side(returns, "b").drop("day"), ["symbol_b", "timestamp"])
+        pair_days.withColumn("symbol", sparser("symbol_a", "symbol_b"))
+        .repartition(task_count(bars.sparkSession), "symbol", "day")
+        .join(returns.withColumnRenamed("change", "sparse"), ["symbol", "day"])
+        .withColumn("symbol", sparser("symbol_b", "symbol_a"))
+        .join(returns.select("symbol", "timestamp", F.col("change").alias("dense")), ["symbol", "timestamp"])
+        .select("symbol_a", "symbol_b", sparser("sparse", "dense").alias("a"), sparser("dense", "sparse").alias("b"))
     )
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import utc_day
 from quotemill.functions.columns import earliest_present, latest_present
 from quotemill.functions.numeric import finite_values, growth, is_positive
+from quotemill.operators.series import Series, preceding
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:
@@ -52,11 +53,11 @@ def top_movers(windows: DataFrame, count: int = 10) -> DataFrame:
 
 def daily_volatility(windows: DataFrame) -> DataFrame:
     """The spread and the extremes of window-to-window returns within each symbol's day."""
-    same_day = Window.partitionBy("symbol", "day").orderBy("window_start")
+    priced = windows.where(is_positive("avg_price")).withColumn("day", utc_day("window_start"))
+    days = Series(["symbol", "day"], ["window_start"]).sized_for(priced)
     return (
-        windows.where(is_positive("avg_price"))
-        .withColumn("day", utc_day("window_start"))
-        .withColumn("change", growth("avg_price", F.lag("avg_price").over(same_day)))
+        days.scan(priced, previous=preceding("avg_price"))
+        .withColumn("change", growth("avg_price", "previous"))
         .where(F.col("change").isNotNull())
         .groupBy("symbol", "day")
         .agg(

@@ -5,8 +5,8 @@ cuts each series into blocks of time instead. Window functions run inside the bl
 What a block inherits from earlier ones is worked out on a summary with one pre-aggregated row per
 block, and joined back on the partitioning that the blocks already have.
 
-The summary costs a second pass over the rows, so ``sized_for`` drops the blocks once a count has
-shown that every series is short.
+``sized_for`` counts the rows to choose the blocks. It drops them, and with them the second pass
+that the summary costs, if every series is short.
 """
 
 from __future__ import annotations
@@ -100,13 +100,16 @@ class Series:
     block: timedelta | None = DAY
 
     def sized_for(self, rows: DataFrame, bounded_by: Sequence[str] | None = None) -> Series:
-        """This series without blocks, if counting ``rows`` shows that each one fits in a task.
+        """This series with the longest blocks that fit in a task: none, days, hours or else minutes.
 
         ``bounded_by`` names other keys whose groups in ``rows`` are at least as large as the series.
         """
-        lengths = rows.groupBy(*(bounded_by or self.keys)).count()
-        too_long = lengths.where(F.col("count") > task_rows(rows.sparkSession))
-        return replace(self, block=None) if too_long.isEmpty() else self
+        for block in (None, DAY, timedelta(hours=1)):
+            cuts = [floor_time(self.order[0], block)] if block else []
+            sizes = rows.groupBy(*(bounded_by or self.keys), *cuts).count()
+            if sizes.where(F.col("count") > task_rows(rows.sparkSession)).isEmpty():
+                return replace(self, block=block)
+        return replace(self, block=timedelta(minutes=1))
 
     def scan(self, rows: DataFrame, *, backwards: bool = False, **columns: Running) -> DataFrame:
         """Add running ``columns``, going forwards in time or ``backwards``."""
@@ -125,7 +128,7 @@ class Series:
         blocked = rows.withColumn(_BLOCK, floor_time(self.order[0], self.block))
         summaries = blocked.groupBy(*block_key).agg(*(r.summary(final).alias(name) for name, r in columns.items()))
         return (
-            blocked.join(summaries.select(*block_key, inherited.alias(_INHERITED)), block_key)
+            blocked.join(summaries.select(*block_key, inherited.alias(_INHERITED)).hint("shuffle_hash"), block_key)
             .withColumns({name: r.combine(r.within(block), F.col(_INHERITED)[name]) for name, r in columns.items()})
             .select(*rows.columns, *columns)
         )

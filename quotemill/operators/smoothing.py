@@ -1,8 +1,8 @@
 """Exponential moving averages over histories of any length.
 
 Every row maps the average before it to ``decay * average + offset``, and so does every stretch of
-rows. Spark reduces each day of a symbol to one such step, chains the steps to find the average at
-each day's start, and then smooths all days in parallel.
+rows. For a history too long for one task, Spark reduces each block of time to one such step, chains
+the steps to find the average with which each block opens, and then smooths all blocks in parallel.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import utc_day
-from quotemill.functions.columns import earliest_present
+from quotemill.functions.clock import floor_time
 from quotemill.functions.numeric import finite
+from quotemill.operators.series import SYMBOL_WINDOWS, preceding
 from quotemill.schemas import DOUBLE, WINDOW_KEY, record
 
 
@@ -24,65 +24,46 @@ def price_ema(windows: DataFrame, span: int = 12) -> DataFrame:
     """Each window's ``ema``, which starts at the symbol's first price and skips windows without one."""
     if span < 1:
         raise ValueError("the span must be at least one window")
-    alpha = 2 / (span + 1)
-    price = F.col("price")
-    rows = windows.select(*WINDOW_KEY, utc_day("window_start").alias("day"), finite("avg_price").alias("price"))
-
-    day_so_far = Window.partitionBy("symbol", "day").orderBy("window_start")
-    steps = rows.join(_day_openings(rows, alpha), ["symbol", "day"]).select(
+    series = SYMBOL_WINDOWS.sized_for(windows)
+    price, started = finite("avg_price"), F.col("previous").isNotNull()
+    weight = F.when(~started, 1.0).when(price.isNull(), 0.0).otherwise(2 / (span + 1))
+    steps = series.scan(windows, previous=preceding(price)).select(
         *WINDOW_KEY,
-        "day",
-        (F.col("started") | (F.count(price).over(day_so_far) > 0)).alias("started"),
-        *_step(
-            decay=F.when(price.isNull(), 1.0).otherwise(1 - alpha),
-            offset=F.coalesce(alpha * price, F.lit(0.0)),
-            restart_from=F.when(F.row_number().over(day_so_far) == 1, F.col("opening")),
-        ),
+        (started | price.isNotNull()).alias("known"),
+        (1 - weight).alias("decay"),
+        F.coalesce(weight * price, F.lit(0.0)).alias("offset"),
     )
-    smoothed = _chain(steps.sortWithinPartitions("symbol", "day", "window_start"))
-    return smoothed.select(*WINDOW_KEY, F.when(F.col("started"), F.col("level")).alias("ema"))
-
-
-def _day_openings(rows: DataFrame, alpha: float) -> DataFrame:
-    """The average with which each day opens. Until it has ``started``, it waits at the first price."""
-    rest_of_day = Window.partitionBy("symbol", "day").orderBy(F.desc("window_start"))
-    days = (
-        rows.withColumn("age", F.count("price").over(rest_of_day) - 1)
-        .groupBy("symbol", "day")
-        .agg(
-            F.pow(F.lit(1 - alpha), F.count("price")).alias("day_decay"),
-            F.sum(alpha * F.col("price") * F.pow(F.lit(1 - alpha), "age")).alias("day_offset"),
-            earliest_present("price", "window_start").alias("first_price"),
-        )
+    if series.block is not None:
+        steps = _restarting_at_blocks(steps.withColumn("block", floor_time("window_start", series.block)))
+    smoothed = _chain(steps, ["symbol"] if series.block is None else ["symbol", "block"], "window_start")
+    return smoothed.select(*WINDOW_KEY, F.when(F.col("known"), F.col("level")).alias("ema"))
+
+
+def _restarting_at_blocks(steps: DataFrame) -> DataFrame:
+    """Fold all that comes before a block into its first step, which then needs no preceding level."""
+    block, decay, offset = Window.partitionBy("symbol", "block"), F.col("decay"), F.col("offset")
+    later = block.orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
+    summaries = (
+        steps.withColumn("later_decay", F.coalesce(F.product(decay).over(later), F.lit(1.0)))
+        .groupBy("symbol", "block")
+        .agg(F.product(decay).alias("decay"), F.sum(offset * F.col("later_decay")).alias("offset"))
     )
-    calendar = Window.partitionBy("symbol").orderBy("day")
-    all_days = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seed = F.coalesce(F.first("first_price", ignorenulls=True).over(all_days), F.lit(0.0))
-    steps = days.select(
-        "symbol",
-        "day",
-        (F.count("first_price").over(calendar.rowsBetween(Window.unboundedPreceding, -1)) > 0).alias("started"),
-        *_step(
-            decay=F.lag("day_decay", default=1.0).over(calendar),
-            offset=F.coalesce(F.lag("day_offset").over(calendar), F.lit(0.0)),
-            restart_from=F.when(F.row_number().over(calendar) == 1, seed),
-        ),
+    blocks = Window.partitionBy("symbol").orderBy("block")
+    earlier = summaries.withColumns({name: F.lag(name, default=0.0).over(blocks) for name in ("decay", "offset")})
+    opens = F.row_number().over(block.orderBy("window_start")) == 1
+    return (
+        steps.join(_chain(earlier, ["symbol"], "block").hint("shuffle_hash"), ["symbol", "block"])
+        .withColumn("offset", F.when(opens, decay * F.col("level") + offset).otherwise(offset))
+        .withColumn("decay", F.when(opens, 0.0).otherwise(decay))
+        .drop("level")
     )
-    return _chain(steps.sortWithinPartitions("symbol", "day")).withColumnRenamed("level", "opening")
-
-
-def _step(decay: Column, offset: Column, restart_from: Column) -> list[Column]:
-    """A step that applies to ``restart_from`` where that is set, and to the preceding level elsewhere."""
-    return [
-        F.when(restart_from.isNull(), decay).otherwise(0.0).alias("decay"),
-        (offset + F.coalesce(decay * restart_from, F.lit(0.0))).alias("offset"),
-    ]
 
 
-def _chain(steps: DataFrame) -> DataFrame:
-    """Add ``level = decay * preceding level + offset`` down each partition, one Arrow batch at a time.
+def _chain(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Replace steps by ``level = decay * preceding level + offset``; each key's first step has no decay.
 
-    No built-in window function can see its own previous result.
+    No built-in window function can see its own previous result. Sorted partitions stream through Arrow
+    batch by batch, and a batch's steps are composed by doubling their reach.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,4 +79,5 @@ def _chain(steps: DataFrame) -> DataFrame:
             carried = level[-1]
             yield batch.drop_columns(["decay", "offset"]).append_column("level", pa.array(level[1:]))
 
-    return steps.mapInArrow(run, record(steps.drop("decay", "offset").schema, level=DOUBLE))
+    arranged = steps.repartition(*keys).sortWithinPartitions(*keys, order)
+    return arranged.mapInArrow(run, record(steps.drop("decay", "offset").schema, level=DOUBLE))

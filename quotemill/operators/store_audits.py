@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import defaults
 from quotemill.functions.clock import floor_time, micros, shift, utc_day
 from quotemill.functions.columns import all_present, with_computed
 from quotemill.functions.numeric import finite_values
+from quotemill.operators.series import Series, preceding
 from quotemill.operators.windows import placeable
 from quotemill.schemas import BAR_KEY, BAR_PRICES, BAR_VALUES, STORED_PRICE, WINDOW_KEY, WINDOW_MEASURES, WINDOW_PRICES
 
@@ -97,17 +98,16 @@ def history_gaps(windows: DataFrame, bars: DataFrame, size: timedelta = defaults
     timeline = (
         windows.select("symbol", F.col("window_start").alias("timestamp"), "window_start")
         .unionByName(bars.select(*BAR_KEY), allowMissingColumns=True)
-        .withColumn("day", utc_day("timestamp"))
+        .withColumns({"day": utc_day("timestamp"), "is_bar": F.isnull("window_start")})
     )
-    same_day = Window.partitionBy("symbol", "day")
+    days = Series(["symbol", "day"], ["timestamp", "is_bar"]).sized_for(timeline)
     stretches = (
-        timeline.withColumn("gap_start", shift(F.max("window_start").over(same_day.orderBy("timestamp")), size))
+        days.scan(timeline, gap_start=preceding(shift("window_start", size)))
         .groupBy("symbol", "day", "gap_start")
         .agg(
-            F.max("window_start").alias("window_start"),
-            F.count_if(F.col("timestamp") >= F.col("gap_start")).alias("raw_bars"),
+            F.max("window_start").alias("gap_end"),
+            F.count_if(F.col("is_bar") & (F.col("timestamp") >= F.col("gap_start"))).alias("raw_bars"),
         )
-        .withColumn("gap_end", F.lead("window_start").over(same_day.orderBy("gap_start")))
     )
     length = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     return stretches.where(length > 0).select(

@@ -5,7 +5,7 @@ A feed that is replayed in several deliveries makes its job stop after each and
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ from quotemill.plans.reports import report_sql
 from quotemill.schemas import BAR_KEY, BIGINT, UNROUNDED_BAR, WINDOW, WINDOW_KEY, WINDOW_PRICES, record
 from quotemill.sources.datasets import read_table, stream_table, table_location
 from quotemill.sources.external import ConnectorTable
-from quotemill.sources.files import deliver_once
+from quotemill.sources.files import deliver_once, spread
 from quotemill.sources.keyed import Layout
 from quotemill.sources.stores import PROCESSED
 from quotemill.sources.topics import FolderTopic
@@ -61,7 +61,7 @@ def _tick_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _message_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return halves(read_table(spark, data_dir, "topic_messages"), "message_id")
+    return [spread(half) for half in halves(read_table(spark, data_dir, "topic_messages"), "message_id")]
 
 
 def _message_sizes(messages: DataFrame) -> DataFrame:
@@ -84,12 +84,23 @@ def topic_scan_from_latest(
 ) -> DataFrame:
     """What a subscriber receives that joins at the topic's end, stops later on and then resumes."""
     topic, progress, delivered = scratch_topic(spark), scratch_progress(spark), scratch_folder(spark, "delivered")
-    arrivals = cut_at(read_table(spark, data_dir, "topic_messages"), "published_at", subscribed_at, paused_at)
-    for number, messages in enumerate(arrivals):
-        deliver_once(messages, topic.location, str(number))
+    recording = read_table(spark, data_dir, "topic_messages")
+    backlog, while_running, while_stopped = cut_at(recording, "published_at", subscribed_at, paused_at)
+
+    def subscribe(every: timedelta | None = None) -> StreamingQuery:
         sizes = _message_sizes(topic.subscribe(progress.folder, "latest"))
-        progress.append_files(sizes, delivered).awaitTermination()
-    return spark.read.schema(sizes.schema).parquet(delivered)
+        return Progress(progress.folder, every).append_files(sizes, delivered)
+
+    deliver_once(backlog, topic.location, "backlog")
+    subscriber = subscribe(every=timedelta(milliseconds=50))
+    try:
+        deliver_once(while_running, topic.location, "running")
+        subscriber.processAllAvailable()
+    finally:
+        subscriber.stop()
+    deliver_once(while_stopped, topic.location, "stopped")
+    subscribe().awaitTermination()
+    return spark.read.schema(_message_sizes(recording).schema).parquet(delivered)
 
 
 TOPIC_SCAN_FROM_LATEST_SQL = f"{TOPIC_SCAN_SQL} WHERE published_at >= TIMESTAMPTZ '2024-02-01 00:00:00+00'"
@@ -164,7 +175,7 @@ def stream_watermark(spark: SparkSession, data_dir: str, stalled_at: datetime =
     """The primary store after the real-time job has run under a one-minute watermark, with bounded state."""
     stores = scratch_stores(spark)
     replay(
-        cut_at(read_table(spark, data_dir, "topic_messages"), "published_at", stalled_at),
+        cut_at(spread(read_table(spark, data_dir, "topic_messages")), "published_at", stalled_at),
         lambda topic, progress: windows.topic_to_stores(topic, stores, progress, defaults.LATENESS),
     )
     return stores.primary_processed.read()

@@ -2,8 +2,8 @@
 
 A write appends its rows with a time stamp; a read keeps the latest row of each key. An upsert thus
 costs as much as the rows it brings, not as much as the days it touches. No stored file is ever
-rewritten, so a job that dies halfway loses nothing and is finished by running it again. As in a
-wide-column store, the writer's clock orders the writes.
+rewritten, so a job that dies halfway loses nothing and is finished by running it again. A table
+takes one writer at a time and, as in a wide-column store, the writer's clock orders the writes.
 """
 
 from __future__ import annotations
@@ -66,6 +66,10 @@ class KeyedTable:
     location: str
     layout: Layout
 
+    @property
+    def columns(self) -> list[str]:
+        return self.layout.schema.names
+
     def create(self) -> KeyedTable:
         """Create the table if it is absent. Reading a table that was never created is an error."""
         files.make_folder(self.spark, self.location)
@@ -74,13 +78,15 @@ class KeyedTable:
     def read(self, since: datetime | None = None) -> DataFrame:
         """The current rows. ``since`` leaves out older ones without opening their days' files.
 
+        A day that was written only once, as all are after a compaction, is scanned without a shuffle.
         Filters on key columns are pushed down to the files as usual.
         """
-        versions = self._versions()
-        if since is not None:
-            since = as_utc(since)
-            versions = versions.where((F.col(PARTITION) >= since.date()) & (F.col(self.layout.time) >= since))
-        return self._current(versions)
+        versions = self._since(since)
+        if self.layout.time is None:
+            return self._current(versions)
+        stamps = versions.groupBy(PARTITION).agg((F.min(WRITTEN_AT) < F.max(WRITTEN_AT)).alias("revised"))
+        revised = F.col(PARTITION).cast("string").isin(_day_names(stamps.where("revised")))
+        return self._current(versions.where(revised)).unionByName(versions.where(~revised).select(*self.columns))
 
     def read_matching(self, wanted: DataFrame, days: Sequence[str] | None, **derived: Column) -> DataFrame:
         """The current rows that equal a row of ``wanted`` in all its columns, looking only at ``days``.
@@ -92,7 +98,7 @@ class KeyedTable:
 
     def read_written(self, write: Write) -> DataFrame:
         """The rows that ``write`` stored. The files of other writes are skipped by their statistics."""
-        return self._versions().where(F.col(WRITTEN_AT) == write.written_at).select(*self.layout.schema.names)
+        return self._versions().where(F.col(WRITTEN_AT) == write.written_at).select(*self.columns)
 
     def read_outcome(self, write: Write) -> DataFrame:
         """The table as ``write`` left it, with each row's ``outcome``: kept, inserted or replaced."""
@@ -127,11 +133,11 @@ class KeyedTable:
         )
         return self._append(newer, F.col(revision))
 
-    def compact_into(self, location: str) -> KeyedTable:
-        """Copy the current rows, without the versions they replaced, into a new table."""
+    def compact_into(self, location: str, since: datetime | None = None) -> KeyedTable:
+        """Copy the current rows, or those ``since`` a time, into a new table without the versions they replaced."""
         if files.exists(self.spark, location):
             raise FileExistsError(f"{location} exists already")
-        current = self._current(self._versions(), known=F.max_by(REVISION, WRITTEN_AT))
+        current = self._current(self._since(since), known=F.max_by(REVISION, WRITTEN_AT))
         compacted = KeyedTable(self.spark, location, self.layout)
         compacted._append(current, F.col("known"))
         return compacted
@@ -140,8 +146,13 @@ class KeyedTable:
         """The partitions that ``rows`` belong in: one short text per calendar day, however many rows."""
         if self.layout.time is None:
             return None
-        days = rows.select(utc_day(self.layout.time).alias("day")).dropna().distinct()
-        return [row.day for row in days.select(F.col("day").cast("string")).collect()]
+        return _day_names(rows.select(utc_day(self.layout.time).alias(PARTITION)).dropna().distinct())
+
+    def _since(self, since: datetime | None) -> DataFrame:
+        if since is None:
+            return self._versions()
+        since = as_utc(since)
+        return self._versions().where((F.col(PARTITION) >= since.date()) & (F.col(self.layout.time) >= since))
 
     def _versions(self, days: Sequence[str] | None = None) -> DataFrame:
         reader = self.spark.read.schema(self.layout.file_schema)
@@ -155,7 +166,7 @@ class KeyedTable:
     def _current(self, versions: DataFrame, **extra: Column) -> DataFrame:
         latest = {name: F.max_by(name, WRITTEN_AT) for name in self.layout.values}
         rows = versions.groupBy(*self.layout.key).agg(*(v.alias(name) for name, v in (latest | extra).items()))
-        return rows.select(*self.layout.schema.names, *extra)
+        return rows.select(*self.columns, *extra)
 
     def _append(self, rows: DataFrame, revision: Column | None = None) -> Write:
         layout, written_at, stored = self.layout, time.time_ns(), Observation()
@@ -172,3 +183,7 @@ class KeyedTable:
         write = Write(written_at, stored.get["rows"])
         log.info("stored %d rows in %s", write.rows, self.location)
         return write
+
+
+def _day_names(days: DataFrame) -> list[str]:
+    return [name for (name,) in days.select(F.col(PARTITION).cast("string")).collect()]

@@ -7,6 +7,7 @@ rules of an SQL database: short symbols and prices with four decimals.
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +22,7 @@ RELATIONAL_RAW = Layout(schemas.RELATIONAL_BAR, BAR_KEY, "timestamp")
 RELATIONAL_PROCESSED = Layout(schemas.RELATIONAL_WINDOW, WINDOW_KEY, "window_start")
 
 # Writes that a store refused, each as JSON text.
-REFUSED = Layout(record(table_name=STRING, record=STRING, reason=STRING), ("table_name", "record"))
+REFUSED = Layout(record(record=STRING, reason=STRING), key=("record",))
 
 # Responses and series entries that yield no bar. A whole response has no entry key.
 QUARANTINE = Layout(
@@ -48,7 +49,8 @@ class MarketStores:
         self.primary_processed = self._table("primary_processed", PROCESSED)
         self.relational_raw = self._table("relational_raw", RELATIONAL_RAW)
         self.relational_processed = self._table("relational_processed", RELATIONAL_PROCESSED)
-        self.refused = self._table("refused", REFUSED)
+        self.refused_bars = self._table("refused_bars", REFUSED)
+        self.refused_windows = self._table("refused_windows", REFUSED)
         self.quarantine = self._table("quarantine", QUARANTINE)
 
     def _table(self, name: str, layout: Layout) -> KeyedTable:
@@ -67,7 +69,7 @@ class MarketStores:
     @property
     def tables(self) -> dict[str, KeyedTable]:
         """All tables, by name."""
-        return {**self.history, "refused": self.refused, "quarantine": self.quarantine}
+        return {name: table for name, table in vars(self).items() if isinstance(table, KeyedTable)}
 
     def create(self) -> MarketStores:
         """Create the tables that are absent."""
@@ -75,10 +77,10 @@ class MarketStores:
             table.create()
         return self
 
-    def compact_into(self, location: str) -> MarketStores:
-        """Copy the current rows of all tables into new stores. Writers must be paused meanwhile."""
+    def compact_into(self, location: str, since: datetime | None = None) -> MarketStores:
+        """Copy the current rows, or those ``since`` a time, into new stores. Writers must be paused meanwhile."""
         for name, table in self.tables.items():
-            table.compact_into(f"{location}/{name}")
+            table.compact_into(f"{location}/{name}", since if table.layout.time else None)
         return MarketStores(self.spark, location)
 
     def register(self, namespace: str = NAMESPACE) -> MarketStores:

@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import TOPIC
 from quotemill.schemas import MESSAGE
+from quotemill.session import overridden
 from quotemill.sources import files
 
 Start = Literal["earliest", "latest"]
 
+# A broker's message id is its offset followed by this many bits for its partition.
 _PARTITION_BITS = 16
 
+# Lets Spark take a column's maximum from the files' statistics instead of reading their rows.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "kafka", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -37,7 +42,8 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, delivery: str, order: Sequence[str] = ()) -> None:
         """Append messages, with ids that rise in ``order``. Repeating a ``delivery`` adds nothing."""
-        first_id = self.create().read().agg(F.coalesce(F.max("message_id") + 1, F.lit(0))).first()[0]
+        with overridden(self.spark, _FROM_FOOTERS):
+            first_id = self.create().read().agg(F.coalesce(F.max("message_id") + 1, F.lit(0))).first()[0]
         numbered = (messages.orderBy(*order) if order else messages).select(
             (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.current_timestamp().alias("published_at"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ from quotemill.workspace import cached
 BAR_VERSION = record(BAR, version=INT, response_id=BIGINT)
 
 _LAST_PUBLISHED = Layout(record(BAR_VERSION, fetched_at=TIMESTAMP), BAR_KEY, "timestamp")
-_POLLS_OF_A_BAR = Series(BAR_KEY, POLL_ORDER, block=timedelta(hours=1))
 
 
 def ingest_responses(
@@ -42,7 +40,7 @@ def ingest_responses(
 
     def ingest(batch: DataFrame, number: int) -> None:
         with screened_bars(only_watched(spread(batch), watchlist), quarantine, zone) as bars:
-            publish_bars(bars, topic, progress.delivery(number))
+            publish_bars(bars, topic, progress.delivery(batch, number))
             for sink in sinks:
                 sink(bars)
 
@@ -51,7 +49,11 @@ def ingest_responses(
 
 def ingest_charts(responses: DataFrame, topic: Topic, progress: Progress) -> StreamingQuery:
     """Forward each successful chart response to ``topic`` as it lands."""
-    return progress.each_batch(responses, lambda batch, number: forward_charts(batch, topic, progress.delivery(number)))
+
+    def forward(batch: DataFrame, number: int) -> None:
+        forward_charts(batch, topic, progress.delivery(batch, number))
+
+    return progress.each_batch(responses, forward)
 
 
 def publish_new_bars(responses: DataFrame, topic: Topic, progress: Progress, zone: str = "UTC") -> StreamingQuery:
@@ -67,7 +69,7 @@ def publish_new_bars(responses: DataFrame, topic: Topic, progress: Progress, zon
             known = published.read_matching(bars.select(*BAR_KEY), published.days_of(bars))
             with cached(new_versions(bars, known)) as news:
                 messages = news.select(*BAR_KEY, "version", bar_message(BAR_VERSION.names).alias("value"))
-                topic.publish(messages, progress.delivery(number), order=(*BAR_KEY, "version"))
+                topic.publish(messages, progress.delivery(batch, number), order=(*BAR_KEY, "version"))
                 published.upsert(news, order=["version"])
 
     return progress.each_batch(responses, publish)
@@ -83,7 +85,7 @@ def new_versions(bars: DataFrame, published: DataFrame) -> DataFrame:
         *BAR_KEY, values.alias("last_values"), poll.alias("last_poll"), F.col("version").alias("last_version")
     )
     unseen = bars.join(last, list(BAR_KEY), "left").where(F.col("last_poll").isNull() | (poll > F.col("last_poll")))
-    series = _POLLS_OF_A_BAR.sized_for(bars)
+    series = Series(BAR_KEY, POLL_ORDER).sized_for(bars)
     compared = series.scan(unseen, previous=preceding(values))
     changed = compared.where(~values.eqNullSafe(F.coalesce("previous", "last_values")))
     version = (F.coalesce("last_version", F.lit(0)) + F.col("change")).cast("int")

@@ -28,7 +28,6 @@ LATE_TICKS = Layout(
 
 _ARRIVAL = ("received_at", "tick_id")
 _CLOCK = record(symbol=STRING, clock=TIMESTAMP, last_arrival=record(received_at=TIMESTAMP, tick_id=BIGINT))
-_ARRIVALS = Series(["symbol"], _ARRIVAL, block=timedelta(minutes=10))
 
 
 def divert_late_ticks(
@@ -60,8 +59,9 @@ def divert_late_ticks(
 def late_ticks(arrivals: DataFrame, clocks: DataFrame, lateness: timedelta, size: timedelta) -> DataFrame:
     """The late ones among distinct ticks. A tick that ``clocks`` have seen before is a copy and is skipped."""
     unseen = F.col("last_arrival").isNull() | (F.struct(*_ARRIVAL) > F.col("last_arrival"))
+    series = Series(["symbol"], _ARRIVAL).sized_for(arrivals)
     return (
-        _ARRIVALS.scan(arrivals, batch_clock=greatest_before("timestamp"))
+        series.scan(arrivals, batch_clock=greatest_before("timestamp"))
         .join(clocks, "symbol", "left")
         .withColumn("window_end", shift(floor_time("timestamp", size), size))
         .withColumn("watermark", shift(F.greatest("batch_clock", "clock"), -lateness))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -63,9 +62,10 @@ class Progress:
         """Append each row exactly once to a Parquet folder."""
         return self._start(rows, rows.writeStream.format("parquet").option("path", location))
 
-    def delivery(self, batch: int) -> str:
-        """A name for a batch's output that is the same on a replay and differs between jobs."""
-        return f"{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}-{batch:08d}"
+    def delivery(self, batch: DataFrame, number: int) -> str:
+        """A name for a batch's output: the same on a replay, but not for another job or after a fresh start."""
+        job = batch.sparkSession.read.schema("id string").json(f"{self.folder}/checkpoint/metadata").first()
+        return f"{job.id}-{number:08d}"
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark = rows.sparkSession

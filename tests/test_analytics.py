@@ -24,7 +24,7 @@ from quotemill.operators.series import Series, greatest_before, preceding, row_p
 from quotemill.operators.smoothing import price_ema
 from quotemill.operators.windows import tick_windows
 from quotemill.plans.market import WATCHLIST_CORRELATION_SQL
-from quotemill.session import overridden
+from quotemill.session import TASK_ROWS_SETTING, overridden
 from quotemill.sources.datasets import read_table
 from tests.comparison import assert_matches_sql, connect
 from tests.rows import AS_OF, at, column, history, values, window, windows_of
@@ -136,11 +136,13 @@ def test_a_scan_gives_the_same_as_a_loop_however_it_is_cut(spark, points, block,
     assert values(scanned) == expected
 
 
-@pytest.mark.parametrize(("span", "step"), [(1, timedelta(hours=5)), (12, timedelta(seconds=9)), (900, timedelta(hours=5))])
-def test_the_moving_average_runs_on_across_days_and_batches(spark, span, step):
+@pytest.mark.parametrize("task_rows", ["9000", "90000"])
+@pytest.mark.parametrize(("span", "seconds"), [(1, 18_000), (12, 9), (900, 18_000)])
+def test_the_moving_average_runs_on_across_blocks_and_batches(spark, span, seconds, task_rows):
+    step = timedelta(seconds=seconds)
     dice = random.Random(span)
     prices = [None] * 20 + [dice.choice([None, 0.0, dice.uniform(1, 9), dice.uniform(1, 9)]) for _ in range(12_000)]
-    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97", TASK_ROWS_SETTING: task_rows}):
         smoothed = price_ema(windows_of(spark, history("A", prices, step) + history("B", [1e9] * 50)), span)
         actual = column(smoothed.where("symbol = 'A'"), "ema", by="window_start")
     expected = pd.Series(prices, dtype=float).ewm(span=span, adjust=False, ignore_na=True).mean()

@@ -22,6 +22,10 @@ SPLITTING = [
     features.training_set,
     features.baseline_score,
     market.return_outliers,
+    market.return_volatility,
+    market.price_ema,
+    audits.history_gaps,
+    streams.stream_late_ticks,
     streams.stream_new_bars,
 ]
 

@@ -89,7 +89,7 @@ def test_refused_writes_are_set_aside_once_with_their_reason(spark, stores):
     batch = bar_writes(spark, bar(None, "09:30", 1.0), bar("ELEVENCHARS", "09:30", 1.0), bar("A", "09:30", 1e14))
     for _ in range(2):
         assert store_bars(stores, batch, schemas.WRITE_ORDER) == Stored(primary=2, relational=0, refused=3)
-    refused = values(stores.refused.read(), "record", "reason")
+    refused = values(stores.refused_bars.read(), "record", "reason")
     assert [(json.loads(text)["write_id"], reason) for text, reason in refused] == [
         (1, "null_key"),
         (2, "symbol_too_long"),
