@@ -39,8 +39,8 @@ def grow(
             # Nodes too small to split are lumped into one last histogram, which is ignored.
             slot = np.where(large, np.cumsum(large) - 1, large.sum())[node]
             cells = [(code * (large.sum() + 1))[row] + slot for code in codes]
-            residual = weight * (label - value[node])
-            feature[large], cut[large], gain[large] = _best_splits(cells, weight, residual, total[large], min_leaf, bins)
+            best = _best_splits(cells, weight, weight * (label - value[node]), total[large], min_leaf, bins)
+            feature[large], cut[large], gain[large] = best
 
         # A gain this small is the rounding error of a node whose labels are all equal.
         splits = gain > total * (1e-12 * value) ** 2
@@ -96,8 +96,9 @@ def mean_prediction(nodes: Nodes, sizes: np.ndarray, x: np.ndarray, max_depth: i
     """The trees' mean prediction for each row of ``x``, as if none had grown deeper than ``max_depth``."""
     # Nodes are numbered across all trees, and a leaf is made its own child so that rows can wait there.
     roots, inner = np.cumsum(sizes) - sizes, nodes["feature"] != LEAF
-    sides = [np.where(inner, nodes[side] + np.repeat(roots, sizes), np.arange(len(inner))) for side in ("left", "right")]
-    children, feature = np.column_stack(sides), np.where(inner, nodes["feature"], 0).astype(np.intp)
+    root, itself = np.repeat(roots, sizes), np.arange(len(inner))
+    children = np.column_stack([np.where(inner, root + nodes[side], itself) for side in ("left", "right")])
+    feature = np.where(inner, nodes["feature"], 0).astype(np.intp)
     predictions = np.empty(len(x))
     for rows in batches(np.arange(len(x)), len(sizes)):
         at, depth = np.repeat(roots[:, None], len(rows), axis=1), 0

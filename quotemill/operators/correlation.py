@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import utc_day
-from quotemill.functions.numeric import growth, is_positive
+from quotemill.functions.numeric import finite, growth, is_positive
 from quotemill.operators.components import component_roots
 from quotemill.operators.responses import watched_symbols, watchlist_entries
 from quotemill.session import task_count
@@ -72,7 +72,7 @@ def _listed_pairs(entries: DataFrame, tile: int) -> DataFrame:
 
 def correlated_groups(watchlists: DataFrame, bars: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Each watched symbol's group: all that a chain of correlations of at least ``threshold`` reaches."""
-    links = watchlist_correlations(watchlists, bars).where((F.col("correlation") >= threshold) & ~F.isnan("correlation"))
+    links = watchlist_correlations(watchlists, bars).where(finite("correlation") >= threshold)
     roots = component_roots(links.select("symbol_a", "symbol_b")).withColumnRenamed("node", "symbol")
     members = (
         watched_symbols(watchlists)

@@ -41,9 +41,12 @@ def distinct_keys(ticks: DataFrame, size: timedelta = defaults.WINDOW, precision
         .groupBy("day", "lane")
         .agg(F.count("*").alias("ticks"), *(F.hll_sketch_agg(key, precision).alias(n) for n, key in keys.items()))
     )
-    return sketches.rollup("day").agg(
-        F.sum("ticks").alias("ticks"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys)
-    )
+    # A sketch that was never merged estimates from the order in which it was filled. Merging it with
+    # itself makes the estimate depend on the distinct keys alone.
+    merged = {name: F.hll_union(F.hll_union_agg(name), F.hll_union_agg(name)) for name in keys}
+    figures = [F.coalesce(F.sum("ticks"), F.lit(0)).alias("ticks")]
+    figures += [F.hll_sketch_estimate(sketch).alias(name) for name, sketch in merged.items()]
+    return sketches.groupBy("day").agg(*figures).unionByName(sketches.agg(*figures), allowMissingColumns=True)
 
 
 def busy_symbols(ticks: DataFrame, share: float = 0.01) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.defaults import LOOKBACK_DAYS
-from quotemill.functions.clock import as_utc, micros, shift, utc_day
+from quotemill.functions.clock import as_utc, floor_time, micros, shift, utc_day
 from quotemill.functions.columns import earliest_present, latest_present
 from quotemill.functions.numeric import finite_values
 from quotemill.operators.history import days_in_range, lookback, lookback_start
@@ -30,6 +30,8 @@ FIGURES = {
 }
 REPORT = record(symbol=STRING, **FIGURES)
 
+_EDGE_STEPS = (timedelta(days=1), timedelta(hours=1), timedelta(minutes=1), timedelta(seconds=1))
+
 
 def totals(windows: DataFrame, *keys: Column | str, **extra: Column) -> DataFrame:
     """Per group of windows, everything that a report needs to know about it."""
@@ -46,9 +48,9 @@ def totals(windows: DataFrame, *keys: Column | str, **extra: Column) -> DataFram
     )
 
 
-def daily_totals(windows: DataFrame, **extra: Column) -> DataFrame:
+def daily_totals(windows: DataFrame) -> DataFrame:
     """The ``totals`` of each symbol and UTC day."""
-    return totals(windows, "symbol", utc_day("window_start").alias("day"), **extra)
+    return totals(windows, "symbol", utc_day("window_start").alias("day"))
 
 
 def _figures(over: Callable[[Column], Column] = lambda aggregate: aggregate) -> list[Column]:
@@ -87,30 +89,39 @@ def daily_reports(windows: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     return daily.select("symbol", "day", *_figures(lambda aggregate: aggregate.over(trailing)))
 
 
-def point_in_time_reports(requests: DataFrame, windows: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+def point_in_time_reports(
+    requests: DataFrame, windows: DataFrame, days: int = LOOKBACK_DAYS, edge_rows: int = 500
+) -> DataFrame:
     """For each request, the report over the windows that had closed by its ``end_time``.
 
-    Equal questions are answered once. A day wholly inside the range contributes its daily totals;
-    only the days at the edges are read window by window.
+    Equal questions are answered once. A day wholly inside the range contributes its totals, and only the
+    days at its edges are read window by window. While some symbol has more than ``edge_rows`` windows
+    in such a block, the edges are first narrowed in the same way to hours, minutes and seconds.
     """
-    question = ["symbol", "end_time"]
+    question, start, end = ["symbol", "end_time"], F.col("start_time"), F.col("end_time")
     closed = finite_values(windows).where(F.col("window_end").isNotNull())
-    daily = daily_totals(closed, first_start=F.min("window_start"), last_end=F.max("window_end"))
-    ranges = requests.select(*question).distinct().withColumn("start_time", shift("end_time", -timedelta(days)))
-    asked = days_in_range(ranges, closed).join(daily, ["symbol", "day"])
-
-    whole_day = (F.col("first_start") >= F.col("start_time")) & (F.col("last_end") <= F.col("end_time"))
-    edge_windows = (
-        asked.where(~whole_day)
-        .select(*question, "start_time", "day")
-        .join(closed.withColumn("day", utc_day("window_start")), ["symbol", "day"])
-        .where((F.col("window_start") >= F.col("start_time")) & (F.col("window_end") <= F.col("end_time")))
-    )
-    edges = totals(edge_windows, *question)
-    answers = edges.unionByName(asked.where(whole_day).select(*edges.columns)).groupBy(*question).agg(*_figures())
-    return requests.join(answers, question).select(
-        "request_id", "symbol", F.col("end_time").alias("as_of"), "windows", *FIGURES
-    )
+    ranges = requests.select(*question).distinct().withColumn("start_time", shift(end, -timedelta(days)))
+    edges, block = days_in_range(ranges, closed).withColumnRenamed("day", "block"), utc_day("window_start")
+    inside = (F.col("first_start") >= start) & (F.col("last_end") <= end)
+    outside = (F.col("last_start") < start) | (F.col("first_end") > end)
+    bounds = {"first_start": F.min("window_start"), "first_end": F.min("window_end"), "last_end": F.max("window_end")}
+
+    whole_blocks = []
+    for step in _EDGE_STEPS:
+        finer = floor_time("window_start", step)
+        blocks = totals(closed, "symbol", block.alias("block"), finer.alias("finer"), **bounds)
+        met = edges.join(blocks, ["symbol", "block"])
+        whole_blocks.append(met.where(inside))
+        edges, block = met.where(~inside & ~outside).select(*question, start, F.col("finer").alias("block")), finer
+        if blocks.where(F.col("windows") > edge_rows).isEmpty():
+            break
+
+    edge_windows = edges.join(closed.withColumn("block", block), ["symbol", "block"])
+    parts = totals(edge_windows.where((F.col("window_start") >= start) & (F.col("window_end") <= end)), *question)
+    for covered in whole_blocks:
+        parts = parts.unionByName(covered.select(*parts.columns))
+    answered = requests.join(parts.groupBy(*question).agg(*_figures()), question)
+    return answered.select("request_id", "symbol", end.alias("as_of"), "windows", *FIGURES)
 
 
 def chart_points(windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS, width: int = 800) -> DataFrame:

@@ -33,20 +33,24 @@ def bar_violations(bars: DataFrame, grid: timedelta = defaults.WINDOW) -> DataFr
 
 def bar_revisions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The bars whose first and last write differ, so that the two raw stores would disagree on them."""
-    written = stored.withColumn("is_incoming", F.lit(False)).unionByName(
-        placeable(incoming).withColumn("is_incoming", F.lit(True)), allowMissingColumns=True
+    ends = {"first": F.min_by, "last": F.max_by}
+    arrived = (
+        finite_values(placeable(incoming))
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("arrivals"),
+            *(F.struct(*(pick(v, "write_id").alias(v) for v in BAR_VALUES)).alias(end) for end, pick in ends.items()),
+        )
     )
-    values, turn = F.struct(*BAR_VALUES), F.struct("is_incoming", "write_id")
-    first, last = F.col("first"), F.col("last")
+    before = finite_values(stored).select(*BAR_KEY, F.struct(*BAR_VALUES).alias("stored"))
+    first, last = F.coalesce("stored", "first"), F.col("last")
     changed = [F.when(~first[name].eqNullSafe(last[name]), name) for name in BAR_VALUES]
     return (
-        finite_values(written)
-        .groupBy(*BAR_KEY)
-        .agg(F.count("*").alias("writes"), F.min_by(values, turn).alias("first"), F.max_by(values, turn).alias("last"))
+        arrived.join(before, list(BAR_KEY), "left")
         .where(first != last)
         .select(
             *BAR_KEY,
-            "writes",
+            (F.col("arrivals") + F.isnotnull("stored").cast("int")).alias("writes"),
             F.concat_ws(",", *changed).alias("changed_fields"),
             first["close"].alias("first_close"),
             last["close"].alias("last_close"),
@@ -80,7 +84,8 @@ def compare_stores(primary: DataFrame, relational: DataFrame, how: str = "full")
         .select(*WINDOW_KEY, F.struct(*compared).alias("primary"))
         .join(relational.select(*WINDOW_KEY, F.struct(*compared).alias("relational")), list(WINDOW_KEY), how)
     )
-    return with_computed(matched, changed_fields=F.when(all_present([left, right]), changed)).withColumn("status", status)
+    in_both = all_present([left, right])
+    return with_computed(matched, changed_fields=F.when(in_both, changed)).withColumn("status", status)
 
 
 def store_differences(primary: DataFrame, relational: DataFrame) -> DataFrame:

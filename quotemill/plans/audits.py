@@ -196,11 +196,24 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.price_quantiles(read_table(spark, data_dir, "ticks"))
 
 
+DAILY_PRICES_SQL = f"""
+SELECT symbol, CAST(timestamp AS DATE) AS day, list(price) AS prices
+FROM {KEYED_TICKS_SQL} WHERE price IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of symbols and windows in the feed, per day and overall."""
     return profiles.distinct_keys(read_table(spark, data_dir, "ticks"))
 
 
+EXACT_DISTINCT_KEYS_SQL = f"""
+SELECT CAST(received_at AS DATE) AS day, count(*) AS ticks, count(DISTINCT symbol) AS symbols,
+       count(DISTINCT (symbol, time_bucket(INTERVAL 5 MINUTE, timestamp))) AS windows
+FROM {KEYED_TICKS_SQL} GROUP BY ROLLUP (day) ORDER BY day
+"""
+
+
 def approx_busy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that hold at least 1% of the feed."""
     return profiles.busy_symbols(read_table(spark, data_dir, "ticks"))

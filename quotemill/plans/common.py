@@ -52,7 +52,7 @@ def finite_sql(table: str, columns: Iterable[str]) -> str:
 
 
 def decimal_sql(price: str) -> str:
-    """A price at four decimals. Going through text rounds its shortest decimal form."""
+    """A price at four decimals, rounded from its shortest decimal form by going through text."""
     return f"CASE WHEN abs({price}) < 1e-5 THEN 0 ELSE TRY_CAST(CAST({price} AS VARCHAR) AS DECIMAL(18,4)) END"
 
 
@@ -72,6 +72,11 @@ FROM {rows} WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def on_history_sql(history: str, query: str) -> str:
+    """The query with the rows of ``history`` in place of the stored windows."""
+    return f"WITH history AS ({history}) SELECT * FROM (WITH stored_windows AS (SELECT * FROM history) {query})"
+
+
 FINITE_TICKS_SQL = finite_sql("ticks", ["price", "volume", "high", "low"])
 KEYED_TICKS_SQL = f"(SELECT * FROM {FINITE_TICKS_SQL} WHERE symbol IS NOT NULL AND timestamp IS NOT NULL)"
 FINITE_BARS_SQL = finite_sql("stored_bars", BAR_PRICES)

@@ -1,4 +1,7 @@
-"""Queries that train, evaluate and apply the forests."""
+"""Queries that train, evaluate and apply the forests.
+
+SQL cannot state a prediction, so the constants here state each query's rows and all its other columns.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +17,20 @@ from quotemill.forecast.model import ForestSettings
 from quotemill.forecast.store import ModelStore
 from quotemill.jobs.system import run_all
 from quotemill.jobs.training import fit_models, refresh_models, train_models
-from quotemill.plans.common import AS_OF, RECENT_WINDOWS_SQL, scratch_stores, scratch_table, scratch_topic
-from quotemill.plans.features import TRAINING_SET_SQL
+from quotemill.plans.common import (
+    AS_OF,
+    LOOKBACK_START_SQL,
+    RECENT_WINDOWS_SQL,
+    on_history_sql,
+    scratch_stores,
+    scratch_table,
+    scratch_topic,
+    windows_sql,
+)
+from quotemill.plans.features import BASELINE_SCORE_SQL, LABELLED_WINDOWS_SQL, LATEST_HOLDOUT_SQL, TRAINING_SET_SQL
+from quotemill.plans.ingestion import CURRENT_BARS_SQL, WATCHLIST_ENTRIES_SQL
+from quotemill.plans.reports import SYMBOL_REPORT_SQL
+from quotemill.plans.storage import MERGED_WINDOWS_SQL
 from quotemill.schemas import WINDOW_KEY, WRITE_ORDER
 from quotemill.sources.datasets import read_table, stream_table
 from quotemill.sources.stores import PROCESSED
@@ -43,12 +58,32 @@ def forest_train(
     return train_models(windows, folder, as_of, days, ForestSettings(seed=seed)).drop("training_rows")
 
 
+TRAINING_SIZES_SQL = f"""
+SELECT symbol, count(label) AS n, CAST(ceil(n / 5) AS BIGINT) AS held, min(label) AS low, max(label) AS high
+FROM (SELECT DISTINCT symbol FROM {RECENT_WINDOWS_SQL}) LEFT JOIN ({TRAINING_SET_SQL}) USING (symbol) GROUP BY 1
+"""
+
+MODELLED_SYMBOLS_SQL = f"SELECT * FROM ({TRAINING_SIZES_SQL}) WHERE n >= 2"
+
+SPLIT_SIZES_SQL = f"""
+SELECT symbol, n >= 2 AS trained, if(trained, n - held, 0) AS train_rows, if(trained, held, 0) AS test_rows
+FROM ({TRAINING_SIZES_SQL})
+"""
+
+
 def forest_predict(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Answer the prediction requests with saved models, which are trained first if no folder is given."""
     requests = read_table(spark, data_dir, "predict_requests")
     return serving.answer_requests(requests, model_folder or trained_models(spark, data_dir))
 
 
+ANSWERABLE_REQUESTS_SQL = f"""
+SELECT request_id, symbol,
+       (n >= 2 AND len(features) = 5 AND len([x FOR x IN features IF isfinite(x)]) = 5) IS TRUE AS has_prediction
+FROM predict_requests LEFT JOIN ({TRAINING_SIZES_SQL}) USING (symbol)
+"""
+
+
 def predict_latest(
     spark: SparkSession,
     data_dir: str,
@@ -61,14 +96,18 @@ def predict_latest(
     return serving.predict_latest(read_table(spark, data_dir, "stored_windows"), folder, as_of, days)
 
 
-PREDICTABLE_LATEST_WINDOWS_SQL = f"""
+LATEST_FEATURES_SQL = f"""
 SELECT symbol, window_start, total_volume / nullif(lag(total_volume IGNORE NULLS) OVER own, 0) - 1 AS volume_change,
-       avg_price + max_price + min_price + volume_change IS NOT NULL
-       AND symbol IN (SELECT symbol FROM ({TRAINING_SET_SQL}) GROUP BY 1 HAVING count(*) >= 2) AS has_prediction
+       avg_price + max_price + min_price + volume_change IS NOT NULL AS complete
 FROM {RECENT_WINDOWS_SQL} WINDOW own AS (PARTITION BY symbol ORDER BY window_start)
 QUALIFY lead(window_start) OVER own IS NULL
 """
 
+PREDICTABLE_LATEST_WINDOWS_SQL = f"""
+SELECT symbol, window_start, volume_change, complete AND n IS NOT NULL AS has_prediction
+FROM ({LATEST_FEATURES_SQL}) LEFT JOIN ({MODELLED_SYMBOLS_SQL}) USING (symbol)
+"""
+
 
 def key_metrics(
     spark: SparkSession,
@@ -82,6 +121,12 @@ def key_metrics(
     return serving.key_metrics(read_table(spark, data_dir, "stored_windows"), folder, as_of, days)
 
 
+PAGE_FIGURES_SQL = f"""
+SELECT r.* EXCLUDE ("30_day_volume"), has_prediction
+FROM ({SYMBOL_REPORT_SQL}) r JOIN ({PREDICTABLE_LATEST_WINDOWS_SQL}) USING (symbol)
+"""
+
+
 def quotes_to_key_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The key metrics after the whole system has taken in the watched symbols' responses."""
     stores = scratch_stores(spark)
@@ -97,6 +142,16 @@ def quotes_to_key_metrics(spark: SparkSession, data_dir: str, as_of: datetime =
     )
 
 
+HISTORY_WITH_POLLS_SQL = f"""
+WITH polled AS (
+  SELECT * FROM ({windows_sql(f"({CURRENT_BARS_SQL})", "close")}) SEMI JOIN ({WATCHLIST_ENTRIES_SQL}) USING (symbol)
+)
+SELECT * FROM polled UNION ALL SELECT * FROM stored_windows ANTI JOIN polled USING (symbol, window_start)
+"""
+
+PAGE_FIGURES_WITH_POLLS_SQL = on_history_sql(HISTORY_WITH_POLLS_SQL, PAGE_FIGURES_SQL)
+
+
 def model_store(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every training row as predicted by the models before they are saved, and after they are loaded again."""
     rows, models = fit_models(read_table(spark, data_dir, "stored_windows"), as_of)
@@ -109,12 +164,24 @@ def model_store(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return loaded.select(*WINDOW_KEY, "label", "fitted_prediction", F.col("prediction").alias("loaded_prediction"))
 
 
+MODELLED_ROWS_SQL = f"""
+SELECT symbol, window_start, label FROM ({TRAINING_SET_SQL}) QUALIFY count(*) OVER (PARTITION BY symbol) >= 2
+"""
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How much each of the five features contributes to each symbol's forest."""
     _, models = fit_models(read_table(spark, data_dir, "stored_windows"), as_of)
     return feature_importances(models)
 
 
+MODELLED_FEATURES_SQL = f"""
+SELECT symbol, unnest(['avg_price', 'total_volume', 'max_price', 'min_price', 'volume_change']) AS feature,
+       unnest([1, 2, 3, 4, 5]) AS position
+FROM ({MODELLED_SYMBOLS_SQL})
+"""
+
+
 def forest_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store the incoming windows, and retrain only the symbols that they touch."""
     folder = trained_models(spark, data_dir, as_of)
@@ -122,27 +189,74 @@ def forest_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return refresh_models(read_table(spark, data_dir, "incoming_windows"), WRITE_ORDER, processed, folder, as_of)
 
 
+REFRESH_ACTIONS_SQL = f"""
+WITH touched AS (SELECT symbol FROM incoming_windows WHERE window_start >= {LOOKBACK_START_SQL})
+SELECT symbol, merged.n AS training_rows,
+       CASE WHEN merged.n >= 2 AND symbol IN (SELECT * FROM touched) THEN 'trained'
+            WHEN stored.n >= 2 THEN 'kept' ELSE 'none' END AS action
+FROM ({on_history_sql(MERGED_WINDOWS_SQL, TRAINING_SIZES_SQL)}) merged
+LEFT JOIN ({TRAINING_SIZES_SQL}) stored USING (symbol)
+"""
+
+
 def forest_score(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each symbol's latest rows, predicted by a forest of its earlier ones, and the score that they give."""
     return evaluation.holdout_predictions(read_table(spark, data_dir, "stored_windows"), as_of)
 
 
+SCORED_ROWS_SQL = f"""
+WITH modelled AS ({MODELLED_SYMBOLS_SQL})
+SELECT symbol, window_start, label
+FROM ({LATEST_HOLDOUT_SQL}) WHERE latest_test AND symbol IN (SELECT symbol FROM modelled)
+"""
+
+
 def forest_depth_search(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each symbol's held-out error at tree depths 3, 5 and 10."""
     return evaluation.depth_search(read_table(spark, data_dir, "stored_windows"), as_of)
 
 
+DEPTH_TRIALS_SQL = f"""
+SELECT symbol, unnest([3, 5, 10]) AS max_depth, n - held AS train_rows, test_rows, rmse_zero
+FROM ({BASELINE_SCORE_SQL}) JOIN ({TRAINING_SIZES_SQL}) USING (symbol)
+"""
+
+
 def forest_walk_forward(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, weeks: int = 3) -> DataFrame:
     """A backtest that retrains once a week, for the last time at ``as_of``."""
     cutoffs = [as_of - timedelta(weeks=back) for back in range(weeks)]
     return evaluation.walk_forward(read_table(spark, data_dir, "stored_windows"), cutoffs, as_of)
 
 
+BACKTEST_ROWS_SQL = f"""
+SELECT symbol, window_start, cutoff,
+       count(*) FILTER (window_start < cutoff) OVER (PARTITION BY symbol, cutoff) - 1 AS train_rows, label
+FROM (SELECT *, unnest(CAST(['2024-01-22', '2024-01-29', '2024-02-05'] AS TIMESTAMPTZ[])) AS cutoff
+      FROM ({TRAINING_SET_SQL}))
+QUALIFY train_rows > 0 AND window_start >= cutoff AND window_start < cutoff + INTERVAL 7 DAY
+"""
+
+
 def pooled_forest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Forecasts for the symbols with too short a history, by one forest of all the others."""
     return pooled.short_history_predictions(read_table(spark, data_dir, "stored_windows"), as_of)
 
 
+SHORT_HISTORY_ROWS_SQL = f"""
+SELECT symbol, window_start, label FROM ({LABELLED_WINDOWS_SQL})
+WHERE isfinite(label) AND isfinite(volume_change)
+  AND symbol IN (SELECT symbol FROM {RECENT_WINDOWS_SQL} GROUP BY 1 HAVING count(*) < 100)
+"""
+
+
 def next_day_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every symbol's predicted return and closing price on its next trading day."""
     return pooled.next_day_forecast(read_table(spark, data_dir, "stored_windows"), as_of)
+
+
+LAST_CLOSES_SQL = f"""
+SELECT symbol, max(CAST(window_start AS DATE)) AS last_day, arg_max(avg_price, window_start) AS last_price,
+       last_day IS NOT NULL AS has_prediction
+FROM (SELECT DISTINCT symbol FROM stored_windows)
+LEFT JOIN (SELECT * FROM {RECENT_WINDOWS_SQL} WHERE avg_price > 0) USING (symbol) GROUP BY 1
+"""

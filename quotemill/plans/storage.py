@@ -50,9 +50,10 @@ def tables_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _columns_sql(store: str, table_name: str, source: str, price: str) -> str:
-    bar = {"timestamp": "timestamp", "open": price, "high": price, "low": price, "close": price, "volume": "bigint"}
-    window = {"window_start": "timestamp", "window_end": "timestamp", "avg_price": price, "total_volume": "bigint"}
-    columns = {"symbol": "string", **(bar if table_name == "raw" else {**window, "max_price": price, "min_price": price})}
+    bar = dict(timestamp="timestamp", open=price, high=price, low=price, close=price, volume="bigint")
+    window = dict(window_start="timestamp", window_end="timestamp")
+    window |= dict(avg_price=price, total_volume="bigint", max_price=price, min_price=price)
+    columns = {"symbol": "string", **(bar if table_name == "raw" else window)}
     return "\nUNION ALL\n".join(
         f"SELECT '{store}' AS store, '{table_name}' AS table_name, '{name}' AS column_name, {position} AS position, "
         f"'{kind}' AS data_type, count(*) AS table_rows, count({name}) AS filled_rows FROM {source}"
@@ -237,7 +238,8 @@ def relational_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RELATIONAL_STORE_REPAIR_SQL = f"""
 WITH wanted AS (SELECT * {_rounded_sql(WINDOW_PRICES)} FROM {FINITE_WINDOWS_SQL} WHERE {accepted_sql(WINDOW_PRICES)})
-SELECT w.*, CASE WHEN r.symbol IS NULL THEN 'inserted' WHEN w IS DISTINCT FROM r THEN 'updated' ELSE 'kept' END AS action
+SELECT w.*, CASE WHEN r.symbol IS NULL THEN 'inserted'
+                 WHEN w IS DISTINCT FROM r THEN 'updated' ELSE 'kept' END AS action
 FROM wanted w LEFT JOIN relational_windows r ON r.symbol = w.symbol AND r.window_start = w.window_start
 UNION ALL
 SELECT *, 'kept' FROM relational_windows ANTI JOIN wanted USING (symbol, window_start)

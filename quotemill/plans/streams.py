@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill import defaults
 from quotemill.operators.history import side_by_side
-from quotemill.operators.messages import decode_ticks, published_bars
+from quotemill.operators.messages import published_bars
 from quotemill.operators.store_audits import compare_stores
 from quotemill.operators.windows import placeable
 from quotemill.plans.common import (
@@ -23,15 +23,17 @@ from quotemill.plans.common import (
     FINITE_WINDOWS_SQL,
     KEYED_TICKS_SQL,
     accepted_sql,
+    on_history_sql,
     scratch_progress,
     scratch_stores,
     scratch_table,
     scratch_topic,
     windows_sql,
 )
-from quotemill.plans.forecasts import trained_models
+from quotemill.plans.forecasts import LATEST_FEATURES_SQL, MODELLED_SYMBOLS_SQL, trained_models
 from quotemill.plans.ingestion import MESSAGE_FIELDS_SQL, POLLED_BARS_SQL, TICK_DECODE_SQL
 from quotemill.plans.reports import report_sql
+from quotemill.plans.storage import MERGED_WINDOWS_SQL
 from quotemill.schemas import BAR_KEY, BIGINT, UNROUNDED_BAR, WINDOW, WINDOW_KEY, WINDOW_PRICES, record
 from quotemill.sources.datasets import read_table, stream_table, table_location
 from quotemill.sources.external import ConnectorTable
@@ -194,7 +196,8 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_CLOSED_WINDOWS_SQL = f"""
-SELECT * FROM ({windows_sql(FINITE_TICKS_SQL)}) WHERE window_end <= (SELECT max(timestamp) - INTERVAL 1 MINUTE FROM ticks)
+SELECT * FROM ({windows_sql(FINITE_TICKS_SQL)})
+WHERE window_end <= (SELECT max(timestamp) - INTERVAL 1 MINUTE FROM ticks)
 """
 
 
@@ -352,3 +355,9 @@ def stream_predictions(
         lambda rows, progress: dashboard.keep_predictions_current(rows, processed, current, models, progress, as_of),
     )
     return current.read().drop("as_of")
+
+
+PREDICTABLE_STREAMED_WINDOWS_SQL = f"""
+SELECT symbol, window_start, volume_change, complete AND n IS NOT NULL AS has_prediction
+FROM ({on_history_sql(MERGED_WINDOWS_SQL, LATEST_FEATURES_SQL)}) LEFT JOIN ({MODELLED_SYMBOLS_SQL}) USING (symbol)
+"""

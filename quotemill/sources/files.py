@@ -19,6 +19,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(path))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it is there already."""
     system, path = _resolve(spark, location)

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from quotemill import schemas
 from quotemill.defaults import NAMESPACE
 from quotemill.schemas import BAR_KEY, BIGINT, INT, STRING, TIMESTAMP, WINDOW_KEY, record
+from quotemill.sources.files import qualified
 from quotemill.sources.keyed import PARTITION, WRITTEN_AT, KeyedTable, Layout
 
 RAW = Layout(schemas.BAR, BAR_KEY, "timestamp")
@@ -44,7 +45,7 @@ class MarketStores:
     """The tables below one folder."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark, self.location = spark, location
+        self.spark, self.location = spark, qualified(spark, location)
         self.primary_raw = self._table("primary_raw", RAW)
         self.primary_processed = self._table("primary_processed", PROCESSED)
         self.relational_raw = self._table("relational_raw", RELATIONAL_RAW)
@@ -100,9 +101,11 @@ class MarketStores:
         layout = table.layout
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name}_versions ({layout.file_schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION :folder",
+            f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION :folder COMMENT :folder",
             {"folder": table.location},
         )
+        if self.spark.catalog.getTable(f"{name}_versions").description != table.location:
+            raise ValueError(f"{name} belongs to other stores; drop it or choose another namespace")
         self.spark.catalog.recoverPartitions(f"{name}_versions")
         key = ", ".join(layout.key)
         latest = ", ".join(f"max_by({value}, {WRITTEN_AT}) AS {value}" for value in layout.values)

@@ -157,7 +157,7 @@ class _Dice(random.Random):
 
     def responses(self, bodies: list[str | None]) -> list[tuple]:
         statuses = [self.sometimes([None, 203, 500], 200) for _ in bodies]
-        polls = [(self.choice(SYMBOLS[:7]), self.choice(ANCHORS), status, body) for status, body in zip(statuses, bodies)]
+        polls = [(self.choice(SYMBOLS[:7]), self.choice(ANCHORS), *answer) for answer in zip(statuses, bodies)]
         return self.numbered(polls)
 
     def series_bodies(self) -> list[str]:
@@ -181,10 +181,12 @@ class _Dice(random.Random):
             in_india = f"{time + timedelta(hours=5, minutes=30):%FT%T.%f}+05:30"
             forms = [f"{time:%F %T}", f"{time:%FT%T.%f}Z", f"{time:%FT%T.%f}", in_india, f"{time:%FT%R}Z", f"{time:%F}"]
             fields = {"symbol": self.choice(SYMBOLS), "timestamp": self.choice(forms), "volume": self.randrange(40) / 4}
-            fields |= {name: self.sometimes([0, -1, 1e14], self.randrange(90, 110)) for name in ("close", "high", "low")}
+            for name in ("close", "high", "low"):
+                fields[name] = self.sometimes([0, -1, 1e14], self.randrange(90, 110))
             fields |= self.choice([{}, {"price": self.uniform(1, 2)}, {"Price": 1, "venue": {"price": 2}}])
             odd = [None, "1.5", "NaN", "", True, 2024, [1, 2], {"high": 1}]
-            return json.dumps({name: self.sometimes(odd, value, 0.06) for name, value in fields.items()}, ensure_ascii=False)
+            spoiled = {name: self.sometimes(odd, value, 0.06) for name, value in fields.items()}
+            return json.dumps(spoiled, ensure_ascii=False)
 
         texts = [message() for _ in range(700)]
         broken = [texts[0] + " x", texts[1][:-1], f"[{texts[2]}]", '{"price": 1e999, "close": 2}', '{"chart": {}}']

@@ -40,7 +40,7 @@ def assert_matches_sql(rows: DataFrame | pa.Table, connection: duckdb.DuckDBPyCo
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
         elif not ours.equals(theirs):
             place = next(i for i in range(len(ours)) if ours[i] != theirs[i])
-            raise AssertionError(f"{name}: {actual.slice(place, 1).to_pylist()} != {expected.slice(place, 1).to_pylist()}")
+            raise AssertionError(f"{name}: {actual.take([place]).to_pylist()} != {expected.take([place]).to_pylist()}")
 
 
 def _kind(data_type: pa.DataType) -> str:

@@ -19,11 +19,12 @@ from quotemill.operators.components import component_roots
 from quotemill.operators.correlation import watchlist_correlations
 from quotemill.operators.history import answer_ranges, dual_history, within
 from quotemill.operators.outliers import return_outliers
-from quotemill.operators.reports import symbol_report
+from quotemill.operators.reports import point_in_time_reports, symbol_report
 from quotemill.operators.series import Series, greatest_before, preceding, row_position, series_length
 from quotemill.operators.smoothing import price_ema
 from quotemill.operators.windows import tick_windows
 from quotemill.plans.market import WATCHLIST_CORRELATION_SQL
+from quotemill.plans.reports import REPORT_AS_OF_REQUESTS_SQL
 from quotemill.session import TASK_ROWS_SETTING, overridden
 from quotemill.sources.datasets import read_table
 from tests.comparison import assert_matches_sql, connect
@@ -158,7 +159,14 @@ def test_a_wild_print_hides_a_mild_one_until_it_is_removed(spark):
 
 def test_long_lists_give_the_same_pairs_when_cut_into_parts(spark, awkward_data):
     watchlists, bars = (read_table(spark, awkward_data, name) for name in ("watchlists", "stored_bars"))
-    assert_matches_sql(watchlist_correlations(watchlists, bars, tile=3), connect(awkward_data), WATCHLIST_CORRELATION_SQL)
+    correlations = watchlist_correlations(watchlists, bars, tile=3)
+    assert_matches_sql(correlations, connect(awkward_data), WATCHLIST_CORRELATION_SQL)
+
+
+def test_reports_at_request_times_are_the_same_when_their_edges_are_narrowed(spark, awkward_data):
+    requests, windows = (read_table(spark, awkward_data, name) for name in ("history_requests", "stored_windows"))
+    narrowed = point_in_time_reports(requests, windows, edge_rows=1)
+    assert_matches_sql(narrowed, connect(awkward_data), REPORT_AS_OF_REQUESTS_SQL)
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):

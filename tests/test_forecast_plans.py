@@ -8,36 +8,18 @@ import numpy as np
 import pytest
 
 from quotemill.plans import features, forecasts, streams
-from quotemill.plans.common import RECENT_WINDOWS_SQL, windows_sql
-from quotemill.plans.features import LATEST_HOLDOUT_SQL, TRAINING_SET_SQL
-from quotemill.plans.forecasts import PREDICTABLE_LATEST_WINDOWS_SQL
-from quotemill.plans.ingestion import CURRENT_BARS_SQL, WATCHLIST_ENTRIES_SQL
-from quotemill.plans.reports import SYMBOL_REPORT_SQL
-from quotemill.plans.storage import MERGED_WINDOWS_SQL
+from quotemill.plans.common import on_history_sql
 from tests.comparison import assert_matches_sql, connect
 
-SYMBOLS = f"""
-SELECT symbol, count(label) AS n, CAST(ceil(n / 5) AS BIGINT) AS held, min(label) AS low, max(label) AS high
-FROM (SELECT DISTINCT symbol FROM {RECENT_WINDOWS_SQL}) LEFT JOIN ({TRAINING_SET_SQL}) USING (symbol) GROUP BY 1
-"""
-
-KEY_METRICS = f"""
-SELECT r.* EXCLUDE ("30_day_volume"), has_prediction
-FROM ({SYMBOL_REPORT_SQL}) r JOIN ({PREDICTABLE_LATEST_WINDOWS_SQL}) USING (symbol)
-"""
-
 trained_models = cache(forecasts.trained_models)
 
 
 class Market:
-    """A data set, with each symbol's training rows counted in the table ``symbols``."""
+    """A data set, with the size and the label range of each symbol's training set in ``symbols``."""
 
     def __init__(self, spark, data_dir, has_signal):
         self.spark, self.data_dir, self.has_signal, self.sql = spark, data_dir, has_signal, connect(data_dir)
-        self.sql.execute(f"CREATE TABLE symbols AS {SYMBOLS}")
-
-    def replace_history(self, sql):
-        self.sql.execute(f"CREATE TABLE merged AS {sql}; CREATE OR REPLACE VIEW stored_windows AS FROM merged")
+        self.symbols = self.sql.sql(forecasts.TRAINING_SIZES_SQL).df()
 
     def check(self, query, open_columns, sql, saved_models=False):
         """Compare all but the ``open_columns``, and return the result beside its symbols' figures."""
@@ -45,7 +27,7 @@ class Market:
         result = query(self.spark, self.data_dir, **options).toArrow()
         assert result.num_rows
         assert_matches_sql(result.drop_columns(open_columns), self.sql, sql)
-        return result.to_pandas().merge(self.sql.table("symbols").df(), on="symbol", how="left")
+        return result.to_pandas().merge(self.symbols, on="symbol", how="left")
 
     def assert_signs_agree(self, predictions, truth):
         if self.has_signal:
@@ -68,62 +50,47 @@ def assert_within_labels(rows):
 
 
 def test_train_test_split(market):
-    rows = market.check(features.train_test_split, ["shuffled_test"], LATEST_HOLDOUT_SQL)
+    rows = market.check(features.train_test_split, ["shuffled_test"], features.LATEST_HOLDOUT_SQL)
     assert (rows.groupby("symbol").shuffled_test.transform("sum") == rows.held).all()
 
 
 def test_forest_train(market):
-    sql = """SELECT symbol, n >= 2 AS trained, if(trained, n - held, 0) AS train_rows, if(trained, held, 0) AS test_rows
-             FROM symbols"""
-    rows = market.check(forecasts.forest_train, ["r2"], sql)
+    rows = market.check(forecasts.forest_train, ["r2"], forecasts.SPLIT_SIZES_SQL)
     assert rows.r2[~rows.trained | (rows.low == rows.high)].isna().all() and rows.r2.max() <= 1
     market.assert_holds_for_a_third_of_long_histories(rows, rows.r2 > 0.1)
 
 
 def test_forest_predict(market):
-    sql = """SELECT request_id, symbol,
-                    (n >= 2 AND len(features) = 5 AND len([x FOR x IN features IF isfinite(x)]) = 5) IS TRUE
-                    AS has_prediction
-             FROM predict_requests LEFT JOIN symbols USING (symbol)"""
-    rows = market.check(forecasts.forest_predict, ["prediction"], sql, saved_models=True)
+    rows = market.check(forecasts.forest_predict, ["prediction"], forecasts.ANSWERABLE_REQUESTS_SQL, saved_models=True)
     assert_within_labels(rows)
-    calls = market.sql.sql("SELECT request_id, features[5] AS change, CAST(features AS TEXT) AS call FROM predict_requests")
-    rows = rows[rows.has_prediction].merge(calls.df())
-    assert (rows.groupby(["symbol", "call"]).prediction.nunique() == 1).all()
-    market.assert_signs_agree(rows.prediction, rows.change)
+    rows = rows[rows.has_prediction].merge(market.sql.table("predict_requests").df())
+    assert (rows.groupby(["symbol", rows.features.map(tuple)]).prediction.nunique() == 1).all()
+    market.assert_signs_agree(rows.prediction, rows.features.str[-1])
 
 
 def test_predict_latest(market):
-    assert_within_labels(market.check(forecasts.predict_latest, ["prediction"], PREDICTABLE_LATEST_WINDOWS_SQL, True))
+    sql = forecasts.PREDICTABLE_LATEST_WINDOWS_SQL
+    assert_within_labels(market.check(forecasts.predict_latest, ["prediction"], sql, saved_models=True))
 
 
 def test_key_metrics(market):
-    assert_within_labels(market.check(forecasts.key_metrics, ["prediction"], KEY_METRICS, saved_models=True))
+    sql = forecasts.PAGE_FIGURES_SQL
+    assert_within_labels(market.check(forecasts.key_metrics, ["prediction"], sql, saved_models=True))
 
 
 def test_quotes_to_key_metrics(market):
-    watched = f"(FROM ({CURRENT_BARS_SQL}) WHERE symbol IN (SELECT symbol FROM ({WATCHLIST_ENTRIES_SQL})))"
-    market.replace_history(
-        f"""WITH polled AS ({windows_sql(watched, "close")})
-            FROM polled UNION ALL FROM stored_windows ANTI JOIN polled USING (symbol, window_start)"""
-    )
-    market.sql.execute(f"CREATE OR REPLACE TABLE symbols AS {SYMBOLS}")
-    assert_within_labels(market.check(forecasts.quotes_to_key_metrics, ["prediction"], KEY_METRICS))
+    market.symbols = market.sql.sql(on_history_sql(forecasts.HISTORY_WITH_POLLS_SQL, forecasts.TRAINING_SIZES_SQL)).df()
+    sql = forecasts.PAGE_FIGURES_WITH_POLLS_SQL
+    assert_within_labels(market.check(forecasts.quotes_to_key_metrics, ["prediction"], sql))
 
 
 def test_stream_predictions(market):
-    market.replace_history(MERGED_WINDOWS_SQL)
-    sql = f"""SELECT symbol, window_start, volume_change,
-                     (n >= 2 AND avg_price + max_price + min_price + volume_change IS NOT NULL) IS TRUE AS has_prediction
-              FROM ({PREDICTABLE_LATEST_WINDOWS_SQL}) JOIN merged USING (symbol, window_start)
-              LEFT JOIN symbols USING (symbol)"""
+    sql = streams.PREDICTABLE_STREAMED_WINDOWS_SQL
     assert_within_labels(market.check(streams.stream_predictions, ["prediction"], sql, saved_models=True))
 
 
 def test_forest_score(market):
-    sql = f"""SELECT symbol, window_start, label FROM ({LATEST_HOLDOUT_SQL}) JOIN symbols USING (symbol)
-              WHERE latest_test AND n >= 2"""
-    rows = market.check(forecasts.forest_score, ["prediction", "r2"], sql)
+    rows = market.check(forecasts.forest_score, ["prediction", "r2"], forecasts.SCORED_ROWS_SQL)
     assert_within_labels(rows)
     for _, own in rows.groupby("symbol"):
         spread = ((own.label - own.label.mean()) ** 2).sum() if own.label.nunique() > 1 else np.nan
@@ -132,17 +99,14 @@ def test_forest_score(market):
 
 
 def test_model_store(market):
-    sql = f"SELECT symbol, window_start, label FROM ({TRAINING_SET_SQL}) JOIN symbols USING (symbol) WHERE n >= 2"
-    rows = market.check(forecasts.model_store, ["fitted_prediction", "loaded_prediction"], sql)
+    rows = market.check(forecasts.model_store, ["fitted_prediction", "loaded_prediction"], forecasts.MODELLED_ROWS_SQL)
     assert (rows.fitted_prediction == rows.loaded_prediction).all()
     assert_within_labels(rows.assign(prediction=rows.loaded_prediction))
     market.assert_signs_agree(rows.loaded_prediction, rows.label)
 
 
 def test_forest_feature_importance(market):
-    sql = """SELECT symbol, unnest(['avg_price', 'total_volume', 'max_price', 'min_price', 'volume_change']) AS feature,
-                    unnest([1, 2, 3, 4, 5]) AS position FROM symbols WHERE n >= 2"""
-    rows = market.check(forecasts.forest_feature_importance, ["importance"], sql)
+    rows = market.check(forecasts.forest_feature_importance, ["importance"], forecasts.MODELLED_FEATURES_SQL)
     by_symbol = rows.groupby("symbol").importance
     can_split = (rows.low < rows.high) & (rows.n > 2)
     assert (rows.importance >= 0).all() and (by_symbol.transform("sum").round(9) == can_split).all()
@@ -151,53 +115,32 @@ def test_forest_feature_importance(market):
 
 
 def test_forest_depth_search(market):
-    sql = f"""SELECT symbol, unnest([3, 5, 10]) AS max_depth, n - held AS train_rows, test_rows, rmse_zero
-              FROM ({features.BASELINE_SCORE_SQL}) JOIN symbols USING (symbol)"""
-    rows = market.check(forecasts.forest_depth_search, ["rmse", "is_best"], sql)
+    rows = market.check(forecasts.forest_depth_search, ["rmse", "is_best"], forecasts.DEPTH_TRIALS_SQL)
     best = rows.sort_values(["rmse", "max_depth"]).groupby("symbol").head(1)
     assert (rows.rmse >= 0).all() and set(best.index) == set(rows.index[rows.is_best])
     market.assert_holds_for_a_third_of_long_histories(best, best.rmse < 0.95 * best.rmse_zero)
 
 
 def test_forest_walk_forward(market):
-    sql = f"""SELECT symbol, window_start, cutoff,
-                     count(*) FILTER (window_start < cutoff) OVER (PARTITION BY symbol, cutoff) - 1 AS train_rows, label
-              FROM (SELECT *, unnest(CAST(['2024-01-22', '2024-01-29', '2024-02-05'] AS TIMESTAMPTZ[])) AS cutoff
-                    FROM ({TRAINING_SET_SQL}))
-              QUALIFY train_rows > 0 AND window_start >= cutoff AND window_start < cutoff + INTERVAL 7 DAY"""
-    rows = market.check(forecasts.forest_walk_forward, ["prediction"], sql)
+    rows = market.check(forecasts.forest_walk_forward, ["prediction"], forecasts.BACKTEST_ROWS_SQL)
     assert_within_labels(rows)
     market.assert_signs_agree(rows.prediction, rows.label)
 
 
 def test_forest_refresh(market):
-    market.replace_history(MERGED_WINDOWS_SQL)
-    sql = f"""SELECT symbol, now.n AS training_rows,
-                     CASE WHEN now.n >= 2 AND symbol IN (SELECT symbol FROM incoming_windows
-                                                         WHERE window_start >= '2024-01-06') THEN 'trained'
-                          WHEN symbols.n >= 2 THEN 'kept' ELSE 'none' END AS action
-              FROM ({SYMBOLS}) now LEFT JOIN symbols USING (symbol)"""
-    rows = market.check(forecasts.forest_refresh, ["r2"], sql)
+    rows = market.check(forecasts.forest_refresh, ["r2"], forecasts.REFRESH_ACTIONS_SQL)
     trained = rows[rows.action == "trained"]
     assert rows.drop(trained.index).r2.isna().all()
     market.assert_holds_for_a_third_of_long_histories(trained, trained.r2 > 0)
 
 
 def test_pooled_forest(market):
-    sql = f"""SELECT symbol, window_start, label FROM ({features.LABELLED_WINDOWS_SQL})
-              WHERE isfinite(label) AND isfinite(volume_change)
-                AND symbol IN (SELECT symbol FROM {RECENT_WINDOWS_SQL} GROUP BY 1 HAVING count(*) < 100)"""
-    rows = market.check(forecasts.pooled_forest, ["prediction"], sql)
-    [(low, high)] = market.sql.sql("SELECT min(low), max(high) FROM symbols").fetchall()
-    assert_within_labels(rows.assign(low=low, high=high))
+    rows = market.check(forecasts.pooled_forest, ["prediction"], forecasts.SHORT_HISTORY_ROWS_SQL)
+    assert_within_labels(rows.assign(low=market.symbols.low.min(), high=market.symbols.high.max()))
     market.assert_signs_agree(rows.prediction, rows.label)
 
 
 def test_next_day_forecast(market):
-    sql = f"""SELECT symbol, max(CAST(window_start AS DATE)) AS last_day, arg_max(avg_price, window_start) AS last_price,
-                     last_day IS NOT NULL AS has_prediction
-              FROM (SELECT DISTINCT symbol FROM stored_windows)
-              LEFT JOIN (FROM {RECENT_WINDOWS_SQL} WHERE avg_price > 0) USING (symbol) GROUP BY 1"""
-    rows = market.check(forecasts.next_day_forecast, ["predicted_return", "predicted_price"], sql)
+    rows = market.check(forecasts.next_day_forecast, ["predicted_return", "predicted_price"], forecasts.LAST_CLOSES_SQL)
     assert_within_labels(rows.assign(prediction=rows.predicted_return, low=-0.25, high=0.25))
     np.testing.assert_allclose(rows.predicted_price, rows.last_price * (1 + rows.predicted_return))

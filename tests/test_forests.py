@@ -102,7 +102,7 @@ def test_a_refresh_replaces_only_the_models_of_touched_symbols(spark, tmp_path):
 
     arrivals = [window(symbol, at("23:00")) for symbol in ("A", "YOUNG", "NEW")] + [window("B", at("2023-01-01"))]
     actions = refresh_models(windows_of(spark, arrivals), (), processed, str(tmp_path / "m"), AS_OF)
-    assert values(actions, "symbol", "action") == [("A", "trained"), ("B", "kept"), ("NEW", "none"), ("YOUNG", "trained")]
+    assert dict(values(actions, "symbol", "action")) == dict(A="trained", B="kept", NEW="none", YOUNG="trained")
     assert values(store.load(), "symbol", "train_rows") == [("A", 79), ("B", 78), ("YOUNG", 78)]
     assert store.load(["B"]).collect() == untouched
 
@@ -110,8 +110,8 @@ def test_a_refresh_replaces_only_the_models_of_touched_symbols(spark, tmp_path):
 def test_held_out_and_future_rows_never_train_a_model(spark):
     windows = windows_of(spark, history("A", [100.0] * 110 + seesaw(12, low=200.0), timedelta(hours=1)))
     first_jump = at("09:30") + timedelta(hours=110)
-    eager = ForestSettings(trees=10, min_leaf=1)
-    backtest = evaluation.walk_forward(windows, [at("00:00"), first_jump], AS_OF, horizon=timedelta(days=1), settings=eager)
+    cutoffs, eager = [at("00:00"), first_jump], ForestSettings(trees=10, min_leaf=1)
+    backtest = evaluation.walk_forward(windows, cutoffs, AS_OF, horizon=timedelta(days=1), settings=eager)
     assert set(values(backtest, "cutoff", "train_rows", "prediction")) == {(first_jump, 108, 0.0)}
     assert set(column(evaluation.holdout_predictions(windows, AS_OF, settings=eager), "prediction")) == {0.0}
 

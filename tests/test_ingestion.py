@@ -53,7 +53,8 @@ def test_a_repeated_key_counts_by_its_last_entry_even_if_that_is_bad(spark):
 
 
 def test_the_latest_poll_wins_and_its_id_breaks_a_tie(spark):
-    polls = [poll(9, "A", "10:00", {"09:30": 1}), poll(2, "A", "10:05", {"09:30": 3}), poll(1, "A", "10:05", {"09:30": 2})]
+    answers = [(9, "10:00", 1), (2, "10:05", 3), (1, "10:05", 2)]
+    polls = [poll(number, "A", fetched, {"09:30": close}) for number, fetched, close in answers]
     assert column(current_bars(accepted_bars(entries_of(spark, *polls))), "close") == [3.0]
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.profiles import distinct_keys
 from quotemill.plans import audits
-from quotemill.plans.common import KEYED_TICKS_SQL
 from tests.comparison import connect
 from tests.rows import values
 
@@ -18,8 +17,8 @@ def data_dir(request):
 
 
 def test_quantiles_are_prices_within_one_percent_of_their_rank(spark, data_dir):
-    sql = f"SELECT symbol, CAST(timestamp AS DATE), list(price) FROM {KEYED_TICKS_SQL} WHERE price IS NOT NULL GROUP BY ALL"
-    groups = {(symbol, day): prices for symbol, day, prices in connect(data_dir).sql(sql).fetchall()}
+    exact = connect(data_dir).sql(audits.DAILY_PRICES_SQL)
+    groups = {(symbol, day): prices for symbol, day, prices in exact.fetchall()}
     rows = values(audits.approx_price_quantiles(spark, data_dir))
     assert [row[:3] for row in rows] == sorted((*key, len(prices)) for key, prices in groups.items())
     for symbol, day, count, *estimates in rows:
@@ -32,20 +31,19 @@ def test_quantiles_are_prices_within_one_percent_of_their_rank(spark, data_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = connect(data_dir).sql(
-        f"""SELECT CAST(received_at AS DATE) AS day, count(*), count(DISTINCT symbol),
-                   count(DISTINCT (symbol, time_bucket(INTERVAL 5 MINUTE, timestamp)))
-            FROM {KEYED_TICKS_SQL} GROUP BY ROLLUP (day) ORDER BY day"""
-    )
+    exact = connect(data_dir).sql(audits.EXACT_DISTINCT_KEYS_SQL)
     assert values(audits.approx_distinct_keys(spark, data_dir)) == [
         (day, ticks, pytest.approx(symbols, rel=0.05), pytest.approx(windows, rel=0.05))
         for day, ticks, symbols, windows in exact.fetchall()
     ]
 
 
-def test_distinct_counts_hold_far_beyond_the_size_of_a_sketch(spark):
+def test_distinct_counts_hold_far_beyond_the_size_of_a_sketch_however_rows_are_repeated(spark):
     time = F.timestamp_seconds(F.col("id") % 3 * 300)
     symbol = (F.col("id") % 100_000).cast("string")
     ticks = spark.range(600_000).withColumns({"symbol": symbol, "timestamp": time, "received_at": time})
     overall = (None, 600_000, pytest.approx(100_000, rel=0.05), pytest.approx(300_000, rel=0.05))
     assert values(distinct_keys(ticks))[-1] == overall
+    once, twice = distinct_keys(ticks.coalesce(1)), distinct_keys(ticks.union(ticks).repartition(5))
+    assert values(once.withColumn("ticks", 2 * once.ticks)) == values(twice)
+    assert values(distinct_keys(ticks.limit(0))) == [(None, 0, 0, 0)]

@@ -17,7 +17,8 @@ def plan(spark, recorded_data, capsys):
     """A query's physical plan when no table is small enough to broadcast."""
 
     def plan(query):
-        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+        with overridden(spark, settings):
             query(spark, recorded_data).explain()
         return capsys.readouterr().out
 
@@ -41,7 +42,9 @@ def test_steps_share_their_shuffle(plan, query, shuffles):
     assert plan(query).count("Exchange") == shuffles
 
 
-@pytest.mark.parametrize(("query", "time"), [(reports.symbol_report, "window_start"), (reports.ticks_to_report, "timestamp")])
+@pytest.mark.parametrize(
+    ("query", "time"), [(reports.symbol_report, "window_start"), (reports.ticks_to_report, "timestamp")]
+)
 def test_the_look_back_reaches_the_scan_and_unused_columns_are_not_read(plan, query, time):
     [scan] = re.findall(r"PushedFilters.*", plan(query))
     assert f"GreaterThanOrEqual({time}" in scan

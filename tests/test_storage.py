@@ -52,7 +52,8 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path_factory, steps)
 
 def test_the_greatest_revision_wins_in_any_order_of_delivery_and_after_compaction(spark, stores, tmp_path):
     newer, older = bar_writes(spark, bar("A", "09:30", 2.0), first_id=9), bar_writes(spark, bar("A", "09:30", 1.0))
-    assert [stores.primary_raw.upsert_newer(rows, "write_id").rows for rows in (older, newer, older, newer)] == [1, 1, 0, 0]
+    writes = [stores.primary_raw.upsert_newer(rows, "write_id") for rows in (older, newer, older, newer)]
+    assert [write.rows for write in writes] == [1, 1, 0, 0]
     compacted = stores.compact_into(str(tmp_path / "compacted")).primary_raw
     assert spark.read.parquet(compacted.location).count() == 1
     assert compacted.upsert_newer(older, "write_id").rows == 0
@@ -77,6 +78,15 @@ def test_days_that_are_not_needed_are_not_opened(spark, stores, tmp_path):
     assert column(table.read(since=at("00:00")), "close") == [2.0, 4.0]
 
 
+def test_a_compacted_table_drops_old_days_and_is_read_without_a_shuffle(spark, stores, tmp_path, capsys):
+    for close in (1.0, 2.0):
+        stores.primary_raw.upsert(bar_writes(spark, bar("A", "2024-01-01 09:30", close), bar("A", "09:30", close)))
+    compacted = stores.primary_raw.compact_into(str(tmp_path / "compacted"), since=at("00:00"))
+    assert closes(compacted) == [2.0]
+    compacted.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_the_last_write_wins_in_one_store_and_the_first_in_the_other(spark, stores):
     store_bars(stores, bar_writes(spark, bar("A", "09:30", 10.0)))
     batch = bar_writes(spark, bar("A", "09:30", 11.0), bar("A", "09:35", 20.0), bar("A", "09:35", 21.0))
@@ -130,8 +140,9 @@ def test_corrected_bars_change_only_the_windows_they_touch(spark, stores):
     raw, processed = stores.primary_raw, stores.primary_processed
     raw.upsert(bar_writes(spark, bar("A", "09:30", 1.0), bar("A", "09:32", 3.0), bar("A", "09:35", 5.0)))
     processed.upsert(windows_of(spark, [window("A", at("09:30"), 2.0), window("A", at("09:35"), 99.0)]))
+    corrections = bar_writes(spark, bar("A", "09:32", 7.0), bar("A", None, 1.0))
     for _ in range(2):
-        maintenance.apply_bars(bar_writes(spark, bar("A", "09:32", 7.0), bar("A", None, 1.0)), "write_id", raw, processed)
+        maintenance.apply_bars(corrections, "write_id", raw, processed)
         assert closes(raw) == [1.0, 7.0, 5.0]
         assert column(processed.read(), "avg_price", by="window_start") == [4.0, 99.0]
 
@@ -155,3 +166,5 @@ def test_sql_sees_current_rows_by_name_and_binds_its_parameters(spark, tmp_path)
     assert spark.table("sql_test.copy").count() == 2
     with pytest.raises(ValueError):
         stores.register("x; DROP TABLE y")
+    with pytest.raises(ValueError, match="other stores"):
+        set_up(spark, "sql_test", str(tmp_path / "elsewhere"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -41,15 +42,16 @@ class Site:
 
     def land(self, rows, schema):
         self.deliveries += 1
-        deliver_once(self.spark.createDataFrame(rows, schema).coalesce(1), f"{self.folder}/landing", str(self.deliveries))
-        return stream_files(self.spark, f"{self.folder}/landing", schema)
+        landing = f"{self.folder}/landing"
+        deliver_once(self.spark.createDataFrame(rows, schema).coalesce(1), landing, str(self.deliveries))
+        return stream_files(self.spark, landing, schema)
 
     def run(self, start, rows, schema=schemas.RECORDED_TICK, replayed=False):
         stream, progress_folder = self.land(rows, schema), f"{self.folder}/progress"
         if replayed:
             with pytest.raises(StreamingQueryException, match="before the batch was committed"):
-                start(stream, FailingProgress(progress_folder)).awaitTermination()
-        job = start(stream, Progress(progress_folder))
+                start(stream, progress=FailingProgress(progress_folder)).awaitTermination()
+        job = start(stream, progress=Progress(progress_folder))
         job.awaitTermination()
         return job
 
@@ -71,7 +73,7 @@ LATE_FEED = [
 def test_a_watermark_drops_ticks_of_closed_windows_and_releases_their_state(site, allowance, prices, state_rows):
     table = site.table("windows", PROCESSED)
     for rows in LATE_FEED:
-        job = site.run(lambda ticks, progress: windows.stream_windows(ticks, [table.upsert], progress, allowance), rows)
+        job = site.run(partial(windows.stream_windows, sinks=[table.upsert], lateness=allowance), rows)
     assert column(table.read(), "avg_price", by="window_start") == prices
     assert job.lastProgress.stateOperators[0].numRowsTotal == state_rows
 
@@ -79,7 +81,7 @@ def test_a_watermark_drops_ticks_of_closed_windows_and_releases_their_state(site
 def test_closed_windows_are_emitted_once_and_open_ones_survive_restarts(spark, site):
     output, emitted = f"{site.folder}/closed", []
     for rows in [*LATE_FEED, [], [tick(8, None, "09:46", 1.0)]]:
-        site.run(lambda ticks, progress: windows.emit_closed_windows(ticks, output, progress), rows)
+        site.run(partial(windows.emit_closed_windows, location=output), rows)
         emitted.append(column(spark.read.schema(schemas.WINDOW).parquet(output), "avg_price", by="window_start"))
     assert emitted == [[], [30, 30], [30, 30], [30, 30], [30, 30, 45]]
 
@@ -87,17 +89,19 @@ def test_closed_windows_are_emitted_once_and_open_ones_survive_restarts(spark, s
 def test_the_real_time_job_neither_loses_nor_doubles_a_replayed_batch(spark, site):
     stores = MarketStores(spark, f"{site.folder}/stores")
     for number, price in enumerate([1.0, 1.0001]):
-        rows = [message(number, symbol="A", timestamp="2024-01-02 09:31:00", price=price, volume=2), message(9, b"junk")]
-        site.run(lambda topic, progress: windows.topic_to_stores(topic, stores, progress), rows, schemas.MESSAGE, True)
+        rows = [message(number, symbol="A", timestamp="2024-01-02 09:31:00", price=price, volume=2), message(9)]
+        site.run(partial(windows.topic_to_stores, stores=stores), rows, schemas.MESSAGE, replayed=True)
     assert values(stores.primary_processed.read(), "avg_price", "total_volume") == [(pytest.approx(1.00005), 4)]
     assert column(stores.relational_processed.read(), "total_volume") == [4]
 
 
 def test_a_job_with_an_interval_keeps_running(site):
-    quotes, progress = site.table("quotes", dashboard.QUOTES), Progress(f"{site.folder}/progress", timedelta(seconds=0.1))
-    job = dashboard.keep_quotes_current(site.land([tick(5, "A", "09:31", 1.0)], schemas.RECORDED_TICK), quotes, progress)
+    quotes = site.table("quotes", dashboard.QUOTES)
+    ticks = site.land([tick(5, "A", "09:31", 1.0)], schemas.RECORDED_TICK)
+    older_or_unpriced, tied = [tick(9, "A", "09:30", 2.0), tick(8, "A", "09:40", None)], [tick(6, "A", "09:31", 0.0)]
+    job = dashboard.keep_quotes_current(ticks, quotes, Progress(f"{site.folder}/progress", timedelta(seconds=0.1)))
     try:
-        for rows, price in [([tick(9, "A", "09:30", 2.0), tick(8, "A", "09:40", None)], 1), ([tick(6, "A", "09:31", 0.0)], 0)]:
+        for rows, price in [(older_or_unpriced, 1.0), (tied, 0.0)]:
             site.land(rows, schemas.RECORDED_TICK)
             job.processAllAvailable()
             assert column(quotes.read(), "price") == [price]
@@ -109,7 +113,7 @@ def test_a_job_with_an_interval_keeps_running(site):
 def test_a_tick_delivered_again_after_a_restart_counts_once(site, allowance):
     table, first = site.table("windows", PROCESSED), tick(1, "A", "09:30", 10.0)
     for rows in [[first, first], [first, tick(2, "A", "09:30", 10.0)]]:
-        site.run(lambda ticks, progress: windows.stream_distinct_windows(ticks, [table.upsert], progress, allowance), rows)
+        site.run(partial(windows.stream_distinct_windows, sinks=[table.upsert], lateness=allowance), rows)
     assert column(table.read(), "total_volume") == [2]
 
 
@@ -121,7 +125,7 @@ def test_each_symbol_is_late_only_by_its_own_clock(site):
         [straggler, tick(5, "AHEAD", "10:56", 1.0, received="12:02"), tick(6, "AHEAD", "11:30", 1.0, received="12:03")],
     ]
     for rows in deliveries:
-        site.run(lambda ticks, progress: lateness.divert_late_ticks(ticks, late, progress), rows, replayed=True)
+        site.run(partial(lateness.divert_late_ticks, side_output=late), rows, replayed=True)
     assert values(late.read()) == [(3, "AHEAD", at("09:31"), at("09:35"), at("10:59"))]
 
 
@@ -141,7 +145,7 @@ def test_only_new_and_revised_bars_are_published_and_none_twice(spark, site):
     topic = FolderTopic(spark, f"{site.folder}/topic")
     polls = [poll(n, "A", f"10:0{n}", {"09:30": close}) for n, close in enumerate(["1", "1.0", "2", "2", "1"])]
     for rows in [polls[:3], polls[3:]]:
-        site.run(lambda landed, progress: ingestion.publish_new_bars(landed, topic, progress), rows, schemas.RESPONSE, True)
+        site.run(partial(ingestion.publish_new_bars, topic=topic), rows, schemas.RESPONSE, replayed=True)
     published = published_bars(topic.read(), ingestion.BAR_VERSION)
     assert values(published, "version", "close", "response_id") == [(1, 1.0, 0), (2, 2.0, 2), (3, 1.0, 4)]
 
@@ -153,7 +157,7 @@ def test_a_bar_that_arrives_out_of_turn_does_not_undo_its_revision(site):
         return message(number, symbol="A", timestamp=f"2024-01-02 09:{minute}:00", close=close, volume=10)
 
     for rows in [[bar_message(5, 30, 4)], [bar_message(1, 30, 100), bar_message(2, 32, 2)]]:
-        site.run(lambda topic, progress: windows.bars_to_windows(topic, raw, processed, progress), rows, schemas.MESSAGE, True)
+        site.run(partial(windows.bars_to_windows, raw=raw, processed=processed), rows, schemas.MESSAGE, replayed=True)
     assert values(processed.read(), "avg_price", "total_volume") == [(3.0, 20)]
 
 
@@ -162,7 +166,8 @@ def test_the_live_report_follows_each_batch_and_starts_anew_for_a_later_date(spa
     processed.upsert(windows_of(spark, [window("A", at("09:30"), 1.0), window("QUIET", at("09:00"), 7.0)]))
 
     def report_after(rows, as_of):
-        site.run(lambda ticks, progress: dashboard.keep_reports_current(ticks, processed, reports, progress, as_of, 1), rows)
+        job = partial(dashboard.keep_reports_current, processed=processed, reports=reports, as_of=as_of, days=1)
+        site.run(job, rows)
         current = reports.read()
         return values(current.where(current.as_of == as_of), "symbol", "last_price", "30_day_avg")
 
