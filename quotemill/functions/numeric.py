@@ -44,8 +44,8 @@ def as_doubles(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite decimal number that the text spells, or null."""
-    return finite(F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double")))
+    """The decimal number that the text spells, or null. One too large for a double is infinite."""
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:

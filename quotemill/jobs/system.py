@@ -36,7 +36,8 @@ def run_all(
     """Take the stream of ``responses`` as far as it has landed through all stages; return the key metrics.
 
     Every stage writes by key or by delivery, so after a stop at any point the same call finishes the
-    work and leaves the same tables.
+    work and leaves the same tables. Within a batch the latest poll of a bar wins; across batches, the one
+    that landed last.
     """
     stores.create()
 

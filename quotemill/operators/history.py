@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +59,8 @@ def latest_windows(windows: DataFrame) -> DataFrame:
 
 def side_by_side(prices: Sequence[str], **stores: DataFrame) -> DataFrame:
     """The rows of several stores in one frame, labelled by ``store`` and with double prices."""
-    first, *others = (
-        as_doubles(rows, prices).select(F.lit(name).alias("store"), "*") for name, rows in stores.items()
-    )
-    for rows in others:
-        first = first.unionByName(rows)
-    return first
+    labelled = (as_doubles(rows, prices).select(F.lit(name).alias("store"), "*") for name, rows in stores.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def dual_history(

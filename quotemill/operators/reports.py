@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.defaults import LOOKBACK_DAYS
-from quotemill.functions.clock import as_utc, floor_time, micros, shift, utc_day
+from quotemill.functions.clock import DAY, as_utc, floor_time, micros, shift, utc_day
 from quotemill.functions.columns import earliest_present, latest_present
 from quotemill.functions.numeric import finite_values
 from quotemill.operators.history import days_in_range, lookback, lookback_start
 from quotemill.operators.windows import placeable, tick_windows
 from quotemill.schemas import BIGINT, DOUBLE, STRING, record
+from quotemill.workspace import materialize
 
 # The columns of a report. They keep these names whatever the length of the look-back.
 FIGURES = {
@@ -30,7 +32,8 @@ FIGURES = {
 }
 REPORT = record(symbol=STRING, **FIGURES)
 
-_EDGE_STEPS = (timedelta(days=1), timedelta(hours=1), timedelta(minutes=1), timedelta(seconds=1))
+_QUESTION = ["symbol", "end_time"]
+_FINE_STEPS = (DAY, timedelta(hours=1), timedelta(minutes=1), timedelta(seconds=1))
 
 
 def totals(windows: DataFrame, *keys: Column | str, **extra: Column) -> DataFrame:
@@ -95,33 +98,42 @@ def point_in_time_reports(
     """For each request, the report over the windows that had closed by its ``end_time``.
 
     Equal questions are answered once. A day wholly inside the range contributes its totals, and only the
-    days at its edges are read window by window. While some symbol has more than ``edge_rows`` windows
-    in such a block, the edges are first narrowed in the same way to hours, minutes and seconds.
+    days at its edges are read window by window. For a symbol with more than ``edge_rows`` windows in a
+    day, the edges are first narrowed in the same way to hours, minutes and seconds.
     """
-    question, start, end = ["symbol", "end_time"], F.col("start_time"), F.col("end_time")
     closed = finite_values(windows).where(F.col("window_end").isNotNull())
-    ranges = requests.select(*question).distinct().withColumn("start_time", shift(end, -timedelta(days)))
-    edges, block = days_in_range(ranges, closed).withColumnRenamed("day", "block"), utc_day("window_start")
+    ranges = requests.select(*_QUESTION).distinct().withColumn("start_time", shift("end_time", -timedelta(days)))
+    day_sizes = closed.groupBy("symbol", utc_day("window_start")).count()
+    dense = day_sizes.where(F.col("count") > edge_rows).select("symbol").distinct()
+    if dense.isEmpty():
+        parts = _range_totals(ranges, closed, [DAY])
+    else:
+        dense = materialize(dense, "symbols")
+        parts = _range_totals(ranges, closed.join(dense, "symbol", "left_anti"), [DAY])
+        parts = parts.unionByName(_range_totals(ranges, closed.join(dense, "symbol", "left_semi"), _FINE_STEPS))
+    answered = requests.join(parts.groupBy(*_QUESTION).agg(*_figures()), _QUESTION)
+    return answered.select("request_id", "symbol", F.col("end_time").alias("as_of"), "windows", *FIGURES)
+
+
+def _range_totals(ranges: DataFrame, windows: DataFrame, steps: Sequence[timedelta]) -> DataFrame:
+    """Totals that together cover each range: of whole blocks of each length in turn, then of what is left."""
+    start, end = F.col("start_time"), F.col("end_time")
     inside = (F.col("first_start") >= start) & (F.col("last_end") <= end)
     outside = (F.col("last_start") < start) | (F.col("first_end") > end)
     bounds = {"first_start": F.min("window_start"), "first_end": F.min("window_end"), "last_end": F.max("window_end")}
 
-    whole_blocks = []
-    for step in _EDGE_STEPS:
+    edges, block = days_in_range(ranges, windows).withColumnRenamed("day", "block"), utc_day("window_start")
+    covered = []
+    for step in steps:
         finer = floor_time("window_start", step)
-        blocks = totals(closed, "symbol", block.alias("block"), finer.alias("finer"), **bounds)
+        blocks = totals(windows, "symbol", block.alias("block"), finer.alias("finer"), **bounds)
         met = edges.join(blocks, ["symbol", "block"])
-        whole_blocks.append(met.where(inside))
-        edges, block = met.where(~inside & ~outside).select(*question, start, F.col("finer").alias("block")), finer
-        if blocks.where(F.col("windows") > edge_rows).isEmpty():
-            break
-
-    edge_windows = edges.join(closed.withColumn("block", block), ["symbol", "block"])
-    parts = totals(edge_windows.where((F.col("window_start") >= start) & (F.col("window_end") <= end)), *question)
-    for covered in whole_blocks:
-        parts = parts.unionByName(covered.select(*parts.columns))
-    answered = requests.join(parts.groupBy(*question).agg(*_figures()), question)
-    return answered.select("request_id", "symbol", end.alias("as_of"), "windows", *FIGURES)
+        covered.append(met.where(inside))
+        edges, block = met.where(~inside & ~outside).select(*_QUESTION, start, F.col("finer").alias("block")), finer
+
+    edge_windows = edges.join(windows.withColumn("block", block), ["symbol", "block"])
+    rest = totals(edge_windows.where((F.col("window_start") >= start) & (F.col("window_end") <= end)), *_QUESTION)
+    return reduce(DataFrame.unionByName, (part.select(*rest.columns) for part in covered), rest)
 
 
 def chart_points(windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS, width: int = 800) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,7 @@ from pyspark.sql import types as T
 from quotemill.functions.clock import parse_clock_time
 from quotemill.functions.columns import all_present, with_computed
 from quotemill.functions.json_text import is_json, is_json_object
-from quotemill.functions.numeric import parse_integer, parse_number
+from quotemill.functions.numeric import finite_values, parse_integer, parse_number
 from quotemill.operators.versions import last_per_key
 from quotemill.schemas import BAR, BAR_KEY, BAR_PRICES, BAR_VALUES, POLL_ORDER, STRING, record
 
@@ -26,6 +28,7 @@ ENTRY_FIELDS = {
 # Entries are first read as text and then parsed one by one, so that a bad entry costs only itself.
 _BODY = record(**{SERIES_MEMBER: T.MapType(STRING, STRING)})
 _ENTRY = record(**dict.fromkeys(ENTRY_FIELDS.values(), STRING))
+_PLAIN_ENTRY = r"\A\{" + ",".join(f'"{re.escape(label)}":"[0-9.]+"' for label in ENTRY_FIELDS.values()) + r"\}\z"
 _ENVELOPE = ("response_id", "symbol", "fetched_at", "status_code")
 
 
@@ -83,13 +86,7 @@ def parse_entries(responses: DataFrame, zone: str = "UTC") -> DataFrame:
         )
         .select(*_ENVELOPE, "reason", "rejected_body", F.inline_outer("entries"))
     )
-    field = {name: F.col("fields")[label] for name, label in ENTRY_FIELDS.items()}
-    typed = with_computed(
-        with_computed(entries, fields=F.from_json("value", _ENTRY)),
-        timestamp=parse_clock_time(F.col("key"), zone),
-        **{name: parse_number(field[name]) for name in BAR_PRICES},
-        volume=parse_integer(field["volume"]),
-    )
+    typed = finite_values(_with_bar(entries, zone))
     entry_reason = F.when(F.col("timestamp").isNull(), "time").when(~all_present(BAR_VALUES), "field")
     reason = F.coalesce("reason", entry_reason)
     return typed.select(
@@ -102,6 +99,18 @@ def parse_entries(responses: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
+def _with_bar(entries: DataFrame, zone: str) -> DataFrame:
+    """Add an entry's time and numbers. A plain entry is just split at its quotes, which halves the cost."""
+    entries = with_computed(entries, pieces=F.when(F.col("value").rlike(_PLAIN_ENTRY), F.split("value", '"')))
+    entries = with_computed(entries, fields=F.when(F.col("pieces").isNull(), F.from_json("value", _ENTRY)))
+    numbers = {}
+    for place, (name, label) in enumerate(ENTRY_FIELDS.items()):
+        parse = parse_number if name in BAR_PRICES else parse_integer
+        plain = F.col("pieces")[4 * place + 3].try_cast(BAR[name].dataType)
+        numbers[name] = F.coalesce(plain, parse(F.col("fields")[label]))
+    return with_computed(entries, timestamp=parse_clock_time(F.col("key"), zone), **numbers)
+
+
 def _last_entry_per_key(series: Column) -> Column:
     """The entries of a parsed JSON object. Spark keeps a repeated key; only its last entry counts."""
     entries = F.map_entries(series)

@@ -165,7 +165,7 @@ def test_long_lists_give_the_same_pairs_when_cut_into_parts(spark, awkward_data)
 
 def test_reports_at_request_times_are_the_same_when_their_edges_are_narrowed(spark, awkward_data):
     requests, windows = (read_table(spark, awkward_data, name) for name in ("history_requests", "stored_windows"))
-    narrowed = point_in_time_reports(requests, windows, edge_rows=1)
+    narrowed = point_in_time_reports(requests, windows, edge_rows=20)
     assert_matches_sql(narrowed, connect(awkward_data), REPORT_AS_OF_REQUESTS_SQL)
 
 

@@ -117,3 +117,12 @@ def test_a_database_table_is_created_extended_and_read_in_parallel(spark):
         table.append(spark.createDataFrame(batch, schemas.WINDOW_WRITE))
     assert table.read("write_id").rdd.getNumPartitions() == 3
     assert values(table.read("write_id")) == rows
+
+
+def test_a_database_table_keeps_the_first_write_of_each_key(spark):
+    table = JdbcTable(spark, "jdbc:derby:memory:keyed;create=true", "windows")
+    first = [window("A", at("09:30"), 1.0), window("A", at("09:35"), 2.0)]
+    second = [window("A", at("09:35"), 9.0), window("a", at("09:35"), 3.0)]
+    for batch in (first, second, [], second):
+        table.append_new(windows_of(spark, batch), schemas.WINDOW_KEY, "window_start")
+    assert column(table.read("total_volume"), "avg_price") == [1.0, 2.0, 3.0]
