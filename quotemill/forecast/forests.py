@@ -2,7 +2,7 @@
 
 MLlib fits one model per job, which would mean thousands of jobs. Here models are rows of a frame:
 fitting is a shuffle of rows to slices of trees, and predicting a shuffle of rows to their model.
-Nothing is collected or broadcast.
+Neither rows nor models are collected.
 """
 
 from __future__ import annotations

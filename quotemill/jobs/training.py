@@ -15,7 +15,7 @@ from quotemill.forecast.model import PER_SYMBOL, ForestSettings
 from quotemill.forecast.store import ModelStore
 from quotemill.functions.columns import all_present
 from quotemill.operators.conform import storable_windows
-from quotemill.operators.features import TRAINING_COLUMNS, training_series, training_set, with_holdout
+from quotemill.operators.features import TRAINING_COLUMNS, history_gate, training_series, with_holdout
 from quotemill.operators.history import lookback, lookback_start
 from quotemill.schemas import WINDOW_KEY
 from quotemill.sources.keyed import KeyedTable
@@ -91,16 +91,14 @@ def refresh_models(
     history = materialize(lookback(processed.read(lookback_start(as_of, days)), as_of, days), "history")
     had_model = ModelStore(processed.spark, model_folder).load().select("symbol", F.lit(True).alias("had_model"))
 
-    touched = history.join(_symbols(incoming, as_of, days), "symbol", "left_semi")
-    retrained = train_models(touched, model_folder, as_of, days, settings).select("symbol", "trained", "r2")
-    sizes = training_set(history, as_of, days).groupBy("symbol").agg(F.count("*").alias("training_rows"))
+    touched, others = (history.join(_symbols(incoming, as_of, days), "symbol", how) for how in ("semi", "anti"))
+    retrained = train_models(touched, model_folder, as_of, days, settings)
+    other_sizes = history_gate(others, as_of, days).select("symbol", "training_rows")
     action = F.when(F.col("trained"), "trained").when(F.col("had_model"), "kept").otherwise("none")
     return (
-        _symbols(history, as_of, days)
-        .join(sizes, "symbol", "left")
-        .join(retrained, "symbol", "left")
+        retrained.unionByName(other_sizes, allowMissingColumns=True)
         .join(had_model, "symbol", "left")
-        .select("symbol", F.coalesce("training_rows", F.lit(0)).alias("training_rows"), action.alias("action"), "r2")
+        .select("symbol", "training_rows", action.alias("action"), "r2")
     )
 
 

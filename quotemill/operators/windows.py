@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill import defaults
-from quotemill.functions.clock import floor_time, interval_text, utc_day
+from quotemill.functions.clock import floor_time, interval_text, shift, utc_day
 from quotemill.functions.columns import all_present
 from quotemill.functions.numeric import finite, finite_values, is_positive, whole
-from quotemill.schemas import BAR_KEY, WINDOW_MEASURES
+from quotemill.schemas import BAR_KEY, DOUBLE, WINDOW_KEY, WINDOW_MEASURES
 
 
 def placeable(rows: DataFrame) -> DataFrame:
@@ -21,26 +21,33 @@ def placeable(rows: DataFrame) -> DataFrame:
     return rows.where(all_present(BAR_KEY))
 
 
-def tick_windows(ticks: DataFrame, size: timedelta = defaults.WINDOW, count_as: str | None = None) -> DataFrame:
+def tick_windows(
+    ticks: DataFrame, size: timedelta = defaults.WINDOW, count_as: str | None = None, closing_by: str | None = None
+) -> DataFrame:
     """Mean price, total volume, high and low per symbol and window, for a batch or a stream.
 
     Null, NaN and infinite values are skipped. Ticks without a time are left out; those without a
     symbol form a group of their own. ``count_as`` names an extra column that counts the ticks.
+    ``closing_by`` names the column of a stream whose watermark closes the windows.
     """
-    return _windows(ticks, size, "price", whole(F.sum(finite("volume"))), count_as)
+    closing = [F.window(closing_by, interval_text(size))] if closing_by else []
+    return _windows(ticks, size, "price", whole(F.sum(finite("volume"))), count_as, *closing)
 
 
 def bar_windows(bars: DataFrame, size: timedelta = defaults.WINDOW, count_as: str | None = None) -> DataFrame:
     """Like ``tick_windows``, with each bar at its closing price. Whole volumes are summed exactly."""
-    if dict(bars.dtypes)["volume"] == "double":
+    if bars.schema["volume"].dataType == DOUBLE:
         return tick_windows(bars.withColumn("price", F.col("close")), size, count_as)
     return _windows(bars, size, "close", F.try_sum("volume"), count_as)
 
 
-def _windows(rows: DataFrame, size: timedelta, price: str, volume: Column, count_as: str | None) -> DataFrame:
+def _windows(
+    rows: DataFrame, size: timedelta, price: str, volume: Column, count_as: str | None, *more_keys: Column
+) -> DataFrame:
     counted = [count_as] if count_as else []
     return (
-        rows.groupBy("symbol", F.window("timestamp", interval_text(size)))
+        rows.where(F.col("timestamp").isNotNull())
+        .groupBy("symbol", floor_time("timestamp", size).alias("window_start"), *more_keys)
         .agg(
             F.avg(finite(price)).alias("avg_price"),
             volume.alias("total_volume"),
@@ -48,13 +55,7 @@ def _windows(rows: DataFrame, size: timedelta, price: str, volume: Column, count
             F.min(finite("low")).alias("min_price"),
             *(F.count("*").alias(name) for name in counted),
         )
-        .select(
-            "symbol",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            *WINDOW_MEASURES,
-            *counted,
-        )
+        .select(*WINDOW_KEY, shift("window_start", size).alias("window_end"), *WINDOW_MEASURES, *counted)
     )
 
 

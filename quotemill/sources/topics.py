@@ -123,9 +123,9 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port][/name]``, or else in the folder of that path."""
+def open_topic(spark: SparkSession, address: str, batch_bytes: int | None = None) -> Topic:
+    """The topic at ``kafka://host:port[,host:port][/name]``, or else in a folder read ``batch_bytes`` at a time."""
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, batch_bytes)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     return KafkaTopic(spark, servers, name or TOPIC)

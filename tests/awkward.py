@@ -19,6 +19,7 @@ from quotemill.sources.datasets import TABLES
 SYMBOLS = ["AAA", "aaa", "AAA ", "B/C.D", "株式会社株式会社😀😀", "ELEVENCHARS", "", "x' OR '1'='1", "Ａ", "😀"]
 ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 1.00005, -2.00015, 1e14]
 ODD_VOLUMES = [None, math.nan, math.inf, 0.0, -1.5, 0.5, 2.5]
+BEFORE_1970 = datetime(1969, 12, 31, 20, 2, tzinfo=UTC)
 LOOKBACK_START = datetime(2024, 1, 6, tzinfo=UTC)
 AS_OF = datetime(2024, 2, 5, tzinfo=UTC)
 MINUTE, MICROSECOND = timedelta(minutes=1), timedelta(microseconds=1)
@@ -90,6 +91,7 @@ class _Dice(random.Random):
 
     def tick(self) -> tuple:
         symbol, time = self.loose_key()
+        time = self.sometimes([BEFORE_1970], time, 0.01)
         received_at = (time or self.time()) + MINUTE * self.choice([0, 0, 0, -2, 5, 6, 7, 65, 70, 50_000])
         return symbol, time, self.price(), self.volume(), self.price(), self.price(), received_at
 
@@ -128,7 +130,7 @@ class _Dice(random.Random):
             *steady("BLANK", 110, lambda step: (None, None)),
             *steady("ONEROW", 110, lambda step: (5.0 + step if step > 106 else None, 10)),
             *steady("TWOROWS", 110, lambda step: (5.0 + step if step > 105 else None, 10)),
-            *steady("OLD", 3, lambda step: (5.0, 10), datetime(1969, 12, 31, 20, 2, tzinfo=UTC)),
+            *steady("OLD", 3, lambda step: (5.0, 10), BEFORE_1970),
         ]
 
     def relational_windows(self, windows: list[tuple]) -> list[tuple]:

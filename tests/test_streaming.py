@@ -75,7 +75,8 @@ def test_a_watermark_drops_ticks_of_closed_windows_and_releases_their_state(site
     for rows in LATE_FEED:
         job = site.run(partial(windows.stream_windows, sinks=[table.upsert], lateness=allowance), rows)
     assert column(table.read(), "avg_price", by="window_start") == prices
-    assert job.lastProgress.stateOperators[0].numRowsTotal == state_rows
+    [state] = job.lastProgress.stateOperators
+    assert state.numRowsTotal == state_rows and "rocksdbPutCount" in state.customMetrics
 
 
 def test_closed_windows_are_emitted_once_and_open_ones_survive_restarts(spark, site):
