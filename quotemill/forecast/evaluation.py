@@ -15,6 +15,7 @@ from quotemill.forecast.model import PER_SYMBOL, ForestSettings
 from quotemill.functions.clock import as_utc, shift
 from quotemill.functions.columns import column
 from quotemill.operators.features import training_series, with_holdout
+from quotemill.operators.joins import look_up
 from quotemill.operators.series import preceding
 from quotemill.schemas import WINDOW_KEY
 from quotemill.workspace import materialize
@@ -52,7 +53,7 @@ def holdout_predictions(
     models = fit_forests(rows.where("NOT latest_test"), settings)
     predicted = predict(rows.where("latest_test"), models)
     predicted = materialize(predicted.select(*WINDOW_KEY, "label", "prediction"), "predictions")
-    return predicted.join(predicted.groupBy("symbol").agg(r_squared().alias("r2")), "symbol")
+    return look_up(predicted, predicted.groupBy("symbol").agg(r_squared().alias("r2")), ["symbol"])
 
 
 def baseline_scores(windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -127,7 +128,7 @@ def walk_forward(
     rows = rows.withColumn("cutoff", F.explode(F.lit(sorted({as_utc(moment) for moment in cutoffs}))))
     ahead = rows.where((start >= cutoff) & (start < shift(cutoff, horizon)))
     known = rows.where(F.col("known_at") < cutoff)
-    models = fit_forests(known.join(ahead.select(*keys).distinct(), keys, "left_semi"), settings, keys)
+    models = fit_forests(look_up(known, ahead.select(*keys).distinct(), keys, "left_semi"), settings, keys)
     sizes = known.groupBy(*keys).agg(F.count("*").alias("train_rows"))
-    predicted = predict(ahead.join(sizes, keys), models, keys)
+    predicted = predict(look_up(ahead, sizes, keys), models, keys)
     return predicted.select(*WINDOW_KEY, "cutoff", "train_rows", "label", "prediction")

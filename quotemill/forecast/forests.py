@@ -20,8 +20,8 @@ from quotemill.forecast import trees
 from quotemill.forecast.model import PER_SYMBOL, TREE, ForestSettings
 from quotemill.forecast.shared import grow_across_cluster
 from quotemill.functions.arrow import extended
-from quotemill.functions.columns import all_present
 from quotemill.operators.features import FEATURES
+from quotemill.operators.joins import look_up
 from quotemill.schemas import BIGINT, DOUBLE, INT, record
 from quotemill.session import task_count, task_rows
 
@@ -49,7 +49,7 @@ def fit_forests(
     keys = list(keys)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("train_rows"))
     fits_a_task = F.col("train_rows") <= task_rows(rows.sparkSession)
-    grown = _grow_in_slices(rows.join(sizes.where(fits_a_task), keys), settings, keys)
+    grown = _grow_in_slices(look_up(rows, sizes.where(fits_a_task), keys), settings, keys)
     for group in sizes.where(~fits_a_task).toLocalIterator():
         own_rows = rows.where(F.struct(*keys) == F.struct(*(F.lit(group[key]).alias(key) for key in keys)))
         labels = {name: F.lit(value) for name, value in group.asDict().items()}
@@ -124,15 +124,11 @@ def predict(
 
 
 def _in_lanes(rows: DataFrame, models: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    # Joining on a struct lets rows with a null key find their count too.
-    group = F.struct(*keys).alias("group")
     lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") * _SCORING_COST / task_rows(rows.sparkSession)).alias("lanes"))
     lane = F.pmod(F.xxhash64(*rows.columns), F.col("lanes"))
-    dealt = rows.select("*", group).join(lanes.select(group, "lanes"), "group")
-    copies = models.join(lanes.where(all_present(keys)), keys)
     return (
-        dealt.select(*rows.columns, lane.alias("lane")),
-        copies.select(*models.columns, _each_below(F.col("lanes")).alias("lane")),
+        look_up(rows, lanes, keys).select(*rows.columns, lane.alias("lane")),
+        models.join(lanes, keys).select(*models.columns, _each_below(F.col("lanes")).alias("lane")),
     )
 
 

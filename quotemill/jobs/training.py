@@ -17,6 +17,7 @@ from quotemill.functions.columns import all_present
 from quotemill.operators.conform import storable_windows
 from quotemill.operators.features import TRAINING_COLUMNS, history_gate, training_series, with_holdout
 from quotemill.operators.history import lookback, lookback_start
+from quotemill.operators.joins import look_up
 from quotemill.schemas import WINDOW_KEY
 from quotemill.sources.keyed import KeyedTable
 from quotemill.workspace import materialize
@@ -91,7 +92,7 @@ def refresh_models(
     history = materialize(lookback(processed.read(lookback_start(as_of, days)), as_of, days), "history")
     had_model = ModelStore(processed.spark, model_folder).load().select("symbol", F.lit(True).alias("had_model"))
 
-    touched, others = (history.join(_symbols(incoming, as_of, days), "symbol", how) for how in ("semi", "anti"))
+    touched, others = (look_up(history, _symbols(incoming, as_of, days), ["symbol"], how) for how in ("semi", "anti"))
     retrained = train_models(touched, model_folder, as_of, days, settings)
     other_sizes = history_gate(others, as_of, days).select("symbol", "training_rows")
     action = F.when(F.col("trained"), "trained").when(F.col("had_model"), "kept").otherwise("none")

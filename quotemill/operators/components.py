@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import look_up
 from quotemill.workspace import materialize
 
 
@@ -27,18 +28,21 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the least node that its lower end points at."""
-    onward = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    hopped = links.join(onward, F.col("root") == F.col("via"), "left")
+    hopped = look_up(links, _least_roots(links).withColumnRenamed("node", "root"), ["root"], "left")
     return hopped.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all that it points at, at the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
-    others = links.join(least, "node").where("root <> least").select(F.col("root").alias("node"), "least")
+    least = _least_roots(links)
+    others = look_up(links, least, ["node"]).where("root <> least").select(F.col("root").alias("node"), "least")
     return least.unionByName(others).distinct().withColumnRenamed("least", "root")
 
 
+def _least_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
 def _is_flat(links: DataFrame) -> bool:
     """Whether every node that points somewhere does so once, and nothing points at it."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))

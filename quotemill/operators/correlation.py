@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import utc_day
 from quotemill.functions.numeric import finite, growth, is_positive
 from quotemill.operators.components import component_roots
+from quotemill.operators.joins import look_up
 from quotemill.operators.responses import watched_symbols, watchlist_entries
 from quotemill.session import task_count
 
@@ -27,7 +28,7 @@ def watchlist_correlations(
     )
     trading_days = returns.groupBy("symbol", "day").count()
     active = trading_days.groupBy("symbol").agg(F.sum("count").alias("bars")).where(F.col("bars") >= min_shared)
-    pairs = _listed_pairs(watchlist_entries(watchlists).join(active, "symbol", "left_semi"), tile)
+    pairs = _listed_pairs(look_up(watchlist_entries(watchlists), active, ["symbol"], "semi"), tile)
 
     def days_of(side: str) -> DataFrame:
         return trading_days.toDF(f"symbol_{side}", "day", f"bars_{side}")
@@ -61,7 +62,7 @@ def watchlist_correlations(
 def _listed_pairs(entries: DataFrame, tile: int) -> DataFrame:
     """Each two symbols that share a list, once. A long list is cut into parts that are paired separately."""
     sizes = entries.groupBy("list_id").agg(F.ceil(F.count("*") / tile).alias("parts"))
-    sized = entries.join(sizes, "list_id")
+    sized = look_up(entries, sizes, ["list_id"])
     own_part = F.pmod(F.xxhash64("symbol"), F.col("parts"))
     every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
     left = sized.select("list_id", F.col("symbol").alias("symbol_a"), own_part.alias("a"), every_part.alias("b"))
@@ -80,4 +81,4 @@ def correlated_groups(watchlists: DataFrame, bars: DataFrame, threshold: float =
         .select("symbol", F.coalesce("root", "symbol").alias("group_symbol"))
     )
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
+    return look_up(members, sizes, ["group_symbol"])

@@ -13,6 +13,7 @@ from quotemill.defaults import LOOKBACK_DAYS
 from quotemill.functions.clock import as_utc, utc_day
 from quotemill.functions.columns import all_present
 from quotemill.functions.numeric import as_doubles, finite_values
+from quotemill.operators.joins import look_up
 from quotemill.operators.series import SYMBOL_WINDOWS, Series, row_position
 from quotemill.operators.versions import last_per_key
 from quotemill.schemas import WINDOW, WINDOW_KEY, WINDOW_MEASURES, WINDOW_PRICES
@@ -105,8 +106,5 @@ def days_in_range(ranges: DataFrame, windows: DataFrame) -> DataFrame:
     )
     first = F.greatest(utc_day("start_time"), "first_day")
     last = F.least(F.date_add(utc_day("end_time"), F.greatest("reversed_days", F.lit(0))), "last_day")
-    return (
-        ranges.where(all_present(["start_time", "end_time"]))
-        .join(extents, "symbol")
-        .select(*ranges.columns, F.explode(F.when(first <= last, F.sequence(first, last))).alias("day"))
-    )
+    bounded = look_up(ranges.where(all_present(["symbol", "start_time", "end_time"])), extents, ["symbol"])
+    return bounded.select(*ranges.columns, F.explode(F.when(first <= last, F.sequence(first, last))).alias("day"))

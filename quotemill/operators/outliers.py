@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.arrow import extended
 from quotemill.functions.numeric import growth, is_positive
+from quotemill.operators.joins import look_up
 from quotemill.operators.series import SYMBOL_WINDOWS, Series, preceding
 from quotemill.schemas import INT, WINDOW_KEY, record
 from quotemill.session import task_rows
@@ -33,8 +34,8 @@ def return_outliers(windows: DataFrame, sigmas: float = 4.0) -> DataFrame:
     if large.isEmpty():
         return _clip_in_tasks(_returns(priced, _UNCUT), sigmas)
     large = materialize(large, "symbols")
-    small_returns = _returns(priced.join(large, "symbol", "left_anti"), _UNCUT)
-    large_returns = materialize(_returns(priced.join(large, "symbol", "left_semi"), SYMBOL_WINDOWS), "returns")
+    small_returns = _returns(look_up(priced, large, ["symbol"], "anti"), _UNCUT)
+    large_returns = materialize(_returns(look_up(priced, large, ["symbol"], "semi"), SYMBOL_WINDOWS), "returns")
     return _clip_in_tasks(small_returns, sigmas).unionByName(_clip_in_passes(large_returns, sigmas))
 
 
@@ -83,9 +84,9 @@ def _clip_in_passes(changes: DataFrame, sigmas: float) -> DataFrame:
         bounds = read_files(spark, f"{folder}/{number}", narrowed.schema)
         if bounds.isEmpty():
             break
-        remaining = changes.join(bounds, "symbol").where(change.between(F.col("low"), F.col("high")))
+        remaining = look_up(changes, bounds, ["symbol"]).where(change.between(F.col("low"), F.col("high")))
     return (
-        changes.join(read_files(spark, folder, narrowed.schema), "symbol")
+        look_up(changes, read_files(spark, folder, narrowed.schema), ["symbol"])
         .where(~change.between(F.col("low"), F.col("high")))
         .groupBy(*changes.columns)
         .agg(F.min("number").alias("removed_in_round"))

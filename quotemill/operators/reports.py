@@ -18,6 +18,7 @@ from quotemill.functions.clock import DAY, as_utc, floor_time, micros, shift, ut
 from quotemill.functions.columns import earliest_present, latest_present
 from quotemill.functions.numeric import finite_values
 from quotemill.operators.history import days_in_range, lookback, lookback_start
+from quotemill.operators.joins import look_up
 from quotemill.operators.windows import placeable, tick_windows
 from quotemill.schemas import BIGINT, DOUBLE, STRING, record
 from quotemill.workspace import materialize
@@ -109,9 +110,9 @@ def point_in_time_reports(
         parts = _range_totals(ranges, closed, [DAY])
     else:
         dense = materialize(dense, "symbols")
-        parts = _range_totals(ranges, closed.join(dense, "symbol", "left_anti"), [DAY])
-        parts = parts.unionByName(_range_totals(ranges, closed.join(dense, "symbol", "left_semi"), _FINE_STEPS))
-    answered = requests.join(parts.groupBy(*_QUESTION).agg(*_figures()), _QUESTION)
+        quiet, busy = (look_up(closed, dense, ["symbol"], how) for how in ("anti", "semi"))
+        parts = _range_totals(ranges, quiet, [DAY]).unionByName(_range_totals(ranges, busy, _FINE_STEPS))
+    answered = look_up(requests, parts.groupBy(*_QUESTION).agg(*_figures()), _QUESTION)
     return answered.select("request_id", "symbol", F.col("end_time").alias("as_of"), "windows", *FIGURES)
 
 

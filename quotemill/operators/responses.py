@@ -12,6 +12,7 @@ from quotemill.functions.clock import parse_clock_time
 from quotemill.functions.columns import all_present, with_computed
 from quotemill.functions.json_text import is_json, is_json_object
 from quotemill.functions.numeric import finite_values, parse_integer, parse_number
+from quotemill.operators.joins import look_up
 from quotemill.operators.versions import last_per_key
 from quotemill.schemas import BAR, BAR_KEY, BAR_PRICES, BAR_VALUES, POLL_ORDER, STRING, record
 
@@ -52,7 +53,7 @@ def only_watched(rows: DataFrame, watchlist: str | DataFrame) -> DataFrame:
     """Keep the rows of watched symbols, given as comma-separated text or as a table of such lists."""
     if isinstance(watchlist, str):
         return rows.where(F.col("symbol").isin([symbol for symbol in watchlist.split(",") if symbol]))
-    return rows.join(watched_symbols(watchlist), "symbol", "left_semi").select(*rows.columns)
+    return look_up(rows, watched_symbols(watchlist), ["symbol"], "semi")
 
 
 def with_series(responses: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemill.functions.clock import as_utc, utc_day
+from quotemill.operators.joins import look_up
 from quotemill.operators.versions import first_per_key, last_per_key
 from quotemill.schemas import BIGINT, record
 from quotemill.sources import files
@@ -94,7 +95,7 @@ class KeyedTable:
         These columns are key columns, or ``derived`` from key columns.
         """
         versions = self._versions(days).withColumns(derived)
-        return self._current(versions.join(wanted.distinct(), wanted.columns, "left_semi"))
+        return self._current(look_up(versions, wanted.distinct(), wanted.columns, "semi"))
 
     def read_written(self, write: Write) -> DataFrame:
         """The rows that ``write`` stored. The files of other writes are skipped by their statistics."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.jobs.ingestion import forward_charts, publish_bars, screened_bars
+from quotemill.operators.joins import look_up
 from quotemill.operators.messages import bar_message
 from quotemill.operators.responses import accepted_bars, only_watched, parse_entries
 from quotemill.operators.series import Series, preceding, row_position
@@ -84,7 +85,7 @@ def new_versions(bars: DataFrame, published: DataFrame) -> DataFrame:
     last = published.select(
         *BAR_KEY, values.alias("last_values"), poll.alias("last_poll"), F.col("version").alias("last_version")
     )
-    unseen = bars.join(last, list(BAR_KEY), "left").where(F.col("last_poll").isNull() | (poll > F.col("last_poll")))
+    unseen = look_up(bars, last, BAR_KEY, "left").where(F.col("last_poll").isNull() | (poll > F.col("last_poll")))
     series = Series(BAR_KEY, POLL_ORDER).sized_for(bars)
     compared = series.scan(unseen, previous=preceding(values))
     changed = compared.where(~values.eqNullSafe(F.coalesce("previous", "last_values")))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill import defaults
 from quotemill.functions.clock import floor_time, shift
+from quotemill.operators.joins import look_up
 from quotemill.operators.series import Series, greatest_before
 from quotemill.operators.windows import placeable
 from quotemill.schemas import BIGINT, STRING, TIMESTAMP, record
@@ -61,8 +62,7 @@ def late_ticks(arrivals: DataFrame, clocks: DataFrame, lateness: timedelta, size
     unseen = F.col("last_arrival").isNull() | (F.struct(*_ARRIVAL) > F.col("last_arrival"))
     series = Series(["symbol"], _ARRIVAL).sized_for(arrivals)
     return (
-        series.scan(arrivals, batch_clock=greatest_before("timestamp"))
-        .join(clocks, "symbol", "left")
+        look_up(series.scan(arrivals, batch_clock=greatest_before("timestamp")), clocks, ["symbol"], "left")
         .withColumn("window_end", shift(floor_time("timestamp", size), size))
         .withColumn("watermark", shift(F.greatest("batch_clock", "clock"), -lateness))
         .where(unseen & (F.col("window_end") <= F.col("watermark")))

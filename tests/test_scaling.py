@@ -6,7 +6,9 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from quotemill.operators.joins import look_up
 from quotemill.plans import audits, features, history, ingestion, market, reports
 from quotemill.session import overridden
 from quotemill.workspace import scratch_folder
@@ -61,6 +63,21 @@ def test_a_long_history_is_sorted_block_by_block(plan, tiny_tasks):
     assert sorts and all("_block" in sort for sort in sorts)
 
 
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, capsys):
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 1000))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with overridden(spark, settings):
+        joined = look_up(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("id"), F.max("count"))
+        assert (None, 29_997, 10_000) in joined.collect()
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_top_movers_are_chosen_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit.*Partial", plan(market.top_movers))
 
