@@ -63,5 +63,6 @@ def _fit(training: DataFrame, settings: ForestSettings, features: Sequence[str])
         maxBins=settings.bins,
         featureSubsetStrategy="all",
         seed=settings.seed,
+        cacheNodeIds=True,
     )
     return regressor.fit(_with_vector(spread.select(*columns).sortWithinPartitions(*columns), features))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(path))
 
 
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob, from the last name to the first."""
+    system, path = _resolve(spark, pattern)
+    return (status.getPath().toString() for status in reversed(system.globStatus(path) or []))
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a path, with its file system."""
     system, path = _resolve(spark, location)

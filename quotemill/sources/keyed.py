@@ -159,9 +159,8 @@ class KeyedTable:
         reader = self.spark.read.schema(self.layout.file_schema)
         if days is None:
             return reader.parquet(self.location)
-        folders = f"{self.location}/{PARTITION}={{{','.join(days)}}}"
-        if days and files.exists(self.spark, folders):
-            return reader.option("basePath", self.location).parquet(folders)
+        if folders := list(files.matches(self.spark, f"{self.location}/{PARTITION}={{{','.join(days)}}}")):
+            return reader.option("basePath", self.location).parquet(*folders)
         return files.no_rows(self.spark, self.layout.file_schema)
 
     def _current(self, versions: DataFrame, **extra: Column) -> DataFrame:

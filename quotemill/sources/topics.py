@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import TOPIC
 from quotemill.schemas import MESSAGE
-from quotemill.session import overridden
 from quotemill.sources import files
 
 Start = Literal["earliest", "latest"]
@@ -23,8 +22,8 @@ Start = Literal["earliest", "latest"]
 # A broker's message id is its offset followed by this many bits for its partition.
 _PARTITION_BITS = 16
 
-# Lets Spark take a column's maximum from the files' statistics instead of reading their rows.
-_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "kafka", "spark.sql.parquet.aggregatePushdown": "true"}
+_ID_DIGITS = 19
+_NUMBERED = "[0-9]" * _ID_DIGITS + "-"
 
 
 @dataclass(frozen=True)
@@ -42,14 +41,22 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, delivery: str, order: Sequence[str] = ()) -> None:
         """Append messages, with ids that rise in ``order``. Repeating a ``delivery`` adds nothing."""
-        with overridden(self.spark, _FROM_FOOTERS):
-            first_id = self.create().read().agg(F.coalesce(F.max("message_id") + 1, F.lit(0))).first()[0]
+        if files.exists(self.spark, f"{self.location}/{_NUMBERED}{delivery}"):
+            return
+        first_id = self._next_id()
         numbered = (messages.orderBy(*order) if order else messages).select(
             (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.current_timestamp().alias("published_at"),
             *(name for name in ("value", "headers") if name in messages.columns),
         )
-        files.deliver_once(numbered, self.location, delivery)
+        files.deliver_once(numbered, self.location, f"{first_id:0{_ID_DIGITS}d}-{delivery}")
+
+    def _next_id(self) -> int:
+        """Deliveries are named after their first id, so only the last of them needs to be read."""
+        last = next(files.matches(self.spark, f"{self.location}/{_NUMBERED}*"), None)
+        messages = files.read_files(self.spark, last or self.create().location, MESSAGE)
+        if_empty = int(last.rpartition("/")[2][:_ID_DIGITS]) if last else 0
+        return messages.agg(F.greatest(F.max("message_id"), F.lit(if_empty))).first()[0] + 1
 
     def read(self) -> DataFrame:
         """All messages that are on the topic now."""
