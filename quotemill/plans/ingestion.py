@@ -69,12 +69,13 @@ FROM typed
 """
 
 POLLED_BARS_SQL = f"""
-SELECT response_id, fetched_at, symbol, clock_time AT TIME ZONE 'UTC' AS timestamp, open, high, low, close, volume
+SELECT response_id, entry_key AS local_time, fetched_at, symbol, clock_time AT TIME ZONE 'UTC' AS timestamp,
+       open, high, low, close, volume
 FROM ({SERIES_ENTRIES_SQL}) WHERE reason IS NULL
 """
 
 CURRENT_BARS_SQL = f"""
-SELECT * EXCLUDE (response_id, fetched_at) FROM ({POLLED_BARS_SQL})
+SELECT * EXCLUDE (response_id, local_time, fetched_at) FROM ({POLLED_BARS_SQL})
 QUALIFY row_number() OVER (PARTITION BY symbol, timestamp ORDER BY fetched_at DESC, response_id DESC) = 1
 """
 
@@ -157,7 +158,7 @@ def intraday_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INTRADAY_INGEST_SQL = f"""
-SELECT * EXCLUDE (response_id, fetched_at) FROM ({POLLED_BARS_SQL})
+SELECT * EXCLUDE (response_id, local_time, fetched_at) FROM ({POLLED_BARS_SQL})
 WHERE symbol IN (SELECT symbol FROM ({WATCHLIST_ENTRIES_SQL}))
 """
 
