@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.forecast.model import SHARED, ForestSettings
 from quotemill.forecast.trees import LEAF
 from quotemill.operators.features import FEATURES
-from quotemill.session import task_count
+from quotemill.session import task_rows
 from quotemill.workspace import scratch_folder
 
 
@@ -53,8 +53,9 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _fit(training: DataFrame, settings: ForestSettings, features: Sequence[str]) -> RandomForestRegressionModel:
     """MLlib draws its samples by position, so rows get fixed places and a retried task draws the same."""
-    columns = [*features, "label"]
-    spread = training.repartition(task_count(training.sparkSession), *training.columns)
+    spark, columns = training.sparkSession, [*features, "label"]
+    tasks = max(spark.sparkContext.defaultParallelism, training.count() // task_rows(spark))
+    spread = training.repartition(tasks, *training.columns)
     regressor = RandomForestRegressor(
         featuresCol="vector",
         numTrees=settings.trees,
