@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,6 +33,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it is there already."""
     system, path = _resolve(spark, location)
@@ -39,6 +46,18 @@ def make_folder(spark: SparkSession, location: str) -> None:
         raise OSError(f"cannot create {location}")
 
 
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder whose path begins with ``prefix`` and is new, and remove it when the ``with`` block ends."""
+    folder = f"{prefix}{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        system, path = _resolve(spark, folder)
+        system.delete(path, True)
+
+
 def deliver_once(rows: DataFrame, folder: str, name: str) -> None:
     """Add ``rows`` to ``folder`` as the delivery ``name``, unless it was delivered before.
 

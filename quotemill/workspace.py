@@ -5,16 +5,26 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.sources.files import own_folder
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that ``spark.checkpoint.dir`` names."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/quotemill-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Like ``scratch_folder``, for files that are needed only within a ``with`` block."""
+    return own_folder(spark, f"{_application_folder(spark)}/{label}-")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/quotemill-{spark.sparkContext.applicationId}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
