@@ -65,5 +65,7 @@ def with_text_columns(
             for texts in bounded_slices(batch, batch_bytes):
                 columns = compute(texts)
                 yield pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
+            # A worker outlives its task, and would otherwise hold on to the most memory that any task needed.
+            pa.default_memory_pool().release_unused()
 
     return with_fields(docs, from_text(whole_text()))

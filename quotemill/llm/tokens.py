@@ -21,7 +21,7 @@ ID_TYPE, ID_BYTES = "<u4", 4
 
 TOKENIZED_BYTES = 8 << 20
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_CALL = 256
 
 
