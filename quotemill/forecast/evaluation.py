@@ -14,9 +14,9 @@ from quotemill.forecast.forests import fit_forests, predict
 from quotemill.forecast.model import PER_SYMBOL, ForestSettings
 from quotemill.functions.clock import as_utc, shift
 from quotemill.functions.columns import column
-from quotemill.operators.features import training_series, with_holdout
+from quotemill.operators.features import training_set, with_holdout
 from quotemill.operators.joins import look_up
-from quotemill.operators.series import preceding
+from quotemill.operators.series import Series, preceding
 from quotemill.schemas import WINDOW_KEY
 from quotemill.workspace import materialize
 
@@ -41,7 +41,7 @@ def _mean_squared_error(prediction: Column | str) -> Column:
 
 def _split(windows: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """The rows of symbols with one to train on and one to test, stored for repeated use."""
-    rows = with_holdout(*training_series(windows, as_of, days)).drop("shuffled_test")
+    rows = training_set(windows, as_of, days, then=with_holdout).drop("shuffled_test")
     return materialize(rows.where(F.col("training_rows") >= 2), "split")
 
 
@@ -58,8 +58,11 @@ def holdout_predictions(
 
 def baseline_scores(windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The errors on each symbol's latest rows of predicting zero, the training mean or the preceding label."""
-    rows, series = training_series(windows, as_of, days)
-    rows = series.scan(with_holdout(rows, series), previous=preceding("label"))
+
+    def with_previous(rows: DataFrame, series: Series) -> DataFrame:
+        return series.scan(with_holdout(rows, series), previous=preceding("label"))
+
+    rows = training_set(windows, as_of, days, then=with_previous)
     # Aggregates skip nulls, so hiding the training labels confines the errors to the held-out rows.
     rows = rows.where(F.col("training_rows") >= 2).withColumns(
         {
@@ -122,9 +125,12 @@ def walk_forward(
 
     A row is known once the next one has started, since its label comes from there.
     """
+
+    def with_known_at(rows: DataFrame, series: Series) -> DataFrame:
+        return series.scan(rows, backwards=True, known_at=preceding("window_start"))
+
     keys, cutoff, start = ["symbol", "cutoff"], F.col("cutoff"), F.col("window_start")
-    rows, series = training_series(windows, as_of, days)
-    rows = materialize(series.scan(rows, backwards=True, known_at=preceding("window_start")), "backtest")
+    rows = materialize(training_set(windows, as_of, days, then=with_known_at), "backtest")
     rows = rows.withColumn("cutoff", F.explode(F.lit(sorted({as_utc(moment) for moment in cutoffs}))))
     ahead = rows.where((start >= cutoff) & (start < shift(cutoff, horizon)))
     known = rows.where(F.col("known_at") < cutoff)

@@ -7,28 +7,23 @@ Neither rows nor models are collected.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.forecast import trees
-from quotemill.forecast.model import PER_SYMBOL, TREE, ForestSettings
-from quotemill.forecast.shared import grow_across_cluster
+from quotemill.forecast.blocks import grow_in_blocks
+from quotemill.forecast.model import PER_SYMBOL, TREE, ForestSettings, feature_matrix, trees_from_arrow, trees_to_arrow
 from quotemill.functions.arrow import extended
+from quotemill.functions.columns import each_below
 from quotemill.operators.features import FEATURES
 from quotemill.operators.joins import look_up
 from quotemill.schemas import BIGINT, DOUBLE, INT, record
 from quotemill.session import task_count, task_rows
 
-# The code that tasks run travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(trees)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The work of a slice, in rows times trees. Slices are few, as each gets its own copy of the symbol's rows.
 _SLICE_WORK = 200_000
 _MAX_SLICES = 10
@@ -38,49 +33,46 @@ _SCORING_COST = 10
 
 
 def fit_forests(
-    rows: DataFrame, settings: ForestSettings = PER_SYMBOL, keys: Sequence[str] = ("symbol",)
+    rows: DataFrame,
+    settings: ForestSettings = PER_SYMBOL,
+    keys: Sequence[str] = ("symbol",),
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """One forest per group of labelled ``rows``, as the columns ``train_rows`` and ``trees``.
 
-    A small group is fitted by one task, and a larger one by several that each grow a slice of its
-    trees. The rare group too large for any task is fitted by MLlib across the cluster. Every tree
-    draws from all rows of its group and from no others. ``rows`` are read more than once.
+    Every tree draws from all rows of its group and from no others, by a hash of the seed and the whole row.
+    Where the sums behind its splits are added up depends on the size of the group, but the forest does not.
+    ``rows`` are read more than once.
     """
     keys = list(keys)
+    hashed = rows.select(*keys, *features, "label", F.xxhash64(F.lit(settings.seed), *rows.columns).alias("row_hash"))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("train_rows"))
     fits_a_task = F.col("train_rows") <= task_rows(rows.sparkSession)
-    grown = _grow_in_slices(look_up(rows, sizes.where(fits_a_task), keys), settings, keys)
-    for group in sizes.where(~fits_a_task).toLocalIterator():
-        own_rows = rows.where(F.struct(*keys) == F.struct(*(F.lit(group[key]).alias(key) for key in keys)))
-        labels = {name: F.lit(value) for name, value in group.asDict().items()}
-        grown = grown.unionByName(grow_across_cluster(own_rows, settings).withColumns(labels))
+    grown = _grow_in_slices(look_up(hashed, sizes.where(fits_a_task), keys), settings, keys, features)
+    if not (large := sizes.where(~fits_a_task)).isEmpty():
+        grown = grown.unionByName(grow_in_blocks(look_up(hashed, large, keys), settings, keys, features))
     in_order = F.sort_array(F.collect_list(F.struct("tree", "nodes")))
     return grown.groupBy(*keys, "train_rows").agg(in_order["nodes"].alias("trees"))
 
 
-def _grow_in_slices(rows: DataFrame, settings: ForestSettings, keys: list[str]) -> DataFrame:
+def _grow_in_slices(rows: DataFrame, settings: ForestSettings, keys: list[str], features: Sequence[str]) -> DataFrame:
+    """Groups of one block need no shuffle between levels. Their trees are shared out instead."""
     count, shape = settings.trees, (settings.max_depth, settings.min_leaf, settings.bins)
     identity = [*keys, "train_rows"]
 
     def grow_slice(group: pa.Table) -> pa.Table:
-        x, y = _matrix(group), group.column("label").to_numpy()
-        canonical = np.lexsort((y, *x.T))
-        x, y = x[canonical], y[canonical]
-        seed, first, step = (group.column(name)[0].as_py() for name in ("seed", "slice", "slices"))
+        group = group.sort_by("row_hash")
+        first, step = (group[name][0].as_py() for name in ("slice", "slices"))
         numbers = np.arange(first, count, step, dtype=np.int32)
-        grown = []
-        for batch in trees.batches(numbers, len(y)):
-            samples = (np.random.default_rng([seed % 2**64, tree]).integers(len(y), size=len(y)) for tree in batch)
-            draws = np.stack([np.bincount(sample, minlength=len(y)) for sample in samples])
-            grown.append(_to_arrow(*trees.grow(x, y, draws, *shape)))
+        draws = trees.bootstrap_draws(group["row_hash"].to_numpy(), numbers)
+        grown = trees.grow(feature_matrix(group, features), group["label"].to_numpy(), draws, *shape)
         owners = group.select(identity).take(np.zeros_like(numbers))
-        return extended(owners, tree=pa.array(numbers), nodes=pa.concat_arrays(grown))
+        return extended(owners, tree=pa.array(numbers), nodes=trees_to_arrow(*grown))
 
     slices = F.least(F.ceil(F.col("train_rows") * count / _SLICE_WORK), F.lit(min(count, _MAX_SLICES)))
     return (
-        rows.select(*identity, *FEATURES, "label", slices.alias("slices"), _each_below(slices).alias("slice"))
+        rows.select("*", slices.alias("slices"), each_below(slices).alias("slice"))
         .repartition(task_count(rows.sparkSession), *keys, "slice")
-        .withColumn("seed", F.xxhash64(F.lit(settings.seed), *keys))
         .groupBy(*keys, "slice")
         .applyInArrow(grow_slice, record(rows.select(*identity).schema, tree=INT, nodes=TREE))
     )
@@ -92,8 +84,9 @@ def predict(
     keys: Sequence[str] = ("symbol",),
     depths: Mapping[str, int | None] | None = None,
     one_per_key: bool = False,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """Add each row's ``prediction`` by the model of its keys; null without a model or five finite features.
+    """Add each row's ``prediction`` by the model of its keys; null without a model or finite features.
 
     The rows must be distinct. A group too large for a task is dealt into lanes that each get a copy of
     the model; ``one_per_key`` promises that none is, which saves counting. ``depths`` asks for other
@@ -104,11 +97,11 @@ def predict(
     output = record(rows.schema, **dict.fromkeys(depths, DOUBLE))
 
     def score(group: pa.Table, model: pa.Table) -> pa.Table:
-        x = _matrix(group)
+        x = feature_matrix(group, features)
         usable = np.isfinite(x).all(axis=1)
         predictions = {name: np.full(len(x), np.nan) for name in depths}
         if model.num_rows and usable.any():
-            nodes, sizes = _from_arrow(model.column("trees").combine_chunks().flatten())
+            nodes, sizes = trees_from_arrow(model.column("trees").combine_chunks().flatten())
             for name, depth in depths.items():
                 predictions[name][usable] = trees.mean_prediction(nodes, sizes, x[usable], depth)
         found = {name: pa.array(values, mask=np.isnan(values)) for name, values in predictions.items()}
@@ -128,7 +121,7 @@ def _in_lanes(rows: DataFrame, models: DataFrame, keys: list[str]) -> tuple[Data
     lane = F.pmod(F.xxhash64(*rows.columns), F.col("lanes"))
     return (
         look_up(rows, lanes, keys).select(*rows.columns, lane.alias("lane")),
-        models.join(lanes, keys).select(*models.columns, _each_below(F.col("lanes")).alias("lane")),
+        models.join(lanes, keys).select(*models.columns, each_below(F.col("lanes")).alias("lane")),
     )
 
 
@@ -145,23 +138,3 @@ def feature_importances(models: DataFrame) -> DataFrame:
     ]
     nodes = models.select("symbol", F.inline(F.flatten("trees")))
     return nodes.groupBy("symbol").agg(F.array(*shares).alias("shares")).select("symbol", F.inline("shares"))
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast(BIGINT), count - 1))
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return np.column_stack([rows.column(name).to_numpy() for name in FEATURES]).astype(float)
-
-
-def _to_arrow(nodes: trees.Nodes, sizes: np.ndarray) -> pa.ListArray:
-    fields = [field.astype(np.int32) if field.dtype.kind == "i" else field for field in nodes.values()]
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, list(nodes)))
-
-
-def _from_arrow(forest: pa.ListArray) -> tuple[trees.Nodes, np.ndarray]:
-    nodes = forest.flatten()
-    fields = {field.name: values.to_numpy() for field, values in zip(nodes.type, nodes.flatten())}
-    return fields, forest.value_lengths().to_numpy()

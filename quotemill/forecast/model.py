@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import types as T
 
 from quotemill import defaults
+from quotemill.forecast.trees import Nodes
 from quotemill.schemas import BIGINT, DOUBLE, INT, record
 
 NODE = record(feature=INT, threshold=DOUBLE, left=INT, right=INT, value=DOUBLE, gain=DOUBLE)
@@ -37,3 +41,22 @@ PER_SYMBOL = ForestSettings()
 
 # A forest shared by many symbols should learn what they have in common, so it is kept coarser.
 SHARED = ForestSettings(max_depth=6, min_leaf=20)
+
+
+def feature_matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+    """The features of each row, with NaN for null."""
+    return np.column_stack([rows.column(name).to_numpy() for name in features]).astype(float)
+
+
+def trees_to_arrow(nodes: Nodes, sizes: np.ndarray) -> pa.ListArray:
+    """One value of the type ``TREE`` per tree."""
+    fields = [field.astype(np.int32) if field.dtype.kind == "i" else field for field in nodes.values()]
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, list(nodes)))
+
+
+def trees_from_arrow(forest: pa.ListArray) -> tuple[Nodes, np.ndarray]:
+    """The inverse of ``trees_to_arrow``."""
+    nodes = forest.flatten()
+    fields = {field.name: values.to_numpy() for field, values in zip(nodes.type, nodes.flatten())}
+    return fields, forest.value_lengths().to_numpy()

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.defaults import LOOKBACK_DAYS, MIN_HISTORY
+from quotemill.forecast.forests import fit_forests, predict
 from quotemill.forecast.model import SHARED, ForestSettings
-from quotemill.forecast.shared import predict_with_shared_forest
 from quotemill.functions.clock import utc_day
-from quotemill.functions.numeric import finite, growth
-from quotemill.operators.features import labelled_rows
+from quotemill.functions.numeric import finite, growth, is_positive
+from quotemill.operators.features import FEATURES, labelled_rows
 from quotemill.operators.history import lookback
 from quotemill.operators.series import SYMBOL_WINDOWS
 from quotemill.schemas import WINDOW_KEY
@@ -30,28 +31,21 @@ def short_history_predictions(
 ) -> DataFrame:
     """The labelled rows of symbols too young for a model of their own, predicted from all the others."""
     recent = lookback(windows, as_of, days)
-    rows = materialize(labelled_rows(recent, SYMBOL_WINDOWS.sized_for(recent)), "labelled")
+    rows = materialize(SYMBOL_WINDOWS.apply(recent, labelled_rows), "labelled")
     established = F.col("history") >= min_history
-    predicted = predict_with_shared_forest(rows.where(established), rows.where(~established), settings)
+    predicted = _predict_together(rows.where(established), rows.where(~established), settings, FEATURES)
     return predicted.select(*WINDOW_KEY, "label", "prediction")
 
 
-def next_day_forecast(
-    windows: DataFrame,
-    as_of: datetime,
-    days: int = LOOKBACK_DAYS,
-    settings: ForestSettings = SHARED,
-    max_move: float = 0.25,
-) -> DataFrame:
-    """Every symbol's return and closing price on its next trading day; null without a recent price.
+def next_day_forecast(windows: DataFrame, settings: ForestSettings = SHARED, max_move: float | None = None) -> DataFrame:
+    """Every symbol's return and closing price on the trading day after its last; null if it never had a price.
 
-    A look-back has only a few dozen days per symbol, so one forest learns from all symbols' days, with
-    features that do not depend on a symbol's price level. Labels are limited to ``max_move`` either
-    way, so that a bad print at a close cannot drag the forecasts of others along.
+    A symbol has few days, so one forest learns from all days of all symbols, with features that do not
+    depend on a symbol's price level. ``max_move`` limits the labels either way, which keeps a bad print at a
+    close from dragging other forecasts along, but also hides real moves of that size.
     """
-    daily = materialize(_trading_days(lookback(windows, as_of, days), max_move), "days")
-    labelled = F.col("label").isNotNull()
-    predicted = predict_with_shared_forest(daily.where(labelled), daily.where(~labelled), settings, DAILY_FEATURES)
+    daily = materialize(_trading_days(windows, max_move), "days")
+    predicted = _predict_together(daily.where("label IS NOT NULL"), daily.where("is_last"), settings, DAILY_FEATURES)
     return (
         windows.select("symbol")
         .distinct()
@@ -67,10 +61,18 @@ def next_day_forecast(
     )
 
 
-def _trading_days(windows: DataFrame, max_move: float) -> DataFrame:
-    """One row per symbol and day. The ``label`` is the next day's return, null only on the last day."""
+def _predict_together(
+    training: DataFrame, rows: DataFrame, settings: ForestSettings, features: Sequence[str]
+) -> DataFrame:
+    """Add to ``rows`` the ``prediction`` of one forest fitted on all of ``training``; null if that is empty."""
+    training, rows = (side.withColumn("pool", F.lit(0)) for side in (training, rows))
+    return predict(rows, fit_forests(training, settings, ["pool"], features), ["pool"], features=features).drop("pool")
+
+
+def _trading_days(windows: DataFrame, max_move: float | None) -> DataFrame:
+    """One row per symbol and day. The ``label`` is the next day's return."""
     daily = (
-        windows.where(F.col("avg_price") > 0)
+        windows.where(is_positive("avg_price"))
         .groupBy("symbol", utc_day("window_start").alias("day"))
         .agg(
             F.min_by("avg_price", "window_start").alias("open"),
@@ -89,7 +91,10 @@ def _trading_days(windows: DataFrame, max_move: float) -> DataFrame:
         "close_to_mean": growth("close", "mean"),
         "volume_change": growth("volume", F.lag("volume").over(calendar)),
     }
-    move = growth(F.lead("close").over(calendar), "close")
-    label = F.when(F.abs(move) > max_move, F.signum(move) * max_move).otherwise(move)
-    features = (F.coalesce(finite(changes[name]), F.lit(0.0)).alias(name) for name in DAILY_FEATURES)
-    return daily.select("symbol", "day", "close", *features, label.alias("label"))
+    following = F.lead("close").over(calendar)
+    label = finite(growth(following, "close"))
+    if max_move is not None:
+        label = F.when(F.abs(label) > max_move, F.signum(label) * max_move).otherwise(label)
+    # Means depend on the order of their terms in the last digits, and a row's draws on its exact values.
+    features = (F.round(F.coalesce(finite(changes[name]), F.lit(0.0)), 9).alias(name) for name in DAILY_FEATURES)
+    return daily.select("symbol", "day", "close", *features, label.alias("label"), following.isNull().alias("is_last"))

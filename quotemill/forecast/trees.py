@@ -8,88 +8,180 @@ the trees. An inner node sends a row to its tree's node ``left`` if the row's ``
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+
 import numpy as np
 
 LEAF = -1
 _BATCH_CELLS = 40_000
+_POISSON_CUMULATIVE = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(15)])
 
 Nodes = dict[str, np.ndarray]
 
 
-def grow(
-    x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: int, min_leaf: int, bins: int
-) -> tuple[Nodes, np.ndarray]:
-    """Grow one least-squares tree per row of ``draws``, which counts how often each row was drawn.
+class Sample(NamedTuple):
+    """Rows as their bin ``codes`` and ``labels``, and each draw of a ``row``: its ``weight`` and its ``node``."""
 
-    All trees advance together, a level at a time. As in MLlib, each feature is cut into ``bins`` at
-    its quantiles, so a histogram per node and feature rates all splits.
+    codes: np.ndarray
+    labels: np.ndarray
+    node: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray
+
+
+@dataclass
+class Growth:
+    """Least-squares trees that advance together, a level at a time, from sums over their rows.
+
+    The sums of separate blocks of rows can be added, so the trees are the same however the rows are divided.
+    The newest nodes have their tree as ``owner``, a ``guess`` at their value from which residuals are taken,
+    and are ``open`` if they may still split.
     """
-    edges = np.stack([_bin_edges(column, bins) for column in x.T])
-    codes = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, x.T)])
-    node, row = np.nonzero(draws)
-    weight = draws[node, row].astype(float)
-    owner, levels, numbered = np.arange(len(draws)), [], 0
-
-    while len(owner):
-        total, label = np.bincount(node, weight), y[row]
-        value = np.clip(np.bincount(node, weight * label) / total, y.min(), y.max())
-        feature, cut, gain = np.zeros_like(owner), np.zeros_like(owner), np.zeros_like(total)
-        large = total >= 2 * min_leaf
-        if len(levels) < max_depth and large.any():
-            # Nodes too small to split are lumped into one last histogram, which is ignored.
-            slot = np.where(large, np.cumsum(large) - 1, large.sum())[node]
-            cells = [(code * (large.sum() + 1))[row] + slot for code in codes]
-            best = _best_splits(cells, weight, weight * (label - value[node]), total[large], min_leaf, bins)
-            feature[large], cut[large], gain[large] = best
+
+    edges: np.ndarray
+    label_range: tuple[float, float]
+    max_depth: int
+    min_leaf: int
+    levels: list[tuple[np.ndarray, ...]]
+    owner: np.ndarray
+    guess: np.ndarray
+    open: np.ndarray
+
+    @classmethod
+    def planted(cls, count: int, edges: np.ndarray, label_range: tuple[float, float], max_depth: int, min_leaf: int):
+        """``count`` roots. One that draws no row predicts the value nearest to zero in the labels' range."""
+        guess = np.full(count, np.clip(0.0, *label_range))
+        return cls(edges, label_range, max_depth, min_leaf, [], np.arange(count), guess, np.ones(count, bool))
+
+    def place(self, codes: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> Sample:
+        """Take the rows that each tree drew to its newest nodes."""
+        node, row = np.nonzero(draws)
+        return reduce(self.descend, self.levels, Sample(codes, labels, node, row, draws[node, row].astype(float)))
+
+    @staticmethod
+    def descend(sample: Sample, level: tuple[np.ndarray, ...]) -> Sample:
+        """Move draws from the nodes of a level to their children. Those in a leaf are done."""
+        _, feature, cut, *_ = level
+        splits = feature != LEAF
+        going_on = np.flatnonzero(splits[sample.node])
+        node, row = sample.node[going_on], sample.row[going_on]
+        goes_right = sample.codes.take((feature * len(sample.labels))[node] + row) > cut[node]
+        child = (2 * np.cumsum(splits) - 2)[node] + goes_right
+        return sample._replace(node=child, row=row, weight=sample.weight[going_on])
+
+    def sums(self, sample: Sample) -> np.ndarray:
+        """The weight and the residual of each newest node, and of each bin and feature of the open ones."""
+        count, bins = np.count_nonzero(self.open), self.edges.shape[1]
+        flat = np.empty(2 * (len(self.open) + count * self.edges.size))
+        totals, histograms = self._parts(flat)
+        amounts = sample.weight, sample.weight * (sample.labels[sample.row] - self.guess[sample.node])
+        totals[:] = [np.bincount(sample.node, amount, len(self.open)) for amount in amounts]
+        # Nodes that cannot split are lumped into one last histogram, which is ignored.
+        slot = np.where(self.open, np.cumsum(self.open) - 1, count)[sample.node]
+        for feature, code in enumerate(sample.codes if count else ()):
+            cell = (code * (count + 1))[sample.row] + slot
+            for histogram, amount in zip(histograms, amounts):
+                histogram[:, feature] = np.bincount(cell, amount, bins * (count + 1)).reshape(bins, -1)[:, :-1]
+        return flat
+
+    def split(self, sums: np.ndarray) -> None:
+        """Settle the newest nodes by the ``sums`` of all rows, which are used up, and make their children."""
+        (total, excess), histograms = self._parts(sums)
+        shift = excess / np.maximum(total, 1)
+        value = np.clip(self.guess + shift, *self.label_range)
+        best = np.zeros((5, len(total)))
+        if self.open.any():
+            best[:, self.open] = _best_splits(histograms, total[self.open], shift[self.open], self.min_leaf)
+        (feature, cut), (gain, left_weight, left_sum) = best[:2].astype(int), best[2:]
 
         # A gain this small is the rounding error of a node whose labels are all equal.
-        splits = gain > total * (1e-12 * value) ** 2
-        first_child = 2 * (np.cumsum(splits) - 1)
-        numbered += len(owner)
-        left = np.where(splits, numbered + first_child, 0)
-        levels.append((owner, np.where(splits, feature, LEAF), edges[feature, cut], value, gain * splits, left))
+        splits = gain > total * (1e-12 * np.maximum(np.abs(value), np.abs(shift))) ** 2
+        self.levels.append((self.owner, np.where(splits, feature, LEAF), cut, value, np.where(splits, gain, 0)))
+        weights = np.column_stack([left_weight, total - left_weight])[splits]
+        self.guess = (value[splits, None] + left_sum[splits, None] * [1, -1] / weights).ravel()
+        self.open = (weights.ravel() >= 2 * self.min_leaf) & (len(self.levels) < self.max_depth)
+        self.owner = np.repeat(self.owner[splits], 2)
+
+    def nodes(self) -> tuple[Nodes, np.ndarray]:
+        """The finished trees, and their sizes."""
+        owner, feature, cut, value, gain = (np.concatenate(field) for field in zip(*self.levels))
+        by_tree, sizes, inner = np.argsort(owner, kind="stable"), np.bincount(owner), feature != LEAF
+        place = np.argsort(by_tree) - (np.cumsum(sizes) - sizes)[owner]
+        first_child = (len(sizes) + 2 * np.cumsum(inner) - 2) * inner
+        left, right = (np.where(inner, place[first_child] + side, LEAF) for side in (0, 1))
+        threshold = np.where(inner, self.edges[feature, cut], 0)
+        nodes = {"feature": feature, "threshold": threshold, "left": left, "right": right, "value": value, "gain": gain}
+        return {name: field[by_tree] for name, field in nodes.items()}, sizes
+
+    def _parts(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals, histograms = np.split(sums, [2 * len(self.open)])
+        return totals.reshape(2, len(self.open)), histograms.reshape(2, *self.edges.T.shape, np.count_nonzero(self.open))
 
-        going_on = np.flatnonzero(splits[node])
-        node, row, weight = node[going_on], row[going_on], weight[going_on]
-        node = first_child[node] + (codes.take((feature * len(y))[node] + row) > cut[node])
-        owner = np.repeat(owner[splits], 2)
 
-    return _tree_by_tree(*(np.concatenate(field) for field in zip(*levels)))
+def grow(
+    x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: int, min_leaf: int, bins: int
+) -> tuple[Nodes, np.ndarray]:
+    """Grow one tree per row of ``draws``, which counts how often each row was drawn, from a single block of rows."""
+    edges = np.stack([edges_between(*_bin_ranges(column, bins), bins) for column in x.T])
+    codes, grown = bin_codes(x, edges), []
+    for some in batches(draws, len(y)):
+        growth = Growth.planted(len(some), edges, (y.min(), y.max()), max_depth, min_leaf)
+        sample = growth.place(codes, y, some)
+        while len(growth.owner):
+            growth.split(growth.sums(sample))
+            sample = growth.descend(sample, growth.levels[-1])
+        grown.append(growth.nodes())
+    nodes, sizes = zip(*grown)
+    return {name: np.concatenate([some[name] for some in nodes]) for name in nodes[0]}, np.concatenate(sizes)
+
+
+def bootstrap_draws(row_hashes: np.ndarray, numbers: Sequence[int]) -> np.ndarray:
+    """How often the trees of these numbers draw each row: a Poisson count of mean one, fixed by the row's hash."""
+    factors = (np.random.SeedSequence(int(number)).generate_state(1, np.uint64) | np.uint64(1) for number in numbers)
+    uniform = (row_hashes.view(np.uint64) * factor / 2.0**64 for factor in factors)
+    return np.stack([np.searchsorted(_POISSON_CUMULATIVE, chance).astype(np.uint8) for chance in uniform])
+
+
+def edges_between(lows: np.ndarray, highs: np.ndarray, bins: int) -> np.ndarray:
+    """The upper edges of bins with these ranges, each halfway to the next; infinite for the last and unused ones."""
+    below, above = highs[:-1], lows[1:]
+    middle = below / 2 + above / 2
+    edges = np.where((below < middle) & (middle < above), middle, below)
+    return np.pad(edges, (0, bins - len(edges)), constant_values=np.inf)
 
 
-def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
-    """The upper edges of about equally full bins, each halfway to the next value that occurs."""
+def bin_codes(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each feature, the bin of each row."""
+    return np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, x.T)])
+
+
+def _bin_ranges(column: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """A value's bin is its rank if there are bins for all, or else ``bins`` times the share of rows below it."""
     distinct, counts = np.unique(column, return_counts=True)
-    last = np.minimum(np.arange(bins), len(distinct) - 1)
-    if len(distinct) > bins:
-        last = np.searchsorted(np.cumsum(counts) * bins, np.arange(1, bins + 1) * len(column))
-    below, above = distinct[last], np.append(distinct, np.inf)[last + 1]
-    middle = below / 2 + above / 2
-    return np.where((below < middle) & (middle < above), middle, below)
+    number = np.arange(len(distinct)) if len(distinct) <= bins else (np.cumsum(counts) - counts) * bins // len(column)
+    return distinct[np.diff(number, prepend=-1) > 0], distinct[np.diff(number, append=bins) > 0]
 
 
-def _best_splits(cells, weight, residual, total, min_leaf, bins):
-    """Each node's best feature, the last bin that goes left, and the squared error that this removes."""
-    left_weight, left_sum = sums = np.empty((2, bins, len(cells), len(total)))
-    for index, cell in enumerate(cells):
-        for running, amount in zip(sums, (weight, residual)):
-            running[:, index] = np.bincount(cell, amount, bins * (len(total) + 1)).reshape(bins, -1)[:, :-1]
+def _best_splits(histograms, total, shift, min_leaf):
+    """Each node's best feature, the last bin that goes left, the error removed, and the left weight and residual."""
+    bins, nodes = histograms.shape[1], np.arange(len(total))
     for place in range(1, bins):
-        sums[:, place] += sums[:, place - 1]
-    balance = np.multiply(left_weight, total - left_weight, out=left_weight)
-    np.putmask(balance, balance < min_leaf * (total - min_leaf), np.inf)
-    rated = np.divide(np.square(left_sum, out=left_sum), balance, out=left_sum).swapaxes(0, 1).reshape(-1, len(total))
-    best = rated.argmax(axis=0)
-    return *np.divmod(best, bins), np.nan_to_num(rated[best, np.arange(len(total))] * total)
-
-
-def _tree_by_tree(owner, feature, threshold, value, gain, first_child):
-    """Renumber nodes that were numbered level by level across all trees."""
-    by_tree, sizes = np.argsort(owner, kind="stable"), np.bincount(owner)
-    place = np.argsort(by_tree) - (np.cumsum(sizes) - sizes)[owner]
-    left, right = (np.where(feature == LEAF, LEAF, place[first_child] + side) for side in (0, 1))
-    nodes = {"feature": feature, "threshold": threshold, "left": left, "right": right, "value": value, "gain": gain}
-    return {name: field[by_tree] for name, field in nodes.items()}, sizes
+        histograms[:, place] += histograms[:, place - 1]
+    left_weight, left_sum = histograms
+    left_sum -= left_weight * shift
+    balance = left_weight * (total - left_weight)
+    np.putmask(balance, balance < np.where(total >= 2 * min_leaf, min_leaf * (total - min_leaf), np.inf), np.inf)
+    rated = np.divide(np.square(left_sum), balance, out=balance)
+    # Splits that differ only by rounding are tied and the first wins, in whatever order the sums were added.
+    by_feature = rated.max(axis=0)
+    enough = by_feature.max(axis=0) * (1 - 1e-9)
+    feature = (by_feature >= enough).argmax(axis=0)
+    best = (rated[:, feature, nodes] >= enough).argmax(axis=0), feature, nodes
+    return feature, best[0], np.nan_to_num(rated[best] * total), left_weight[best], left_sum[best]
 
 
 def mean_prediction(nodes: Nodes, sizes: np.ndarray, x: np.ndarray, max_depth: int | None = None) -> np.ndarray:

@@ -35,6 +35,11 @@ def latest_present(value: Column | str, order: Column | str) -> Column:
     return F.max_by(value, F.when(column(value).isNotNull(), column(order)))
 
 
+def each_below(count: Column) -> Column:
+    """Generator: a row for each number from 0 to just below ``count``, which is at least 1."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
+
+
 def with_computed(rows: DataFrame, **values: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

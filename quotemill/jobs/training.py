@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quotemill.forecast.model import PER_SYMBOL, ForestSettings
 from quotemill.forecast.store import ModelStore
 from quotemill.functions.columns import all_present
 from quotemill.operators.conform import storable_windows
-from quotemill.operators.features import TRAINING_COLUMNS, history_gate, training_series, with_holdout
+from quotemill.operators.features import TRAINING_COLUMNS, history_gate, training_set, with_holdout
 from quotemill.operators.history import lookback, lookback_start
 from quotemill.operators.joins import look_up
 from quotemill.schemas import WINDOW_KEY
@@ -31,7 +32,8 @@ def fit_models(
     min_history: int = MIN_HISTORY,
 ) -> tuple[DataFrame, DataFrame]:
     """The training set with a random fifth held out, and the forests that its other rows fit."""
-    rows = materialize(with_holdout(*training_series(windows, as_of, days, min_history), settings.seed), "training")
+    held_out = partial(with_holdout, seed=settings.seed)
+    rows = materialize(training_set(windows, as_of, days, min_history, held_out), "training")
     return rows, fit_forests(rows.where("NOT shuffled_test"), settings)
 
 

@@ -1,6 +1,6 @@
 """From stored windows to the labelled rows that forecasts learn from.
 
-The steps take a ``series`` so that a chain of them can be sized once and then share one shuffle.
+The steps take a ``series`` so that ``Series.apply`` can run a chain of them in one shuffle.
 """
 
 from __future__ import annotations
@@ -63,20 +63,22 @@ def labelled_rows(windows: DataFrame, series: Series = SYMBOL_WINDOWS, min_histo
     return rows.where(usable).select(*TRAINING_COLUMNS, "history")
 
 
-def training_series(
-    windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS, min_history: int = MIN_HISTORY
-) -> tuple[DataFrame, Series]:
-    """The ``training_set``, and the series with which to scan it further."""
-    recent = lookback(windows, as_of, days)
-    series = SYMBOL_WINDOWS.sized_for(recent)
-    return labelled_rows(recent, series, min_history).drop("history"), series
-
-
 def training_set(
-    windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS, min_history: int = MIN_HISTORY
+    windows: DataFrame,
+    as_of: datetime,
+    days: int = LOOKBACK_DAYS,
+    min_history: int = MIN_HISTORY,
+    then: Callable[[DataFrame, Series], DataFrame] = lambda rows, _: rows,
 ) -> DataFrame:
-    """The labelled rows of symbols with ``min_history`` windows in the look-back, counted before cleaning."""
-    return training_series(windows, as_of, days, min_history)[0]
+    """The labelled rows of symbols with ``min_history`` windows in the look-back, counted before cleaning.
+
+    ``then`` is a further step of the same chain, such as ``with_holdout``.
+    """
+
+    def steps(recent: DataFrame, series: Series) -> DataFrame:
+        return then(labelled_rows(recent, series, min_history).drop("history"), series)
+
+    return SYMBOL_WINDOWS.apply(lookback(windows, as_of, days), steps)
 
 
 def with_holdout(

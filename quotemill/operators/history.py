@@ -50,7 +50,7 @@ def within(
 
 def newest_first(windows: DataFrame) -> DataFrame:
     """Add each window's ``position`` in its symbol's history, the latest being 1."""
-    return SYMBOL_WINDOWS.sized_for(windows).scan(windows, backwards=True, position=row_position())
+    return SYMBOL_WINDOWS.add(windows, backwards=True, position=row_position())
 
 
 def latest_windows(windows: DataFrame) -> DataFrame:
@@ -74,8 +74,7 @@ def dual_history(
     """The last ``days`` of windows as each store holds them, numbered newest first."""
     both = side_by_side(WINDOW_PRICES, primary=primary, relational=relational)
     recent = within(both, lookback_start(as_of, days), as_of, symbols)
-    series = Series(["store", "symbol"], ["window_start"]).sized_for(recent)
-    return series.scan(recent, backwards=True, position=row_position())
+    return Series(["store", "symbol"], ["window_start"]).add(recent, backwards=True, position=row_position())
 
 
 def answer_ranges(requests: DataFrame, windows: DataFrame) -> DataFrame:
@@ -87,8 +86,16 @@ def answer_ranges(requests: DataFrame, windows: DataFrame) -> DataFrame:
         .where(inside)
         .select("request_id", *WINDOW.names)
     )
-    series = Series(["request_id"], ["window_start"]).sized_for(windows, bounded_by=["symbol"])
-    return series.scan(answers, backwards=True, position=row_position())
+    return numbered_answers(answers, bound=windows.select("symbol"))
+
+
+def numbered_answers(answers: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Add each window's ``position`` in the answer to its request, the latest being 1."""
+
+    def number(rows: DataFrame, series: Series) -> DataFrame:
+        return series.scan(rows, backwards=True, position=row_position())
+
+    return Series(["request_id"], ["window_start"]).apply(answers, number, bound)
 
 
 def days_in_range(ranges: DataFrame, windows: DataFrame) -> DataFrame:

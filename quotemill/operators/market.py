@@ -54,9 +54,9 @@ def top_movers(windows: DataFrame, count: int = 10) -> DataFrame:
 def daily_volatility(windows: DataFrame) -> DataFrame:
     """The spread and the extremes of window-to-window returns within each symbol's day."""
     priced = windows.where(is_positive("avg_price")).withColumn("day", utc_day("window_start"))
-    days = Series(["symbol", "day"], ["window_start"]).sized_for(priced)
+    days = Series(["symbol", "day"], ["window_start"])
     return (
-        days.scan(priced, previous=preceding("avg_price"))
+        days.add(priced, previous=preceding("avg_price"))
         .withColumn("change", growth("avg_price", "previous"))
         .where(F.col("change").isNotNull())
         .groupBy("symbol", "day")

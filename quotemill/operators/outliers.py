@@ -2,64 +2,30 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import math
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrow import extended
 from quotemill.functions.numeric import growth, is_positive
 from quotemill.operators.joins import look_up
-from quotemill.operators.series import SYMBOL_WINDOWS, Series, preceding
-from quotemill.schemas import INT, WINDOW_KEY, record
-from quotemill.session import task_rows
+from quotemill.operators.series import SYMBOL_WINDOWS, preceding
+from quotemill.schemas import WINDOW_KEY
 from quotemill.sources.files import deliver_once, read_files
 from quotemill.workspace import materialize, scratch_folder
 
-_UNCUT = replace(SYMBOL_WINDOWS, block=None)
-
 
 def return_outliers(windows: DataFrame, sigmas: float = 4.0) -> DataFrame:
     """The returns that lie more than ``sigmas`` deviations from their symbol's mean, pass after pass.
 
     A wild print inflates the deviation and hides milder ones, so clipping repeats until a pass removes
-    nothing; ``removed_in_round`` tells which pass caught a return. A symbol that fits in a task is
-    finished there. A larger one gets the same result from distributed passes.
+    nothing; ``removed_in_round`` tells which pass caught a return.
     """
     priced = windows.where(is_positive("avg_price")).select(*WINDOW_KEY, "avg_price")
-    large = priced.groupBy("symbol").count().where(F.col("count") > task_rows(windows.sparkSession))
-    if large.isEmpty():
-        return _clip_in_tasks(_returns(priced, _UNCUT), sigmas)
-    large = materialize(large, "symbols")
-    small_returns = _returns(look_up(priced, large, ["symbol"], "anti"), _UNCUT)
-    large_returns = materialize(_returns(look_up(priced, large, ["symbol"], "semi"), SYMBOL_WINDOWS), "returns")
-    return _clip_in_tasks(small_returns, sigmas).unionByName(_clip_in_passes(large_returns, sigmas))
-
-
-def _returns(priced: DataFrame, series: Series) -> DataFrame:
-    rows = series.scan(priced, last_price=preceding("avg_price")).where(F.col("last_price").isNotNull())
-    return rows.select(*WINDOW_KEY, growth("avg_price", "last_price").alias("price_change"))
-
-
-def _clip_in_tasks(changes: DataFrame, sigmas: float) -> DataFrame:
-    def clip(symbol: pa.Table) -> pa.Table:
-        symbol = symbol.sort_by("window_start")
-        values = symbol.column("price_change").to_numpy()
-        removed_in = np.zeros(len(values), dtype=np.int32)
-        for number in count(1):
-            rest = values[removed_in == 0]
-            if len(rest) < 2 or rest.min() == rest.max():
-                break
-            extreme = (removed_in == 0) & (np.abs(values - rest.mean()) > sigmas * rest.std(ddof=1))
-            if not extreme.any():
-                break
-            removed_in[extreme] = number
-        return extended(symbol, removed_in_round=pa.array(removed_in)).filter(removed_in > 0)
-
-    return changes.groupBy("symbol").applyInArrow(clip, record(changes.schema, removed_in_round=INT))
+    rows = SYMBOL_WINDOWS.add(priced, last_price=preceding("avg_price")).where(F.col("last_price").isNotNull())
+    changes = rows.select(*WINDOW_KEY, growth("avg_price", "last_price").alias("price_change"))
+    return _clip_in_passes(materialize(changes, "returns"), sigmas)
 
 
 def _clip_in_passes(changes: DataFrame, sigmas: float) -> DataFrame:
@@ -67,7 +33,7 @@ def _clip_in_passes(changes: DataFrame, sigmas: float) -> DataFrame:
     spark, change = changes.sparkSession, F.col("price_change")
     folder = scratch_folder(spark, "clipping")
     reach = sigmas * F.stddev_samp(change)
-    remaining = changes.withColumns({"low": F.lit(-np.inf), "high": F.lit(np.inf)})
+    remaining = changes.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     for number in count(1):
         narrowed = (
             remaining.groupBy("symbol")

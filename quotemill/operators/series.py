@@ -1,26 +1,25 @@
 """Running values along an ordered series, without sending a long series to one task.
 
 ``Window.partitionBy("symbol")`` would sort a busy symbol's entire history in one task. ``scan``
-cuts each series into blocks of time instead. Window functions run inside the blocks, in parallel.
-What a block inherits from earlier ones is worked out on a summary with one pre-aggregated row per
-block, and joined back on the partitioning that the blocks already have.
+cuts the series into blocks of a bounded number of rows instead. Window functions run inside the
+blocks, in parallel. What a block inherits from earlier ones is worked out on a summary with one
+pre-aggregated row per block, and joined back on the partitioning that the blocks already have.
 
-``sized_for`` counts the rows to choose the blocks. It drops them, and with them the second pass
-that the summary costs, if every series is short.
+``apply`` spares short series all that: they pass through a whole chain of scans in one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import DAY, floor_time
 from quotemill.functions.columns import earliest_present, latest_present, sort_key
+from quotemill.operators.joins import look_up
 from quotemill.session import task_rows
+from quotemill.workspace import materialize
 
 _BLOCK, _INHERITED = "_block", "_inherited"
 
@@ -68,6 +67,16 @@ def greatest_before(value: Column | str) -> Running:
     )
 
 
+def sum_before(value: Column | str) -> Running:
+    """The sum over the rows that come before; 0 if there are none."""
+    return Running(
+        within=lambda rows: F.coalesce(F.sum(value).over(_before(rows)), F.lit(0)),
+        summary=lambda _: F.sum(value),
+        inherited=lambda sums, blocks: F.sum(sums).over(_before(blocks)),
+        combine=lambda own, earlier: own + F.coalesce(earlier, F.lit(0)),
+    )
+
+
 def row_position() -> Running:
     """The row's number in its series, from 1."""
     return Running(
@@ -90,32 +99,50 @@ def series_length() -> Running:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that share ``keys``, in the ``order`` of a time column and any tie-breakers.
+    """Rows that share ``keys``, in the ``order`` of further columns.
 
     None of these columns may be null, and together they must identify a row.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: timedelta | None = DAY
+    long: bool = True
 
-    def sized_for(self, rows: DataFrame, bounded_by: Sequence[str] | None = None) -> Series:
-        """This series with the longest blocks that fit in a task: none, days, hours or else minutes.
+    def apply(
+        self, rows: DataFrame, steps: Callable[[DataFrame, Series], DataFrame], bound: DataFrame | None = None
+    ) -> DataFrame:
+        """Run ``steps``, which treat each series by itself, with blocks only for the series that need them.
 
-        ``bounded_by`` names other keys whose groups in ``rows`` are at least as large as the series.
+        ``bound`` spares counting ``rows``: it has some of their columns, and its groups are at least as large
+        as the series with those values.
+        """
+        counted = rows.select(*self.keys) if bound is None else bound
+        keys, short = counted.columns, replace(self, long=False)
+        busy = counted.groupBy(*keys).count().where(F.col("count") > task_rows(rows.sparkSession))
+        if busy.isEmpty():
+            return steps(rows, short)
+        busy = materialize(busy, "busy")
+        quiet_rows, busy_rows = (look_up(rows, busy, keys, how) for how in ("anti", "semi"))
+        return steps(quiet_rows, short).unionByName(steps(busy_rows, replace(self, long=True)))
+
+    def add(self, rows: DataFrame, *, backwards: bool = False, **columns: Running) -> DataFrame:
+        """``apply`` for a single ``scan``."""
+        return self.apply(rows, lambda part, series: series.scan(part, backwards=backwards, **columns))
+
+    def in_blocks(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a block number that never falls along a series, however close together its rows lie.
+
+        The result is stored. That fixes the numbers, and a chain of scans computes none of its steps twice.
         """
-        for block in (None, DAY, timedelta(hours=1)):
-            cuts = [floor_time(self.order[0], block)] if block else []
-            sizes = rows.groupBy(*(bounded_by or self.keys), *cuts).count()
-            if sizes.where(F.col("count") > task_rows(rows.sparkSession)).isEmpty():
-                return replace(self, block=block)
-        return replace(self, block=timedelta(minutes=1))
+        place = F.monotonically_increasing_id()
+        block = F.call_function("div", place, F.lit(task_rows(rows.sparkSession)))
+        return materialize(rows.orderBy(*self.keys, *self.order).withColumn(name, block), "blocks")
 
     def scan(self, rows: DataFrame, *, backwards: bool = False, **columns: Running) -> DataFrame:
         """Add running ``columns``, going forwards in time or ``backwards``."""
         direction, pick = (F.desc, earliest_present) if backwards else (F.asc, latest_present)
         in_order = Window.orderBy(*map(direction, self.order))
-        if self.block is None:
+        if not self.long:
             series = in_order.partitionBy(*self.keys)
             return rows.withColumns({name: running.within(series) for name, running in columns.items()})
 
@@ -125,7 +152,7 @@ class Series:
         block_key = [*self.keys, _BLOCK]
         block, blocks = in_order.partitionBy(*block_key), Window.partitionBy(*self.keys).orderBy(direction(_BLOCK))
         inherited = F.struct(*(r.inherited(F.col(name), blocks).alias(name) for name, r in columns.items()))
-        blocked = rows.withColumn(_BLOCK, floor_time(self.order[0], self.block))
+        blocked = self.in_blocks(rows, _BLOCK)
         summaries = blocked.groupBy(*block_key).agg(*(r.summary(final).alias(name) for name, r in columns.items()))
         return (
             blocked.join(summaries.select(*block_key, inherited.alias(_INHERITED)).hint("shuffle_hash"), block_key)

@@ -1,22 +1,22 @@
 """Exponential moving averages over histories of any length.
 
 Every row maps the average before it to ``decay * average + offset``, and so does every stretch of
-rows. For a history too long for one task, Spark reduces each block of time to one such step, chains
+rows. For a history too long for one task, Spark reduces each block of rows to one such step, chains
 the steps to find the average with which each block opens, and then smooths all blocks in parallel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import floor_time
 from quotemill.functions.numeric import finite
-from quotemill.operators.series import SYMBOL_WINDOWS, preceding
+from quotemill.operators.series import SYMBOL_WINDOWS, Series, preceding
 from quotemill.schemas import DOUBLE, WINDOW_KEY, record
 
 
@@ -24,7 +24,10 @@ def price_ema(windows: DataFrame, span: int = 12) -> DataFrame:
     """Each window's ``ema``, which starts at the symbol's first price and skips windows without one."""
     if span < 1:
         raise ValueError("the span must be at least one window")
-    series = SYMBOL_WINDOWS.sized_for(windows)
+    return SYMBOL_WINDOWS.apply(windows.select(*WINDOW_KEY, "avg_price"), partial(_smoothed, span=span))
+
+
+def _smoothed(windows: DataFrame, series: Series, span: int) -> DataFrame:
     price, started = finite("avg_price"), F.col("previous").isNotNull()
     weight = F.when(~started, 1.0).when(price.isNull(), 0.0).otherwise(2 / (span + 1))
     steps = series.scan(windows, previous=preceding(price)).select(
@@ -33,9 +36,9 @@ def price_ema(windows: DataFrame, span: int = 12) -> DataFrame:
         (1 - weight).alias("decay"),
         F.coalesce(weight * price, F.lit(0.0)).alias("offset"),
     )
-    if series.block is not None:
-        steps = _restarting_at_blocks(steps.withColumn("block", floor_time("window_start", series.block)))
-    smoothed = _chain(steps, ["symbol"] if series.block is None else ["symbol", "block"], "window_start")
+    if series.long:
+        steps = _restarting_at_blocks(series.in_blocks(steps, "block"))
+    smoothed = _chain(steps, ["symbol", "block"] if series.long else ["symbol"], "window_start")
     return smoothed.select(*WINDOW_KEY, F.when(F.col("known"), F.col("level")).alias("ema"))
 
 

@@ -105,9 +105,9 @@ def history_gaps(windows: DataFrame, bars: DataFrame, size: timedelta = defaults
         .unionByName(bars.select(*BAR_KEY), allowMissingColumns=True)
         .withColumns({"day": utc_day("timestamp"), "is_bar": F.isnull("window_start")})
     )
-    days = Series(["symbol", "day"], ["timestamp", "is_bar"]).sized_for(timeline)
+    days = Series(["symbol", "day"], ["timestamp", "is_bar"])
     stretches = (
-        days.scan(timeline, gap_start=preceding(shift("window_start", size)))
+        days.add(timeline, gap_start=preceding(shift("window_start", size)))
         .groupBy("symbol", "day", "gap_start")
         .agg(
             F.max("window_start").alias("gap_end"),

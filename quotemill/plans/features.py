@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from quotemill.defaults import LOOKBACK_DAYS, SEED
 from quotemill.forecast.evaluation import baseline_scores
 from quotemill.functions.numeric import finite_values
 from quotemill.operators import features
-from quotemill.operators.series import SYMBOL_WINDOWS
+from quotemill.operators.series import SYMBOL_WINDOWS, Series
 from quotemill.plans.common import AS_OF, FINITE_WINDOWS_SQL, RECENT_WINDOWS_SQL
 from quotemill.plans.history import lookback_scan
 from quotemill.schemas import WINDOW_KEY
@@ -20,7 +21,7 @@ from quotemill.sources.datasets import read_table
 def pct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window-to-window price and volume changes over each symbol's whole history."""
     windows = finite_values(read_table(spark, data_dir, "stored_windows"))
-    changes = features.with_changes(windows, SYMBOL_WINDOWS.sized_for(windows))
+    changes = SYMBOL_WINDOWS.apply(windows, features.with_changes)
     return changes.select(*WINDOW_KEY, "price_change", "volume_change")
 
 
@@ -46,7 +47,7 @@ PCT_CHANGES_SQL = f"SELECT symbol, window_start, price_change, volume_change FRO
 def drop_incomplete(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The look-back's windows with their changes, without the rows that lack a value."""
     windows = lookback_scan(spark, data_dir, as_of)
-    return features.drop_incomplete(features.with_changes(windows, SYMBOL_WINDOWS.sized_for(windows))).drop("history")
+    return features.drop_incomplete(SYMBOL_WINDOWS.apply(windows, features.with_changes)).drop("history")
 
 
 DROP_INCOMPLETE_SQL = f"SELECT * FROM ({_changes_sql(RECENT_WINDOWS_SQL)}) WHERE COLUMNS(*) IS NOT NULL"
@@ -54,9 +55,11 @@ DROP_INCOMPLETE_SQL = f"SELECT * FROM ({_changes_sql(RECENT_WINDOWS_SQL)}) WHERE
 
 def next_return_label(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each complete window of the look-back, labelled with the price change of the next complete one."""
-    windows = lookback_scan(spark, data_dir, as_of)
-    series = SYMBOL_WINDOWS.sized_for(windows)
-    labelled = features.with_next_return(features.drop_incomplete(features.with_changes(windows, series)), series)
+
+    def steps(windows: DataFrame, series: Series) -> DataFrame:
+        return features.with_next_return(features.drop_incomplete(features.with_changes(windows, series)), series)
+
+    labelled = SYMBOL_WINDOWS.apply(lookback_scan(spark, data_dir, as_of), steps)
     return labelled.select(*WINDOW_KEY, "price_change", "label")
 
 
@@ -100,7 +103,8 @@ LEFT JOIN (SELECT symbol, count(*) AS usable FROM ({TRAINING_SET_SQL}) GROUP BY
 
 def train_test_split(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, seed: int = SEED) -> DataFrame:
     """The training set with a fifth of each symbol's rows marked as held out, by time and at random."""
-    rows = features.with_holdout(*features.training_series(read_table(spark, data_dir, "stored_windows"), as_of), seed)
+    windows = read_table(spark, data_dir, "stored_windows")
+    rows = features.training_set(windows, as_of, then=partial(features.with_holdout, seed=seed))
     return rows.select(*WINDOW_KEY, "label", "test_rows", "latest_test", "shuffled_test")
 
 

@@ -19,6 +19,7 @@ from quotemill.jobs.system import run_all
 from quotemill.jobs.training import fit_models, refresh_models, train_models
 from quotemill.plans.common import (
     AS_OF,
+    FINITE_WINDOWS_SQL,
     LOOKBACK_START_SQL,
     RECENT_WINDOWS_SQL,
     on_history_sql,
@@ -249,14 +250,14 @@ WHERE isfinite(label) AND isfinite(volume_change)
 """
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's predicted return and closing price on its next trading day."""
-    return pooled.next_day_forecast(read_table(spark, data_dir, "stored_windows"), as_of)
+    return pooled.next_day_forecast(read_table(spark, data_dir, "stored_windows"))
 
 
 LAST_CLOSES_SQL = f"""
 SELECT symbol, max(CAST(window_start AS DATE)) AS last_day, arg_max(avg_price, window_start) AS last_price,
        last_day IS NOT NULL AS has_prediction
 FROM (SELECT DISTINCT symbol FROM stored_windows)
-LEFT JOIN (SELECT * FROM {RECENT_WINDOWS_SQL} WHERE avg_price > 0) USING (symbol) GROUP BY 1
+LEFT JOIN (SELECT * FROM {FINITE_WINDOWS_SQL} WHERE avg_price > 0) USING (symbol) GROUP BY 1
 """

@@ -60,9 +60,9 @@ def divert_late_ticks(
 def late_ticks(arrivals: DataFrame, clocks: DataFrame, lateness: timedelta, size: timedelta) -> DataFrame:
     """The late ones among distinct ticks. A tick that ``clocks`` have seen before is a copy and is skipped."""
     unseen = F.col("last_arrival").isNull() | (F.struct(*_ARRIVAL) > F.col("last_arrival"))
-    series = Series(["symbol"], _ARRIVAL).sized_for(arrivals)
+    timed = Series(["symbol"], _ARRIVAL).add(arrivals, batch_clock=greatest_before("timestamp"))
     return (
-        look_up(series.scan(arrivals, batch_clock=greatest_before("timestamp")), clocks, ["symbol"], "left")
+        look_up(timed, clocks, ["symbol"], "left")
         .withColumn("window_end", shift(floor_time("timestamp", size), size))
         .withColumn("watermark", shift(F.greatest("batch_clock", "clock"), -lateness))
         .where(unseen & (F.col("window_end") <= F.col("watermark")))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.datasets import TABLES
 
@@ -43,5 +46,18 @@ def assert_matches_sql(rows: DataFrame | pa.Table, connection: duckdb.DuckDBPyCo
             raise AssertionError(f"{name}: {actual.take([place]).to_pylist()} != {expected.take([place]).to_pylist()}")
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession, counts: list[int]) -> Iterator[None]:
+    """Append to ``counts`` how many Spark jobs the ``with`` block started."""
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    counts.append(len(context.statusTracker().getJobIdsForGroup(group)))
+
+
 def _kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type).removeprefix("large_")

@@ -85,7 +85,7 @@ def test_changes_fill_gaps_and_labels_skip_incomplete_rows(morning):
 
 def test_a_hundred_clean_windows_give_98_rows_and_99_give_none(spark):
     windows = windows_of(spark, history("N99", [1.0] * 99) + history("N100", [1.0] * 100))
-    rows = features.with_holdout(*features.training_series(windows, AS_OF))
+    rows = features.training_set(windows, AS_OF, then=features.with_holdout)
     assert values(rows.groupBy("symbol", "shuffled_test").count()) == [("N100", False, 78), ("N100", True, 20)]
 
 
@@ -115,10 +115,10 @@ def test_every_row_is_equally_likely_to_be_held_out(spark):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(
     st.dictionaries(st.tuples(st.sampled_from("ab"), st.integers(-40, 40)), st.none() | st.integers(0, 9), min_size=9),
-    st.sampled_from([None, timedelta(hours=1), timedelta(hours=7)]),
+    st.sampled_from(["1", "3", "5", "1000"]),
     st.booleans(),
 )
-def test_a_scan_gives_the_same_as_a_loop_however_it_is_cut(spark, points, block, backwards):
+def test_a_scan_gives_the_same_as_a_loop_however_it_is_cut(spark, points, task_rows, backwards):
     rows = [(key, at("00:00") + timedelta(hours=hour), value) for (key, hour), value in sorted(points.items())]
     expected = []
     for key, time, value in rows:
@@ -126,14 +126,15 @@ def test_a_scan_gives_the_same_as_a_loop_however_it_is_cut(spark, points, block,
         place = own.index((key, time, value))
         seen = [row[2] for row in own[:place] if row[2] is not None]
         expected.append((key, time, value, seen[-1] if seen else None, max(seen, default=None), place + 1, len(own)))
-    scanned = Series(["key"], ["time"], block).scan(
-        spark.createDataFrame(rows, "key string, time timestamp, value int"),
-        backwards=backwards,
-        previous=preceding("value"),
-        peak=greatest_before("value"),
-        position=row_position(),
-        length=series_length(),
-    )
+    with overridden(spark, {TASK_ROWS_SETTING: task_rows}):
+        scanned = Series(["key"], ["time"]).add(
+            spark.createDataFrame(rows, "key string, time timestamp, value int"),
+            backwards=backwards,
+            previous=preceding("value"),
+            peak=greatest_before("value"),
+            position=row_position(),
+            length=series_length(),
+        )
     assert values(scanned) == expected
 
 
@@ -157,7 +158,7 @@ def test_a_wild_print_hides_a_mild_one_until_it_is_removed(spark):
     assert column(removed, "removed_in_round", by="window_start") == [1, 2, 3, 3]
 
 
-def test_long_lists_give_the_same_pairs_when_cut_into_parts(spark, awkward_data):
+def test_long_lists_and_dense_days_give_the_same_pairs_when_cut_into_parts(spark, awkward_data, tiny_tasks):
     watchlists, bars = (read_table(spark, awkward_data, name) for name in ("watchlists", "stored_bars"))
     correlations = watchlist_correlations(watchlists, bars, tile=3)
     assert_matches_sql(correlations, connect(awkward_data), WATCHLIST_CORRELATION_SQL)

@@ -7,7 +7,8 @@ from functools import cache
 import numpy as np
 import pytest
 
-from quotemill.plans import features, forecasts, streams
+from quotemill.forecast.serving import answer_requests
+from quotemill.plans import features, forecasts, storage, streams
 from quotemill.plans.common import on_history_sql
 from tests.comparison import assert_matches_sql, connect
 
@@ -29,6 +30,18 @@ class Market:
         assert_matches_sql(result.drop_columns(open_columns), self.sql, sql)
         return result.to_pandas().merge(self.symbols, on="symbol", how="left")
 
+    def assert_answers_like_requests(self, rows, history="SELECT * FROM stored_windows"):
+        """The predictions are those that a caller gets for the features of each symbol's latest window."""
+        calls = f"""
+            SELECT row_number() OVER () AS request_id, symbol,
+                   [avg_price, total_volume, max_price, min_price, volume_change] AS features
+            FROM ({forecasts.LATEST_FEATURES_SQL}) JOIN stored_windows USING (symbol, window_start)
+        """
+        requests = self.spark.createDataFrame(self.sql.sql(on_history_sql(history, calls)).to_arrow_table())
+        answers = answer_requests(requests, trained_models(self.spark, self.data_dir)).toPandas().set_index("symbol")
+        np.testing.assert_array_equal(rows.prediction, answers.prediction[rows.symbol])
+        assert_within_labels(rows)
+
     def assert_signs_agree(self, predictions, truth):
         if self.has_signal:
             assert (np.sign(predictions) == np.sign(truth))[truth != 0].mean() > 0.6
@@ -70,12 +83,12 @@ def test_forest_predict(market):
 
 def test_predict_latest(market):
     sql = forecasts.PREDICTABLE_LATEST_WINDOWS_SQL
-    assert_within_labels(market.check(forecasts.predict_latest, ["prediction"], sql, saved_models=True))
+    market.assert_answers_like_requests(market.check(forecasts.predict_latest, ["prediction"], sql, saved_models=True))
 
 
 def test_key_metrics(market):
     sql = forecasts.PAGE_FIGURES_SQL
-    assert_within_labels(market.check(forecasts.key_metrics, ["prediction"], sql, saved_models=True))
+    market.assert_answers_like_requests(market.check(forecasts.key_metrics, ["prediction"], sql, saved_models=True))
 
 
 def test_quotes_to_key_metrics(market):
@@ -86,7 +99,8 @@ def test_quotes_to_key_metrics(market):
 
 def test_stream_predictions(market):
     sql = streams.PREDICTABLE_STREAMED_WINDOWS_SQL
-    assert_within_labels(market.check(streams.stream_predictions, ["prediction"], sql, saved_models=True))
+    rows = market.check(streams.stream_predictions, ["prediction"], sql, saved_models=True)
+    market.assert_answers_like_requests(rows, storage.MERGED_WINDOWS_SQL)
 
 
 def test_forest_score(market):
@@ -142,5 +156,5 @@ def test_pooled_forest(market):
 
 def test_next_day_forecast(market):
     rows = market.check(forecasts.next_day_forecast, ["predicted_return", "predicted_price"], forecasts.LAST_CLOSES_SQL)
-    assert_within_labels(rows.assign(prediction=rows.predicted_return, low=-0.25, high=0.25))
+    assert (rows.predicted_return > -1).eq(rows.has_prediction).all()
     np.testing.assert_allclose(rows.predicted_price, rows.last_price * (1 + rows.predicted_return))

@@ -18,6 +18,7 @@ from quotemill.session import TASK_ROWS_SETTING, overridden
 from quotemill.sources.keyed import KeyedTable
 from quotemill.sources.stores import PROCESSED
 from quotemill.workspace import materialize
+from tests.comparison import counted_jobs
 from tests.rows import AS_OF, at, column, history, values, window, windows_of
 
 SMALL = ForestSettings(trees=10)
@@ -70,6 +71,31 @@ def test_a_symbol_too_large_for_a_task_is_fitted_and_scored_across_the_cluster(s
     assert values(important, "symbol", "feature") == [("A", "avg_price"), ("a", "avg_price")]
 
 
+def noisy_rows(spark, symbols):
+    """Features with many values, with few, and with the same order as another, so that splits tie."""
+    return spark.range(400 * symbols, numPartitions=2).selectExpr(
+        f"concat('S', id % {symbols}) AS symbol",
+        "round(rand(1) * 90) AS avg_price",
+        "id % 7 AS total_volume",
+        "avg_price + 1 AS max_price",
+        "rand(2) AS min_price",
+        "greatest(randn(3), 0) AS volume_change",
+        "volume_change + randn(4) AS label",
+    )
+
+
+def test_a_forest_is_the_same_however_its_rows_are_divided_and_more_symbols_take_no_more_jobs(spark):
+    settings, jobs = ForestSettings(trees=5, max_depth=5), []
+    for symbols in (1, 4):
+        rows = materialize(noisy_rows(spark, symbols), "rows")
+        with overridden(spark, {TASK_ROWS_SETTING: "150"}), counted_jobs(spark, jobs):
+            divided = materialize(fit_forests(rows, settings), "models")
+        unseen = rows.withColumn("max_price", 90 - F.col("max_price"))
+        ours, theirs = (column(predict(unseen, m), "prediction", "label") for m in (divided, fit_forests(rows, settings)))
+        assert ours == pytest.approx(theirs, abs=1e-12) and len(set(ours)) > 100
+    assert jobs[1] <= jobs[0] + 2
+
+
 def test_saving_replaces_one_symbols_model_and_no_other(spark, rows, tmp_path):
     symbols = ["A", "a", " A", "../A", "A/B", "株", ""]
     old, new = (materialize(fit_forests(rows.where(rows.symbol == s), SMALL), "model") for s in ("A", "a"))
@@ -126,7 +152,13 @@ def test_young_symbols_are_predicted_from_the_others_alone(spark):
 def test_the_next_day_forecast_finds_a_held_out_day_at_any_price_level(spark):
     closes = {f"S{n:02}": seesaw(11 + n % 2, low=10.0 * n, high=10.5 * n) for n in range(1, 21)}
     known = [row for symbol, prices in closes.items() for row in history(symbol, prices[:-1], timedelta(days=1))]
-    unpriced = [window("X", at("09:30"), None), window("Y", at("2020-01-01"))]
-    forecast = pooled.next_day_forecast(windows_of(spark, known + unpriced), AS_OF)
+    unpriced_or_stale = [window("X", at("09:30"), None), window("Y", at("2020-01-01"))]
+    forecast = pooled.next_day_forecast(windows_of(spark, known + unpriced_or_stale))
     expected = {symbol: pytest.approx(prices[-1], rel=0.01) for symbol, prices in closes.items()}
-    assert dict(values(forecast, "symbol", "predicted_price")) == expected | {"X": None, "Y": None}
+    assert dict(values(forecast, "symbol", "predicted_price")) == expected | {"X": None, "Y": pytest.approx(10.5, rel=0.01)}
+
+
+def test_large_moves_are_learned_unless_a_limit_is_asked_for(spark):
+    doubling = windows_of(spark, history("A", [2.0**day for day in range(9)], timedelta(days=1)))
+    assert column(pooled.next_day_forecast(doubling), "predicted_return") == [1.0]
+    assert column(pooled.next_day_forecast(doubling, max_move=0.25), "predicted_return") == [0.25]
