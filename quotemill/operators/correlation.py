@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import utc_day
+from quotemill.functions.columns import all_present, each_below
 from quotemill.functions.numeric import finite, growth, is_positive
 from quotemill.operators.components import component_roots
 from quotemill.operators.joins import look_up
 from quotemill.operators.responses import watched_symbols, watchlist_entries
-from quotemill.session import task_count
+from quotemill.session import task_rows
+from quotemill.workspace import materialize
+
+_BLOCK = ("day", "lane")
+_BLOCK_BARS = 1024
 
 
 def watchlist_correlations(
@@ -18,37 +23,33 @@ def watchlist_correlations(
 ) -> DataFrame:
     """The Pearson correlation of bar returns for each two symbols that share a list and ``min_shared`` bars.
 
-    Only listed pairs are ever formed, never all symbols that trade at one time. A pair meets the bars
-    day by day, which spreads a much-listed symbol over many tasks. The bars of whichever symbol traded
-    less that day look up the other's, so a busy symbol's bars are not copied for each of its partners.
-    ``tile`` is about the most entries of a list that one task pairs with as many others.
+    Only listed pairs are ever formed, never all symbols that trade at one time. A pair meets its returns in
+    packed blocks, which spreads a much-listed symbol over many tasks, and each block is reduced to the pair's
+    co-moments where it is unpacked. The smaller block travels to the larger, so a busy symbol's bars are not
+    shuffled for each of its partners. ``tile`` is about the most entries of a list that one task pairs with as
+    many others.
     """
-    returns = bars.where(is_positive("open") & is_positive("close")).select(
-        "symbol", utc_day("timestamp").alias("day"), "timestamp", growth("close", "open").alias("change")
-    )
-    trading_days = returns.groupBy("symbol", "day").count()
-    active = trading_days.groupBy("symbol").agg(F.sum("count").alias("bars")).where(F.col("bars") >= min_shared)
+    packed = materialize(_packed_returns(bars), "returns")
+    active = packed.groupBy("symbol").agg(F.sum("bars").alias("bars")).where(F.col("bars") >= min_shared)
     pairs = _listed_pairs(look_up(watchlist_entries(watchlists), active, ["symbol"], "semi"), tile)
 
-    def days_of(side: str) -> DataFrame:
-        return trading_days.toDF(f"symbol_{side}", "day", f"bars_{side}")
+    def sizes_of(side: str) -> DataFrame:
+        return packed.select(F.col("symbol").alias(f"symbol_{side}"), *_BLOCK, F.col("bars").alias(f"bars_{side}"))
 
-    def sparser(if_a: str, if_b: str) -> Column:
-        return F.when(F.col("a_is_sparser"), F.col(if_a)).otherwise(F.col(if_b))
+    def with_block(rows: DataFrame, name: str, if_a_is_smaller: str, otherwise: str) -> DataFrame:
+        blocks = packed.select("symbol", *_BLOCK, F.col("changes").alias(name))
+        return look_up(rows.withColumn("symbol", smaller(if_a_is_smaller, otherwise)), blocks, ["symbol", *_BLOCK])
 
-    pair_days = (
-        pairs.join(days_of("a"), "symbol_a")
-        .join(days_of("b"), ["symbol_b", "day"])
-        .withColumn("a_is_sparser", F.col("bars_a") <= F.col("bars_b"))
-    )
-    # The first join multiplies rows, which Spark cannot foresee when it sizes the tasks.
+    def smaller(if_a: str, if_b: str) -> Column:
+        return F.when(F.col("bars_a") <= F.col("bars_b"), F.col(if_a)).otherwise(F.col(if_b))
+
+    pair_blocks = look_up(look_up(pairs, sizes_of("a"), ["symbol_a"]), sizes_of("b"), ["symbol_b", *_BLOCK])
+    met = with_block(with_block(pair_blocks, "few", "symbol_a", "symbol_b"), "many", "symbol_b", "symbol_a")
+    aligned = F.map_values(F.map_zip_with("few", "many", lambda _, x, y: F.struct(x.alias("x"), y.alias("y"))))
     shared = (
-        pair_days.withColumn("symbol", sparser("symbol_a", "symbol_b"))
-        .repartition(task_count(bars.sparkSession), "symbol", "day")
-        .join(returns.withColumnRenamed("change", "sparse"), ["symbol", "day"])
-        .withColumn("symbol", sparser("symbol_b", "symbol_a"))
-        .join(returns.select("symbol", "timestamp", F.col("change").alias("dense")), ["symbol", "timestamp"])
-        .select("symbol_a", "symbol_b", sparser("sparse", "dense").alias("a"), sparser("dense", "sparse").alias("b"))
+        met.select("symbol_a", "symbol_b", "bars_a", "bars_b", F.inline(aligned))
+        .where(all_present(["x", "y"]))
+        .select("symbol_a", "symbol_b", smaller("x", "y").alias("a"), smaller("y", "x").alias("b"))
     )
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
@@ -59,12 +60,24 @@ def watchlist_correlations(
     )
 
 
+def _packed_returns(bars: DataFrame) -> DataFrame:
+    """Each symbol's returns by time, in one map per day and lane. A day has the lanes that its busiest symbol needs."""
+    returns = bars.where(is_positive("open") & is_positive("close")).select(
+        "symbol", utc_day("timestamp").alias("day"), "timestamp", growth("close", "open").alias("change")
+    )
+    needed = F.ceil(F.max("count") / min(task_rows(bars.sparkSession), _BLOCK_BARS))
+    lanes = returns.groupBy("symbol", "day").count().groupBy("day").agg(needed.alias("lanes"))
+    dealt = look_up(returns, lanes, ["day"]).withColumn("lane", F.pmod(F.xxhash64("timestamp"), F.col("lanes")))
+    changes = F.map_from_entries(F.collect_list(F.struct("timestamp", "change")))
+    return dealt.groupBy("symbol", *_BLOCK).agg(F.count("*").alias("bars"), changes.alias("changes"))
+
+
 def _listed_pairs(entries: DataFrame, tile: int) -> DataFrame:
     """Each two symbols that share a list, once. A long list is cut into parts that are paired separately."""
     sizes = entries.groupBy("list_id").agg(F.ceil(F.count("*") / tile).alias("parts"))
     sized = look_up(entries, sizes, ["list_id"])
     own_part = F.pmod(F.xxhash64("symbol"), F.col("parts"))
-    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    every_part = each_below(F.col("parts"))
     left = sized.select("list_id", F.col("symbol").alias("symbol_a"), own_part.alias("a"), every_part.alias("b"))
     right = sized.select("list_id", F.col("symbol").alias("symbol_b"), every_part.alias("a"), own_part.alias("b"))
     pairs = left.join(right, ["list_id", "a", "b"]).where(F.col("symbol_a") < F.col("symbol_b"))
