@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,14 @@ _WITH_ZONE = rf"\A{_DATE}[T ]\d\d:\d\d:\d\d(\.\d+)?{_ZONE}\z"
 _WITHOUT_SECONDS = rf"\A{_DATE}[T ]\d\d:\d\d{_ZONE}?\z"
 _WITHOUT_TIME = rf"\A{_DATE}\z"
 
+# From the basic format of ISO 8601, and from its decimal comma, to the extended format with a point.
+_EXTENSIONS = {
+    r"\A(\d{4})(\d\d)(\d\d)": "$1-$2-$3",
+    r"T(\d\d)(\d\d)": "T$1:$2",
+    r"T(\d\d:\d\d)(\d\d)": "T$1:$2",
+    ",": ".",
+}
+
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A naive time is taken to be UTC already."""
@@ -59,6 +68,11 @@ def parse_clock_time(text: Column, zone: str = "UTC") -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """The instant of an ISO 8601 text, or null. A blank may replace the T, and no offset means UTC."""
+    extended = reduce(lambda partly, step: F.regexp_replace(partly, *step), _EXTENSIONS.items(), text)
+    return F.coalesce(_parse_extended_time(text), _parse_extended_time(extended))
+
+
+def _parse_extended_time(text: Column) -> Column:
     offset = F.coalesce(F.nullif(F.substring(text, 17, 6), F.lit("")), F.lit("Z"))
     complete = (
         F.when(text.rlike(_WITHOUT_ZONE), _zoned(text))

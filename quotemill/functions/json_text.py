@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the parser calls a long string, a long number or deep nesting malformed.
+_UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
 _ENCODING = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
@@ -18,26 +21,43 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def parse_json(text: Column | str, schema: DataType | str) -> Column:
+    """The parts of a JSON text that ``schema`` asks for, however large the others are."""
+    return F.from_json(text, schema, _STRICT)
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON value. Never null.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the
-    first element of an array that ends with the text's own hash: the parser finds that hash in
-    second place only if it has read the whole text as one value.
+    Only a single value can stand both for the elements of an array and for the value of a member.
     """
-    seal = F.xxhash64(text).cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(parsed, 2, 2).eqNullSafe(F.array(seal))
+    as_elements, as_member = F.concat(F.lit('{"":['), text, F.lit("]}")), F.concat(F.lit('{"":'), text, F.lit("}"))
+    return is_json_object(text) | (is_json_object(as_elements) & is_json_object(as_member))
 
 
 def is_json_object(text: Column) -> Column:
-    """Like ``is_json`` for objects only, and cheaper, because the object's content is skipped."""
+    """Whether the text is exactly one well-formed JSON object. Never null.
+
+    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the
+    first element of an array that ends with the text's own hash: the parser finds that hash in
+    second place only if it has read the whole text as one value.
+    """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"end of text":'), seal, F.lit("}]"))
-    parsed = F.from_json(F.when(text.rlike(r"\A\s*\{"), sealed), "array<struct<`end of text`:string>>", _STRICT)
+    parsed = parse_json(F.when(text.rlike(r"\A\s*\{"), sealed), "array<struct<`end of text`:string>>")
     return F.slice(parsed["end of text"], 2, 2).eqNullSafe(F.array(seal))
 
 
+def is_string_member(text: Column, name: str, value: Column) -> Column:
+    """Whether the member ``name`` of a well-formed object, which Spark read as the text ``value``, is a string.
+
+    Spark reads any JSON value as its text. Where that leaves a doubt, every string in the object is given a
+    suffix, with which no other kind of value can end.
+    """
+    marked = parse_json(F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+)"', '$1_"'), f"`{name}_` string")
+    return ~value.rlike(r"\A(?:[{\[]|(?:[-+.0-9eE]+|true|false)\z)") | marked[f"{name}_"].endswith("_")
+
+
 def json_object(*fields: Column | str, **options: str) -> Column:
     """The fields as the text of one JSON object, with nulls kept and times in UTC."""
     return F.to_json(F.struct(*fields), {**_ENCODING, **options})

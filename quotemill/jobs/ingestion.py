@@ -8,9 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.messages import bar_message
-from quotemill.operators.responses import accepted_bars, forwardable_charts, parse_entries, rejects
-from quotemill.schemas import POLL_ORDER
+from quotemill.operators.messages import bar_message, poll_headers, poll_revision
+from quotemill.operators.responses import accepted_bars, chart_rejects, judged_charts, parse_entries, rejects
 from quotemill.sources.keyed import KeyedTable, Write
 from quotemill.sources.topics import Topic
 from quotemill.workspace import cached
@@ -25,21 +24,23 @@ def screened_bars(responses: DataFrame, quarantine: KeyedTable, zone: str = "UTC
 
 
 def publish_bars(bars: DataFrame, topic: Topic, delivery: str) -> None:
-    """Publish each polled bar as one JSON message, earlier polls first."""
-    topic.publish(bars.select(*POLL_ORDER, bar_message().alias("value")), delivery, order=(*POLL_ORDER, "value"))
+    """Publish each polled bar as one JSON message. Its headers name its poll, so nothing needs sorting."""
+    topic.publish(bars.select(bar_message().alias("value"), poll_headers().alias("headers")), delivery)
 
 
 def load_responses(responses: DataFrame, raw: KeyedTable, quarantine: KeyedTable, zone: str = "UTC") -> Write:
-    """Upsert the bars of responses into a raw table, each as its latest poll delivered it."""
+    """Upsert the bars of responses into a raw table, each as its latest poll delivered it, whenever that landed."""
     with screened_bars(responses, quarantine, zone) as bars:
-        return raw.upsert(bars, order=POLL_ORDER)
+        return raw.upsert_newer(bars, *poll_revision())
 
 
-def forward_charts(responses: DataFrame, topic: Topic, delivery: str) -> None:
+def forward_charts(responses: DataFrame, topic: Topic, delivery: str, quarantine: KeyedTable) -> None:
     """Forward each successful chart response whole, naming the response and its symbol in headers.
 
-    Charts have none of a bar's fields, so give them a topic of their own.
+    Charts have none of a bar's fields, so give them a topic of their own. All other responses are set aside.
     """
     headers = F.create_map(F.lit("response_id"), F.col("response_id").cast("string"), F.lit("symbol"), "symbol")
-    charts = forwardable_charts(responses)
-    topic.publish(charts.select(F.col("body").cast("binary").alias("value"), headers.alias("headers")), delivery)
+    with cached(judged_charts(responses)) as judged:
+        quarantine.upsert(chart_rejects(judged))
+        charts = judged.where(F.col("reason").isNull())
+        topic.publish(charts.select(F.col("body").cast("binary").alias("value"), headers.alias("headers")), delivery)

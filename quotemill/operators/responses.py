@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from quotemill.functions.clock import parse_clock_time
 from quotemill.functions.columns import all_present, with_computed
-from quotemill.functions.json_text import is_json, is_json_object
+from quotemill.functions.json_text import is_json, is_json_object, parse_json
 from quotemill.functions.numeric import finite_values, parse_integer, parse_number
 from quotemill.operators.joins import look_up
 from quotemill.operators.versions import last_per_key
@@ -30,6 +30,7 @@ ENTRY_FIELDS = {
 _BODY = record(**{SERIES_MEMBER: T.MapType(STRING, STRING)})
 _ENTRY = record(**dict.fromkeys(ENTRY_FIELDS.values(), STRING))
 _PLAIN_ENTRY = r"\A\{" + ",".join(f'"{re.escape(label)}":"[0-9.]+"' for label in ENTRY_FIELDS.values()) + r"\}\z"
+_STRING_LIKE_AN_OBJECT = r':\s*+"(?=(?: |\\[ntr]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u007[bB]))'
 _ENVELOPE = ("response_id", "symbol", "fetched_at", "status_code")
 
 
@@ -59,9 +60,7 @@ def only_watched(rows: DataFrame, watchlist: str | DataFrame) -> DataFrame:
 def with_series(responses: DataFrame) -> DataFrame:
     """Add each body's ``series`` and, if it is unusable, the ``reason``: status, body or no_series."""
     body = F.when(succeeded(), F.col("body"))
-    parsed = with_computed(
-        responses, readable=is_json_object(body), series=F.from_json(body, _BODY)[SERIES_MEMBER]
-    )
+    parsed = with_computed(responses, readable=is_json_object(body), series=_series(body))
     reason = (
         F.when(~succeeded(), "status")
         .when(~F.col("readable"), "body")
@@ -70,6 +69,17 @@ def with_series(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("readable")
 
 
+def _series(body: Column) -> Column:
+    """The text of each entry by its key.
+
+    A string reads as its content, so one that spells an object first gets a quote mark that gives it away.
+    An entry that is nested too deeply to be read as text can still be read as an object.
+    """
+    as_texts = parse_json(F.regexp_replace(body, _STRING_LIKE_AN_OBJECT, r'$0\\"'), _BODY)[SERIES_MEMBER]
+    as_objects = parse_json(body, record(**{SERIES_MEMBER: T.MapType(STRING, _ENTRY)}))[SERIES_MEMBER]
+    return F.coalesce(as_texts, F.transform_values(as_objects, lambda _, entry: F.to_json(entry)))
+
+
 def parse_entries(responses: DataFrame, zone: str = "UTC") -> DataFrame:
     """One row per series entry, and one per response that has none, in one pass without a shuffle.
 
@@ -103,7 +113,7 @@ def parse_entries(responses: DataFrame, zone: str = "UTC") -> DataFrame:
 def _with_bar(entries: DataFrame, zone: str) -> DataFrame:
     """Add an entry's time and numbers. A plain entry is just split at its quotes, which halves the cost."""
     entries = with_computed(entries, pieces=F.when(F.col("value").rlike(_PLAIN_ENTRY), F.split("value", '"')))
-    entries = with_computed(entries, fields=F.when(F.col("pieces").isNull(), F.from_json("value", _ENTRY)))
+    entries = with_computed(entries, fields=F.when(F.col("pieces").isNull(), parse_json("value", _ENTRY)))
     numbers = {}
     for place, (name, label) in enumerate(ENTRY_FIELDS.items()):
         parse = parse_number if name in BAR_PRICES else parse_integer
@@ -142,6 +152,12 @@ def current_bars(bars: DataFrame) -> DataFrame:
     return last_per_key(bars, BAR_KEY, POLL_ORDER).select(*BAR.names)
 
 
-def forwardable_charts(responses: DataFrame) -> DataFrame:
-    """Successful responses whose body is well-formed JSON of any shape."""
-    return responses.where(succeeded() & is_json(F.col("body")))
+def judged_charts(responses: DataFrame) -> DataFrame:
+    """Add the ``reason`` against forwarding a response: its status, or a body that is not one JSON value."""
+    reason = F.when(~succeeded(), "status").when(~is_json(F.col("body")), "body")
+    return with_computed(responses, reason=reason)
+
+
+def chart_rejects(judged: DataFrame) -> DataFrame:
+    """The ``judged_charts`` that are not forwarded, in the form of ``rejects``."""
+    return rejects(judged.withColumns({"entry_key": F.lit(None).cast(STRING), "raw_text": F.col("body")}))

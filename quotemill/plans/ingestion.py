@@ -13,7 +13,6 @@ from quotemill.sources.datasets import read_table, stream_table
 from quotemill.sources.files import spread
 from quotemill.sources.stores import QUARANTINE
 from quotemill.streaming.ingestion import ingest_responses
-from quotemill.workspace import cached
 
 
 def polled_bars(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
@@ -139,8 +138,7 @@ SELECT response_id, NULL, symbol, status_code, reason FROM ({CLASSIFIED_RESPONSE
 def bars_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the bars of all responses, and read them as the real-time job does: as ticks."""
     topic = scratch_topic(spark)
-    with cached(polled_bars(spark, data_dir)) as bars:
-        publish_bars(bars, topic, "bars")
+    publish_bars(polled_bars(spark, data_dir), topic, "bars")
     return decode_ticks(spread(topic.read())).drop("message_id")
 
 
@@ -166,7 +164,7 @@ WHERE symbol IN (SELECT symbol FROM ({WATCHLIST_ENTRIES_SQL}))
 def chart_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the successful chart responses to a topic of their own, and return what arrives there."""
     topic = scratch_topic(spark)
-    forward_charts(read_table(spark, data_dir, "chart_responses"), topic, "charts")
+    forward_charts(read_table(spark, data_dir, "chart_responses"), topic, "charts", scratch_table(spark, QUARANTINE))
     return topic.read().select(
         F.col("headers.response_id").cast("bigint").alias("response_id"),
         F.col("headers.symbol").alias("symbol"),

@@ -68,15 +68,12 @@ class FolderTopic:
         return messages if start == "earliest" else self._after_backlog(messages, progress_folder)
 
     def _after_backlog(self, messages: DataFrame, progress_folder: str) -> DataFrame:
-        """Skip the files that were there at the first start. Only the newest of them are even opened."""
-        file = {"file": F.col("_metadata.file_path"), "written": F.unix_micros("_metadata.file_modification_time")}
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
-        listing = listing.withColumns(file).select(*file)
+        """Skip the files that were there at the first start. Their times say nothing, since files can be moved in."""
+        file = F.col("_metadata.file_path").alias("file")
+        listing = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True).select(file)
         files.deliver_once(listing, progress_folder, "backlog")
         backlog = files.read_files(self.spark, f"{progress_folder}/backlog", listing.schema)
-        newest = backlog.agg(F.max("written")).first()[0] or 0
-        candidates = messages.withColumns(file).where(F.col("written") >= newest)
-        return candidates.join(backlog.where(F.col("written") == newest), "file", "left_anti").drop(*file)
+        return messages.select("*", file).join(backlog, "file", "left_anti").drop("file")
 
 
 @dataclass(frozen=True)
@@ -130,9 +127,15 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str, batch_bytes: int | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port][/name]``, or else in a folder read ``batch_bytes`` at a time."""
+def open_topic(
+    spark: SparkSession, address: str, batch_bytes: int | None = None, batch_messages: int | None = None
+) -> Topic:
+    """The topic at ``kafka://host:port[,host:port][/name]``, or else in a folder.
+
+    A folder is read ``batch_bytes`` at a time, and a broker ``batch_messages`` at a time.
+    """
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address, batch_bytes)
     servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name or TOPIC)
+    limit = {"maxOffsetsPerTrigger": str(batch_messages)} if batch_messages else {}
+    return KafkaTopic(spark, servers, name or TOPIC, limit)

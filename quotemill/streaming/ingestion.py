@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.jobs.ingestion import forward_charts, publish_bars, screened_bars
 from quotemill.operators.joins import look_up
-from quotemill.operators.messages import bar_message
+from quotemill.operators.messages import bar_message, poll_headers
 from quotemill.operators.responses import accepted_bars, only_watched, parse_entries
 from quotemill.operators.series import Series, preceding, row_position
 from quotemill.schemas import BAR, BAR_KEY, BAR_VALUES, BIGINT, INT, POLL_ORDER, TIMESTAMP, record
@@ -48,11 +48,11 @@ def ingest_responses(
     return progress.each_batch(responses, ingest)
 
 
-def ingest_charts(responses: DataFrame, topic: Topic, progress: Progress) -> StreamingQuery:
-    """Forward each successful chart response to ``topic`` as it lands."""
+def ingest_charts(responses: DataFrame, topic: Topic, quarantine: KeyedTable, progress: Progress) -> StreamingQuery:
+    """Forward each successful chart response to ``topic`` as it lands, and set the others aside."""
 
     def forward(batch: DataFrame, number: int) -> None:
-        forward_charts(batch, topic, progress.delivery(batch, number))
+        forward_charts(batch, topic, progress.delivery(batch, number), quarantine)
 
     return progress.each_batch(responses, forward)
 
@@ -69,8 +69,8 @@ def publish_new_bars(responses: DataFrame, topic: Topic, progress: Progress, zon
         with cached(accepted_bars(parse_entries(spread(batch), zone)).drop("local_time")) as bars:
             known = published.read_matching(bars.select(*BAR_KEY), published.days_of(bars))
             with cached(new_versions(bars, known)) as news:
-                messages = news.select(*BAR_KEY, "version", bar_message(BAR_VERSION.names).alias("value"))
-                topic.publish(messages, progress.delivery(batch, number), order=(*BAR_KEY, "version"))
+                messages = news.select(bar_message(BAR_VERSION.names).alias("value"), poll_headers().alias("headers"))
+                topic.publish(messages, progress.delivery(batch, number))
                 published.upsert(news, order=["version"])
 
     return progress.each_batch(responses, publish)
@@ -86,9 +86,12 @@ def new_versions(bars: DataFrame, published: DataFrame) -> DataFrame:
         *BAR_KEY, values.alias("last_values"), poll.alias("last_poll"), F.col("version").alias("last_version")
     )
     unseen = look_up(bars, last, BAR_KEY, "left").where(F.col("last_poll").isNull() | (poll > F.col("last_poll")))
-    series = Series(BAR_KEY, POLL_ORDER).sized_for(bars)
-    compared = series.scan(unseen, previous=preceding(values))
-    changed = compared.where(~values.eqNullSafe(F.coalesce("previous", "last_values")))
+
+    def number_changes(rows: DataFrame, series: Series) -> DataFrame:
+        compared = series.scan(rows, previous=preceding(values))
+        changed = compared.where(~values.eqNullSafe(F.coalesce("previous", "last_values")))
+        return series.scan(changed, change=row_position())
+
+    numbered = Series(BAR_KEY, POLL_ORDER).apply(unseen, number_changes, bound=bars.select(*BAR_KEY))
     version = (F.coalesce("last_version", F.lit(0)) + F.col("change")).cast("int")
-    numbered = series.scan(changed, change=row_position())
     return numbered.select(*BAR.names, version.alias("version"), *POLL_ORDER)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,8 +13,15 @@ from quotemill import schemas
 from quotemill.functions.clock import parse_clock_time, parse_iso_time
 from quotemill.functions.json_text import is_json, is_json_object
 from quotemill.jobs.ingestion import publish_bars
-from quotemill.operators.messages import decode_bars, decode_ticks
-from quotemill.operators.responses import accepted_bars, current_bars, only_watched, parse_entries, rejects
+from quotemill.operators.messages import decode_bars, decode_ticks, unusable_messages
+from quotemill.operators.responses import (
+    SERIES_MEMBER,
+    accepted_bars,
+    current_bars,
+    only_watched,
+    parse_entries,
+    rejects,
+)
 from quotemill.sources.topics import FolderTopic
 from tests.awkward import MALFORMED, OTHER_JSON
 from tests.rows import at, column, message, poll, series_body, values
@@ -78,6 +86,9 @@ def test_iso_times_default_to_utc(spark):
         "2024-01-02T11:35:00.0000019+02:00": at("09:35:00.000001"),
         "2024-01-02T04:05-0530": at("09:35"),
         "2024-01-02": at("00:00"),
+        "20240102T093500Z": at("09:35"),
+        "20240102T1135+02": at("09:35"),
+        "2024-01-02T09:35:00,250Z": at("09:35:00.25"),
         "2024": None,
         "now": None,
         "09:35:00": None,
@@ -124,11 +135,46 @@ def test_a_mistyped_field_leaves_the_others_and_close_stands_in_for_price(spark)
     ]
 
 
-def test_bars_are_published_as_seven_fields_in_poll_order(spark, tmp_path):
+def test_bars_are_published_as_seven_fields_with_their_poll_in_the_headers(spark, tmp_path):
     polls = [poll(number, 'Å"\\', f"10:{59 - number}", {"09:30": 0.1 + number}) for number in range(20)]
     topic = FolderTopic(spark, str(tmp_path))
     publish_bars(accepted_bars(entries_of(spark, *polls)), topic, "first")
-    assert column(decode_bars(topic.read()), "close", by="message_id") == [0.1 + n for n in reversed(range(20))]
+    published = values(decode_bars(topic.read()), "fetched_at", "response_id", "close")
+    assert published == [(at(f"10:{59 - n}"), n, 0.1 + n) for n in reversed(range(20))]
     prices = dict.fromkeys(schemas.BAR_PRICES, 0.1)
-    last = json.loads(column(topic.read(), "value", by="message_id")[-1])
-    assert last == {"symbol": 'Å"\\', "timestamp": "2024-01-02 09:30:00", **prices, "volume": 100}
+    [last] = column(topic.read().where("headers.response_id = '0'"), "value")
+    assert json.loads(last) == {"symbol": 'Å"\\', "timestamp": "2024-01-02 09:30:00", **prices, "volume": 100}
+
+
+def test_a_string_that_spells_an_entry_is_no_bar(spark):
+    good = json.loads(series_body({"time": 1}))[SERIES_MEMBER]["time"]
+    entries = [good, json.dumps(good), f"{good} junk", f"\n {json.dumps(good)}", [good], json.dumps([good])]
+    body = json.dumps({SERIES_MEMBER: {f"2024-01-02 09:3{n}:00": entry for n, entry in enumerate(entries)}})
+    for text in (body, body.replace('"{', '"\\u007b')):
+        assert column(entries_of(spark, (1, "A", at("10:00"), 200, text)), "reason", "timestamp") == [None, *["field"] * 5]
+
+
+@pytest.mark.parametrize(("opening", "repeats", "closing"), [("9", 1200, ""), ("[", 1100, "]"), ('"', 21_000_000, '"')])
+def test_an_oversized_value_that_nobody_reads_costs_nothing(spark, opening, repeats, closing):
+    huge = f'"{"x" * repeats}"' if opening == '"' else opening * repeats + closing * repeats
+    assert applied(spark, is_json, [huge, f"[{huge}]", huge + "]"]) == [True, True, False]
+    tick = f'{{"remark": {huge}, "symbol": "7", "price": 2}}'.encode()
+    assert values(decode_ticks(spark.createDataFrame([message(1, tick)], schemas.MESSAGE)), "symbol", "price") == [("7", 2)]
+    *envelope, body = poll(1, "A", "10:00", {"09:30": 1})
+    bodies = [body.replace(start, f'"remark": {huge}, {start}') for start in ('"Time Series', '"1. open')]
+    assert column(accepted_bars(entries_of(spark, *((*envelope, text) for text in bodies))), "close") == [1.0, 1.0]
+
+
+def test_an_unusable_message_gets_the_first_reason_that_applies(spark):
+    cases = {
+        None: "empty",
+        b"": "empty",
+        b'{"symbol": "\xff"}': "encoding",
+        b"{} {}": "malformed",
+        b"{}": "no_symbol",
+        b'{"symbol": true, "timestamp": "2024-01-02"}': "no_symbol",
+        b'{"symbol": "true", "timestamp": 20240102, "price": "x"}': "no_timestamp",
+        b'{"symbol": "", "timestamp": "20240102", "price": "x"}': None,
+    }
+    unusable = unusable_messages(spark.createDataFrame([message(*case) for case in enumerate(cases)], schemas.MESSAGE))
+    assert dict(values(unusable, "value", "reason")) == {value: reason for value, reason in cases.items() if reason}

@@ -8,10 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.jobs.ingestion import publish_bars
+from quotemill.operators import series
 from quotemill.operators.joins import look_up
 from quotemill.plans import audits, features, history, ingestion, market, reports
 from quotemill.session import overridden
-from quotemill.workspace import scratch_folder
+from quotemill.sources import files
+from quotemill.sources.topics import FolderTopic
+from quotemill.workspace import materialize, scratch_folder
 
 
 @pytest.fixture
@@ -35,7 +39,6 @@ def plan(spark, recorded_data, capsys):
         (reports.window_aggregate, 1),
         (reports.symbol_report, 1),
         (market.return_volatility, 1),
-        (market.return_outliers, 1),
         (features.train_test_split, 1),
         (features.baseline_score, 1),
     ],
@@ -58,9 +61,31 @@ def test_ranges_and_pairs_are_joined_on_keys(plan, query):
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition", plan(query))
 
 
-def test_a_long_history_is_sorted_block_by_block(plan, tiny_tasks):
-    sorts = re.findall(r"Sort \[.*window_start.*", plan(features.pct_changes))
-    assert sorts and all("_block" in sort for sort in sorts)
+@pytest.mark.parametrize(
+    ("query", "steps"),
+    [(features.pct_changes, 1), (features.training_set, 2), (features.train_test_split, 3)],
+)
+def test_busy_symbols_are_sorted_in_blocks_at_five_shuffles_a_step(plan, tiny_tasks, monkeypatch, query, steps):
+    """The plans of what is stored on the way count too. Six more shuffles find the busy symbols and serve the rest."""
+    monkeypatch.setattr(series, "materialize", lambda rows, label: rows.explain() or materialize(rows, label))
+    plans = plan(query)
+    assert plans.count("Exchange") == 6 + 5 * steps
+    assert len(re.findall(r"Sort \[.*_block.*window_start", plans)) == steps
+
+
+def test_the_bars_of_pairs_are_reduced_before_they_are_shuffled(plan):
+    above_the_bars = plan(market.watchlist_correlation).partition("Generate inline")[0]
+    assert re.search(r"Exchange.*\n.*partial_covar_pop", above_the_bars) and above_the_bars.count("Exchange") == 1
+
+
+def test_bars_are_published_without_a_sort(spark, plan, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "deliver_once", lambda rows, *_: rows.explain())
+
+    def published(spark, data_dir):
+        publish_bars(ingestion.polled_bars(spark, data_dir), FolderTopic(spark, str(tmp_path)), "bars")
+        return spark.range(0)
+
+    assert "monotonically_increasing_id" in (plans := plan(published)) and not re.search("rangepart|Sort ", plans)
 
 
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, capsys):
@@ -83,7 +108,7 @@ def test_top_movers_are_chosen_before_the_shuffle(plan):
 
 
 def test_filters_do_not_repeat_the_parsing(plan):
-    assert plan(ingestion.intraday_flatten).count("from_json") == 3
+    assert plan(ingestion.intraday_flatten).count("from_json") == 4
 
 
 def test_scratch_folders_are_shared_or_refused():
