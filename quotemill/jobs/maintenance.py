@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import defaults
@@ -23,21 +24,26 @@ def backfill_windows(bars: DataFrame, processed: KeyedTable) -> Write:
     return processed.insert_new(bar_windows(bars))
 
 
-def touched_windows(raw: KeyedTable, bars: DataFrame, size: timedelta = defaults.WINDOW) -> DataFrame:
-    """The windows that hold one of ``bars``, computed from all the raw table's ``bars`` in them."""
+def rows_in_touched_windows(table: KeyedTable, rows: DataFrame, size: timedelta = defaults.WINDOW) -> DataFrame:
+    """All the table's bars or ticks that share a window with one of ``rows``."""
     if DAY % size:
         raise ValueError("the window size must divide a day")
     window_start = floor_time("timestamp", size)
-    touched = bars.select("symbol", window_start.alias("window_start"))
-    return bar_windows(raw.read_matching(touched, raw.days_of(bars), window_start=window_start), size, "bars")
+    touched = rows.select("symbol", window_start.alias("window_start"))
+    return table.read_matching(touched, table.days_of(rows), window_start=window_start)
+
+
+def touched_windows(raw: KeyedTable, bars: DataFrame, size: timedelta = defaults.WINDOW) -> DataFrame:
+    """The windows that hold one of ``bars``, computed from all the raw table's ``bars`` in them."""
+    return bar_windows(rows_in_touched_windows(raw, bars, size), size, "bars")
 
 
-def apply_bars(bars: DataFrame, revision: str, raw: KeyedTable, processed: KeyedTable) -> Write:
+def apply_bars(bars: DataFrame, revision: Sequence[Column | str], raw: KeyedTable, processed: KeyedTable) -> Write:
     """Upsert new or corrected bars, the greatest ``revision`` winning, then the windows they touch."""
     bars = finite_values(placeable(bars))
     if (bars.schema["volume"].dataType, raw.layout.schema["volume"].dataType) == (DOUBLE, BIGINT):
         bars = bars.withColumn("volume", whole("volume"))
-    raw.upsert_newer(bars, revision)
+    raw.upsert_newer(bars, *revision)
     return processed.upsert(touched_windows(raw, bars))
 
 

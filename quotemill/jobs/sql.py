@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.clock import as_utc
+from quotemill.jobs.storage import store_rows
+from quotemill.sources.stores import MarketStores, registered_stores
+from quotemill.workspace import temporary_folder
+
+# An INSERT into a view is handled below, so Spark need not log it as an error.
+PySparkLogger.getLogger("SQLQueryContextLogger").addFilter(lambda entry: "'INSERT' expects a table" not in entry.msg)
 
 
 def run_sql(
@@ -20,18 +30,54 @@ def run_sql(
     """Run one Spark SQL statement, binding ``parameters`` to its ``:name`` or ``?`` markers.
 
     A query returns its rows. A statement without a result returns ``None`` once its change is stored.
-    The text can name any table in the catalog, such as registered stores, and the frames in ``tables``,
-    which become views of the session.
+    The text can name any table in the catalog and the frames in ``tables``, which become views of the
+    session. It sees registered stores with all writes that have finished, and can ``INSERT INTO`` their
+    tables; such rows are stored by the table's own rules, like any others.
     """
+    registered = {name: MarketStores(spark, folder).register(name) for name, folder in registered_stores(spark).items()}
     for name, rows in (tables or {}).items():
         rows.createOrReplaceTempView(name)
     if isinstance(parameters, Mapping):
         bound = {name: _bindable(value) for name, value in parameters.items()}
     else:
-        bound = [_bindable(value) for value in parameters or ()]
-    result = spark.sql(text, args=bound)
+        bound = _in_binding_order(spark, [_bindable(value) for value in parameters or ()])
+    try:
+        result = spark.sql(text, args=bound)
+    except AnalysisException as error:
+        # The stored tables are views to Spark, whose refusal tells which one is meant and where the text names it.
+        details = error.getMessageParameters() or {}
+        if details.get("operation") != "INSERT" or "viewName" not in details:
+            raise
+        namespace, name = details["viewName"].strip("`").split("`.`")[-2:]
+        if namespace not in registered or name not in registered[namespace].history:
+            raise
+        [place] = error.getQueryContext()
+        _insert(registered[namespace], name, text[: place.startIndex()], text[place.stopIndex() + 1 :], bound)
+        return None
     return result if result.columns else None
 
 
+def _in_binding_order(spark: SparkSession, values: list) -> list:
+    """Spark 4.1 deals more than four values to the ``?`` markers out of order, so it is first asked in which."""
+    if len(values) <= 4:
+        return values
+    dealt = spark.sql(f"VALUES ({', '.join('?' * len(values))})", args=list(range(len(values)))).first()
+    return [values[dealt.index(number)] for number in range(len(values))]
+
+
+def _insert(stores: MarketStores, name: str, before: str, after: str, bound: dict | list) -> None:
+    """Let the statement fill an empty table of the same columns, and store what it put there."""
+    if not re.search(r"\bINTO\s*(TABLE\s*)?\Z", before, re.IGNORECASE):
+        raise ValueError("a stored table takes only INSERT INTO")
+    spark, schema, inbox = stores.spark, stores.history[name].layout.schema, f"inbox_{uuid.uuid4().hex}"
+    with temporary_folder(spark, "inbox") as folder:
+        spark.read.schema(schema).parquet(folder).createTempView(inbox)
+        try:
+            spark.sql(f"{before} {inbox} {after}", args=bound)
+        finally:
+            spark.catalog.dropTempView(inbox)
+        store_rows(stores, name, spark.read.schema(schema).parquet(folder))
+
+
 def _bindable(value: Any) -> Any:
     return as_utc(value) if isinstance(value, datetime) else value

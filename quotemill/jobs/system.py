@@ -10,10 +10,9 @@ from quotemill.defaults import LOOKBACK_DAYS
 from quotemill.forecast.model import PER_SYMBOL, ForestSettings
 from quotemill.forecast.serving import key_metrics
 from quotemill.jobs.maintenance import touched_windows
-from quotemill.jobs.storage import store_bars, store_windows
+from quotemill.jobs.storage import store_polled_bars, store_windows
 from quotemill.jobs.training import train_models
 from quotemill.operators.history import lookback_start
-from quotemill.schemas import POLL_ORDER
 from quotemill.sources.stores import MarketStores
 from quotemill.sources.topics import Topic
 from quotemill.streaming.ingestion import ingest_responses
@@ -36,13 +35,12 @@ def run_all(
     """Take the stream of ``responses`` as far as it has landed through all stages; return the key metrics.
 
     Every stage writes by key or by delivery, so after a stop at any point the same call finishes the
-    work and leaves the same tables. Within a batch the latest poll of a bar wins; across batches, the one
-    that landed last.
+    work and leaves the same tables. The latest poll of a bar wins, in whatever order the polls land.
     """
     stores.create()
 
     def store(bars: DataFrame) -> None:
-        store_bars(stores, bars, POLL_ORDER)
+        store_polled_bars(stores, bars)
         with cached(touched_windows(stores.primary_raw, bars)) as windows:
             store_windows(stores, windows)
 

@@ -214,7 +214,7 @@ def touched_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = scratch_table(spark, RAW, read_table(spark, data_dir, "stored_bars"))
     processed = scratch_table(spark, PROCESSED, read_table(spark, data_dir, "stored_windows"))
     incoming = read_table(spark, data_dir, "incoming_bars")
-    write = maintenance.apply_bars(incoming, "write_id", raw, processed)
+    write = maintenance.apply_bars(incoming, WRITE_ORDER, raw, processed)
     counts = maintenance.touched_windows(raw, incoming).select(*WINDOW_KEY, "bars")
     replaced = (F.col("outcome") == "replaced").alias("replaced")
     return processed.read_outcome(write).join(counts, list(WINDOW_KEY)).select(*WINDOW.names, "bars", replaced)

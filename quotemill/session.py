@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch runs more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A look-back has a few folders a day, which are listed sooner than a job to list them would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -10,38 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or a glob."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     return bool(system.globStatus(path))
 
 
 def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob, from the last name to the first."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     return (status.getPath().toString() for status in reversed(system.globStatus(path) or []))
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a path, with its file system."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.getContentSummary(path).getLength()
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it is there already."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     if not system.mkdirs(path):
         raise OSError(f"cannot create {location}")
 
@@ -54,7 +54,7 @@ def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, path = _resolve(spark, folder)
+        system, path = resolve(spark, folder)
         system.delete(path, True)
 
 
@@ -65,12 +65,12 @@ def deliver_once(rows: DataFrame, folder: str, name: str) -> None:
     whole or not at all wherever renaming a folder is atomic.
     """
     spark = rows.sparkSession
-    system, target = _resolve(spark, f"{folder}/{name}")
+    system, target = resolve(spark, f"{folder}/{name}")
     if system.exists(target):
         return
     draft = f"{folder}/_{uuid.uuid4().hex}"
     rows.write.parquet(draft)
-    if not system.rename(_resolve(spark, draft)[1], target):
+    if not system.rename(resolve(spark, draft)[1], target):
         raise OSError(f"cannot rename {draft} to {name}")
 
 

@@ -1,32 +1,38 @@
 """Tables with a primary key, on plain Parquet.
 
-A write appends its rows with a time stamp; a read keeps the latest row of each key. An upsert thus
-costs as much as the rows it brings, not as much as the days it touches. No stored file is ever
-rewritten, so a job that dies halfway loses nothing and is finished by running it again. A table
-takes one writer at a time and, as in a wide-column store, the writer's clock orders the writes.
+Each write goes to a folder with the next number, and a read keeps each key's row of greatest number. An
+upsert thus costs as much as the rows it brings, not as much as the days it touches. A journal names the
+folders that make up each day; a write counts once it is there, so it is seen whole or not at all. When a day
+has gathered four folders of like age, they are merged into one, so their number grows with the logarithm
+of the writes. No stored file is ever changed. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemill.functions.clock import as_utc, utc_day
+from quotemill.functions.columns import column
 from quotemill.operators.joins import look_up
 from quotemill.operators.versions import first_per_key, last_per_key
 from quotemill.schemas import BIGINT, record
 from quotemill.sources import files
+from quotemill.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
-WRITTEN_AT, REVISION, PARTITION = "written_at", "revision", "utc_day"
+WRITE, REVISION, PARTITION = "write_number", "revision", "utc_day"
+
+_MERGED_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -47,18 +53,30 @@ class Layout:
 
     @property
     def file_schema(self) -> T.StructType:
-        added = {WRITTEN_AT: BIGINT, REVISION: BIGINT, **dict.fromkeys(self.partitions, T.DateType())}
+        added = {REVISION: T.ArrayType(BIGINT), WRITE: BIGINT, **dict.fromkeys(self.partitions, T.DateType())}
         return record(self.schema, **added)
 
 
 @dataclass(frozen=True)
 class Write:
-    """One finished write: its time stamp and how many rows it stored."""
+    """One finished write: its number and how many rows it stored."""
 
-    written_at: int
+    number: int
     rows: int
 
 
+class Part(NamedTuple):
+    """A day's folder: its write, how often its rows have been merged, and whether they may replace earlier ones."""
+
+    number: int
+    age: int
+    replaces: bool
+
+
+# The parts of each day, oldest first. A table without a time column has the one day "".
+Parts = dict[str, list[Part]]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key."""
@@ -76,114 +94,155 @@ class KeyedTable:
         files.make_folder(self.spark, self.location)
         return self
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """The current rows. ``since`` leaves out older ones without opening their days' files.
+    def parts(self) -> Parts:
+        """The folders that count. Any other may be removed once no running query reads it."""
+        return {day: [Part(*part) for part in parts] for day, parts in self._journal.last({}).items()}
 
-        A day that was written only once, as all are after a compaction, is scanned without a shuffle.
-        Filters on key columns are pushed down to the files as usual.
+    def read(self, since: datetime | None = None, days: Sequence[str] | None = None) -> DataFrame:
+        """The current rows. ``since`` and ``days`` leave out others without opening their files.
+
+        A day none of whose rows can have been replaced is scanned without a shuffle. Filters on key columns
+        are pushed down to the files as usual.
         """
-        versions = self._since(since)
-        if self.layout.time is None:
-            return self._current(versions)
-        stamps = versions.groupBy(PARTITION).agg((F.min(WRITTEN_AT) < F.max(WRITTEN_AT)).alias("revised"))
-        revised = F.col(PARTITION).cast("string").isin(_day_names(stamps.where("revised")))
-        return self._current(versions.where(revised)).unionByName(versions.where(~revised).select(*self.columns))
+        if not files.exists(self.spark, self.location):
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        parts = self._parts(days, since)
+        revised = {day: own for day, own in parts.items() if any(part.replaces for part in own[1:])}
+        settled = self._versions({day: own for day, own in parts.items() if day not in revised})
+        return self._since(self._current(self._versions(revised)).union(settled.select(*self.columns)), since)
 
     def read_matching(self, wanted: DataFrame, days: Sequence[str] | None, **derived: Column) -> DataFrame:
         """The current rows that equal a row of ``wanted`` in all its columns, looking only at ``days``.
 
         These columns are key columns, or ``derived`` from key columns.
         """
-        versions = self._versions(days).withColumns(derived)
+        versions = self._versions(self._parts(days)).withColumns(derived)
         return self._current(look_up(versions, wanted.distinct(), wanted.columns, "semi"))
 
     def read_written(self, write: Write) -> DataFrame:
-        """The rows that ``write`` stored. The files of other writes are skipped by their statistics."""
-        return self._versions().where(F.col(WRITTEN_AT) == write.written_at).select(*self.columns)
+        """The rows that ``write``, the table's latest, stored."""
+        return self._versions(self.parts()).where(F.col(WRITE) == write.number).select(*self.columns)
 
     def read_outcome(self, write: Write) -> DataFrame:
-        """The table as ``write`` left it, with each row's ``outcome``: kept, inserted or replaced."""
+        """The table with each row's ``outcome`` of ``write``, the latest: kept, inserted or replaced."""
         outcome = (
-            F.when(F.max(WRITTEN_AT) < write.written_at, "kept")
-            .when(F.min(WRITTEN_AT) == write.written_at, "inserted")
+            F.when(F.max(WRITE) < write.number, "kept")
+            .when(F.min(WRITE) == write.number, "inserted")
             .otherwise("replaced")
         )
-        return self._current(self._versions().where(F.col(WRITTEN_AT) <= write.written_at), outcome=outcome)
+        return self._current(self._versions(self.parts()), outcome=outcome)
 
     def upsert(self, rows: DataFrame, order: Sequence[str] = ()) -> Write:
         """Insert or replace whole rows. If ``rows`` repeat a key, give their ``order``: the last wins."""
-        return self._append(last_per_key(rows, self.layout.key, order) if order else rows)
+        return self._add(last_per_key(rows, self.layout.key, order) if order else rows, self._tidied())
 
     def insert_new(self, rows: DataFrame, order: Sequence[str] = ()) -> Write:
         """Insert the rows whose key is absent. If ``rows`` repeat a key, give their ``order``: the first wins."""
-        key = list(self.layout.key)
-        stored = self._versions(self.days_of(rows))
-        return self._append((first_per_key(rows, key, order) if order else rows).join(stored, key, "left_anti"))
+        key, earlier = list(self.layout.key), self._tidied()
+        stored = self._versions(self._parts(self.days_of(rows)) if earlier else {})
+        absent = (first_per_key(rows, key, order) if order else rows).join(stored, key, "left_anti")
+        return self._add(absent, earlier, replaces=False)
 
-    def upsert_newer(self, rows: DataFrame, revision: str) -> Write:
+    def upsert_newer(self, rows: DataFrame, *revision: Column | str) -> Write:
         """Upsert rows unless their key was stored with the same or a greater ``revision``.
 
-        The table ends the same in whatever order, and however often, the rows are delivered.
+        A revision is one or more integers, compared in turn; nulls are left out. The table ends the same in
+        whatever order, and however often, the rows are delivered. A stored revision of another length comes
+        from another kind of source, does not compare, and is replaced.
         """
-        key = list(self.layout.key)
-        stored = self._current(self._versions(self.days_of(rows)), known=F.max_by(REVISION, WRITTEN_AT))
-        newer = (
-            last_per_key(rows, key, [revision])
-            .join(stored.select(*key, "known"), key, "left")
-            .where(F.col("known").isNull() | (F.col(revision) > F.col("known")))
-        )
-        return self._append(newer, F.col(revision))
+        key, earlier, new, known = list(self.layout.key), self._tidied(), F.col("offered"), F.col(REVISION)
+        offered = rows.withColumn("offered", F.array_compact(F.array(*(column(n).cast(BIGINT) for n in revision))))
+        stored = self._revisions(self._parts(self.days_of(rows)) if earlier else {})
+        compared = last_per_key(offered, key, ["offered"]).join(stored.select(*key, REVISION), key, "left")
+        newer = compared.where(known.isNull() | (F.size(new) != F.size(known)) | (new > known))
+        return self._add(newer, earlier, revision=new)
+
+    def replace(self, rows: DataFrame) -> Write:
+        """Make ``rows`` the table's only ones."""
+        return self._add(rows, {})
+
+    def compact(self, since: datetime | None = None) -> Write:
+        """Rewrite the current rows, or those ``since`` a time, as a single write. Readers may carry on meanwhile."""
+        return self._add(self._since(self._revisions(self._parts(since=since)), since), {}, revision=F.col(REVISION))
 
     def compact_into(self, location: str, since: datetime | None = None) -> KeyedTable:
-        """Copy the current rows, or those ``since`` a time, into a new table without the versions they replaced."""
+        """Like ``compact``, into a new table, which holds no files but those that count."""
         if files.exists(self.spark, location):
             raise FileExistsError(f"{location} exists already")
-        current = self._current(self._since(since), known=F.max_by(REVISION, WRITTEN_AT))
         compacted = KeyedTable(self.spark, location, self.layout)
-        compacted._append(current, F.col("known"))
+        compacted._add(self._since(self._revisions(self._parts(since=since)), since), {}, revision=F.col(REVISION))
         return compacted
 
     def days_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that ``rows`` belong in: one short text per calendar day, however many rows."""
         if self.layout.time is None:
             return None
-        return _day_names(rows.select(utc_day(self.layout.time).alias(PARTITION)).dropna().distinct())
-
-    def _since(self, since: datetime | None) -> DataFrame:
-        if since is None:
-            return self._versions()
-        since = as_utc(since)
-        return self._versions().where((F.col(PARTITION) >= since.date()) & (F.col(self.layout.time) >= since))
-
-    def _versions(self, days: Sequence[str] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self.layout.file_schema)
-        if days is None:
-            return reader.parquet(self.location)
-        if folders := list(files.matches(self.spark, f"{self.location}/{PARTITION}={{{','.join(days)}}}")):
-            return reader.option("basePath", self.location).parquet(*folders)
+        return [day for (day,) in rows.select(utc_day(self.layout.time).cast("string")).distinct().collect() if day]
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.location}/_journal")
+
+    def _parts(self, days: Sequence[str] | None = None, since: datetime | None = None) -> Parts:
+        first = as_utc(since).date().isoformat() if since else ""
+        # Years beyond 9999 begin with a plus sign, which sorts before the digits.
+        recent = {day: own for day, own in self.parts().items() if day >= first or day.startswith("+")}
+        return recent if days is None else {day: recent[day] for day in days if day in recent}
+
+    def _since(self, rows: DataFrame, since: datetime | None) -> DataFrame:
+        return rows if since is None else rows.where(F.col(self.layout.time) >= as_utc(since))
+
+    def _folder(self, number: int, day: str = "") -> str:
+        return f"{self.location}/{WRITE}={number}" + (day and f"/{PARTITION}={day}")
+
+    def _versions(self, parts: Parts) -> DataFrame:
+        if folders := [self._folder(part.number, day) for day, own in parts.items() for part in own]:
+            return self.spark.read.schema(self.layout.file_schema).option("basePath", self.location).parquet(*folders)
         return files.no_rows(self.spark, self.layout.file_schema)
 
     def _current(self, versions: DataFrame, **extra: Column) -> DataFrame:
-        latest = {name: F.max_by(name, WRITTEN_AT) for name in self.layout.values}
+        latest = {name: F.max_by(name, WRITE) for name in self.layout.values}
         rows = versions.groupBy(*self.layout.key).agg(*(v.alias(name) for name, v in (latest | extra).items()))
         return rows.select(*self.columns, *extra)
 
-    def _append(self, rows: DataFrame, revision: Column | None = None) -> Write:
-        layout, written_at, stored = self.layout, time.time_ns(), Observation()
-        stamped = rows.select(
+    def _revisions(self, parts: Parts) -> DataFrame:
+        return self._current(self._versions(parts), **{REVISION: F.max_by(REVISION, WRITE)})
+
+    def _tidied(self) -> Parts:
+        """Merge the newest parts of each day for as long as enough of them are of one age."""
+        parts = self.parts()
+        while due := {
+            day: own[-_MERGED_AT_ONCE:]
+            for day, own in parts.items()
+            if [part.age for part in own[-_MERGED_AT_ONCE:]] == [own[-1].age] * _MERGED_AT_ONCE
+        }:
+            write, _ = self._write(self._revisions(due), F.col(REVISION))
+            for day, merged in due.items():
+                replaces = any(part.replaces for part in merged)
+                parts[day][-_MERGED_AT_ONCE:] = [Part(write.number, merged[0].age + 1, replaces)]
+            self._journal.append(parts)
+        return parts
+
+    def _add(self, rows: DataFrame, earlier: Parts, replaces: bool = True, revision: Column | None = None) -> Write:
+        write, days = self._write(rows, revision)
+        self._journal.append(earlier | {day: [*earlier.get(day, []), Part(write.number, 0, replaces)] for day in days})
+        log.info("stored %d rows in %s", write.rows, self.location)
+        return write
+
+    def _write(self, rows: DataFrame, revision: Column | None) -> tuple[Write, list[str]]:
+        """Write to a new folder, passing over any that a failed write left. Returns the days written too."""
+        layout, stored = self.layout, Observation()
+        number = max([len(self._journal), *(own[-1].number for own in self.parts().values())]) + 1
+        while files.exists(self.spark, self._folder(number)):
+            number += 1
+        typed = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in layout.schema),
-            F.lit(written_at).alias(WRITTEN_AT),
-            F.lit(revision).cast(BIGINT).alias(REVISION),
+            F.lit(revision).cast(T.ArrayType(BIGINT)).alias(REVISION),
             *(utc_day(layout.time).alias(name) for name in layout.partitions),
         )
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        arranged = stamped.hint("rebalance", *layout.partitions).sortWithinPartitions(*layout.partitions, *layout.key)
-        counted = arranged.observe(stored, F.count("*").alias("rows"))
-        counted.write.mode("append").partitionBy(*layout.partitions).parquet(self.location)
-        write = Write(written_at, stored.get["rows"])
-        log.info("stored %d rows in %s", write.rows, self.location)
-        return write
-
-
-def _day_names(days: DataFrame) -> list[str]:
-    return [name for (name,) in days.select(F.col(PARTITION).cast("string")).collect()]
+        arranged = typed.hint("rebalance", *layout.partitions).sortWithinPartitions(*layout.partitions, *layout.key)
+        days = F.collect_set(F.col(PARTITION) if layout.time else F.lit("")).cast("array<string>")
+        counted = arranged.observe(stored, F.count("*").alias("rows"), F.to_json(days).alias("days"))
+        counted.write.partitionBy(*layout.partitions).parquet(self._folder(number))
+        return Write(number, stored.get["rows"]), json.loads(stored.get["days"])

@@ -6,16 +6,18 @@ rules of an SQL database: short symbols and prices with four decimals.
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import BinaryType
 
 from quotemill import schemas
 from quotemill.defaults import NAMESPACE
 from quotemill.schemas import BAR_KEY, BIGINT, INT, STRING, TIMESTAMP, WINDOW_KEY, record
 from quotemill.sources.files import qualified
-from quotemill.sources.keyed import PARTITION, WRITTEN_AT, KeyedTable, Layout
+from quotemill.sources.keyed import PARTITION, WRITE, KeyedTable, Layout
 
 RAW = Layout(schemas.BAR, BAR_KEY, "timestamp")
 PROCESSED = Layout(schemas.WINDOW, WINDOW_KEY, "window_start")
@@ -40,6 +42,15 @@ QUARANTINE = Layout(
     time="fetched_at",
 )
 
+# Topic messages that can join no window, with their bytes.
+UNUSABLE_MESSAGES = Layout(
+    record(message_id=BIGINT, published_at=TIMESTAMP, reason=STRING, value=BinaryType()),
+    key=("published_at", "message_id"),
+    time="published_at",
+)
+
+REGISTERED_SETTING = "spark.quotemill.registeredStores"
+
 
 class MarketStores:
     """The tables below one folder."""
@@ -53,6 +64,8 @@ class MarketStores:
         self.refused_bars = self._table("refused_bars", REFUSED)
         self.refused_windows = self._table("refused_windows", REFUSED)
         self.quarantine = self._table("quarantine", QUARANTINE)
+        self.chart_quarantine = self._table("chart_quarantine", QUARANTINE)
+        self.unusable_messages = self._table("unusable_messages", UNUSABLE_MESSAGES)
 
     def _table(self, name: str, layout: Layout) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.location}/{name}", layout)
@@ -85,7 +98,7 @@ class MarketStores:
         return MarketStores(self.spark, location)
 
     def register(self, namespace: str = NAMESPACE) -> MarketStores:
-        """Make the history reachable from SQL, or show SQL the days written since the last call.
+        """Make the history, as it is now, reachable from SQL. ``run_sql`` repeats this before each statement.
 
         ``<namespace>.primary_raw`` and its three siblings hold the current rows. Each is a view of
         the table ``<name>_versions``; a filter on their ``utc_day`` column prunes files.
@@ -95,21 +108,36 @@ class MarketStores:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder", {"folder": self.location})
         for name, table in self.history.items():
             self._register(f"{namespace}.{name}", table)
+        registered = registered_stores(self.spark) | {namespace.lower(): self.location}
+        self.spark.conf.set(REGISTERED_SETTING, json.dumps(registered))
         return self
 
     def _register(self, name: str, table: KeyedTable) -> None:
-        layout = table.layout
-        self.spark.sql(
+        """The view's comment tells which writes it shows, so an unchanged table costs one look at the catalog."""
+        spark, layout = self.spark, table.layout
+        folders = sorted((part.number, day) for day, parts in table.parts().items() for part in parts)
+        shown = f"{table.location} up to write {max(folders, default=[0])[0]}"
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == shown:
+            return
+        spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name}_versions ({layout.file_schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION :folder COMMENT :folder",
+            f"USING parquet PARTITIONED BY ({WRITE}, {PARTITION}) LOCATION :folder COMMENT :folder",
             {"folder": table.location},
         )
-        if self.spark.catalog.getTable(f"{name}_versions").description != table.location:
+        if spark.catalog.getTable(f"{name}_versions").description != table.location:
             raise ValueError(f"{name} belongs to other stores; drop it or choose another namespace")
-        self.spark.catalog.recoverPartitions(f"{name}_versions")
-        key = ", ".join(layout.key)
-        latest = ", ".join(f"max_by({value}, {WRITTEN_AT}) AS {value}" for value in layout.values)
-        self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {name} AS "
-            f"SELECT {key}, {latest}, {PARTITION} FROM {name}_versions GROUP BY {key}, {PARTITION}"
+        if folders:
+            added = " ".join(f"PARTITION ({WRITE} = {number}, {PARTITION} = '{day}')" for number, day in folders)
+            spark.sql(f"ALTER TABLE {name}_versions ADD IF NOT EXISTS {added}")
+        key, live = ", ".join(layout.key), ", ".join(f"'{number} {day}'" for number, day in folders) or "NULL"
+        latest = ", ".join(f"max_by({value}, {WRITE}) AS {value}" for value in layout.values)
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {name} COMMENT :shown AS SELECT {key}, {latest}, {PARTITION} FROM {name}_versions "
+            f"WHERE concat_ws(' ', {WRITE}, {PARTITION}) IN ({live}) GROUP BY {key}, {PARTITION}",
+            {"shown": shown},
         )
+
+
+def registered_stores(spark: SparkSession) -> dict[str, str]:
+    """The folder of the stores that this session has registered under each namespace."""
+    return json.loads(spark.conf.get(REGISTERED_SETTING, "{}"))

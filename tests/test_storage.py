@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from datetime import timedelta
 from decimal import Decimal
 
@@ -14,12 +15,15 @@ from pyspark.errors import AnalysisException
 
 from quotemill import schemas
 from quotemill.jobs import maintenance
+from quotemill.jobs.ingestion import load_responses
 from quotemill.jobs.sql import run_sql
 from quotemill.jobs.storage import Stored, set_up, store_bars, store_windows
 from quotemill.operators.conform import conform
+from quotemill.sources.journal import Journal
 from quotemill.sources.keyed import KeyedTable
 from quotemill.sources.stores import RAW, MarketStores
-from tests.rows import at, bar, column, values, window, windows_of
+from tests.comparison import counted_jobs
+from tests.rows import at, bar, column, poll, values, window, windows_of
 
 
 @pytest.fixture
@@ -62,9 +66,50 @@ def test_the_greatest_revision_wins_in_any_order_of_delivery_and_after_compactio
         stores.primary_raw.compact_into(compacted.location)
 
 
+def test_the_last_write_wins_although_the_clock_went_back(spark, stores, monkeypatch):
+    stores.primary_raw.upsert(bar_writes(spark, bar("A", "09:30", 1.0)))
+    monkeypatch.setattr(time, "time_ns", lambda: 0)
+    stores.primary_raw.upsert(bar_writes(spark, bar("A", "09:30", 2.0)))
+    assert closes(stores.primary_raw) == [2.0]
+
+
+def test_a_stale_poll_that_is_loaded_later_changes_nothing(spark, stores):
+    for answer in (poll(1, "A", "12:00", {"09:30": 7}), poll(2, "A", "10:00", {"09:30": 3, "09:35": 4})):
+        load_responses(spark.createDataFrame([answer], schemas.RESPONSE), stores.primary_raw, stores.quarantine)
+    assert closes(stores.primary_raw) == [7.0, 4.0]
+
+
+def test_a_write_that_fails_before_it_is_recorded_is_never_seen(spark, stores, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Journal, "append", None)
+        stores.primary_raw.upsert(bar_writes(spark, bar("A", "09:30", 1.0)))
+    stores.primary_raw.upsert(bar_writes(spark, bar("A", "09:35", 2.0)))
+    assert closes(stores.primary_raw) == [2.0]
+
+
+def test_a_much_written_table_is_read_from_few_files_and_opening_it_starts_no_job(spark, stores):
+    table, opened, jobs = stores.primary_raw, [], []
+    for number in range(18):
+        table.upsert_newer(bar_writes(spark, bar("A", f"09:{number % 5}0", float(number)), first_id=number), "write_id")
+        with counted_jobs(spark, jobs):
+            opened.append(len(table.read().inputFiles()))
+    assert (opened[4], max(opened), opened[-1], set(jobs)) == (2, 7, 3, {0})
+    table.compact()
+    assert table.upsert_newer(bar_writes(spark, bar("A", "09:30", 0.0), first_id=12), "write_id").rows == 0
+    assert closes(table) == [15, 16, 17, 13, 14] and len(table.read().inputFiles()) == 1
+
+
+def test_inserted_and_replaced_tables_are_read_without_a_shuffle(spark, stores, capsys):
+    for write, expected in [(stores.primary_raw.insert_new, [1.0, 2.0]), (stores.primary_raw.replace, [2.0])]:
+        for row in (bar("A", "09:30", 1.0), bar("A", "09:35", 2.0)):
+            write(bar_writes(spark, row))
+        stores.primary_raw.read().explain()
+        assert closes(stores.primary_raw) == expected and "Exchange" not in capsys.readouterr().out
+
+
 def test_a_missing_table_is_an_error_and_a_new_one_is_empty(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "absent"), RAW)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         table.read()
     assert table.create().read().isEmpty()
 
@@ -73,7 +118,7 @@ def test_days_that_are_not_needed_are_not_opened(spark, stores, tmp_path):
     table = stores.primary_raw
     table.upsert(bar_writes(spark, bar("A", "2024-01-01 09:30", 1.0), bar("A", "09:30", 2.0)))
     # Made-up damage: any read of the first day would fail.
-    (tmp_path / "stores/primary_raw/utc_day=2024-01-01/damaged.parquet").write_text("not a Parquet file")
+    (tmp_path / "stores/primary_raw/write_number=1/utc_day=2024-01-01/damaged.parquet").write_text("not Parquet")
     table.insert_new(bar_writes(spark, bar("A", "09:30", 3.0), bar("A", "09:35", 4.0)))
     assert column(table.read(since=at("00:00")), "close") == [2.0, 4.0]
 
@@ -142,7 +187,7 @@ def test_corrected_bars_change_only_the_windows_they_touch(spark, stores):
     processed.upsert(windows_of(spark, [window("A", at("09:30"), 2.0), window("A", at("09:35"), 99.0)]))
     corrections = bar_writes(spark, bar("A", "09:32", 7.0), bar("A", None, 1.0))
     for _ in range(2):
-        maintenance.apply_bars(corrections, "write_id", raw, processed)
+        maintenance.apply_bars(corrections, ["write_id"], raw, processed)
         assert closes(raw) == [1.0, 7.0, 5.0]
         assert column(processed.read(), "avg_price", by="window_start") == [4.0, 99.0]
 
@@ -157,7 +202,6 @@ def test_a_repair_writes_only_what_differs(spark, stores):
 def test_sql_sees_current_rows_by_name_and_binds_its_parameters(spark, tmp_path):
     stores = set_up(spark, "sql_test", str(tmp_path / "it's"), primary_raw=bar_writes(spark, bar("A", "09:30", 1.0)))
     store_bars(stores, bar_writes(spark, bar("A", "09:30", 2.0), bar("A", "2024-01-03 09:30", 3.0)))
-    set_up(spark, "sql_test", stores.location)
 
     text = "SELECT close FROM sql_test.primary_raw WHERE symbol = ? AND timestamp >= ?"
     assert column(run_sql(spark, text, ["A", at("09:30").replace(tzinfo=None)]), "close") == [2.0, 3.0]
@@ -168,3 +212,17 @@ def test_sql_sees_current_rows_by_name_and_binds_its_parameters(spark, tmp_path)
         stores.register("x; DROP TABLE y")
     with pytest.raises(ValueError, match="other stores"):
         set_up(spark, "sql_test", str(tmp_path / "elsewhere"))
+
+
+def test_an_insert_stores_its_rows_by_the_rules_of_its_table(spark, tmp_path):
+    stores = set_up(spark, "insert_test", str(tmp_path), primary_raw=bar_writes(spark, bar("A", "09:30", 1.0)))
+    for name in ("primary_raw", "relational_raw"):
+        text = f"/* 😀 */ INSERT INTO insert_test.{name} (symbol, timestamp, close) SELECT ?, ?, ? UNION SELECT ?, ?, 9"
+        for close, other in [(2, "x' OR '1'='1"), (3, None)]:
+            assert run_sql(spark, text, ["A", at("09:30"), close, other, at("09:35")]) is None
+    assert (closes(stores.primary_raw), closes(stores.relational_raw)) == ([3.0, 9.0], [2])
+    assert set(column(stores.refused_bars.read(), "reason")) == {"null_key", "symbol_too_long"}
+    with pytest.raises(ValueError, match="only INSERT INTO"):
+        run_sql(spark, "INSERT OVERWRITE insert_test.primary_raw TABLE insert_test.relational_raw")
+    with pytest.raises(AnalysisException):
+        run_sql(spark, "INSERT INTO insert_test.absent VALUES (1)")
