@@ -69,15 +69,15 @@ def _figures(over: Callable[[Column], Column] = lambda aggregate: aggregate) ->
 
 
 def report_from_totals(parts: DataFrame) -> DataFrame:
-    """One report per symbol from the ``totals`` of separate parts of its history."""
-    return parts.groupBy("symbol").agg(*_figures()).select(*REPORT.names)
+    """One report per symbol from the ``totals`` of separate parts of its history, with its number of ``windows``."""
+    return parts.groupBy("symbol").agg(*_figures())
 
 
 def symbol_report(
     windows: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """The report of every symbol that has a window in the look-back."""
-    return report_from_totals(totals(lookback(windows, as_of, days, symbols), "symbol"))
+    return report_from_totals(totals(lookback(windows, as_of, days, symbols), "symbol")).select(*REPORT.names)
 
 
 def tick_report(ticks: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -5,7 +5,9 @@ A feed that is replayed in several deliveries makes its job stop after each and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill import defaults
 from quotemill.operators.history import side_by_side
 from quotemill.operators.messages import published_bars
+from quotemill.operators.reports import FIGURES
 from quotemill.operators.store_audits import compare_stores
 from quotemill.operators.windows import placeable
 from quotemill.plans.common import (
@@ -23,6 +26,7 @@ from quotemill.plans.common import (
     FINITE_WINDOWS_SQL,
     KEYED_TICKS_SQL,
     accepted_sql,
+    decimal_sql,
     on_history_sql,
     scratch_progress,
     scratch_stores,
@@ -30,8 +34,9 @@ from quotemill.plans.common import (
     scratch_topic,
     windows_sql,
 )
+from quotemill.plans.external import loaded_database
 from quotemill.plans.forecasts import LATEST_FEATURES_SQL, MODELLED_SYMBOLS_SQL, trained_models
-from quotemill.plans.ingestion import MESSAGE_FIELDS_SQL, POLLED_BARS_SQL, TICK_DECODE_SQL
+from quotemill.plans.ingestion import MESSAGE_FIELDS_SQL, MESSAGE_OBJECTS_SQL, POLLED_BARS_SQL, TICK_DECODE_SQL
 from quotemill.plans.reports import report_sql
 from quotemill.plans.storage import MERGED_WINDOWS_SQL
 from quotemill.schemas import BAR_KEY, BIGINT, UNROUNDED_BAR, WINDOW, WINDOW_KEY, WINDOW_PRICES, record
@@ -39,7 +44,7 @@ from quotemill.sources.datasets import read_table, stream_table, table_location
 from quotemill.sources.external import ConnectorTable
 from quotemill.sources.files import deliver_once, spread
 from quotemill.sources.keyed import Layout
-from quotemill.sources.stores import PROCESSED
+from quotemill.sources.stores import PROCESSED, REFUSED
 from quotemill.sources.topics import FolderTopic
 from quotemill.streaming import dashboard, windows
 from quotemill.streaming.ingestion import BAR_VERSION, publish_new_bars
@@ -53,6 +58,9 @@ SUBSCRIBED_AT = datetime(2024, 2, 1, tzinfo=UTC)
 STALLED_AT = datetime(2024, 2, 2, 12, 2, tzinfo=UTC)
 PAUSED_AT = datetime(2024, 2, 3, tzinfo=UTC)
 
+# What a live report's clock reads: in the midst of the feed, a week after its end, and when it has nearly aged out.
+CLOCK_READINGS = (STALLED_AT, datetime(2024, 2, 12, 12, tzinfo=UTC), datetime(2024, 3, 3, 12, tzinfo=UTC))
+
 
 class StoreOutage(RuntimeError):
     """What a store raises while a recovery drill has taken it down."""
@@ -136,12 +144,63 @@ SELECT *, {accepted_sql(WINDOW_PRICES)} AS in_relational FROM ({windows_sql(KEYE
 """
 
 
+def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the real-time job has set aside, with their bytes in hexadecimal."""
+    stores = scratch_stores(spark)
+    quarantine = stores.unusable_messages
+    replay(
+        _message_deliveries(spark, data_dir),
+        lambda topic, progress: windows.topic_to_stores_and_quarantine(topic, stores, quarantine, progress),
+    )
+    return quarantine.read().select("message_id", "published_at", "reason", F.hex("value").alias("value_hex"))
+
+
+STREAM_MESSAGE_QUARANTINE_SQL = f"""
+SELECT message_id, published_at,
+       CASE WHEN coalesce(octet_length(value), 0) = 0 THEN 'empty' WHEN text IS NULL THEN 'encoding'
+            WHEN object IS NULL THEN 'malformed' WHEN symbol IS NULL THEN 'no_symbol'
+            WHEN timestamp IS NULL THEN 'no_timestamp' END AS reason,
+       hex(value) AS value_hex
+FROM ({MESSAGE_OBJECTS_SQL}) JOIN ({TICK_DECODE_SQL}) USING (message_id) WHERE reason IS NOT NULL
+"""
+
+
+def stream_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "windows", stalled_at: datetime = STALLED_AT
+) -> DataFrame:
+    """A database table of the relational windows, after the real-time job has streamed the topic into it."""
+    database, refused = loaded_database(spark, data_dir, url, table), scratch_table(spark, REFUSED)
+    replay(
+        cut_at(spread(read_table(spark, data_dir, "topic_messages")), "published_at", stalled_at),
+        lambda topic, progress: windows.topic_to_database(topic, database, refused, progress),
+    )
+    return database.read()
+
+
+def _accepted_windows_sql(delivery: int, messages: str) -> str:
+    ticks = f"(SELECT * FROM {KEYED_TOPIC_TICKS_SQL} JOIN topic_messages USING (message_id) WHERE {messages})"
+    return f"""
+SELECT * REPLACE ({decimal_sql("max_price")} AS max_price, {decimal_sql("min_price")} AS min_price), {delivery}
+FROM ({windows_sql(ticks)}) WHERE {accepted_sql(WINDOW_PRICES)}
+"""
+
+
+# A mean can round either way at a half, so this leaves the average unrounded.
+MERGED_DATABASE_WINDOWS_SQL = f"""
+SELECT * EXCLUDE (delivery) FROM (
+  SELECT *, 0 AS delivery FROM relational_windows
+  UNION ALL {_accepted_windows_sql(1, "published_at < TIMESTAMPTZ '2024-02-02 12:02:00+00'")}
+  UNION ALL {_accepted_windows_sql(2, "true")}
+) QUALIFY row_number() OVER (PARTITION BY symbol, window_start ORDER BY delivery DESC) = 1
+"""
+
+
 def stream_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows of the tick feed, when every batch emits all of them again."""
     table = scratch_table(spark, PROCESSED)
     replay(
         _tick_deliveries(spark, data_dir),
-        lambda ticks, progress: windows.stream_windows(ticks, [table.upsert], progress, mode="complete"),
+        lambda ticks, progress: windows.stream_windows(ticks, [table.replace], progress, mode="complete"),
     )
     return table.read()
 
@@ -334,13 +393,49 @@ def stream_live_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_
         _tick_deliveries(spark, data_dir),
         lambda ticks, progress: dashboard.keep_reports_current(ticks, processed, reports, progress, as_of),
     )
-    return reports.read().drop("as_of")
+    return reports.read().drop("as_of", "windows")
 
 
-STREAM_LIVE_REPORT_SQL = report_sql(f"""
+EXTENDED_HISTORY_SQL = f"""
 WITH streamed AS ({windows_sql(KEYED_TICKS_SQL)})
 SELECT * FROM streamed UNION ALL SELECT * FROM {FINITE_WINDOWS_SQL} ANTI JOIN streamed USING (symbol, window_start)
-""")
+"""
+
+STREAM_LIVE_REPORT_SQL = report_sql(EXTENDED_HISTORY_SQL)
+
+
+def stream_moving_report(spark: SparkSession, data_dir: str, readings: Sequence[datetime] = CLOCK_READINGS) -> DataFrame:
+    """The live report table at each of the clock's readings. All ticks have arrived by the second."""
+    processed = scratch_table(spark, PROCESSED, read_table(spark, data_dir, "stored_windows"))
+    reports, seen = scratch_table(spark, dashboard.REPORTS), []
+    ticks = read_table(spark, data_dir, "ticks")
+
+    def clock() -> datetime:
+        return readings[len(seen)]
+
+    def run_and_look(feed: DataFrame, progress: Progress) -> list[StreamingQuery]:
+        dashboard.keep_reports_current(feed, processed, reports, progress, clock).awaitTermination()
+        seen.append(reports.read().select("as_of", "symbol", "windows", *FIGURES))
+        return []
+
+    replay([*cut_at(ticks, "received_at", readings[0]), *(ticks.limit(0) for _ in readings[2:])], run_and_look)
+    return reduce(DataFrame.unionByName, seen)
+
+
+STREAM_MOVING_REPORT_SQL = f"""
+SELECT as_of, symbol, count(*) AS windows, arg_max_null(avg_price, window_start) AS last_price,
+       avg(avg_price) AS "30_day_avg", max(max_price) AS "30_day_high", min(min_price) AS "30_day_low",
+       CAST(coalesce(sum(total_volume), 0) AS BIGINT) AS "30_day_volume"
+FROM (
+  WITH early AS (SELECT * FROM ticks WHERE received_at < TIMESTAMPTZ '2024-02-02 12:02:00+00')
+  SELECT TIMESTAMPTZ '2024-02-02 12:02:00+00' AS as_of, *
+  FROM (WITH ticks AS (SELECT * FROM early) SELECT * FROM ({EXTENDED_HISTORY_SQL}))
+  UNION ALL
+  SELECT unnest(CAST(['2024-02-12 12:00:00+00', '2024-03-03 12:00:00+00'] AS TIMESTAMPTZ[])), *
+  FROM ({EXTENDED_HISTORY_SQL})
+)
+WHERE window_start >= as_of - INTERVAL 720 HOUR GROUP BY 1, 2
+"""
 
 
 def stream_predictions(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -24,9 +24,10 @@ from quotemill.operators.history import lookback, lookback_start
 from quotemill.operators.reports import REPORT, daily_totals, report_from_totals
 from quotemill.operators.windows import placeable
 from quotemill.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, WINDOW_KEY, WINDOW_MEASURES, record
-from quotemill.sources.files import exists, make_folder, no_rows
+from quotemill.sources.files import no_rows
+from quotemill.sources.journal import Journal
 from quotemill.sources.keyed import KeyedTable, Layout
-from quotemill.streaming.progress import Progress
+from quotemill.streaming.progress import Progress, with_heartbeat
 from quotemill.streaming.windows import stream_windows
 
 FEED = record(message_id=BIGINT, published_at=TIMESTAMP, payload=STRING)
@@ -35,9 +36,15 @@ QUOTES = Layout(
     record(symbol=STRING, tick_id=BIGINT, timestamp=TIMESTAMP, price=DOUBLE, received_at=TIMESTAMP), key=("symbol",)
 )
 
-# Each report date has its own rows, so restarting a job with a later date leaves no stale symbol behind.
-REPORTS = Layout(record(REPORT, as_of=TIMESTAMP), key=("symbol", "as_of"), time="as_of")
-PREDICTIONS = Layout(record(PREDICTION, as_of=TIMESTAMP), key=("symbol", "as_of"), time="as_of")
+REPORTS = Layout(record(REPORT, windows=BIGINT, as_of=TIMESTAMP), key=("symbol",))
+PREDICTIONS = Layout(record(PREDICTION, as_of=TIMESTAMP), key=("symbol",))
+
+Clock = Callable[[], datetime]
+
+
+def current_minute() -> datetime:
+    """The time now, in steps that spare a live table from being rewritten whole at every trigger."""
+    return datetime.now(UTC).replace(second=0, microsecond=0)
 
 
 def relay_feed(messages: DataFrame, location: str, progress: Progress) -> StreamingQuery:
@@ -64,13 +71,17 @@ def keep_reports_current(
     processed: KeyedTable,
     reports: KeyedTable,
     progress: Progress,
-    as_of: datetime,
+    as_of: datetime | Clock = current_minute,
     days: int = LOOKBACK_DAYS,
 ) -> StreamingQuery:
-    """Extend the stored history by the ticks' windows, and after each batch refresh the reports they change."""
+    """Extend the stored history by the ticks' windows, and after each batch refresh the reports they change.
+
+    ``as_of`` is a fixed report time or a clock. A clock is read at every trigger, with or without new ticks:
+    windows then age out of the reports, and a symbol that has none left is removed. The history stays.
+    """
     view = _LiveView(processed.create(), reports, daily_totals, report_from_totals, progress, as_of, days)
-    view.build_once()
-    return stream_windows(placeable(ticks), [processed.upsert, view.refresh], progress)
+    view.advance()
+    return stream_windows(view.paced(placeable(ticks)), [processed.upsert, view.refresh], progress)
 
 
 def keep_predictions_current(
@@ -79,7 +90,7 @@ def keep_predictions_current(
     predictions: KeyedTable,
     model_folder: str,
     progress: Progress,
-    as_of: datetime,
+    as_of: datetime | Clock = current_minute,
     days: int = LOOKBACK_DAYS,
 ) -> StreamingQuery:
     """Store streamed windows, the greatest ``write_id`` winning, and refresh the forecasts of their symbols."""
@@ -95,8 +106,8 @@ def keep_predictions_current(
         return latest_predictions(tails.select("symbol", F.inline("tail")), models)
 
     view = _LiveView(processed.create(), predictions, daily_tails, forecast, progress, as_of, days)
-    view.build_once()
-    writes = storable_windows(windows).where(all_present(WINDOW_KEY))
+    view.advance()
+    writes = view.paced(storable_windows(windows).where(all_present(WINDOW_KEY)))
     return progress.fan_out(writes, [lambda batch: processed.upsert_newer(batch, "write_id"), view.refresh])
 
 
@@ -105,7 +116,8 @@ class _LiveView:
     """A table with one row per symbol that follows the processed table without rereading the look-back.
 
     ``summarize`` reduces windows to a row per symbol and day; ``conclude`` reduces those to the view's
-    rows. After one full build, a batch rereads only the days that it changed.
+    rows. After one full build, a batch rereads only the days that it changed, and a later report time
+    only the day in which its look-back begins.
     """
 
     processed: KeyedTable
@@ -113,34 +125,48 @@ class _LiveView:
     summarize: Callable[[DataFrame], DataFrame]
     conclude: Callable[[DataFrame], DataFrame]
     progress: Progress
-    as_of: datetime
+    as_of: datetime | Clock
     days: int
 
     @cached_property
     def daily(self) -> KeyedTable:
         spark = self.processed.spark
-        schema = self.summarize(self._recent(no_rows(spark, self.processed.layout.schema))).schema
-        folder = f"{self.progress.folder}/daily-{as_utc(self.as_of):%Y%m%dT%H%M%S%f}-{self.days}"
-        return KeyedTable(spark, folder, Layout(schema, key=("symbol", "day")))
-
-    def build_once(self) -> None:
-        """Build the view from the whole look-back, unless an earlier start has for the same report date."""
-        spark, built = self.processed.spark, f"{self.daily.location}/_built"
-        if not exists(spark, built):
-            self.daily.upsert(self.summarize(self._recent(self.processed.read(lookback_start(self.as_of, self.days)))))
-            self._publish(self.daily.read())
-            make_folder(spark, built)
+        schema = self.summarize(no_rows(spark, self.processed.layout.schema)).schema
+        return KeyedTable(spark, f"{self.progress.folder}/daily", Layout(schema, key=("symbol", "day"))).create()
+
+    def paced(self, rows: DataFrame) -> DataFrame:
+        """The input, with a batch at every trigger if there is a clock to follow."""
+        return with_heartbeat(rows) if callable(self.as_of) else rows
+
+    def advance(self) -> datetime:
+        """Move the view to the present report time unless it is there already, and return that time."""
+        as_of = as_utc(self.as_of() if callable(self.as_of) else self.as_of)
+        start, journal = lookback_start(as_of, self.days), Journal(self.processed.spark, f"{self.progress.folder}/span")
+        span, before = [start.timestamp(), as_of.timestamp()], journal.last()
+        if span == before:
+            return as_of
+        if before and before[0] <= span[0]:
+            first_day = self._summaries(self.processed.read(days=[start.date().isoformat()]), as_of)
+            summaries = first_day.unionByName(self.daily.read().where(F.col("day") > start.date()))
+        else:
+            summaries = self._summaries(self.processed.read(start), as_of)
+        journal.append(None)
+        self.daily.replace(summaries)
+        self.view.replace(self._concluded(self.daily.read(), as_of))
+        journal.append(span)
+        return as_of
 
     def refresh(self, changed: DataFrame) -> None:
-        """Bring the view in line with windows that have just been stored."""
-        changed, day = self._recent(changed), utc_day("window_start")
-        symbol_days = changed.select("symbol", day.alias("day"))
-        windows = self.processed.read_matching(symbol_days, self.processed.days_of(changed), day=day)
-        self.daily.upsert(self.summarize(self._recent(windows)))
-        self._publish(self.daily.read_matching(changed.select("symbol"), days=None))
-
-    def _recent(self, windows: DataFrame) -> DataFrame:
-        return lookback(windows, self.as_of, self.days)
-
-    def _publish(self, summaries: DataFrame) -> None:
-        self.view.upsert(self.conclude(summaries).withColumn("as_of", F.lit(as_utc(self.as_of))))
+        """Bring the view in line with the clock, and with windows that have just been stored."""
+        as_of, day = self.advance(), utc_day("window_start")
+        changed = lookback(changed, as_of, self.days)
+        if days := self.processed.days_of(changed):
+            windows = self.processed.read_matching(changed.select("symbol", day.alias("day")), days, day=day)
+            self.daily.upsert(self._summaries(windows, as_of))
+            self.view.upsert(self._concluded(self.daily.read_matching(changed.select("symbol"), days=None), as_of))
+
+    def _summaries(self, windows: DataFrame, as_of: datetime) -> DataFrame:
+        return self.summarize(lookback(windows, as_of, self.days))
+
+    def _concluded(self, summaries: DataFrame, as_of: datetime) -> DataFrame:
+        return self.conclude(summaries).withColumn("as_of", F.lit(as_of))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.functions.clock import interval_text
@@ -73,3 +74,21 @@ class Progress:
         unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
         with overridden(spark, unset):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+
+
+def with_heartbeat(rows: DataFrame) -> DataFrame:
+    """The same stream, but with a batch at every trigger, even if no row has arrived."""
+    beats = rows.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return rows.unionByName(beats.where(F.col("value") < 0).select(*nothing))
+
+
+def await_all(jobs: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
+    running = [jobs] if isinstance(jobs, StreamingQuery) else list(jobs)
+    try:
+        while running:
+            running = [job for job in running if not job.awaitTermination(1)]
+    finally:
+        for job in running:
+            job.stop()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.columns import column
 from quotemill.sources.files import deliver_once, stream_files
-from quotemill.streaming.progress import Progress
+from quotemill.streaming.progress import Progress, await_all
 from quotemill.workspace import scratch_folder
 
 
@@ -27,11 +27,13 @@ def halves(recording: DataFrame, arrival: Column | str) -> list[DataFrame]:
     return cut_at(recording, arrival, median or 0)
 
 
-def replay(deliveries: Sequence[DataFrame], start: Callable[[DataFrame, Progress], StreamingQuery]) -> None:
+def replay(
+    deliveries: Sequence[DataFrame], start: Callable[[DataFrame, Progress], StreamingQuery | Sequence[StreamingQuery]]
+) -> None:
     """Land each delivery, then ``start`` the job, which resumes where it stopped, and let it finish."""
     spark, schema = deliveries[0].sparkSession, deliveries[0].schema
     folder = scratch_folder(spark, "replay")
     landing, progress = f"{folder}/landing", Progress(f"{folder}/progress")
     for number, rows in enumerate(deliveries):
         deliver_once(rows, landing, str(number))
-        start(stream_files(spark, landing, schema), progress).awaitTermination()
+        await_all(start(stream_files(spark, landing, schema), progress))

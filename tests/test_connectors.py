@@ -7,15 +7,23 @@ for their connectors, so that options and record formats are checked.
 from __future__ import annotations
 
 import json
+import os
 import pickle
+import re
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from quotemill import schemas
 from quotemill.jobs.ingestion import forward_charts
+from quotemill.operators.conform import conforming
+from quotemill.operators.history import within
+from quotemill.sources.database import WindowDatabase
 from quotemill.sources.external import ConnectorTable, JdbcTable
+from quotemill.sources.keyed import KeyedTable
+from quotemill.sources.stores import QUARANTINE
 from quotemill.sources.topics import FolderTopic, KafkaTopic, open_topic
 from quotemill.streaming.progress import Progress
 from tests.rows import at, column, values, window, windows_of
@@ -69,12 +77,14 @@ def test_a_delivery_is_published_once_and_later_ones_get_greater_ids(spark, tmp_
 
 
 @pytest.mark.parametrize("backlog", ["", "ab"])
-def test_a_subscriber_skips_the_backlog_only_at_its_first_start(spark, tmp_path, backlog):
+def test_a_subscriber_skips_only_the_backlog_of_its_first_start_however_old_later_files_are(spark, tmp_path, backlog):
     topic, progress = FolderTopic(spark, str(tmp_path / "the topic")).create(), Progress(str(tmp_path / "progress"))
     received = []
     for texts in [backlog, "c", "d"]:
         if texts:
             topic.publish(messages_of(spark, *texts), texts)
+        for file in Path(topic.location).glob("*-d/*.parquet"):
+            os.utime(file, (file.stat().st_mtime - 3600,) * 2)
         messages = topic.subscribe(progress.folder, "latest")
         progress.each_batch(messages, lambda batch, _: received.extend(column(batch, "value"))).awaitTermination()
     assert received == [b"c", b"d"]
@@ -83,12 +93,16 @@ def test_a_subscriber_skips_the_backlog_only_at_its_first_start(spark, tmp_path,
 def test_an_address_names_a_broker_or_a_folder(spark):
     assert open_topic(spark, "kafka://a:1,b:2/bars") == KafkaTopic(spark, "a:1,b:2", "bars")
     assert open_topic(spark, "kafka://a:1").name == "raw-financial-data"
+    assert open_topic(spark, "kafka://a:1", batch_messages=5).options == {"maxOffsetsPerTrigger": "5"}
     assert open_topic(spark, "hdfs:///topic") == FolderTopic(spark, "hdfs:///topic")
 
 
 def test_a_broker_is_sent_values_and_headers_without_a_key(spark, tmp_path, recorder):
     topic = KafkaTopic(spark, "broker:9092", "charts", {"log": str(tmp_path / "log")}, recorder)
-    forward_charts(spark.createDataFrame([(7, "A", at("10:00"), 200, "{}")], schemas.RESPONSE), topic, "first")
+    answers = [(7, "A", at("10:00"), 200, "{}"), (8, "A", at("10:00"), 200, "{"), (9, "A", at("10:00"), 500, "{}")]
+    quarantine = KeyedTable(spark, str(tmp_path / "quarantine"), QUARANTINE)
+    forward_charts(spark.createDataFrame(answers, schemas.RESPONSE), topic, "first", quarantine)
+    assert values(quarantine.read(), "response_id", "reason", "raw_text") == [(8, "body", "{"), (9, "status", "{}")]
     options, _, rows = pickle.loads((tmp_path / "log").read_bytes())
     assert (options["kafka.bootstrap.servers"], options["topic"]) == ("broker:9092", "charts")
     headers = [{"key": "response_id", "value": b"7"}, {"key": "symbol", "value": b"A"}]
@@ -126,3 +140,26 @@ def test_a_database_table_keeps_the_first_write_of_each_key(spark):
     for batch in (first, second, [], second):
         table.append_new(windows_of(spark, batch), schemas.WINDOW_KEY, "window_start")
     assert column(table.read("total_volume"), "avg_price") == [1.0, 2.0, 3.0]
+
+
+def test_a_window_database_keeps_one_row_per_exact_key_and_selects_rows_itself(spark, capsys):
+    def relational(*rows):
+        return conforming(windows_of(spark, rows), schemas.WINDOW_KEY, schemas.WINDOW_PRICES)
+
+    database = WindowDatabase(JdbcTable(spark, "jdbc:derby:memory:history;create=true", "windows")).create().create()
+    symbols = ["A", "A ", "a", "x'--", "😀" * 10]
+    database.upsert(relational(*(window(symbol, at("09:30"), 1.0) for symbol in symbols)))
+    for _ in range(2):
+        database.upsert(relational(window("A", at("09:30"), None), window("A", at("09:35"), 2.0)))
+    assert values(database.read(), "symbol", "avg_price") == [("A", 2), ("A", None), *((s, 1) for s in symbols[1:])]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.jdbc.append(relational(window("A", at("09:30"))).selectExpr("*", "1 AS symbol_length"))
+
+    calls = [(n, symbol, at("09:30"), at("09:39:59.999999")) for n, symbol in enumerate([*symbols, None, "x" * 99])]
+    requests = spark.createDataFrame(calls, schemas.HISTORY_REQUEST)
+    assert values(database.answer(requests), "request_id", "symbol") == list(enumerate(symbols))
+    with pytest.raises(Py4JJavaError):
+        WindowDatabase(JdbcTable(spark, database.jdbc.url, "absent")).answer(requests)
+
+    within(database.read(), at("09:35"), at("09:40"), ["a", "b"]).explain("formatted")
+    assert re.search(r"PushedFilters.*\*In\(symbol.*\*GreaterThanOrEqual\(window_start", capsys.readouterr().out)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from quotemill.plans import audits, external, features, history, ingestion, market, reports, storage, streams
@@ -66,3 +67,12 @@ def test_when_groups_are_split_over_tasks(spark, awkward_data, tiny_tasks, query
 @pytest.mark.parametrize("query", FRAGILE_WITHOUT_ROWS)
 def test_on_empty_tables(spark, empty_data, query):
     assert check(spark, query, empty_data) == 0
+
+
+@pytest.mark.parametrize("data", ["recorded_data", "awkward_data"])
+def test_the_streamed_database_matches_but_for_the_rounding_of_its_means(spark, request, data):
+    data_dir, sql = request.getfixturevalue(data), streams.MERGED_DATABASE_WINDOWS_SQL
+    result, connection = streams.stream_to_database(spark, data_dir).toArrow(), connect(data_dir)
+    assert_matches_sql(result.drop_columns("avg_price"), connection, f"SELECT * EXCLUDE (avg_price) FROM ({sql})")
+    means = result.to_pandas().merge(connection.sql(sql).df(), on=["symbol", "window_start"])
+    np.testing.assert_allclose(means.avg_price_x.astype(float), means.avg_price_y, rtol=1e-9, atol=0.00005)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import timedelta
 from functools import partial
 
@@ -10,10 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from quotemill import schemas
 from quotemill.defaults import LATENESS
+from quotemill.jobs.system import run_all
 from quotemill.operators.messages import published_bars
+from quotemill.sources.database import WindowDatabase
+from quotemill.sources.external import JdbcTable
 from quotemill.sources.files import deliver_once, stream_files
 from quotemill.sources.keyed import KeyedTable
-from quotemill.sources.stores import PROCESSED, QUARANTINE, RAW, MarketStores
+from quotemill.sources.stores import PROCESSED, QUARANTINE, RAW, REFUSED, MarketStores
 from quotemill.sources.topics import FolderTopic
 from quotemill.streaming import dashboard, ingestion, lateness, windows
 from quotemill.streaming.progress import Progress
@@ -114,8 +118,9 @@ def test_a_job_with_an_interval_keeps_running(site):
 def test_a_tick_delivered_again_after_a_restart_counts_once(site, allowance):
     table, first = site.table("windows", PROCESSED), tick(1, "A", "09:30", 10.0)
     for rows in [[first, first], [first, tick(2, "A", "09:30", 10.0)]]:
-        site.run(partial(windows.stream_distinct_windows, sinks=[table.upsert], lateness=allowance), rows)
+        job = site.run(partial(windows.stream_distinct_windows, sinks=[table.upsert], lateness=allowance), rows)
     assert column(table.read(), "total_volume") == [2]
+    assert bool(job.lastProgress.stateOperators) == bool(allowance)
 
 
 def test_each_symbol_is_late_only_by_its_own_clock(site):
@@ -174,3 +179,47 @@ def test_the_live_report_follows_each_batch_and_starts_anew_for_a_later_date(spa
 
     assert report_after([tick(1, "A", "09:36", 3.0)], at("10:00")) == [("A", 3.0, 2.0), ("QUIET", 7.0, 7.0)]
     assert report_after([tick(2, "A", "09:37", 5.0)], at("2024-01-03 09:33")) == [("A", 4.0, 4.0)]
+
+
+def test_a_running_report_follows_its_clock_without_new_ticks(spark, site):
+    processed, reports = site.table("processed", PROCESSED), site.table("reports", dashboard.REPORTS)
+    processed.upsert(windows_of(spark, [window("A", at("09:30"), 1.0, high=99.0), window("QUIET", at("09:00"), 7.0)]))
+    ticks, readings = site.land([tick(1, "A", "09:36", 3.0)], schemas.RECORDED_TICK), [at("10:00")]
+
+    def wait_for(expected):
+        deadline = time.monotonic() + 120
+        while (found := values(reports.read(), "symbol", "windows", "30_day_high")) != expected:
+            assert job.isActive and time.monotonic() < deadline, found
+
+    progress = Progress(f"{site.folder}/progress", timedelta(seconds=0.5))
+    job = dashboard.keep_reports_current(ticks, processed, reports, progress, lambda: readings[-1], days=1)
+    try:
+        wait_for([("A", 2, 99.0), ("QUIET", 1, 11.0)])
+        readings.append(at("2024-01-03 09:33"))
+        wait_for([("A", 1, 3.0)])
+        readings.append(at("2024-01-05"))
+        wait_for([])
+    finally:
+        job.stop()
+    assert processed.read().count() == 3
+
+
+def test_a_replayed_batch_leaves_one_current_row_in_the_database(spark, site):
+    database = WindowDatabase(JdbcTable(spark, "jdbc:derby:memory:streamed;create=true", "windows"))
+    job = partial(windows.topic_to_database, database=database, refused=site.table("refused", REFUSED))
+    for number, price in enumerate([1.0, 2.0, 1e15]):
+        rows = [message(number, symbol="A", timestamp="2024-01-02 09:31:00", price=price, volume=2)]
+        site.run(job, rows, schemas.MESSAGE, replayed=number == 1)
+    assert values(database.read(), "window_start", "avg_price", "total_volume") == [(at("09:30"), 1.5, 4)]
+    assert column(site.table("refused", REFUSED).read(), "reason") == ["price_overflow"]
+
+
+def test_a_stale_poll_that_lands_later_undoes_nothing(spark, site):
+    stores, topic = MarketStores(spark, f"{site.folder}/stores"), FolderTopic(spark, f"{site.folder}/topic")
+    for answer in (poll(1, "A", "12:00", {"09:30": 7}), poll(2, "A", "10:00", {"09:30": 3})):
+        landed, folders = site.land([answer], schemas.RESPONSE), (f"{site.folder}/{name}" for name in ("models", "all"))
+        assert column(run_all(landed, "A", topic, stores, *folders, at("13:00")), "last_price") == [7.0]
+
+    raw, processed, progress = site.table("raw", RAW), site.table("processed", PROCESSED), Progress(f"{site.folder}/bars")
+    windows.bars_to_windows(topic.subscribe(progress.folder), raw, processed, progress).awaitTermination()
+    assert column(processed.read(), "avg_price") == [7.0]
