@@ -18,13 +18,15 @@ from quotemill.llm.arrays import Ragged, from_binary, run_starts, to_binary
 from quotemill.session import task_rows
 
 _KEYS_PER_FLUSH = 1 << 20
+_BLOCK = "part long, shared boolean, keys binary, digests binary"
 
 
 def shared_buckets(items: DataFrame, band_keys: Callable[[pa.Array], np.ndarray], total_keys: int) -> DataFrame:
     """Each ``digest`` that shares a band key with another, and those keys as its ``buckets``.
 
     ``items`` holds a 64-bit ``digest``, equal for copies, and the ``content`` from which ``band_keys``
-    makes a row of keys. ``total_keys`` says about how many there are, which sizes the groups.
+    makes a row of keys. ``total_keys`` says about how many there are, which sizes the groups. The
+    items of a partition must come in a fixed order, so that a task that is run again sends the same blocks.
     """
     spark = items.sparkSession
     parts = max(math.ceil(total_keys / task_rows(spark)), spark.sparkContext.defaultParallelism)
@@ -41,7 +43,7 @@ def shared_buckets(items: DataFrame, band_keys: Callable[[pa.Array], np.ndarray]
         if keys:
             yield from _blocks(np.concatenate(digests), np.concatenate(keys), parts)
 
-    blocks = items.select("digest", "content").mapInArrow(deal, "part long, shared boolean, keys binary, digests binary")
+    blocks = items.select("digest", "content").mapInArrow(deal, _BLOCK)
     members = blocks.groupBy("part").applyInArrow(_members, "bucket long, digest long")
     return members.groupBy("digest").agg(F.collect_set("bucket").alias("buckets"))
 

@@ -76,7 +76,8 @@ def learn_languages(docs: DataFrame, column: str = "lang", max_languages: int =
     grams, scripts = (part / part.sum(axis=0) for part in (counts[:_GRAMS], counts[_GRAMS:]))
     # Each language borrows a little from all, so a run that it never showed is unlikely but not impossible.
     smoothed = grams + 0.01 * grams.sum(axis=1, keepdims=True) / max(len(languages), 1) + 1e-12
-    return LanguageModel(tuple(languages.to_pylist()), np.log(smoothed).astype(np.float32), scripts >= _MIN_SCRIPT_SHARE)
+    gram_scores = np.log(smoothed).astype(np.float32)
+    return LanguageModel(tuple(languages.to_pylist()), gram_scores, scripts >= _MIN_SCRIPT_SHARE)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 10.0) -> DataFrame:

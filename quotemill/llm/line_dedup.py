@@ -59,23 +59,28 @@ def _staying_lines(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The ``numbers`` of the lines that lead a component, by ``row_key``."""
     shingles = partial(character_shingles, size=likeness.shingle_chars)
     similarity = Similarity(shingles, likeness.threshold, _BAND_SAMPLES, likeness.miss)
-    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
-    lines = docs.select(row_key().alias("row_key"), numbered).where(_takes_part(F.col("line"), likeness))
-    lines = lines.select(
-        F.struct("row_key", "number").alias("position"),
-        F.xxhash64("line").alias("digest"),
-        F.xxhash64(F.lit(1), "line").alias("check"),
-        F.col("line").alias("content"),
-    )
     with working_tables(docs.sparkSession, "line-dedup") as store:
-        firsts = store(lines.groupBy("digest", "check").agg(F.min("position").alias("position")).drop("check"))
-        band_keys = partial(_band_keys, similarity=similarity)
-        buckets = store(shared_buckets(lines, band_keys, firsts.count() * similarity.bands))
+        copies = _lines(docs, likeness).groupBy("digest", "check")
+        firsts = store(copies.agg(F.min("position").alias("position")).drop("check"))
+        in_order, band_keys = docs.sortWithinPartitions("doc_id", "text"), partial(_band_keys, similarity=similarity)
+        buckets = store(shared_buckets(_lines(in_order, likeness), band_keys, firsts.count() * similarity.bands))
         repeats = followers(_with_line(firsts.join(buckets, "digest"), docs), similarity, store)
         staying = firsts.join(repeats, "position", "left_anti").groupBy("position.row_key")
         return stored(staying.agg(F.collect_list("position.number").alias("numbers")), "staying-lines")
 
 
+def _lines(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The lines that take part. ``digest`` and ``check`` are the halves of a 128-bit hash that identifies copies."""
+    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("number", "content")
+    lines = docs.select(row_key().alias("row_key"), numbered).where(_takes_part(F.col("content"), likeness))
+    return lines.select(
+        F.struct("row_key", "number").alias("position"),
+        F.xxhash64("content").alias("digest"),
+        F.xxhash64(F.lit(1), "content").alias("check"),
+        "content",
+    )
+
+
 def _reduced(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Each whole ``row`` beside its new text and the two counts."""
     leading = F.coalesce("numbers", F.array().cast("array<int>"))

@@ -23,8 +23,15 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import bounded_ranges, matrix_from_binary, offsets_of, run_starts, to_binary
 from quotemill.llm.documents import with_text_columns
-from quotemill.llm.minhash import BAND_NUMBERS, SKETCH_BITS, SKETCH_SAMPLES, Similarity
-from quotemill.llm.minhash import odd_sketches, signatures, sketch_distance
+from quotemill.llm.minhash import (
+    BAND_NUMBERS,
+    SKETCH_BITS,
+    SKETCH_SAMPLES,
+    Similarity,
+    odd_sketches,
+    signatures,
+    sketch_distance,
+)
 from quotemill.llm.shingles import as_set
 from quotemill.llm.tables import Store
 from quotemill.llm.union_find import find_roots

@@ -125,7 +125,9 @@ def _rake_collected(cells: DataFrame, margins: list[str], tolerance: float, max_
     return cells.sparkSession.createDataFrame(raked, cells.select(*margins, "weight").schema)
 
 
-def _rake_distributed(cells: DataFrame, margins: list[str], tolerance: float, max_sweeps: int, store: Store) -> DataFrame:
+def _rake_distributed(
+    cells: DataFrame, margins: list[str], tolerance: float, max_sweeps: int, store: Store
+) -> DataFrame:
     """The same steps on the cluster, for any number of cells."""
     for _ in range(max_sweeps):
         cells = cells.withColumn("before", _probability())

@@ -38,7 +38,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW) ->
     tokenized = with_token_ids(docs.select("doc_id", "text"), vocabulary)
     starts = tokenized.withColumn("start", F.explode(F.sequence(F.lit(0), total - 1, F.lit(window))))
     ids = F.substr(F.col("ids"), (start * ID_BYTES + 1).cast("int"), F.lit(window * ID_BYTES))
-    return starts.select("doc_id", start, F.least(total - start, F.lit(window)).alias("length"), total, ids.alias("ids"))
+    length = F.least(total - start, F.lit(window))
+    return starts.select("doc_id", start, length.alias("length"), total, ids.alias("ids"))
 
 
 def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3, classes: int = 512) -> DataFrame:
@@ -66,10 +67,10 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3, classe
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``n_tokens``, its pieces' ``doc_ids``, ``starts`` and ``lengths``, and ``ids``.
+    """One row per sequence: ``sequence_id``, ``n_tokens``, ``doc_ids``, ``starts``, ``lengths`` and ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. It is padded to the window, unless the number of
-    tokens is a power of two, at which a sequence can be batched as it is.
+    The three lists describe the pieces in order. ``ids`` holds little-endian unsigned 32-bit integers. It is
+    padded to the window, unless the number of tokens is a power of two, at which it can be batched as it is.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))

@@ -12,8 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import Ragged, bounded_slices, from_binary, hash_strings, offsets_of, scrambled, split_words
-from quotemill.llm.arrays import to_binary, unit_rows
+from quotemill.llm.arrays import (
+    Ragged,
+    bounded_slices,
+    from_binary,
+    hash_strings,
+    offsets_of,
+    scrambled,
+    split_words,
+    to_binary,
+    unit_rows,
+)
 from quotemill.llm.documents import whole_text, with_text_columns
 from quotemill.llm.training import labelled_examples
 
@@ -67,9 +76,8 @@ def learn_neighbourhood(
     what is collected here and broadcast for scoring.
     """
     term_weights = _inverse_frequencies(docs)
-    examples = with_text_columns(
-        labelled_examples(docs, labels, column, max_examples), _sparse_counts, "terms binary, counts binary", _BATCH_BYTES
-    )
+    examples = labelled_examples(docs, labels, column, max_examples)
+    examples = with_text_columns(examples, _sparse_counts, "terms binary, counts binary", _BATCH_BYTES)
     table = examples.select(F.xxhash64("text", "label").alias("order"), "label", "terms", "counts").toArrow()
     table = table.sort_by("order")
 

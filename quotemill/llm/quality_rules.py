@@ -162,7 +162,10 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *(words[start + i] for i in range(3))).alias("run"), start.alias("start"))
 
     def covered(runs: Column) -> Column:
-        twice = F.filter(runs, lambda x, i: (x["run"] == F.get(runs, i - 1)["run"]) | (x["run"] == F.get(runs, i + 1)["run"]))
+        def has_twin(own: Column, place: Column) -> Column:
+            return (own["run"] == F.get(runs, place - 1)["run"]) | (own["run"] == F.get(runs, place + 1)["run"])
+
+        twice = F.filter(runs, has_twin)
         return F.size(F.array_distinct(F.flatten(F.transform(twice["start"], lambda i: F.array(i, i + 1, i + 2)))))
 
     return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), run_at)), covered)

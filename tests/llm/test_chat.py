@@ -15,12 +15,13 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def hostile_text(dice):
-    return "".join(dice.choices([*CONTROL_STRINGS, "[", "<", "\\", "/s>", "INST]", "\n", "😀", "$1"], k=dice.randrange(7)))
+    pieces = [*CONTROL_STRINGS, "[", "<", "\\", "/s>", "INST]", "\n", "😀", "$1"]
+    return "".join(dice.choices(pieces, k=dice.randrange(7)))
 
 
 def test_each_reply_is_trained_once_with_all_that_came_before(spark):
     said = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("tool", "42"), ("assistant", "é😀")]
-    turns = spark.createDataFrame([(1, n, *turn) for n, turn in reversed(list(enumerate([*said, ("user", "Bye")])))], TURNS)
+    turns = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate([*said, ("user", "Bye")])][::-1], TURNS)
     first = "<s>[SYS]Be brief.[/SYS][INST]Hi[/INST][REPLY]Hello</s>"
     second = first + "[ROLE]tool[TEXT]42[/TEXT][REPLY]é😀</s>"
     examples = prefix_examples(turns).orderBy("turn").collect()

@@ -36,10 +36,10 @@ def test_decoding_finds_the_best_of_all_paths(penalty):
 
 
 def test_words_end_where_the_script_changes_and_keep_their_marks():
-    texts = ["😀abc где12", "", "́", "हिन्दी é日本の"]
+    texts = ["😀abc где12", "", "\u0301", "हिन्दी e\u0301日本の"]
     words = script_words(pa.array(texts))
     found = [(texts[n][a:b], SCRIPTS[s]) for n, a, b, s in zip(words.owners, words.starts, words.ends, words.scripts)]
-    expected = {"abc": "Latin", "где": "Cyrillic", "हिन्दी": "Devanagari", "é": "Latin", "日本": "Han", "の": "Kana"}
+    expected = {"abc": "Latin", "где": "Cyrillic", "हिन्दी": "Devanagari", "e\u0301": "Latin", "日本": "Han", "の": "Kana"}
     assert found == list(expected.items())
 
 

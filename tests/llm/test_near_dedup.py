@@ -13,8 +13,14 @@ import pytest
 from quotemill.llm import linking, queries
 from quotemill.llm.arrays import matrix_from_binary
 from quotemill.llm.buckets import shared_buckets
-from quotemill.llm.minhash import SKETCH_SAMPLES, Similarity, estimated_similarity, odd_sketches, signatures
-from quotemill.llm.minhash import sketch_distance
+from quotemill.llm.minhash import (
+    SKETCH_SAMPLES,
+    Similarity,
+    estimated_similarity,
+    odd_sketches,
+    signatures,
+    sketch_distance,
+)
 from quotemill.llm.near_dedup import drop_near_duplicates, near_duplicates
 from quotemill.llm.shingles import word_shingles
 from quotemill.llm.tables import working_tables

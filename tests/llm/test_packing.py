@@ -32,7 +32,8 @@ def plain_ids(vocabulary, texts):
 @pytest.mark.parametrize("specials_as_text", [False, True])
 def test_ids_are_those_of_the_whole_text(spark, name, specials_as_text):
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name), 2, specials_as_text)
-    texts = [None, "", " \n", "It's it 's IT'S", "a<|endoftext|>b <|endoftext|>", "é ́e ΟΔΟΣ İ", "\xa0 a b"]
+    texts = [None, "", " \n", "It's it 's IT'S", "a<|endoftext|>b <|endoftext|>"]
+    texts += ["e\u0301 \u0301e ΟΔΟΣ İ", "\xa0 a\u2003b"]
     texts += ["12 3.4\x1c5\x856 😀 日本語", *(prose(80, seed % 3, "de") for seed in range(6))]
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = column(with_token_ids(documents(spark, texts).coalesce(1), vocabulary), "ids", by="doc_id")
@@ -77,7 +78,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, vocabulary):
         assert padding.tolist() == [7] * (0 if row.n_tokens.bit_count() == 1 else 100 - row.n_tokens)
         pieces.update(zip(row.doc_ids, row.starts, map(tuple, parts)))
     tokenized = zip(ODD_ROWS, plain_ids(vocabulary, [row[1] for row in ODD_ROWS]))
-    assert pieces == Counter((r[0], n, tuple(ids[n : n + 100])) for r, ids in tokenized for n in range(0, len(ids), 100))
+    cut = ((row[0], n, tuple(ids[n : n + 100])) for row, ids in tokenized for n in range(0, len(ids), 100))
+    assert pieces == Counter(cut)
     assert pack_documents(docs.limit(0), vocabulary).isEmpty()
     assert column(pack_documents(documents(spark, [None, ""]), vocabulary), "ids") == [b"\x02\0\0\0" * 2]
 

@@ -19,7 +19,7 @@ LABELS = "doc_id long, toxic int"
 
 
 @pytest.mark.parametrize(
-    "text", ["Idiots!!", "1D10T5", "id!ot$", "іdіоtѕ", "ΙDΙΟΤS", "ｉｄｉｏｔｓ", "𝐢𝐝𝐢𝐨𝐭𝐬", "id​iots", "(|diots$$$)"]
+    "text", ["Idiots!!", "1D10T5", "id!ot$", "іdіоtѕ", "ΙDΙΟΤS", "ｉｄｉｏｔｓ", "𝐢𝐝𝐢𝐨𝐭𝐬", "id\u200biots", "(|diots$$$)"]
 )
 def test_disguises_fold_to_the_plain_word(text):
     assert folded_words(text) == ["idiots"]
