@@ -1,3 +1,3 @@
 """Market time series on Spark: ingest quotes, window ticks, keep history, report and forecast."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

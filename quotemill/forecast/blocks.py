@@ -37,7 +37,8 @@ def grow_in_blocks(rows: DataFrame, settings: ForestSettings, keys: list[str], f
 
     def plant(ranges: pa.Table) -> pa.Table:
         feature, lows, highs = (ranges.sort_by("low")[name].to_numpy() for name in ("feature", "low", "high"))
-        edges = [trees.edges_between(lows[feature == n], highs[feature == n], settings.bins) for n in range(len(features))]
+        bins = (feature == number for number in range(len(features)))
+        edges = [trees.edges_between(lows[own], highs[own], settings.bins) for own in bins]
         labels = lows[feature == _LABEL].item(), highs[feature == _LABEL].item()
         root = trees.Growth.planted(1, np.stack(edges), labels, settings.max_depth, settings.min_leaf)
         return _with_growth(extended(ranges.select(identity)[:1], tree=pa.array([0], pa.int32())), root)

@@ -21,7 +21,7 @@ from quotemill.functions.arrow import extended
 from quotemill.functions.columns import each_below
 from quotemill.operators.features import FEATURES
 from quotemill.operators.joins import look_up
-from quotemill.schemas import BIGINT, DOUBLE, INT, record
+from quotemill.schemas import DOUBLE, INT, record
 from quotemill.session import task_count, task_rows
 
 # The work of a slice, in rows times trees. Slices are few, as each gets its own copy of the symbol's rows.

@@ -37,7 +37,9 @@ def short_history_predictions(
     return predicted.select(*WINDOW_KEY, "label", "prediction")
 
 
-def next_day_forecast(windows: DataFrame, settings: ForestSettings = SHARED, max_move: float | None = None) -> DataFrame:
+def next_day_forecast(
+    windows: DataFrame, settings: ForestSettings = SHARED, max_move: float | None = None
+) -> DataFrame:
     """Every symbol's return and closing price on the trading day after its last; null if it never had a price.
 
     A symbol has few days, so one forest learns from all days of all symbols, with features that do not

@@ -119,7 +119,8 @@ class Growth:
 
     def _parts(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         totals, histograms = np.split(sums, [2 * len(self.open)])
-        return totals.reshape(2, len(self.open)), histograms.reshape(2, *self.edges.T.shape, np.count_nonzero(self.open))
+        by_bin_feature_and_node = (*self.edges.T.shape, np.count_nonzero(self.open))
+        return totals.reshape(2, len(self.open)), histograms.reshape(2, *by_bin_feature_and_node)
 
 
 def grow(

@@ -166,7 +166,11 @@ FROM ({MESSAGE_OBJECTS_SQL}) JOIN ({TICK_DECODE_SQL}) USING (message_id) WHERE r
 
 
 def stream_to_database(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "windows", stalled_at: datetime = STALLED_AT
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str = "windows",
+    stalled_at: datetime = STALLED_AT,
 ) -> DataFrame:
     """A database table of the relational windows, after the real-time job has streamed the topic into it."""
     database, refused = loaded_database(spark, data_dir, url, table), scratch_table(spark, REFUSED)
@@ -404,7 +408,9 @@ SELECT * FROM streamed UNION ALL SELECT * FROM {FINITE_WINDOWS_SQL} ANTI JOIN st
 STREAM_LIVE_REPORT_SQL = report_sql(EXTENDED_HISTORY_SQL)
 
 
-def stream_moving_report(spark: SparkSession, data_dir: str, readings: Sequence[datetime] = CLOCK_READINGS) -> DataFrame:
+def stream_moving_report(
+    spark: SparkSession, data_dir: str, readings: Sequence[datetime] = CLOCK_READINGS
+) -> DataFrame:
     """The live report table at each of the clock's readings. All ticks have arrived by the second."""
     processed = scratch_table(spark, PROCESSED, read_table(spark, data_dir, "stored_windows"))
     reports, seen = scratch_table(spark, dashboard.REPORTS), []

@@ -96,7 +96,10 @@ class KeyedTable:
 
     def parts(self) -> Parts:
         """The folders that count. Any other may be removed once no running query reads it."""
-        return {day: [Part(*part) for part in parts] for day, parts in self._journal.last({}).items()}
+        recorded = self._journal.last()
+        if recorded is None and files.exists(self.spark, f"{self.location}/{{{PARTITION}=*,*.parquet}}"):
+            raise ValueError(f"{self.location} holds files, but no journal of a keyed table")
+        return {day: [Part(*part) for part in parts] for day, parts in (recorded or {}).items()}
 
     def read(self, since: datetime | None = None, days: Sequence[str] | None = None) -> DataFrame:
         """The current rows. ``since`` and ``days`` leave out others without opening their files.

@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from quotemill.defaults import TOPIC
 from quotemill.schemas import MESSAGE
 from quotemill.sources import files
+from quotemill.sources.journal import Journal
 
 Start = Literal["earliest", "latest"]
 
 # A broker's message id is its offset followed by this many bits for its partition.
 _PARTITION_BITS = 16
 
-_ID_DIGITS = 19
-_NUMBERED = "[0-9]" * _ID_DIGITS + "-"
-
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -41,22 +39,25 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, delivery: str, order: Sequence[str] = ()) -> None:
         """Append messages, with ids that rise in ``order``. Repeating a ``delivery`` adds nothing."""
-        if files.exists(self.spark, f"{self.location}/{_NUMBERED}{delivery}"):
+        if files.exists(self.spark, f"{self.location}/{delivery}"):
             return
-        first_id = self._next_id()
+        begun = Journal(self.spark, f"{self.location}/_deliveries")
+        first_id = self._next_id(*begun.last(default=("", 0)))
+        begun.append((delivery, first_id))
         numbered = (messages.orderBy(*order) if order else messages).select(
             (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.current_timestamp().alias("published_at"),
             *(name for name in ("value", "headers") if name in messages.columns),
         )
-        files.deliver_once(numbered, self.location, f"{first_id:0{_ID_DIGITS}d}-{delivery}")
-
-    def _next_id(self) -> int:
-        """Deliveries are named after their first id, so only the last of them needs to be read."""
-        last = next(files.matches(self.spark, f"{self.location}/{_NUMBERED}*"), None)
-        messages = files.read_files(self.spark, last or self.create().location, MESSAGE)
-        if_empty = int(last.rpartition("/")[2][:_ID_DIGITS]) if last else 0
-        return messages.agg(F.greatest(F.max("message_id"), F.lit(if_empty))).first()[0] + 1
+        files.deliver_once(numbered, self.location, delivery)
+
+    def _next_id(self, last_delivery: str, its_first_id: int) -> int:
+        """Only the delivery that was begun last is read, if it arrived at all."""
+        folder = f"{self.location}/{last_delivery}"
+        if not files.exists(self.spark, folder):
+            return its_first_id + 1
+        messages = files.read_files(self.spark, folder, MESSAGE)
+        return messages.agg(F.greatest(F.max("message_id"), F.lit(its_first_id))).first()[0] + 1
 
     def read(self) -> DataFrame:
         """All messages that are on the topic now."""

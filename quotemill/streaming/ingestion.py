@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from quotemill.sources.topics import Topic
 from quotemill.streaming.progress import Progress, Sink
 from quotemill.workspace import cached
 
+log = logging.getLogger(__name__)
+
 BAR_VERSION = record(BAR, version=INT, response_id=BIGINT)
 
 _LAST_PUBLISHED = Layout(record(BAR_VERSION, fetched_at=TIMESTAMP), BAR_KEY, "timestamp")
@@ -61,13 +64,17 @@ def publish_new_bars(responses: DataFrame, topic: Topic, progress: Progress, zon
     """Publish only the bars that are new or revised, each with its ``version``, not every poll's whole series.
 
     What was last published is kept in a table by day, of which a batch reads only the days it mentions.
-    It is updated after publishing, so a failure in between cannot lose a bar.
+    It is updated after publishing, so a failure in between cannot lose a bar. The bars of a poll that lands
+    after a later one was published are ignored, and their number is logged.
     """
     published = KeyedTable(responses.sparkSession, f"{progress.folder}/published", _LAST_PUBLISHED).create()
 
     def publish(batch: DataFrame, number: int) -> None:
         with cached(accepted_bars(parse_entries(spread(batch), zone)).drop("local_time")) as bars:
             known = published.read_matching(bars.select(*BAR_KEY), published.days_of(bars))
+            last = known.select(*BAR_KEY, F.struct(*POLL_ORDER).alias("last_poll"))
+            if stale := look_up(bars, last, BAR_KEY).where(F.struct(*POLL_ORDER) < F.col("last_poll")).count():
+                log.warning("batch %d: ignored %d bars of polls before the one last published", number, stale)
             with cached(new_versions(bars, known)) as news:
                 messages = news.select(bar_message(BAR_VERSION.names).alias("value"), poll_headers().alias("headers"))
                 topic.publish(messages, progress.delivery(batch, number))

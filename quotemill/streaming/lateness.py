@@ -5,9 +5,10 @@ Spark's watermark is shared by all symbols, so one symbol that runs ahead makes
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +23,8 @@ from quotemill.sources.keyed import KeyedTable, Layout
 from quotemill.streaming.progress import Progress
 from quotemill.workspace import cached
 
+log = logging.getLogger(__name__)
+
 LATE_TICKS = Layout(
     record(tick_id=BIGINT, symbol=STRING, timestamp=TIMESTAMP, window_end=TIMESTAMP, watermark=TIMESTAMP),
     key=("tick_id",),
@@ -40,9 +43,9 @@ def divert_late_ticks(
 ) -> StreamingQuery:
     """Append to ``side_output`` the ticks whose window had closed by their symbol's clock when they arrived.
 
-    Batches must follow the order of arrival. The clocks, one row per symbol, are saved under each batch's
-    number, so a replayed batch starts from the same clocks as before. Per-key stream state would pass
-    all of a busy symbol's ticks through one task.
+    Batches must follow the order of arrival; ticks that do not are taken for copies, and their number is
+    logged. The clocks, one row per symbol, are saved under each batch's number, so a replayed batch starts
+    from the same clocks as before. Per-key stream state would pass all of a busy symbol's ticks through one task.
     """
     spark, clock_folder = ticks.sparkSession, f"{progress.folder}/clocks"
     deliver_once(no_rows(spark, _CLOCK), clock_folder, "0")
@@ -51,6 +54,8 @@ def divert_late_ticks(
     def divert(batch: DataFrame, number: int) -> None:
         clocks = read_files(spark, f"{clock_folder}/{number}", _CLOCK)
         with cached(batch.distinct()) as arrivals:
+            if number and (skipped := look_up(arrivals, clocks, ["symbol"]).where(~_is_unseen()).count()):
+                log.warning("batch %d: skipped %d ticks that are not after their symbol's last", number, skipped)
             side_output.upsert(late_ticks(arrivals, clocks, lateness, size))
             deliver_once(advance_clocks(arrivals, clocks), clock_folder, str(number + 1))
 
@@ -59,13 +64,12 @@ def divert_late_ticks(
 
 def late_ticks(arrivals: DataFrame, clocks: DataFrame, lateness: timedelta, size: timedelta) -> DataFrame:
     """The late ones among distinct ticks. A tick that ``clocks`` have seen before is a copy and is skipped."""
-    unseen = F.col("last_arrival").isNull() | (F.struct(*_ARRIVAL) > F.col("last_arrival"))
     timed = Series(["symbol"], _ARRIVAL).add(arrivals, batch_clock=greatest_before("timestamp"))
     return (
         look_up(timed, clocks, ["symbol"], "left")
         .withColumn("window_end", shift(floor_time("timestamp", size), size))
         .withColumn("watermark", shift(F.greatest("batch_clock", "clock"), -lateness))
-        .where(unseen & (F.col("window_end") <= F.col("watermark")))
+        .where(_is_unseen() & (F.col("window_end") <= F.col("watermark")))
     )
 
 
@@ -74,3 +78,7 @@ def advance_clocks(arrivals: DataFrame, clocks: DataFrame) -> DataFrame:
     seen = arrivals.select("symbol", F.col("timestamp").alias("clock"), F.struct(*_ARRIVAL).alias("last_arrival"))
     latest = (F.max(name).alias(name) for name in ("clock", "last_arrival"))
     return seen.unionByName(clocks).groupBy("symbol").agg(*latest)
+
+
+def _is_unseen() -> Column:
+    return F.col("last_arrival").isNull() | (F.struct(*_ARRIVAL) > F.col("last_arrival"))

@@ -83,7 +83,7 @@ def test_a_subscriber_skips_only_the_backlog_of_its_first_start_however_old_late
     for texts in [backlog, "c", "d"]:
         if texts:
             topic.publish(messages_of(spark, *texts), texts)
-        for file in Path(topic.location).glob("*-d/*.parquet"):
+        for file in Path(topic.location).glob("d/*.parquet"):
             os.utime(file, (file.stat().st_mtime - 3600,) * 2)
         messages = topic.subscribe(progress.folder, "latest")
         progress.each_batch(messages, lambda batch, _: received.extend(column(batch, "value"))).awaitTermination()
@@ -162,4 +162,5 @@ def test_a_window_database_keeps_one_row_per_exact_key_and_selects_rows_itself(s
         WindowDatabase(JdbcTable(spark, database.jdbc.url, "absent")).answer(requests)
 
     within(database.read(), at("09:35"), at("09:40"), ["a", "b"]).explain("formatted")
-    assert re.search(r"PushedFilters.*\*In\(symbol.*\*GreaterThanOrEqual\(window_start", capsys.readouterr().out)
+    [pushed] = re.findall("PushedFilters.*", capsys.readouterr().out)
+    assert "*In(symbol" in pushed and "*GreaterThanOrEqual(window_start" in pushed

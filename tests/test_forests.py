@@ -91,7 +91,8 @@ def test_a_forest_is_the_same_however_its_rows_are_divided_and_more_symbols_take
         with overridden(spark, {TASK_ROWS_SETTING: "150"}), counted_jobs(spark, jobs):
             divided = materialize(fit_forests(rows, settings), "models")
         unseen = rows.withColumn("max_price", 90 - F.col("max_price"))
-        ours, theirs = (column(predict(unseen, m), "prediction", "label") for m in (divided, fit_forests(rows, settings)))
+        both = divided, fit_forests(rows, settings)
+        ours, theirs = (column(predict(unseen, models), "prediction", by="label") for models in both)
         assert ours == pytest.approx(theirs, abs=1e-12) and len(set(ours)) > 100
     assert jobs[1] <= jobs[0] + 2
 
@@ -155,7 +156,8 @@ def test_the_next_day_forecast_finds_a_held_out_day_at_any_price_level(spark):
     unpriced_or_stale = [window("X", at("09:30"), None), window("Y", at("2020-01-01"))]
     forecast = pooled.next_day_forecast(windows_of(spark, known + unpriced_or_stale))
     expected = {symbol: pytest.approx(prices[-1], rel=0.01) for symbol, prices in closes.items()}
-    assert dict(values(forecast, "symbol", "predicted_price")) == expected | {"X": None, "Y": pytest.approx(10.5, rel=0.01)}
+    expected |= {"X": None, "Y": pytest.approx(10.5, rel=0.01)}
+    assert dict(values(forecast, "symbol", "predicted_price")) == expected
 
 
 def test_large_moves_are_learned_unless_a_limit_is_asked_for(spark):

@@ -151,7 +151,8 @@ def test_a_string_that_spells_an_entry_is_no_bar(spark):
     entries = [good, json.dumps(good), f"{good} junk", f"\n {json.dumps(good)}", [good], json.dumps([good])]
     body = json.dumps({SERIES_MEMBER: {f"2024-01-02 09:3{n}:00": entry for n, entry in enumerate(entries)}})
     for text in (body, body.replace('"{', '"\\u007b')):
-        assert column(entries_of(spark, (1, "A", at("10:00"), 200, text)), "reason", "timestamp") == [None, *["field"] * 5]
+        parsed = entries_of(spark, (1, "A", at("10:00"), 200, text))
+        assert column(parsed, "reason", by="timestamp") == [None, *["field"] * 5]
 
 
 @pytest.mark.parametrize(("opening", "repeats", "closing"), [("9", 1200, ""), ("[", 1100, "]"), ('"', 21_000_000, '"')])
@@ -159,7 +160,8 @@ def test_an_oversized_value_that_nobody_reads_costs_nothing(spark, opening, repe
     huge = f'"{"x" * repeats}"' if opening == '"' else opening * repeats + closing * repeats
     assert applied(spark, is_json, [huge, f"[{huge}]", huge + "]"]) == [True, True, False]
     tick = f'{{"remark": {huge}, "symbol": "7", "price": 2}}'.encode()
-    assert values(decode_ticks(spark.createDataFrame([message(1, tick)], schemas.MESSAGE)), "symbol", "price") == [("7", 2)]
+    ticks = decode_ticks(spark.createDataFrame([message(1, tick)], schemas.MESSAGE))
+    assert values(ticks, "symbol", "price") == [("7", 2)]
     *envelope, body = poll(1, "A", "10:00", {"09:30": 1})
     bodies = [body.replace(start, f'"remark": {huge}, {start}') for start in ('"Time Series', '"1. open')]
     assert column(accepted_bars(entries_of(spark, *((*envelope, text) for text in bodies))), "close") == [1.0, 1.0]

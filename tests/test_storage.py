@@ -217,7 +217,7 @@ def test_sql_sees_current_rows_by_name_and_binds_its_parameters(spark, tmp_path)
 def test_an_insert_stores_its_rows_by_the_rules_of_its_table(spark, tmp_path):
     stores = set_up(spark, "insert_test", str(tmp_path), primary_raw=bar_writes(spark, bar("A", "09:30", 1.0)))
     for name in ("primary_raw", "relational_raw"):
-        text = f"/* 😀 */ INSERT INTO insert_test.{name} (symbol, timestamp, close) SELECT ?, ?, ? UNION SELECT ?, ?, 9"
+        text = f"/* 😀 */ INSERT INTO insert_test.{name} (symbol, timestamp, close) VALUES (?, ?, ?), (?, ?, 9)"
         for close, other in [(2, "x' OR '1'='1"), (3, None)]:
             assert run_sql(spark, text, ["A", at("09:30"), close, other, at("09:35")]) is None
     assert (closes(stores.primary_raw), closes(stores.relational_raw)) == ([3.0, 9.0], [2])

@@ -220,6 +220,7 @@ def test_a_stale_poll_that_lands_later_undoes_nothing(spark, site):
         landed, folders = site.land([answer], schemas.RESPONSE), (f"{site.folder}/{name}" for name in ("models", "all"))
         assert column(run_all(landed, "A", topic, stores, *folders, at("13:00")), "last_price") == [7.0]
 
-    raw, processed, progress = site.table("raw", RAW), site.table("processed", PROCESSED), Progress(f"{site.folder}/bars")
+    raw, processed = site.table("raw", RAW), site.table("processed", PROCESSED)
+    progress = Progress(f"{site.folder}/bars")
     windows.bars_to_windows(topic.subscribe(progress.folder), raw, processed, progress).awaitTermination()
     assert column(processed.read(), "avg_price") == [7.0]
