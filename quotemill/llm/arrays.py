@@ -25,6 +25,11 @@ class Ragged:
         """The values of one row."""
         return self.values[self.offsets[index] : self.offsets[index + 1]]
 
+    def rows(self, first: int, end: int) -> Ragged:
+        """The rows from ``first`` to just before ``end``."""
+        offsets = self.offsets[first : end + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of values in each row."""

@@ -27,7 +27,7 @@ def exact_duplicates(docs: DataFrame, first_digit_bytes: int = 256) -> DataFrame
     Documents form a group if their ``normalised_text`` is the same, and the least id of a group is kept.
     All documents are split by their first bytes, then each group of several by the bytes that follow, and
     so on until every group has one member or its texts have ended. Each digit is eight times as wide as
-    the last, up to a megabyte, so the rounds are few and all but the first handle only likely copies.
+    the last, up to a megabyte, so the passes are few and all but the first handle only likely copies.
 
     A null text equals an empty one. Repeated rows each count, and get the same verdict. A null id is kept
     only in a group that has no other. An empty table gives no rows. Further columns are passed through,

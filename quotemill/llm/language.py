@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import Ragged, bounded_slices, offsets_of, run_starts
+from quotemill.llm.arrays import Ragged, bounded_ranges, bounded_slices, offsets_of, run_starts
 from quotemill.llm.documents import whole_text, with_text_columns
 from quotemill.llm.scripts import SCRIPTS, ScriptWords, script_words
 
@@ -28,6 +28,7 @@ _MIN_SCRIPT_SHARE = 0.02
 _MAX_EVIDENCE = 6.0
 _RULED_OUT = -1e4
 
+_LETTERS_AT_A_TIME = 1 << 15
 _SCORES_PER_BATCH = 8 << 20
 _SCHEMA = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
@@ -49,8 +50,11 @@ class LanguageModel:
 
         A word in a script that no language uses is no evidence for any.
         """
-        by_letter = sum(self.gram_scores.take(grams, axis=0) for grams in _grams(words.letters))
-        scores = np.ascontiguousarray(np.add.reduceat(by_letter, words.letters.offsets[:-1]).T) / _LONGEST_GRAM
+        scores = np.empty((len(self.languages), len(words.letters)), np.float32)
+        for first, end in bounded_ranges(words.letters.lengths, _LETTERS_AT_A_TIME):
+            some = words.letters.rows(first, end)
+            by_letter = sum(self.gram_scores.take(grams, axis=0) for grams in _grams(some))
+            scores[:, first:end] = np.add.reduceat(by_letter, some.offsets[:-1]).T / _LONGEST_GRAM
         possible = self.candidates.T.take(words.scripts, axis=1)
         scores = np.maximum(scores - scores.max(axis=0, where=possible, initial=-np.inf), -_MAX_EVIDENCE)
         return np.where(possible, scores, np.float32(_RULED_OUT) * possible.any(axis=0))

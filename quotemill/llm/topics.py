@@ -24,10 +24,10 @@ _RESOLUTION = 127
 Labeller = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def describe_documents(docs: DataFrame, vocabulary: Vocabulary, topics: int = 8, rounds: int = 4) -> DataFrame:
+def describe_documents(docs: DataFrame, vocabulary: Vocabulary, topics: int = 8, passes: int = 4) -> DataFrame:
     """One row per document: ``row_key``, ``doc_id``, ``source``, ``lang``, ``n_tokens`` and a ``topic`` from 0.
 
-    Topics are clusters of similar vocabulary, found by ``rounds`` of spherical k-means over all documents.
+    Topics are clusters of similar vocabulary, found by ``passes`` of spherical k-means over all documents.
     A document's vector is a random projection of its token counts, less the mean of its language, since the
     clusters would otherwise be the languages again. A null or empty text is one token, its end id.
     """
@@ -44,7 +44,7 @@ def describe_documents(docs: DataFrame, vocabulary: Vocabulary, topics: int = 8,
 
     language_means = _means(described, lambda slots, vectors: (slots, vectors), _LANGUAGE_SLOTS)
     centres = _signs(topics, seed=2)
-    for _ in range(rounds):
+    for _ in range(passes):
         centres = unit_rows(_means(described, _nearest(language_means, centres), topics))
     nearest = _nearest(language_means, centres)
 

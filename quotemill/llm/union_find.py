@@ -19,7 +19,7 @@ def find_roots(links: DataFrame, store: Store) -> DataFrame:
     """For a frame of two long columns, each ``node`` with the least node of its component as ``root``.
 
     The roots themselves have no row. Each task unites a bounded share of the links into trees. Between
-    rounds every node jumps to its parent's parent, and the links are dealt anew so that the trees of a
+    passes every node jumps to its parent's parent, and the links are dealt anew so that the trees of a
     node meet. They are never dealt by root, so no component, however large, is gathered in one task.
     """
     ends = links.columns
