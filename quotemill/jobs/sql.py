@@ -18,7 +18,7 @@ from quotemill.sources.stores import MarketStores, registered_stores
 from quotemill.workspace import temporary_folder
 
 # An INSERT into a view is handled below, so Spark need not log it as an error.
-PySparkLogger.getLogger("SQLQueryContextLogger").addFilter(lambda entry: "'INSERT' expects a table" not in entry.msg)
+PySparkLogger.getLogger("SQLQueryContextLogger").addFilter(lambda entry: "'INSERT' expects" not in entry.getMessage())
 
 
 def run_sql(

@@ -222,6 +222,9 @@ def test_an_insert_stores_its_rows_by_the_rules_of_its_table(spark, tmp_path):
             assert run_sql(spark, text, ["A", at("09:30"), close, other, at("09:35")]) is None
     assert (closes(stores.primary_raw), closes(stores.relational_raw)) == ([3.0, 9.0], [2])
     assert set(column(stores.refused_bars.read(), "reason")) == {"null_key", "symbol_too_long"}
+    text = "WITH new AS (SELECT :symbol, :time, 5, 5, 5, 5, 1) INSERT INTO IDENTIFIER(:target) TABLE new"
+    run_sql(spark, text, {"symbol": "A", "time": at("09:40"), "target": "insert_test.relational_raw"})
+    assert closes(stores.relational_raw) == [2, 5]
     with pytest.raises(ValueError, match="only INSERT INTO"):
         run_sql(spark, "INSERT OVERWRITE insert_test.primary_raw TABLE insert_test.relational_raw")
     with pytest.raises(AnalysisException):
