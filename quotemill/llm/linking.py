@@ -40,7 +40,7 @@ from quotemill.session import task_count, task_rows
 
 _HEADS_TRIED = 3
 _BLOCK_BYTES = 1 << 20
-_BLOCK_MEMBERS = 512
+_BLOCK_MEMBERS = 128
 _PAIRS_AT_A_TIME = 1 << 16
 
 _TILE = ["bucket", "left_block", "right_block"]
