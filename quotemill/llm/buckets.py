@@ -15,21 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import Ragged, from_binary, run_starts, to_binary
-from quotemill.session import task_rows
 
 _KEYS_PER_FLUSH = 1 << 20
-_BLOCK = "part long, shared boolean, keys binary, digests binary"
+_KEYS_PER_TASK = 1 << 19
+_BLOCK = "part int, shared boolean, keys binary, digests binary"
+_MEMBER = "bucket long, digest long"
 
 
 def shared_buckets(items: DataFrame, band_keys: Callable[[pa.Array], np.ndarray], total_keys: int) -> DataFrame:
     """Each ``digest`` that shares a band key with another, and those keys as its ``buckets``.
 
     ``items`` holds a 64-bit ``digest``, equal for copies, and the ``content`` from which ``band_keys``
-    makes a row of keys. ``total_keys`` says about how many there are, which sizes the groups. The
+    makes a row of keys. ``total_keys`` says about how many there are, which sizes the tasks. The
     items of a partition must come in a fixed order, so that a task that is run again sends the same blocks.
     """
-    spark = items.sparkSession
-    parts = max(math.ceil(total_keys / task_rows(spark)), spark.sparkContext.defaultParallelism)
+    parts = max(math.ceil(total_keys / _KEYS_PER_TASK), items.sparkSession.sparkContext.defaultParallelism)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests, keys = [], []
@@ -44,7 +44,7 @@ def shared_buckets(items: DataFrame, band_keys: Callable[[pa.Array], np.ndarray]
             yield from _blocks(np.concatenate(digests), np.concatenate(keys), parts)
 
     blocks = items.select("digest", "content").mapInArrow(deal, _BLOCK)
-    members = blocks.groupBy("part").applyInArrow(_members, "bucket long, digest long")
+    members = blocks.repartitionById(parts, "part").groupBy("part").applyInArrow(_members, _MEMBER)
     return members.groupBy("digest").agg(F.collect_set("bucket").alias("buckets"))
 
 
@@ -65,7 +65,7 @@ def _blocks(digests: np.ndarray, keys: np.ndarray, parts: int) -> Iterator[pa.Re
         offsets = np.append(run_starts(part), len(part))
         yield pa.record_batch(
             {
-                "part": part[offsets[:-1]].astype(np.int64),
+                "part": part[offsets[:-1]].astype(np.int32),
                 "shared": np.full(len(offsets) - 1, shared),
                 "keys": to_binary(Ragged(keys[chosen], offsets)),
                 "digests": to_binary(Ragged(digests[chosen], offsets)),
