@@ -62,10 +62,10 @@ def bounded_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]
         start = end
 
 
-def bounded_slices(texts: pa.Array, max_bytes: int, max_rows: int = 2048) -> Iterator[pa.Array]:
+def bounded_slices(texts: pa.Array, max_bytes: int, max_rows: int = 2560) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, which keeps a task's memory independent of Spark's batch size."""
-    weights = np.maximum(pc.binary_length(texts).to_numpy(), max_bytes // max_rows)
-    return (texts[start:end] for start, end in bounded_ranges(weights, max_bytes))
+    for start, end in bounded_ranges(pc.binary_length(texts).to_numpy(), max_bytes):
+        yield from (texts[first : min(first + max_rows, end)] for first in range(start, end, max_rows))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:

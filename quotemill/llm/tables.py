@@ -16,6 +16,13 @@ Store = Callable[[DataFrame], DataFrame]
 
 _SMALL_BYTES_PER_CORE = 4 << 20
 
+_WHILE_WRITING = {
+    # Once the table is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and the Python worker each hold a batch or two, beside all that is computed from it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder. One too small to be split by Spark is dealt to all cores."""
@@ -39,7 +46,6 @@ def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    # Once the table is written, nothing reads its shuffle files again.
-    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with overridden(spark, _WHILE_WRITING):
         rows.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
