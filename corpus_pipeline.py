@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.language import keep_identified
+from quotemill.llm.language import keep_identified, learn_languages
 from quotemill.llm.line_dedup import drop_repeated_lines
 from quotemill.llm.mixing import mix_documents
 from quotemill.llm.near_dedup import drop_near_duplicates
 from quotemill.llm.packing import pack_documents
-from quotemill.llm.queries import language_model, word_vocabulary
+from quotemill.llm.queries import word_vocabulary
 from quotemill.llm.tables import read_corpus_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one learned language, and set ``lang`` to it."""
-    return keep_identified(docs, language_model(docs))
+    """Keep the documents that are mostly in one of the languages learned from all of them, and set ``lang`` to it."""
+    return keep_identified(docs, learn_languages(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
