@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.exact_dedup import exact_duplicates, normalised_text
-from quotemill.llm.language import LanguageModel, identify_languages, learn_languages
+from quotemill.llm.language import identify_languages, learn_languages
 from quotemill.llm.line_dedup import dedup_lines
 from quotemill.llm.mixing import calibrate_mix
 from quotemill.llm.near_dedup import near_duplicates
@@ -104,15 +104,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(_documents(spark, data_dir).select("doc_id", "text"))
 
 
-def language_model(docs: DataFrame) -> LanguageModel:
-    """The languages of the documents, learned without a held-out third of them."""
-    return learn_languages(docs.where(~_held_out_of_languages()))
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main language and its spans of one language."""
+    """Each document's main language and its spans of one language, learned without a held-out third of them."""
     docs = _documents(spark, data_dir)
-    identified = identify_languages(docs, language_model(docs))
+    identified = identify_languages(docs, learn_languages(docs.where(~_held_out_of_languages())))
     return identified.select("doc_id", _held_out_of_languages().alias("held_out"), "lang_pred", "score", "spans")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotemill.llm.tables import stored, working_tables
-from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_ROWS, prose
+from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_ROWS, SYLLABLES, prose
 from tests.rows import column, values
 
 
@@ -33,6 +33,12 @@ def test_the_decisions_of_each_stage_take_effect(spark):
     assert set(column(docs.select(F.explode("doc_ids").alias("doc_id")), "doc_id")) == mixed
 
 
+def test_a_language_with_a_single_document_is_learned_whatever_its_id(spark):
+    rows = [(number, prose(200, number, lang), lang, "web") for number, lang in enumerate(SYLLABLES)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, DOCUMENTS), "unused")
+    assert values(kept) == rows
+
+
 def test_an_empty_table_gives_no_sequences(spark, tmp_path):
     spark.createDataFrame([], f"{DOCUMENTS}, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
