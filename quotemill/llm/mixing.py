@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def calibrate_mix(
     Documents need a ``doc_id``, ``n_tokens`` and the columns of ``targets``; those equal in all of these columns
     form a cell. Column by column, the weights of the cells are scaled so that each value gets its share of
     ``token_share`` of all tokens, until a sweep moves no probability by more than ``tolerance``. No document is
-    repeated: a value with too few tokens is taken whole and falls short of its share.
+    repeated: a value with too few tokens is taken whole and falls short of its share, which ``mix_report`` shows.
 
     Null is a value like any other, a value without a weight is not sampled, and null or negative token counts
     are 0. The draw is a hash of seed and id, so rows that share an id and a cell share their fate. An empty
@@ -69,7 +70,7 @@ def calibrate_mix(
     margins = [f"margin_{number}" for number in range(len(targets))]
     rows = docs.drop("probability", "sampled").select(
         F.struct("*").alias("row"),
-        F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("tokens"),
+        _tokens().alias("tokens"),
         *(F.col(column).alias(margin) for column, margin in zip(targets, margins)),
     )
     with working_tables(docs.sparkSession, "mixing") as store:
@@ -88,6 +89,38 @@ def calibrate_mix(
     return look_up(rows, rates, margins).select("row.*", "probability", (draw < F.col("probability")).alias("sampled"))
 
 
+def mix_report(calibrated: DataFrame, targets: Targets = FLATTENED, token_share: float = 0.6) -> DataFrame:
+    """How near a result of ``calibrate_mix`` comes to these targets, which the corpus may be unable to meet.
+
+    Each ``value`` of each ``margin``, null included, has the ``tokens`` there are, its ``target_tokens``, the
+    ``expected_tokens`` under the probabilities and the ``sampled_tokens``. An empty table gives no rows.
+    """
+    amounts = {
+        "tokens": _tokens(),
+        "expected_tokens": _tokens() * F.col("probability"),
+        "sampled_tokens": _tokens() * F.col("sampled").cast("int"),
+    }
+
+    def of_margin(margin: str) -> DataFrame:
+        by_value = calibrated.groupBy(F.col(margin).alias("value"))
+        totals = stored(by_value.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())), "mix-totals")
+        budget = token_share * (totals.agg(F.sum("tokens")).first()[0] or 0)
+        return look_up(totals, _goals(totals, "value", targets[margin], budget), ["value"]).select(
+            F.lit(margin).alias("margin"),
+            F.col("value").cast("string"),
+            "tokens",
+            F.col("value_goal").alias("target_tokens"),
+            "expected_tokens",
+            "sampled_tokens",
+        )
+
+    return reduce(DataFrame.union, map(of_margin, targets))
+
+
+def _tokens() -> Column:
+    return F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
+
+
 def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from quotemill.llm import queries
-from quotemill.llm.mixing import FLATTENED, Tempered, calibrate_mix, mix_documents
+from quotemill.llm.mixing import FLATTENED, Tempered, calibrate_mix, mix_documents, mix_report
 from quotemill.llm.topics import describe_documents
 from tests.llm.corpus import DOCUMENTS, odd_documents, prose, words
 from tests.rows import column, values
@@ -59,6 +59,18 @@ def test_a_scarce_value_is_taken_whole_and_one_without_a_weight_not_at_all(spark
     assert column(mixed, "probability", by="doc_id") == pytest.approx([1, 0.5, 0, 0.5, 0.5])
 
 
+def test_the_report_shows_which_values_fall_short(spark):
+    rows = [(0, None, 10), *((number, "common", 10) for number in range(1, 100))]
+    docs, targets = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long"), {"source": Tempered(0)}
+    mixed = calibrate_mix(docs, targets, token_share=0.5)
+    sampled = 10 * mixed.where("sampled AND source = 'common'").count()
+    assert {row.value: tuple(row) for row in mix_report(mixed, targets, token_share=0.5).collect()} == {
+        None: ("source", None, 10, 250, 10, 10),
+        "common": ("source", "common", 990, 250, pytest.approx(250), sampled),
+    }
+    assert mix_report(mixed.limit(0), targets).isEmpty()
+
+
 def test_topics_follow_vocabulary_and_not_language(spark, vocabulary):
     themes = [" ".join(words(60, 1, "ru")), " ".join(f"{number} price market" for number in range(40))]
     languages = ["en", "en", "de", "de"] * 10
