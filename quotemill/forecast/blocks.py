@@ -1,13 +1,14 @@
 """Growing the forests of groups whose rows fill several tasks.
 
-Each level takes one Spark job for all such groups together: every block of rows adds up its share of each
-tree's sums, and the blocks' sums meet by tree. Between levels a tree is a row of a scratch table.
+The rows are binned once and packed into one value per block. Each level then takes one Spark job for all such
+groups together: every block adds up its share of each tree's sums, and the blocks' sums meet by tree. Between
+levels a tree is a row of a scratch table.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,14 @@ from quotemill.workspace import materialize
 
 _LABEL = -1
 
+# Blocks are few and heavy. With several partitions to a core, their hashes seldom put many in the same task.
+_PARTITIONS_PER_CORE = 4
+
 
 def grow_in_blocks(rows: DataFrame, settings: ForestSettings, keys: list[str], features: Sequence[str]) -> DataFrame:
     """One row per group and ``tree``, with its ``nodes``. Rows have a ``row_hash`` and their group's ``train_rows``."""
     spark, identity = rows.sparkSession, [*keys, "train_rows"]
-    blocks, tasks = F.ceil(F.col("train_rows") / task_rows(spark)), task_count(spark)
+    blocks, tasks = F.ceil(F.col("train_rows") / task_rows(spark)), _PARTITIONS_PER_CORE * task_count(spark)
     rows = materialize(rows.withColumn("block", F.pmod("row_hash", blocks)), "blocks")
     tree = record(rows.select(*identity).schema, tree=INT)
     growing, names = record(tree, growth=T.BinaryType(), finished=T.BooleanType()), tree.names
@@ -43,13 +47,17 @@ def grow_in_blocks(rows: DataFrame, settings: ForestSettings, keys: list[str], f
         root = trees.Growth.planted(1, np.stack(edges), labels, settings.max_depth, settings.min_leaf)
         return _with_growth(extended(ranges.select(identity)[:1], tree=pa.array([0], pa.int32())), root)
 
+    def pack(block: pa.Table, root: pa.Table) -> pa.Table:
+        block = block.sort_by("row_hash")
+        codes = trees.bin_codes(feature_matrix(block, features), _growth(root["growth"][0]).edges)
+        arrays = codes, block["label"].to_numpy(), block["row_hash"].to_numpy()
+        return extended(root.select([*keys, "block"]), arrays=pa.array([pickle.dumps(arrays)]))
+
     def add_up(block: pa.Table, forest: pa.Table) -> pa.Table:
-        growths = [_growth(saved) for saved in forest["growth"]]
-        codes = trees.bin_codes(feature_matrix(block, features), growths[0].edges)
-        labels, hashes = block["label"].to_numpy(), block["row_hash"].to_numpy()
+        codes, labels, hashes = pickle.loads(block["arrays"][0].as_py())
         sums = [
             [growth.sums(growth.place(codes, labels, trees.bootstrap_draws(hashes, [number]))).tobytes()]
-            for growth, number in zip(growths, forest["tree"].to_pylist())
+            for growth, number in zip(map(_growth, forest["growth"]), forest["tree"].to_pylist())
         ]
         return extended(forest.drop_columns("block"), sums=pa.chunked_array(sums))
 
@@ -65,12 +73,18 @@ def grow_in_blocks(rows: DataFrame, settings: ForestSettings, keys: list[str], f
         nodes = [trees_to_arrow(*_growth(saved).nodes()) for saved in forest["growth"]]
         return extended(forest.select(names), nodes=pa.concat_arrays(nodes))
 
-    roots = _ranges(rows, identity, features, settings.bins).groupBy(*keys).applyInArrow(plant, growing)
-    growths = materialize(roots.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1)))), "trees")
-    while not growths.where("NOT finished").isEmpty():
-        sides = rows, growths.withColumn("block", each_below(blocks))
+    def per_block(step: Callable, blocked: DataFrame, growths: DataFrame, schema: T.StructType) -> DataFrame:
+        sides = blocked, growths.withColumn("block", each_below(blocks))
         by_block, dealt = (side.repartition(tasks, *keys, "block").groupBy(*keys, "block") for side in sides)
-        shares = by_block.cogroup(dealt).applyInArrow(add_up, record(growing, sums=T.BinaryType()))
+        return by_block.cogroup(dealt).applyInArrow(step, schema)
+
+    ranges = _ranges(rows, identity, features, settings.bins)
+    roots = materialize(ranges.groupBy(*keys).applyInArrow(plant, growing), "roots")
+    packing = record(rows.select(*keys, "block").schema, arrays=T.BinaryType())
+    packed = materialize(per_block(pack, rows, roots, packing), "packed")
+    growths = roots.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))))
+    while not growths.where("NOT finished").isEmpty():
+        shares = per_block(add_up, packed, growths, record(growing, sums=T.BinaryType()))
         growths = materialize(shares.groupBy(*keys, "tree").applyInArrow(split, growing), "trees")
     return growths.groupBy(*keys).applyInArrow(finish, record(tree, nodes=TREE))
 

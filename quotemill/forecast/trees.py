@@ -18,7 +18,13 @@ import numpy as np
 
 LEAF = -1
 _BATCH_CELLS = 40_000
-_POISSON_CUMULATIVE = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(15)])
+
+# The quantiles of a Poisson count of mean one, for each value of a hash's top bits.
+_DRAW_BITS = 16
+_POISSON_QUANTILES = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(count) for count in range(15)]),
+    (np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS),
+).astype(np.uint8)
 
 Nodes = dict[str, np.ndarray]
 
@@ -59,33 +65,36 @@ class Growth:
 
     def place(self, codes: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> Sample:
         """Take the rows that each tree drew to its newest nodes."""
-        node, row = np.nonzero(draws)
-        return reduce(self.descend, self.levels, Sample(codes, labels, node, row, draws[node, row].astype(float)))
+        drawn = np.flatnonzero(draws > 0)
+        node = np.repeat(np.arange(len(draws)), [np.count_nonzero(own) for own in draws])
+        at_roots = Sample(codes, labels, node, drawn - node * len(labels), draws.take(drawn).astype(float))
+        return reduce(self.descend, self.levels, at_roots)
 
     @staticmethod
     def descend(sample: Sample, level: tuple[np.ndarray, ...]) -> Sample:
         """Move draws from the nodes of a level to their children. Those in a leaf are done."""
         _, feature, cut, *_ = level
         splits = feature != LEAF
-        going_on = np.flatnonzero(splits[sample.node])
-        node, row = sample.node[going_on], sample.row[going_on]
-        goes_right = sample.codes.take((feature * len(sample.labels))[node] + row) > cut[node]
-        child = (2 * np.cumsum(splits) - 2)[node] + goes_right
-        return sample._replace(node=child, row=row, weight=sample.weight[going_on])
+        codes, labels, node, row, weight = sample
+        if not splits.all():
+            going_on = np.flatnonzero(splits.take(node))
+            node, row, weight = node.take(going_on), row.take(going_on), weight.take(going_on)
+        goes_right = codes.take((feature * len(labels)).take(node) + row) > cut.astype(codes.dtype).take(node)
+        return Sample(codes, labels, (2 * np.cumsum(splits) - 2).take(node) + goes_right, row, weight)
 
     def sums(self, sample: Sample) -> np.ndarray:
         """The weight and the residual of each newest node, and of each bin and feature of the open ones."""
         count, bins = np.count_nonzero(self.open), self.edges.shape[1]
         flat = np.empty(2 * (len(self.open) + count * self.edges.size))
         totals, histograms = self._parts(flat)
-        amounts = sample.weight, sample.weight * (sample.labels[sample.row] - self.guess[sample.node])
+        amounts = sample.weight, sample.weight * (sample.labels.take(sample.row) - self.guess.take(sample.node))
         totals[:] = [np.bincount(sample.node, amount, len(self.open)) for amount in amounts]
         # Nodes that cannot split are lumped into one last histogram, which is ignored.
-        slot = np.where(self.open, np.cumsum(self.open) - 1, count)[sample.node]
+        first_cell = (bins * np.where(self.open, np.cumsum(self.open) - 1, count)).take(sample.node)
         for feature, code in enumerate(sample.codes if count else ()):
-            cell = (code * (count + 1))[sample.row] + slot
+            cell = first_cell + code.take(sample.row)
             for histogram, amount in zip(histograms, amounts):
-                histogram[:, feature] = np.bincount(cell, amount, bins * (count + 1)).reshape(bins, -1)[:, :-1]
+                histogram[:, feature] = np.bincount(cell, amount, bins * (count + 1)).reshape(-1, bins)[:-1].T
         return flat
 
     def split(self, sums: np.ndarray) -> None:
@@ -143,8 +152,8 @@ def grow(
 def bootstrap_draws(row_hashes: np.ndarray, numbers: Sequence[int]) -> np.ndarray:
     """How often the trees of these numbers draw each row: a Poisson count of mean one, fixed by the row's hash."""
     factors = (np.random.SeedSequence(int(number)).generate_state(1, np.uint64) | np.uint64(1) for number in numbers)
-    uniform = (row_hashes.view(np.uint64) * factor / 2.0**64 for factor in factors)
-    return np.stack([np.searchsorted(_POISSON_CUMULATIVE, chance).astype(np.uint8) for chance in uniform])
+    top_bits = (row_hashes.view(np.uint64) * factor >> np.uint64(64 - _DRAW_BITS) for factor in factors)
+    return np.stack([_POISSON_QUANTILES.take(bits.view(np.int64)) for bits in top_bits])
 
 
 def edges_between(lows: np.ndarray, highs: np.ndarray, bins: int) -> np.ndarray:
@@ -156,8 +165,9 @@ def edges_between(lows: np.ndarray, highs: np.ndarray, bins: int) -> np.ndarray:
 
 
 def bin_codes(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """For each feature, the bin of each row."""
-    return np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, x.T)])
+    """For each feature, the bin of each row, in the narrowest type that holds it."""
+    codes = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, x.T)])
+    return codes.astype(np.min_scalar_type(edges.shape[1]))
 
 
 def _bin_ranges(column: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:

@@ -45,6 +45,21 @@ def test_every_tree_is_the_best_greedy_tree_of_its_sample(seed, depth, min_leaf)
         assert nodes["gain"].sum() == pytest.approx(squared_error(drawn_y) - ((drawn_y - predictions) ** 2).sum())
 
 
+def test_bootstrap_draws_are_independent_poisson_counts_fixed_by_the_row():
+    hashes = np.random.default_rng(7).integers(-(2**63), 2**63, 200_000)
+    draws = trees.bootstrap_draws(hashes, range(4))
+    assert np.bincount(draws.ravel())[:4] / draws.size == pytest.approx(np.exp(-1) / np.array([1, 1, 2, 6]), abs=0.002)
+    assert np.corrcoef(draws) == pytest.approx(np.eye(4), abs=0.01)
+    assert np.array_equal(trees.bootstrap_draws(hashes[5:50], [2]), draws[2:3, 5:50])
+
+
+def test_more_bins_than_a_byte_can_number():
+    x = np.arange(400.0)[:, None]
+    y = (x[:, 0] > 300).astype(float)
+    forest = trees.grow(x, y, np.ones((1, len(y)), dtype=int), 1, 1, bins=512)
+    assert trees.mean_prediction(*forest, x) == pytest.approx(y)
+
+
 def test_a_deep_forest_cut_off_is_the_shallow_forest():
     x, y, draws = sample(5, rows=400, levels=1000)
     deep, shallow = (trees.grow(x, y, draws, depth, 2, bins=32) for depth in (10, 3))
