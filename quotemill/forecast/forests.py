@@ -16,9 +16,17 @@ from pyspark.sql import functions as F
 
 from quotemill.forecast import trees
 from quotemill.forecast.blocks import grow_in_blocks
-from quotemill.forecast.model import PER_SYMBOL, TREE, ForestSettings, feature_matrix, trees_from_arrow, trees_to_arrow
+from quotemill.forecast.model import (
+    PER_SYMBOL,
+    TREE,
+    ForestSettings,
+    feature_matrix,
+    scoring_columns,
+    trees_from_arrow,
+    trees_to_arrow,
+)
 from quotemill.functions.arrow import extended
-from quotemill.functions.columns import each_below
+from quotemill.functions.columns import all_present, each_below
 from quotemill.operators.features import FEATURES
 from quotemill.operators.joins import look_up
 from quotemill.schemas import DOUBLE, INT, record
@@ -101,15 +109,16 @@ def predict(
         usable = np.isfinite(x).all(axis=1)
         predictions = {name: np.full(len(x), np.nan) for name in depths}
         if model.num_rows and usable.any():
-            nodes, sizes = trees_from_arrow(model.column("trees").combine_chunks().flatten())
+            nodes, sizes = trees_from_arrow(model)
             for name, depth in depths.items():
                 predictions[name][usable] = trees.mean_prediction(nodes, sizes, x[usable], depth)
         found = {name: pa.array(values, mask=np.isnan(values)) for name, values in predictions.items()}
         return extended(group.select(columns), **found)
 
     lane, tasks = keys, task_count(rows.sparkSession)
+    cut_off = any(depth is not None for depth in depths.values())
     # Fresh column identities, because the models may have been derived from the same frame as the rows.
-    models = models.select(*(F.col(key).alias(key) for key in keys), "trees")
+    models = models.select(*(F.col(key).alias(key) for key in keys), *scoring_columns(cut_off))
     if not one_per_key:
         (rows, models), lane = _in_lanes(rows, models, keys), [*keys, "lane"]
     rows, models = (side.repartition(tasks, *lane).groupBy(*lane) for side in (rows, models))
@@ -117,11 +126,14 @@ def predict(
 
 
 def _in_lanes(rows: DataFrame, models: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") * _SCORING_COST / task_rows(rows.sparkSession)).alias("lanes"))
-    lane = F.pmod(F.xxhash64(*rows.columns), F.col("lanes"))
+    """Only the few groups that fill more than a lane are listed, so neither side is shuffled to learn its lanes."""
+    needed = F.ceil(F.count("*") * _SCORING_COST / task_rows(rows.sparkSession))
+    crowded = F.broadcast(rows.groupBy(*keys).agg(needed.alias("lanes")).where(F.col("lanes") > 1))
+    lanes, models = F.coalesce("lanes", F.lit(1)), models.where(all_present(keys))
+    lane = F.pmod(F.xxhash64(*rows.columns), lanes)
     return (
-        look_up(rows, lanes, keys).select(*rows.columns, lane.alias("lane")),
-        models.join(lanes, keys).select(*models.columns, each_below(F.col("lanes")).alias("lane")),
+        look_up(rows, crowded, keys, "left").select(*rows.columns, lane.alias("lane")),
+        look_up(models, crowded, keys, "left").select(*models.columns, each_below(lanes).alias("lane")),
     )
 
 
@@ -136,5 +148,6 @@ def feature_importances(models: DataFrame) -> DataFrame:
         )
         for position, (feature, gain) in enumerate(zip(FEATURES, gains), start=1)
     ]
-    nodes = models.select("symbol", F.inline(F.flatten("trees")))
+    splits = F.arrays_zip(F.filter("feature", lambda feature: feature != trees.LEAF).alias("feature"), "gain")
+    nodes = models.select("symbol", F.inline("trees")).select("symbol", F.inline_outer(splits))
     return nodes.groupBy("symbol").agg(F.array(*shares).alias("shares")).select("symbol", F.inline("shares"))

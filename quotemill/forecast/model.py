@@ -7,14 +7,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemill import defaults
-from quotemill.forecast.trees import Nodes
-from quotemill.schemas import BIGINT, DOUBLE, INT, record
-
-NODE = record(feature=INT, threshold=DOUBLE, left=INT, right=INT, value=DOUBLE, gain=DOUBLE)
-TREE = T.ArrayType(NODE)
+from quotemill.forecast.trees import LEAF, Nodes
+from quotemill.schemas import BIGINT, DOUBLE, record
+
+# A tree lists the ``feature`` of its nodes level by level, so the children of its inner node k are the nodes
+# 2k + 1 and 2k + 2. ``leaf_value`` has an element for each leaf, and the other lists one for each inner node.
+TREE = record(
+    feature=T.ArrayType(T.ShortType()),
+    **dict.fromkeys(("threshold", "leaf_value", "inner_value", "gain"), T.ArrayType(DOUBLE)),
+)
 FOREST = record(train_rows=BIGINT, trees=T.ArrayType(TREE))
 
 
@@ -48,15 +54,35 @@ def feature_matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
     return np.column_stack([rows.column(name).to_numpy() for name in features]).astype(float)
 
 
-def trees_to_arrow(nodes: Nodes, sizes: np.ndarray) -> pa.ListArray:
+def trees_to_arrow(nodes: Nodes, sizes: np.ndarray) -> pa.StructArray:
     """One value of the type ``TREE`` per tree."""
-    fields = [field.astype(np.int32) if field.dtype.kind == "i" else field for field in nodes.values()]
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, list(nodes)))
-
-
-def trees_from_arrow(forest: pa.ListArray) -> tuple[Nodes, np.ndarray]:
-    """The inverse of ``trees_to_arrow``."""
-    nodes = forest.flatten()
-    fields = {field.name: values.to_numpy() for field, values in zip(nodes.type, nodes.flatten())}
-    return fields, forest.value_lengths().to_numpy()
+    inner, starts = nodes["feature"] != LEAF, np.append(0, np.cumsum(sizes))
+    inner_starts = np.append(0, np.cumsum(inner))[starts]
+    lists = {
+        "feature": (starts, pa.array(nodes["feature"], pa.int16())),
+        "threshold": (inner_starts, nodes["threshold"][inner]),
+        "leaf_value": (starts - inner_starts, nodes["value"][~inner]),
+        "inner_value": (inner_starts, nodes["value"][inner]),
+        "gain": (inner_starts, nodes["gain"][inner]),
+    }
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(*parts) for parts in lists.values()], list(lists))
+
+
+def scoring_columns(cut_off: bool) -> list[Column]:
+    """The lists of a model's ``trees`` that predictions need. Inner nodes predict only in trees that are cut off."""
+    names = ["feature", "threshold", "leaf_value", *(["inner_value"] if cut_off else [])]
+    return [F.col("trees")[name].alias(name) for name in names]
+
+
+def trees_from_arrow(model: pa.Table) -> tuple[Nodes, np.ndarray]:
+    """The nodes, without their gains, and the sizes of the trees in one model's ``scoring_columns``."""
+    per_tree = {name: model[name].combine_chunks().flatten() for name in TREE.names if name in model.column_names}
+    lists = {name: values.flatten().to_numpy() for name, values in per_tree.items()}
+    feature, sizes = lists["feature"], per_tree["feature"].value_lengths().to_numpy()
+    inner, leaves, splits = np.flatnonzero(feature != LEAF), np.flatnonzero(feature == LEAF), sizes // 2
+    (threshold, value), (left, right) = np.zeros((2, len(feature))), np.full((2, len(feature)), LEAF)
+    threshold[inner] = lists["threshold"]
+    value[inner], value[leaves] = lists.get("inner_value", np.nan), lists["leaf_value"]
+    number = np.arange(len(inner)) - np.repeat(np.cumsum(splits) - splits, splits)
+    left[inner], right[inner] = 2 * number + 1, 2 * number + 2
+    return {"feature": feature, "threshold": threshold, "left": left, "right": right, "value": value}, sizes

@@ -5,17 +5,26 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quotemill.forecast.model import FOREST
+from quotemill.forecast.model import TREE
+from quotemill.forecast.trees import LEAF
 from quotemill.operators.history import of_symbols
-from quotemill.schemas import STRING, record
+from quotemill.schemas import BIGINT, DOUBLE, INT, STRING, record
 from quotemill.sources import files
 from quotemill.sources.keyed import KeyedTable, Layout
 
 log = logging.getLogger(__name__)
 
-MODELS = Layout(record(record(symbol=STRING), FOREST), key=("symbol",))
+_NODE = record(feature=INT, threshold=DOUBLE, left=INT, right=INT, value=DOUBLE, gain=DOUBLE)
+
+# A forest is saved as ``compact_trees``. Earlier versions saved ``trees`` with a record per node, which still load.
+MODELS = Layout(
+    record(symbol=STRING, train_rows=BIGINT, compact_trees=T.ArrayType(TREE), trees=T.ArrayType(T.ArrayType(_NODE))),
+    key=("symbol",),
+)
 
 
 class ModelStore:
@@ -30,12 +39,23 @@ class ModelStore:
 
     def save(self, models: DataFrame) -> int:
         """Save models, replacing earlier ones of the same symbols and no others. Returns their number."""
-        return self.table.upsert(models).rows
+        return self.table.upsert(models.withColumns({"compact_trees": F.col("trees"), "trees": F.lit(None)})).rows
 
     def load(self, symbols: Sequence[str] | None = None) -> DataFrame:
         """The current models of the given symbols, or of all; none if nothing was ever saved here."""
         spark, folder = self.table.spark, self.table.location
         if not files.exists(spark, folder):
             log.warning("no models have been saved in %s", folder)
-            return files.no_rows(spark, MODELS.schema)
-        return of_symbols(self.table.read(), symbols)
+            return _models(files.no_rows(spark, MODELS.schema))
+        return _models(of_symbols(self.table.read(), symbols))
+
+
+def _models(saved: DataFrame) -> DataFrame:
+    trees = F.coalesce("compact_trees", F.transform("trees", _compact_tree))
+    return saved.select("symbol", "train_rows", trees.alias("trees"))
+
+
+def _compact_tree(nodes: Column) -> Column:
+    inner = F.filter(nodes, lambda node: node["feature"] != LEAF)
+    leaves = F.filter(nodes, lambda node: node["feature"] == LEAF)
+    return F.struct(nodes["feature"], inner["threshold"], leaves["value"], inner["value"], inner["gain"]).cast(TREE)

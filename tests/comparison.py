@@ -49,14 +49,34 @@ def assert_matches_sql(rows: DataFrame | pa.Table, connection: duckdb.DuckDBPyCo
 @contextmanager
 def counted_jobs(spark: SparkSession, counts: list[int]) -> Iterator[None]:
     """Append to ``counts`` how many Spark jobs the ``with`` block started."""
-    group, context = uuid.uuid4().hex, spark.sparkContext
+    with _started_jobs(spark) as jobs:
+        yield
+    counts.append(len(jobs))
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession, sizes: list[int]) -> Iterator[None]:
+    """Append to ``sizes`` how many bytes the ``with`` block wrote to shuffles."""
+    with _started_jobs(spark) as jobs:
+        yield
+    context = spark.sparkContext
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped, which wrote nothing.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    sizes.append(sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known))
+
+
+@contextmanager
+def _started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds the ids of the ``with`` block's jobs once it has ended."""
+    group, context, jobs = uuid.uuid4().hex, spark.sparkContext, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield
+        yield jobs
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    counts.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
 
 
 def _kind(data_type: pa.DataType) -> str:
