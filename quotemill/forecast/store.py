@@ -24,6 +24,7 @@ _NODE = record(feature=INT, threshold=DOUBLE, left=INT, right=INT, value=DOUBLE,
 MODELS = Layout(
     record(symbol=STRING, train_rows=BIGINT, compact_trees=T.ArrayType(TREE), trees=T.ArrayType(T.ArrayType(_NODE))),
     key=("symbol",),
+    bulky=True,
 )
 
 

@@ -37,11 +37,16 @@ _MERGED_AT_ONCE = 4
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its key, and the time column of the key whose UTC day partitions the files."""
+    """A table's columns, its key, and the time column of the key whose UTC day partitions the files.
+
+    ``bulky`` rows are thousands of times the size of their keys, like fitted models. They are kept out of
+    shuffles, and their keys are broadcast instead.
+    """
 
     schema: T.StructType
     key: Sequence[str]
     time: str | None = None
+    bulky: bool = False
 
     @property
     def values(self) -> list[str]:
@@ -204,12 +209,22 @@ class KeyedTable:
         return files.no_rows(self.spark, self.layout.file_schema)
 
     def _current(self, versions: DataFrame, **extra: Column) -> DataFrame:
+        if self.layout.bulky and not extra:
+            return self._picked(versions, versions).select(*self.columns)
         latest = {name: F.max_by(name, WRITE) for name in self.layout.values}
         rows = versions.groupBy(*self.layout.key).agg(*(v.alias(name) for name, v in (latest | extra).items()))
         return rows.select(*self.columns, *extra)
 
+    def _picked(self, versions: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The latest version of each key among ``candidates``, of which only the keys and write numbers are read."""
+        latest = candidates.groupBy(*self.layout.key).agg(F.max(WRITE).alias(WRITE))
+        return look_up(versions, F.broadcast(latest), latest.columns, "semi")
+
     def _revisions(self, parts: Parts) -> DataFrame:
-        return self._current(self._versions(parts), **{REVISION: F.max_by(REVISION, WRITE)})
+        versions = self._versions(parts)
+        if self.layout.bulky:
+            return self._picked(versions, versions).select(*self.columns, REVISION)
+        return self._current(versions, **{REVISION: F.max_by(REVISION, WRITE)})
 
     def _tidied(self) -> Parts:
         """Merge the newest parts of each day for as long as enough of them are of one age."""

@@ -74,3 +74,9 @@ def test_models_saved_with_a_record_per_node_still_load(spark, models, tmp_path)
     assert column(predicted, "prediction", by="avg_price") == [1.0, 2.0, 4.0]
     assert column(feature_importances(store.load(["OLD"])), "importance", by="position") == [0.75, 0, 0, 0, 0.25]
     assert values(store.load(), "symbol") == [("OLD",), ("S0",), ("S1",), ("S2",), ("S3",)]
+
+
+def test_replaced_models_are_left_out_without_moving_any(spark, models, store, one_move):
+    store.save(models.where("symbol = 'S1'").withColumn("train_rows", F.lit(1)))
+    assert column(store.load(["S0", "S1"]), "train_rows", by="symbol") == [500, 1]
+    assert traffic(spark, lambda: store.load().toArrow()) < 0.01 * one_move
