@@ -34,6 +34,13 @@ WRITE, REVISION, PARTITION = "write_number", "revision", "utc_day"
 
 _MERGED_AT_ONCE = 4
 
+# A reader holds thousands of rows at once unless their row group ends first, so bulky rows get small groups.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -258,9 +265,11 @@ class KeyedTable:
             F.lit(revision).cast(T.ArrayType(BIGINT)).alias(REVISION),
             *(utc_day(layout.time).alias(name) for name in layout.partitions),
         )
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        arranged = typed.hint("rebalance", *layout.partitions).sortWithinPartitions(*layout.partitions, *layout.key)
+        if not layout.bulky:
+            # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+            typed = typed.hint("rebalance", *layout.partitions).sortWithinPartitions(*layout.partitions, *layout.key)
         days = F.collect_set(F.col(PARTITION) if layout.time else F.lit("")).cast("array<string>")
-        counted = arranged.observe(stored, F.count("*").alias("rows"), F.to_json(days).alias("days"))
-        counted.write.partitionBy(*layout.partitions).parquet(self._folder(number))
+        counted = typed.observe(stored, F.count("*").alias("rows"), F.to_json(days).alias("days"))
+        options = _SMALL_ROW_GROUPS if layout.bulky else {}
+        counted.write.options(**options).partitionBy(*layout.partitions).parquet(self._folder(number))
         return Write(number, stored.get["rows"]), json.loads(stored.get["days"])

@@ -80,3 +80,9 @@ def test_replaced_models_are_left_out_without_moving_any(spark, models, store, o
     store.save(models.where("symbol = 'S1'").withColumn("train_rows", F.lit(1)))
     assert column(store.load(["S0", "S1"]), "train_rows", by="symbol") == [500, 1]
     assert traffic(spark, lambda: store.load().toArrow()) < 0.01 * one_move
+
+
+def test_saving_moves_no_model_even_when_it_merges_earlier_saves(spark, models, store, one_move):
+    assert traffic(spark, lambda: [store.save(models) for _ in range(4)]) < 0.01 * one_move
+    assert len(store.table.parts()[""]) == 2
+    assert values(store.load()) == values(models)
