@@ -1,13 +1,13 @@
 """Fitting and applying one forest per symbol, for all symbols in one Spark job.
 
 MLlib fits one model per job, which would mean thousands of jobs. Here models are rows of a frame:
-fitting is a shuffle of rows to slices of trees, and predicting a shuffle of rows to their model.
+fitting is a shuffle of rows to forests or slices of them, and predicting a shuffle of rows to their model.
 Neither rows nor models are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotemill.forecast import trees
 from quotemill.forecast.blocks import grow_in_blocks
 from quotemill.forecast.model import (
+    FOREST,
     PER_SYMBOL,
     TREE,
     ForestSettings,
@@ -36,6 +37,9 @@ from quotemill.session import task_count, task_rows
 _SLICE_WORK = 200_000
 _MAX_SLICES = 10
 
+# A group with less than this part of a task's rows holds no task up, so slicing it would only move its trees.
+_WHOLE_SHARE = 0.25
+
 # Scoring a row costs about ten times as much as sorting it, so a lane holds a tenth of a task's rows.
 _SCORING_COST = 10
 
@@ -52,30 +56,57 @@ def fit_forests(
     Where the sums behind its splits are added up depends on the size of the group, but the forest does not.
     ``rows`` are read more than once.
     """
-    keys = list(keys)
+    spark, keys, size = rows.sparkSession, list(keys), F.col("train_rows")
     hashed = rows.select(*keys, *features, "label", F.xxhash64(F.lit(settings.seed), *rows.columns).alias("row_hash"))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("train_rows"))
-    fits_a_task = F.col("train_rows") <= task_rows(rows.sparkSession)
-    grown = _grow_in_slices(look_up(hashed, sizes.where(fits_a_task), keys), settings, keys, features)
-    if not (large := sizes.where(~fits_a_task)).isEmpty():
-        grown = grown.unionByName(grow_in_blocks(look_up(hashed, large, keys), settings, keys, features))
+    total, largest = sizes.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    whole_rows = min(task_rows(spark), max(_SLICE_WORK / settings.trees, _WHOLE_SHARE * total / task_count(spark)))
+    if largest <= whole_rows:
+        return _grow_whole(hashed, settings, keys, features)
+
+    divided, fits_a_task = sizes.where(size > whole_rows), size <= task_rows(spark)
+    grown = _grow_in_slices(look_up(hashed, divided.where(fits_a_task), keys), settings, keys, features)
+    if largest > task_rows(spark):
+        large = look_up(hashed, divided.where(~fits_a_task), keys)
+        grown = grown.unionByName(grow_in_blocks(large, settings, keys, features))
     in_order = F.sort_array(F.collect_list(F.struct("tree", "nodes")))
-    return grown.groupBy(*keys, "train_rows").agg(in_order["nodes"].alias("trees"))
+    gathered = grown.groupBy(*keys, "train_rows").agg(in_order["nodes"].alias("trees"))
+    return _grow_whole(look_up(hashed, divided, keys, "anti"), settings, keys, features).unionByName(gathered)
+
+
+def _grower(settings: ForestSettings, features: Sequence[str]) -> Callable[[pa.Table, Sequence[int]], pa.StructArray]:
+    """The function that grows the trees of the given numbers from all rows of a group."""
+    shape = settings.max_depth, settings.min_leaf, settings.bins
+
+    def grow(group: pa.Table, numbers: Sequence[int]) -> pa.StructArray:
+        group = group.sort_by("row_hash")
+        draws = trees.bootstrap_draws(group["row_hash"].to_numpy(), numbers)
+        return trees_to_arrow(*trees.grow(feature_matrix(group, features), group["label"].to_numpy(), draws, *shape))
+
+    return grow
+
+
+def _grow_whole(rows: DataFrame, settings: ForestSettings, keys: list[str], features: Sequence[str]) -> DataFrame:
+    """Each forest is finished by the task that has its rows, so no tree is shuffled."""
+    grow, numbers = _grower(settings, features), range(settings.trees)
+
+    def grow_forest(group: pa.Table) -> pa.Table:
+        forest = pa.ListArray.from_arrays([0, len(numbers)], grow(group, numbers))
+        return extended(group.select(keys)[:1], train_rows=pa.array([group.num_rows]), trees=forest)
+
+    groups = rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+    return groups.applyInArrow(grow_forest, record(rows.select(*keys).schema, FOREST))
 
 
 def _grow_in_slices(rows: DataFrame, settings: ForestSettings, keys: list[str], features: Sequence[str]) -> DataFrame:
     """Groups of one block need no shuffle between levels. Their trees are shared out instead."""
-    count, shape = settings.trees, (settings.max_depth, settings.min_leaf, settings.bins)
-    identity = [*keys, "train_rows"]
+    count, grow, identity = settings.trees, _grower(settings, features), [*keys, "train_rows"]
 
     def grow_slice(group: pa.Table) -> pa.Table:
-        group = group.sort_by("row_hash")
         first, step = (group[name][0].as_py() for name in ("slice", "slices"))
         numbers = np.arange(first, count, step, dtype=np.int32)
-        draws = trees.bootstrap_draws(group["row_hash"].to_numpy(), numbers)
-        grown = trees.grow(feature_matrix(group, features), group["label"].to_numpy(), draws, *shape)
         owners = group.select(identity).take(np.zeros_like(numbers))
-        return extended(owners, tree=pa.array(numbers), nodes=trees_to_arrow(*grown))
+        return extended(owners, tree=pa.array(numbers), nodes=grow(group, numbers))
 
     slices = F.least(F.ceil(F.col("train_rows") * count / _SLICE_WORK), F.lit(min(count, _MAX_SLICES)))
     return (

@@ -86,3 +86,14 @@ def test_saving_moves_no_model_even_when_it_merges_earlier_saves(spark, models,
     assert traffic(spark, lambda: [store.save(models) for _ in range(4)]) < 0.01 * one_move
     assert len(store.table.parts()[""]) == 2
     assert values(store.load()) == values(models)
+
+
+def test_fitting_moves_rows_but_no_tree_of_a_quiet_symbol(spark, rows, one_move):
+    assert 0 < traffic(spark, lambda: fit_forests(rows).toArrow()) < 0.5 * one_move
+
+
+def test_a_forest_is_the_same_whole_and_in_slices(rows, monkeypatch):
+    uneven = rows.where("symbol = 'S0' OR (symbol = 'S1' AND label < 0.1)")
+    whole = values(fit_forests(uneven))
+    monkeypatch.setattr("quotemill.forecast.forests._SLICE_WORK", 10_000)
+    assert values(fit_forests(uneven)) == whole
