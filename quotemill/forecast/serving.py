@@ -26,7 +26,7 @@ def answer_requests(requests: DataFrame, model_folder: str) -> DataFrame:
     """The next-window return for each caller's ``features``; null without a model or five finite values."""
     vector = F.when(F.size("features") == len(FEATURES), F.col("features"))
     rows = requests.select("request_id", "symbol", *(vector[i].alias(name) for i, name in enumerate(FEATURES)))
-    predicted = predict(rows, ModelStore(requests.sparkSession, model_folder).load())
+    predicted = predict(rows, ModelStore(requests.sparkSession, model_folder).load_for(requests))
     return _flagged(predicted).select("request_id", "symbol", "has_prediction", "prediction")
 
 

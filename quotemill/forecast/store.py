@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +44,21 @@ class ModelStore:
 
     def load(self, symbols: Sequence[str] | None = None) -> DataFrame:
         """The current models of the given symbols, or of all; none if nothing was ever saved here."""
-        spark, folder = self.table.spark, self.table.location
-        if not files.exists(spark, folder):
-            log.warning("no models have been saved in %s", folder)
-            return _models(files.no_rows(spark, MODELS.schema))
-        return _models(of_symbols(self.table.read(), symbols))
+        return self._models(lambda: of_symbols(self.table.read(), symbols))
 
+    def load_for(self, rows: DataFrame) -> DataFrame:
+        """Like ``load``, for the symbols of ``rows``. No model is shuffled to find them."""
+        return self._models(lambda: self.table.read_matching(rows.select("symbol"), days=None))
 
-def _models(saved: DataFrame) -> DataFrame:
-    trees = F.coalesce("compact_trees", F.transform("trees", _compact_tree))
-    return saved.select("symbol", "train_rows", trees.alias("trees"))
+    def _models(self, read: Callable[[], DataFrame]) -> DataFrame:
+        spark, folder = self.table.spark, self.table.location
+        if files.exists(spark, folder):
+            saved = read()
+        else:
+            log.warning("no models have been saved in %s", folder)
+            saved = files.no_rows(spark, MODELS.schema)
+        trees = F.coalesce("compact_trees", F.transform("trees", _compact_tree))
+        return saved.select("symbol", "train_rows", trees.alias("trees"))
 
 
 def _compact_tree(nodes: Column) -> Column:

@@ -132,7 +132,8 @@ class KeyedTable:
         These columns are key columns, or ``derived`` from key columns.
         """
         versions = self._versions(self._parts(days)).withColumns(derived)
-        return self._current(look_up(versions, wanted.distinct(), wanted.columns, "semi"))
+        matching = look_up(versions, wanted.distinct(), wanted.columns, "semi")
+        return self._picked(versions, matching).select(*self.columns) if self.layout.bulky else self._current(matching)
 
     def read_written(self, write: Write) -> DataFrame:
         """The rows that ``write``, the table's latest, stored."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill import schemas
 from quotemill.forecast.forests import feature_importances, fit_forests, predict
+from quotemill.forecast.serving import answer_requests
 from quotemill.forecast.store import ModelStore
 from quotemill.operators.features import FEATURES
 from quotemill.session import overridden
@@ -97,3 +99,10 @@ def test_a_forest_is_the_same_whole_and_in_slices(rows, monkeypatch):
     whole = values(fit_forests(uneven))
     monkeypatch.setattr("quotemill.forecast.forests._SLICE_WORK", 10_000)
     assert values(fit_forests(uneven)) == whole
+
+
+def test_requests_move_only_the_models_that_they_ask_for(spark, store, one_move):
+    calls = [(number, symbol, [0.5] * 5) for number, symbol in enumerate(["S3", "UNKNOWN", None, "S3"])]
+    answers = answer_requests(spark.createDataFrame(calls, schemas.PREDICT_REQUEST), store.table.location)
+    assert traffic(spark, answers.toArrow) < one_move / SYMBOLS
+    assert column(answers, "has_prediction", by="request_id") == [True, False, False, True]
