@@ -102,7 +102,7 @@ def keep_predictions_current(
         return tails.groupBy("symbol", "day").agg(F.collect_list(window).alias("tail"))
 
     def forecast(tails: DataFrame) -> DataFrame:
-        models = store.load().join(tails.select("symbol").distinct(), "symbol", "left_semi")
+        models = store.load_for(tails.where(F.col("symbol").isNotNull()))
         return latest_predictions(tails.select("symbol", F.inline("tail")), models)
 
     view = _LiveView(processed.create(), predictions, daily_tails, forecast, progress, as_of, days)

@@ -10,12 +10,16 @@ from quotemill.forecast.forests import feature_importances, fit_forests, predict
 from quotemill.forecast.serving import answer_requests
 from quotemill.forecast.store import ModelStore
 from quotemill.operators.features import FEATURES
+from quotemill.plans.common import scratch_table
 from quotemill.session import overridden
 from quotemill.sources import files
 from quotemill.sources.keyed import KeyedTable, Layout
+from quotemill.sources.stores import PROCESSED
+from quotemill.streaming.dashboard import PREDICTIONS, keep_predictions_current
+from quotemill.streaming.replay import replay
 from quotemill.workspace import materialize
 from tests.comparison import shuffled_bytes
-from tests.rows import column, values
+from tests.rows import AS_OF, at, column, history, values, window, windows_of
 
 SYMBOLS = 12
 
@@ -106,3 +110,15 @@ def test_requests_move_only_the_models_that_they_ask_for(spark, store, one_move)
     answers = answer_requests(spark.createDataFrame(calls, schemas.PREDICT_REQUEST), store.table.location)
     assert traffic(spark, answers.toArrow) < one_move / SYMBOLS
     assert column(answers, "has_prediction", by="request_id") == [True, False, False, True]
+
+
+def test_a_stream_moves_only_the_models_of_its_symbols(spark, store, one_move):
+    processed = scratch_table(spark, PROCESSED, windows_of(spark, history("S3", [10.0, 11.0])))
+    current = scratch_table(spark, PREDICTIONS)
+    arrival = windows_of(spark, [window("S3", at("23:00"))]).withColumn("write_id", F.lit(1))
+
+    def start(stream, progress):
+        return keep_predictions_current(stream, processed, current, store.table.location, progress, AS_OF)
+
+    assert traffic(spark, lambda: replay([arrival], start)) < 2 * one_move / SYMBOLS
+    assert values(current.read(), "symbol", "window_start", "has_prediction") == [("S3", at("23:00"), True)]
