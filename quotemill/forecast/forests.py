@@ -76,11 +76,11 @@ def fit_forests(
 
 def _grower(settings: ForestSettings, features: Sequence[str]) -> Callable[[pa.Table, Sequence[int]], pa.StructArray]:
     """The function that grows the trees of the given numbers from all rows of a group."""
-    shape = settings.max_depth, settings.min_leaf, settings.bins
+    shape, factors = (settings.max_depth, settings.min_leaf, settings.bins), trees.draw_factors(range(settings.trees))
 
     def grow(group: pa.Table, numbers: Sequence[int]) -> pa.StructArray:
         group = group.sort_by("row_hash")
-        draws = trees.bootstrap_draws(group["row_hash"].to_numpy(), numbers)
+        draws = trees.draws_by(group["row_hash"].to_numpy(), factors[numbers])
         return trees_to_arrow(*trees.grow(feature_matrix(group, features), group["label"].to_numpy(), draws, *shape))
 
     return grow

@@ -77,24 +77,25 @@ class Growth:
         splits = feature != LEAF
         codes, labels, node, row, weight = sample
         if not splits.all():
-            going_on = np.flatnonzero(splits.take(node))
-            node, row, weight = node.take(going_on), row.take(going_on), weight.take(going_on)
-        goes_right = codes.take((feature * len(labels)).take(node) + row) > cut.astype(codes.dtype).take(node)
-        return Sample(codes, labels, (2 * np.cumsum(splits) - 2).take(node) + goes_right, row, weight)
+            going_on = np.flatnonzero(splits[node])
+            node, row, weight = node[going_on], row[going_on], weight[going_on]
+        goes_right = codes.take((feature * len(labels))[node] + row) > cut.astype(codes.dtype)[node]
+        return Sample(codes, labels, (2 * np.cumsum(splits) - 2)[node] + goes_right, row, weight)
 
     def sums(self, sample: Sample) -> np.ndarray:
         """The weight and the residual of each newest node, and of each bin and feature of the open ones."""
         count, bins = np.count_nonzero(self.open), self.edges.shape[1]
         flat = np.empty(2 * (len(self.open) + count * self.edges.size))
         totals, histograms = self._parts(flat)
-        amounts = sample.weight, sample.weight * (sample.labels.take(sample.row) - self.guess.take(sample.node))
+        amounts = sample.weight, sample.weight * (sample.labels[sample.row] - self.guess[sample.node])
         totals[:] = [np.bincount(sample.node, amount, len(self.open)) for amount in amounts]
         # Nodes that cannot split are lumped into one last histogram, which is ignored.
-        first_cell = (bins * np.where(self.open, np.cumsum(self.open) - 1, count)).take(sample.node)
+        slot = np.where(self.open, np.cumsum(self.open) - 1, count)[sample.node]
         for feature, code in enumerate(sample.codes if count else ()):
-            cell = first_cell + code.take(sample.row)
+            cell = (code.astype(np.intp) * (count + 1))[sample.row]
+            cell += slot
             for histogram, amount in zip(histograms, amounts):
-                histogram[:, feature] = np.bincount(cell, amount, bins * (count + 1)).reshape(-1, bins)[:-1].T
+                histogram[:, feature] = np.bincount(cell, amount, bins * (count + 1)).reshape(bins, -1)[:, :-1]
         return flat
 
     def split(self, sums: np.ndarray) -> None:
@@ -151,7 +152,16 @@ def grow(
 
 def bootstrap_draws(row_hashes: np.ndarray, numbers: Sequence[int]) -> np.ndarray:
     """How often the trees of these numbers draw each row: a Poisson count of mean one, fixed by the row's hash."""
-    factors = (np.random.SeedSequence(int(number)).generate_state(1, np.uint64) | np.uint64(1) for number in numbers)
+    return draws_by(row_hashes, draw_factors(numbers))
+
+
+def draw_factors(numbers: Sequence[int]) -> np.ndarray:
+    """The odd factor by which each tree of these numbers scrambles the rows' hashes."""
+    return np.stack([np.random.SeedSequence(int(number)).generate_state(1, np.uint64) for number in numbers]) | 1
+
+
+def draws_by(row_hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """``bootstrap_draws`` by ``draw_factors``, which all forests can share."""
     top_bits = (row_hashes.view(np.uint64) * factor >> np.uint64(64 - _DRAW_BITS) for factor in factors)
     return np.stack([_POISSON_QUANTILES.take(bits.view(np.int64)) for bits in top_bits])
 
@@ -185,8 +195,10 @@ def _best_splits(histograms, total, shift, min_leaf):
     left_weight, left_sum = histograms
     left_sum -= left_weight * shift
     balance = left_weight * (total - left_weight)
-    np.putmask(balance, balance < np.where(total >= 2 * min_leaf, min_leaf * (total - min_leaf), np.inf), np.inf)
-    rated = np.divide(np.square(left_sum), balance, out=balance)
+    least = np.where(total >= 2 * min_leaf, min_leaf * (total - min_leaf), np.inf)
+    rated = np.square(left_sum)
+    rated *= balance >= least
+    rated /= np.maximum(balance, least, out=balance)
     # Splits that differ only by rounding are tied and the first wins, in whatever order the sums were added.
     by_feature = rated.max(axis=0)
     enough = by_feature.max(axis=0) * (1 - 1e-9)

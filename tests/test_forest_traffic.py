@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +10,10 @@ from quotemill import schemas
 from quotemill.forecast.forests import feature_importances, fit_forests, predict
 from quotemill.forecast.serving import answer_requests
 from quotemill.forecast.store import ModelStore
+from quotemill.jobs.system import run_all
 from quotemill.operators.features import FEATURES
-from quotemill.plans.common import scratch_table
+from quotemill.operators.versions import last_per_key
+from quotemill.plans.common import scratch_stores, scratch_table, scratch_topic
 from quotemill.session import overridden
 from quotemill.sources import files
 from quotemill.sources.keyed import KeyedTable, Layout
@@ -19,7 +22,7 @@ from quotemill.streaming.dashboard import PREDICTIONS, keep_predictions_current
 from quotemill.streaming.replay import replay
 from quotemill.workspace import materialize
 from tests.comparison import shuffled_bytes
-from tests.rows import AS_OF, at, column, history, values, window, windows_of
+from tests.rows import AS_OF, at, column, history, poll, values, window, windows_of
 
 SYMBOLS = 12
 
@@ -122,3 +125,22 @@ def test_a_stream_moves_only_the_models_of_its_symbols(spark, store, one_move):
 
     assert traffic(spark, lambda: replay([arrival], start)) < 2 * one_move / SYMBOLS
     assert values(current.read(), "symbol", "window_start", "has_prediction") == [("S3", at("23:00"), True)]
+
+
+def test_a_whole_run_moves_less_than_the_models_that_it_saves(spark, tmp_path):
+    landing, folder, progress = (str(tmp_path / name) for name in ("landing", "models", "progress"))
+    stores, topic = scratch_stores(spark), scratch_topic(spark)
+    prices = np.random.default_rng(1).uniform(9, 11, 1500).tolist()
+    stores.primary_processed.upsert(windows_of(spark, history("A", prices)))
+    spark.createDataFrame([poll(1, "A", "10:00", {"09:30": 10.0})], schemas.RESPONSE).write.parquet(landing)
+    responses = files.stream_files(spark, landing, schemas.RESPONSE)
+    moved = traffic(spark, lambda: run_all(responses, "A", topic, stores, folder, progress, AS_OF).toArrow())
+    assert 0 < moved < files.size_in_bytes(spark, folder)
+
+
+def test_a_compound_order_is_compared_once_per_row(spark, capsys):
+    writes = [("A", 1, 2, 5.0, 6.0), ("A", 2, 1, None, 7.0), (None, None, None, 8.0, None)]
+    latest = last_per_key(spark.createDataFrame(writes, ["key", "poll", "id", "low", "high"]), ["key"], ["poll", "id"])
+    latest.explain()
+    assert capsys.readouterr().out.count("partial_max_by") == 1
+    assert values(latest) == writes[1:]
